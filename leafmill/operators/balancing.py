@@ -1,0 +1,87 @@
+"""Keeping tasks even: for small inputs, for lists of files, and for joins with hot keys."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SMALL_INPUT_BYTES = 32 << 20
+BROADCAST_BYTES = 10 << 20
+
+_FILE_BYTES_PER_TASK = 128 << 20
+_FILES_PER_TASK = 2000
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the stored data behind ``rows`` is known to be little."""
+    if rows.isStreaming:
+        return False
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(scans.apply(i).computeStats().sizeInBytes()) for i in range(scans.size()))
+    return sum(sizes) <= SMALL_INPUT_BYTES
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_BYTES
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before heavy work on each row.
+
+    A large input has enough splits already and is not shuffled.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows
+
+
+def spread_files(listing: DataFrame, key: str) -> DataFrame:
+    """Partition a listing by the number and ``length`` of its files rather than by its own size."""
+    files, size = listing.agg(F.count("*"), F.sum("length")).first()
+    needed = max(files / _FILES_PER_TASK, (size or 0) / _FILE_BYTES_PER_TASK)
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(max(1, min(files, cores), math.ceil(needed)), key)
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which any key may hold a large share of ``rows``.
+
+    A lookup of checked size is broadcast. Otherwise each key that would overfill a shuffle
+    partition is cut into slices, and its lookup rows are repeated for every slice. Adaptive
+    execution cannot be relied on for this: it splits nothing when a side is an aggregate on the
+    join key. Keys are counted in ``census`` if given, a cheaper frame with the keys of ``rows``.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    if rows.isStreaming or is_small(rows):
+        return rows.join(lookup, keys, how)
+
+    hot = F.broadcast(_hot_keys(rows if census is None else census, keys))
+    slices = F.coalesce("_slices", F.lit(1))
+    # The partition number also separates identical rows, and a repeated task gets the same one.
+    sliced = rows.join(hot, keys, "left").withColumn("_slice", F.spark_partition_id() % slices)
+    repeated = lookup.join(hot, keys, "left").withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
+    )
+    joined = sliced.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how)
+    return joined.drop("_slice")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys with more than one partition's share of the rows: fewer than there are partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col("count") / rows.agg(F.count("*")).scalar()
+    return (
+        rows.groupBy(keys)
+        .count()
+        .select(*keys, F.ceil(share * partitions).cast("int").alias("_slices"))
+        .where(F.col("_slices") > 1)
+    )

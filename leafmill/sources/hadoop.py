@@ -1,0 +1,34 @@
+"""The few folder operations that tables need, on whatever file system Spark reads them from."""
+
+from pyspark.sql import SparkSession
+
+
+class HadoopPath:
+    """A path resolved with the session's Hadoop settings. Not for use inside tasks."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, spelled as Spark's file sources spell it."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def matches(self) -> list[str]:
+        """The sorted paths that this glob pattern matches."""
+        return sorted(found.getPath().toString() for found in self._fs.globStatus(self._path) or ())
+
+    def size(self) -> int:
+        """Bytes stored at or below the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def touch(self) -> None:
+        """Create an empty file, and its folders. Fails if the file exists."""
+        self._fs.create(self._path, False).close()
+
+    def make_temporary_folder(self) -> None:
+        """Create a folder that did not exist, and have it removed when the application ends."""
+        if self._fs.exists(self._path):
+            raise FileExistsError(self.qualified())
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

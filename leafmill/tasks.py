@@ -1,0 +1,94 @@
+"""Helpers for the steps that handle one file or one request at a time in Python."""
+
+import signal
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Record = dict[str, Any]
+
+_BATCH_BYTES = 16 << 20
+_ROWS_UNPACKED_AT_ONCE = 256
+
+
+def map_records(
+    rows: DataFrame,
+    transform: Callable[[Iterator[Record]], Iterable[Record]],
+    added: str,
+    keep: Iterable[str] = (),
+) -> DataFrame:
+    """Run ``transform`` once per task over its rows as dicts, exchanging Arrow batches.
+
+    The result has the input columns named in ``keep`` and those declared in ``added``; keys that
+    a record lacks are null. Output batches are cut by bytes, since one file can yield many images.
+    """
+    fields = [rows.schema[name] for name in keep] + StructType.fromDDL(added).fields
+    schema = StructType(fields).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (
+            record
+            for batch in slices(batches, _ROWS_UNPACKED_AT_ONCE)
+            for record in batch.to_pylist()
+        )
+        ready, size = [], 0
+        for record in transform(records):
+            ready.append(record)
+            size += _weight(record)
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(ready, arrow_schema)
+                ready, size = [], 0
+        if ready:
+            yield pa.RecordBatch.from_pylist(ready, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of at most ``rows``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def describe_failure(error: Exception) -> str:
+    """The text stored for a row that failed: the kind of failure and its message."""
+    return f"{type(error).__name__}: {error}"
+
+
+@contextmanager
+def time_limit(seconds: float) -> Iterator[None]:
+    """Raise TimeoutError inside the block once it has run for ``seconds``.
+
+    Signals reach only the main thread, which is where Spark's Python workers run tasks.
+    """
+    if threading.current_thread() is not threading.main_thread():
+        yield
+        return
+
+    def expire(*_) -> None:
+        raise TimeoutError(f"no result within {seconds:g} seconds")
+
+    previous = signal.signal(signal.SIGALRM, expire)
+    signal.setitimer(signal.ITIMER_REAL, seconds)
+    try:
+        yield
+    finally:
+        signal.setitimer(signal.ITIMER_REAL, 0)
+        signal.signal(signal.SIGALRM, previous)
+
+
+def _weight(value: Any) -> int:
+    """Roughly the bytes that a value occupies."""
+    if isinstance(value, (bytes, str)):
+        return 48 + len(value)
+    if isinstance(value, dict):
+        return sum(map(_weight, value.values()))
+    return sum(map(_weight, value)) if isinstance(value, list) else 32
