@@ -1,0 +1,60 @@
+"""Moving vectors between Arrow columns and NumPy matrices, and adding matrices up with Spark."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from leafmill.operators.balancing import is_small
+
+MATRIX_ROWS = "row int, values array<double>"
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A double-precision matrix from a non-empty column of vectors of one size."""
+    values = pc.list_flatten(vectors).to_numpy()
+    return values.reshape(len(vectors), -1).astype(np.float64)
+
+
+def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """A column with the matrix's rows."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1. Rows of zeros stay."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    return matrix / np.where(lengths > 0, lengths, 1)[:, None]
+
+
+def add_up(
+    addends: Iterable[tuple[np.ndarray, np.ndarray]], shape: tuple[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """In a task: the non-zero ``MATRIX_ROWS`` of a sum of (distinct row numbers, their values)."""
+    total = np.zeros(shape)
+    for rows, values in addends:
+        total[rows] += values
+    used = np.flatnonzero(total.any(axis=1)).astype(np.int32)
+    yield pa.record_batch({"row": used, "values": to_vectors(total[used])})
+
+
+def sum_matrices(partial_sums: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The total of the tasks' ``add_up`` results: one model-sized matrix, whatever the data's size.
+
+    The rows are shuffled and added on the executors, so only the total is fetched.
+    """
+
+    def total_of(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(shape)
+        for batch in filter(len, batches):
+            np.add.at(total, batch["row"].to_numpy(), to_matrix(batch["values"]))
+        return total
+
+    if not is_small(partial_sums):
+        partial_sums = partial_sums.repartition("row").mapInArrow(
+            lambda batches: add_up([(np.arange(shape[0]), total_of(batches))], shape), MATRIX_ROWS
+        )
+    return total_of(partial_sums.toArrow().to_batches())
