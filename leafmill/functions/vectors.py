@@ -26,10 +26,9 @@ def is_searchable(vector: Column | str, dimensions: int = DIMENSIONS) -> Column:
 
 def finite_sum(vector: Column | str) -> Column:
     """The double-precision sum of the finite values, or null if there are none."""
-    return F.aggregate(
-        vector,
-        F.lit(None).cast("double"),
-        lambda total, value: F.when(
-            F.abs(value) < math.inf, F.coalesce(total, F.lit(0.0)) + value
-        ).otherwise(total),
-    )
+
+    def total(values: Column | str) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    finite = F.filter(vector, lambda value: F.abs(value) < math.inf)
+    return F.when(all_finite(vector), total(vector)).when(F.size(finite) > 0, total(finite))

@@ -51,7 +51,7 @@ def process_pdf_folders(
 def ingest_pdfs(warehouse: Warehouse, roots: Sequence[Folder]) -> DataFrame:
     """Store every PDF below the roots, bytes included, as ``bronze_pdf_bin``."""
     files = reduce(DataFrame.union, (read_binary_files(warehouse.spark, root) for root in roots))
-    return store_pdfs(warehouse, extraction.select_pdfs(files))
+    return store_pdfs(warehouse, files)
 
 
 def store_pdfs(warehouse: Warehouse, files: DataFrame) -> DataFrame:

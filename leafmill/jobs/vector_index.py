@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.vectors import DIMENSIONS
-from leafmill.matrices import to_vectors
+from leafmill.matrices import pack_vectors, to_vectors
 from leafmill.operators.cells import (
     Cells,
     assign_cells,
@@ -21,7 +21,7 @@ from leafmill.operators.ranking import sample_about
 from leafmill.sources.scratch import materialize
 from leafmill.sources.warehouse import Warehouse
 
-_MEMBERS = "content_id string, vector array<float>, similarity double, cell int"
+_MEMBERS = "content_id string, vector binary, similarity double, cell int"
 _CENTRES = "cell int, size long, router array<float>, centre array<double>, probes int"
 _AUDITED_QUERIES = 1000
 
@@ -43,6 +43,7 @@ class VectorIndex:
         The number of cells that finds the share ``recall`` of a vector's ``k`` nearest is stored
         as the default for searches.
         """
+        vectors = materialize(pack_vectors(vectors))
         cells = train_cells(vectors, seed)
         with self.versions.new() as folder:
             members = assign_cells(vectors, cells).hint("rebalance", "cell")
@@ -52,7 +53,7 @@ class VectorIndex:
             centres.write.parquet(f"{folder}/centres")
 
     def members(self) -> DataFrame:
-        """Every vector with its ``cell`` and its ``similarity`` to the centre."""
+        """Every packed vector with its ``cell`` and its ``similarity`` to the centre."""
         return self._members(self.versions.latest())
 
     def search(self, queries: DataFrame, k: int = 10, effort: int = 1) -> DataFrame:

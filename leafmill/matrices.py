@@ -6,18 +6,36 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from leafmill.operators.balancing import is_small
+from pyspark.sql import functions as F
 
 MATRIX_ROWS = "row int, values array<double>"
 
+_PACKED = np.dtype("<f4")
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A double-precision matrix from a non-empty column of vectors of one size."""
-    values = pc.list_flatten(vectors).to_numpy()
+    """A double-precision matrix from a non-empty column of plain or packed vectors of one size."""
+    if pa.types.is_nested(vectors.type):
+        values = pc.list_flatten(vectors).to_numpy()
+    else:
+        values = np.frombuffer(b"".join(vectors.to_pylist()), _PACKED)
     return values.reshape(len(vectors), -1).astype(np.float64)
 
 
+def pack_vectors(rows: DataFrame) -> DataFrame:
+    """Turn the ``vector`` column of floats into their bytes.
+
+    Spark reads, shuffles and converts arrays value by value, but bytes in one copy. That pays off
+    for vectors that are scanned more than once.
+    """
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in to_matrix(vectors).astype(_PACKED)])
+
+    return rows.withColumn("vector", pack("vector"))
+
+
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """A column with the matrix's rows."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
@@ -31,7 +49,7 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def add_up(
-    addends: Iterable[tuple[np.ndarray, np.ndarray]], shape: tuple[int, int]
+    addends: Iterable[tuple[np.ndarray | int, np.ndarray]], shape: tuple[int, int]
 ) -> Iterator[pa.RecordBatch]:
     """In a task: the non-zero ``MATRIX_ROWS`` of a sum of (distinct row numbers, their values)."""
     total = np.zeros(shape)
@@ -47,14 +65,14 @@ def sum_matrices(partial_sums: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     The rows are shuffled and added on the executors, so only the total is fetched.
     """
 
-    def total_of(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(shape)
+    def addends(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in filter(len, batches):
-            np.add.at(total, batch["row"].to_numpy(), to_matrix(batch["values"]))
-        return total
-
-    if not is_small(partial_sums):
-        partial_sums = partial_sums.repartition("row").mapInArrow(
-            lambda batches: add_up([(np.arange(shape[0]), total_of(batches))], shape), MATRIX_ROWS
-        )
-    return total_of(partial_sums.toArrow().to_batches())
+            yield from zip(batch["row"].to_pylist(), to_matrix(batch["values"]))
+
+    sums = partial_sums.repartition("row").mapInArrow(
+        lambda batches: add_up(addends(batches), shape), MATRIX_ROWS
+    )
+    total = np.zeros(shape)
+    for row, values in addends(sums.toArrow().to_batches()):
+        total[row] = values
+    return total

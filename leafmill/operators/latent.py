@@ -63,14 +63,14 @@ def train_latent_encoder(
     passages: DataFrame,
     stop_words: DataFrame,
     vocabulary_size: int = 1 << 16,
-    max_rank: int = 128,
+    max_rank: int = 64,
     passes: int = 3,
     seed: int = 0,
 ) -> LatentEncoder:
     """Learn from all ``(content_id, content_text)`` rows.
 
     The model knows the ``vocabulary_size`` most widespread terms, so with the defaults it takes at
-    most 64 MB. Its rank stays far below the number of passages; otherwise it would only memorise.
+    most 32 MB. Its rank stays far below the number of passages; otherwise it would only memorise.
     """
     total = passages.count()
     holders = count_terms(passages, "content_id", "content_text", stop_words).groupBy("word").count()

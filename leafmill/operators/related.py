@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafmill.matrices import pack_vectors
 from leafmill.operators.balancing import lookup_join
 from leafmill.operators.cells import assign_cells, probe_cells, probes_for_recall, train_cells
 from leafmill.operators.neighbors import nearest_by_tiles
@@ -16,8 +17,7 @@ def related_entries(vectors: DataFrame, k: int = 4, recall: float = 0.97) -> Dat
     Equal vectors would all meet in one cell, so each distinct vector is searched for once and its
     copies share the result. Ties rank by key, so only ``k + 1`` copies can ever be neighbours.
     """
-    fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.hash("vector"))
-    entries = vectors.withColumn("fingerprint", fingerprint)
+    entries = materialize(pack_vectors(vectors).withColumn("fingerprint", F.md5("vector")))
     first_copies = materialize(top_k(entries, ["fingerprint"], ["content_id"], k + 1))
     distinct = first_copies.where(F.col("rank") == 1).select(
         F.col("fingerprint").alias("content_id"), "vector"

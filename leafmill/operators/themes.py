@@ -18,10 +18,10 @@ from leafmill.functions.ids import hash_bucket
 from leafmill.matrices import to_vectors
 from leafmill.operators.balancing import lookup_join, spread
 from leafmill.operators.ranking import best_first, top_k
-from leafmill.operators.weighting import inverse_document_frequency, unit_vectors
+from leafmill.operators.weighting import inverse_document_frequency
 from leafmill.sources.scratch import materialize
 
-FEATURES = 1 << 16
+FEATURES = 1 << 15
 
 _SETTLED_WITHIN = 0.001
 
@@ -71,43 +71,57 @@ def cluster_documents(
     The hashed vectors give a first grouping cheaply. It is then refined over the true vocabulary
     until at most ``unsettled_share`` of the documents are nearer to another cluster's mean.
     """
-    weights = materialize(unit_vectors(counts, by, inverse_document_frequency(counts, by)))
-    vectors = materialize(hashed_vectors(weights, by, "weight"))
-    members = vectors.select(by, F.lit(0).alias("cluster"))
-    if not vectors.isEmpty():
-        kmeans = KMeans(k=k, distanceMeasure="cosine", predictionCol="cluster", maxIter=8, seed=seed)
-        members = kmeans.fit(vectors).transform(vectors).select(by, "cluster")
+    idf = inverse_document_frequency(counts, by).where(F.col("idf") > 0)
+    weight = (F.col("frequency") * F.col("idf")).alias("weight")
+    weights = materialize(lookup_join(counts, idf, "word").select(by, "word", weight))
+    lengths = weights.groupBy(by).agg(_norm("weight").alias("length"))
+    members = materialize(_first_grouping(weights, by, k, seed).join(lengths, by))
 
     own, best = F.col("similarities")[F.col("cluster")], F.array_max("similarities")
+    nearest = (F.array_position("similarities", best) - 1).cast("int")
+    is_unsettled = (best - own > _SETTLED_WITHIN).cast("double")
     for _ in range(max_passes):
         compared = materialize(_compare_with_means(weights, members, by, k))
-        unsettled, total = compared.agg(F.count_if(best - own > _SETTLED_WITHIN), F.count("*")).first()
-        if unsettled <= unsettled_share * total:
+        if (compared.agg(F.avg(is_unsettled)).first()[0] or 0) <= unsettled_share:
             break
-        nearest = (F.array_position("similarities", best) - 1).cast("int")
-        members = compared.select(by, nearest.alias("cluster"))
+        members = compared.select(by, nearest.alias("cluster"), "length")
     return compared.select(by, "cluster", own.alias("similarity"))
 
 
+def _norm(column: str) -> Column:
+    return F.sqrt(F.sum(F.col(column) * F.col(column)))
+
+
+def _first_grouping(weights: DataFrame, by: str, k: int, seed: int) -> DataFrame:
+    vectors = materialize(hashed_vectors(weights, by, "weight"))
+    if vectors.isEmpty():
+        return vectors.select(by, F.lit(0).alias("cluster"))
+    kmeans = KMeans(k=k, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed)
+    return kmeans.fit(vectors).transform(vectors).select(by, F.col("prediction").alias("cluster"))
+
+
 def _compare_with_means(weights: DataFrame, members: DataFrame, by: str, k: int) -> DataFrame:
     """The members with their cosine ``similarities`` to all means, which stay a table by word."""
-    names, weight = [f"mean_{cluster}" for cluster in range(k)], F.col("weight")
+    names, weight, length = [f"mean_{n}" for n in range(k)], F.col("weight"), F.col("length")
     sums = (
-        F.sum(F.when(F.col("cluster") == cluster, weight).otherwise(0.0)).alias(name)
+        F.sum(F.when(F.col("cluster") == cluster, weight / length).otherwise(0.0)).alias(name)
         for cluster, name in enumerate(names)
     )
     means = materialize(lookup_join(weights, members, by).groupBy("word").agg(*sums))
-    lengths = means.agg(*(F.sqrt(F.sum(F.col(name) * F.col(name))) for name in names)).first()
-    cosines = (F.sum(weight * F.col(name)) / (length or 1.0) for name, length in zip(names, lengths))
+    norms = means.agg(*map(_norm, names)).first()
+    dots = (F.sum(weight * F.col(name)) / (norm or 1.0) for name, norm in zip(names, norms))
     return (
         lookup_join(weights, means, "word")
         .groupBy(by)
-        .agg(F.array(*cosines).alias("similarities"))
+        .agg(F.array(*dots).alias("dots"))
         .join(members, by)
+        .withColumn("similarities", F.transform("dots", lambda dot: dot / length))
     )
 
 
-def learn_topics(counts: DataFrame, by: str, k: int = 10, passes: int = 10, seed: int = 0) -> Topics:
+def learn_topics(
+    counts: DataFrame, by: str, k: int = 10, passes: int = 6, seed: int = 0
+) -> Topics:
     """Latent Dirichlet allocation by variational Bayes (Hoffman et al., 2010).
 
     Every pass sees all documents, so the model may follow each one in large steps.
@@ -118,6 +132,7 @@ def learn_topics(counts: DataFrame, by: str, k: int = 10, passes: int = 10, seed
         maxIter=passes,
         subsamplingRate=1.0,
         learningOffset=0.01,
+        docConcentration=[1.0],
         optimizeDocConcentration=False,
         seed=seed,
     )

@@ -42,18 +42,3 @@ def tf_idf(counts: DataFrame, by: str) -> DataFrame:
 def keywords(counts: DataFrame, by: str, k: int) -> DataFrame:
     """The ``k`` rows of ``tf_idf`` with the greatest weight in each document, ranked."""
     return top_k(tf_idf(counts, by), [by], best_first("tf_idf", "word", _WEIGHT_DECIMALS), k)
-
-
-def unit_vectors(counts: DataFrame, by: str, idf: DataFrame) -> DataFrame:
-    """``(by, word, weight)``: occurrences times ``idf``, scaled to length 1 per document.
-
-    Words without a positive idf are left out, and so are documents that have no other.
-    """
-    informative = idf.where(F.col("idf") > 0).select("word", "idf")
-    raw = lookup_join(counts, informative, "word").select(
-        by, "word", (F.col("frequency") * F.col("idf")).alias("weight")
-    )
-    lengths = raw.groupBy(by).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-    return lookup_join(raw, lengths, by, census=counts).select(
-        by, "word", (F.col("weight") / F.col("length")).alias("weight")
-    )

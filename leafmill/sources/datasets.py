@@ -1,6 +1,8 @@
 """The input datasets and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ANY_FILE_AGE = "36500d"
 
@@ -49,6 +51,12 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
+
+
 def stream_dataset(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

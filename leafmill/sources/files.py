@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafmill.functions.paths import has_extension, relative_path
+from leafmill.functions.paths import has_extension, is_hidden, relative_path
 from leafmill.operators.balancing import spread_files
 from leafmill.sources.blob_store import BlobStore
 from leafmill.sources.datasets import ANY_FILE_AGE
@@ -59,7 +59,7 @@ def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_binary_files(spark: SparkSession, folder: Folder, glob: str = "*.pdf") -> DataFrame:
     """``(path, modification_time, length, content)`` of the matching files at any depth.
 
-    Spark's file sources pass over empty files and names that start with ``_`` or ``.``. Where
+    As usual in Spark, empty files and names that start with ``_`` or ``.`` are passed over. Where
     those count, use ``list_files`` and ``read_contents``.
     """
     files = spark.read.load(
@@ -86,8 +86,9 @@ def stream_binary_files(
 
 def _under_address(files: DataFrame, folder: Folder) -> DataFrame:
     location = HadoopPath(files.sparkSession, folder.location).qualified().removesuffix("/")
-    return files.select(
-        F.concat(F.lit(folder.address), relative_path("path", f"{location}/")).alias("path"),
+    relative = relative_path("path", f"{location}/")
+    return files.where((F.col("length") > 0) & ~is_hidden(relative)).select(
+        F.concat(F.lit(folder.address), relative).alias("path"),
         F.col("modificationTime").alias("modification_time"),
         "length",
         "content",

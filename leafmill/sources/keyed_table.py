@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafmill.operators.ranking import first_per_group
+from leafmill.sources.datasets import no_rows
 from leafmill.sources.hadoop import HadoopPath
 from leafmill.sources.versions import CHANGES, Versions, version_number
 
@@ -31,8 +32,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
         folders = self.versions.current()
-        rows = self.spark.read.schema(self.schema).parquet(*folders[:1])
-        if len(folders) < 2:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(folders[0])
+        if len(folders) == 1:
             return rows
         changes = self.spark.read.schema(f"{self.schema}, version int, deleted boolean").parquet(
             *folders[1:]

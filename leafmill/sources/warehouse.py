@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from leafmill.session import run_together
-from leafmill.sources.datasets import ANY_FILE_AGE
+from leafmill.sources.datasets import ANY_FILE_AGE, no_rows
 from leafmill.sources.hadoop import HadoopPath
 from leafmill.sources.keyed_table import KeyedTable
 from leafmill.sources.scratch import scratch_folder
@@ -83,7 +83,7 @@ class Warehouse:
         Each task commits by itself, so the rows of finished tasks survive a stop of the job.
         """
         if not self.exists(name):
-            self.overwrite(name, rows.limit(0))
+            self.overwrite(name, no_rows(self.spark, rows.schema))
         (
             rows.write.format(self.file_format)
             .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
@@ -94,7 +94,7 @@ class Warehouse:
     def stream_writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
         """An exactly-once file sink on the table, which must then have no other writer."""
         if not self.exists(name):
-            self.overwrite(name, self.spark.read.schema(stream.schema).parquet())
+            self.overwrite(name, no_rows(self.spark, stream.schema))
         folder = self.versions(name).latest()
         self._publish(name, folder, stream.schema)
         return stream.writeStream.format(self.file_format).options(

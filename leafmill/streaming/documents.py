@@ -27,8 +27,7 @@ def ingest_new_pdfs(
     are fed from ``bronze_pdf_parts``, so that each file is decoded once.
     """
     files = reduce(DataFrame.union, (stream_binary_files(warehouse.spark, root) for root in roots))
-    pdfs = extraction.identify_files(extraction.select_pdfs(files))
-    append_to_tables(warehouse, bronze_pdf_bin=pdfs)
+    append_to_tables(warehouse, bronze_pdf_bin=extraction.identify_files(files))
 
     stored = warehouse.read_stream("bronze_pdf_bin")
     decoded = extraction.decode_pdfs(stored, decoder, pictures=False)

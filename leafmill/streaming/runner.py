@@ -1,7 +1,7 @@
 """Running streams until they have caught up."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,10 +21,12 @@ _STATE_ON_DISK = {
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
-    defaults = dict(_STATE_ON_DISK)
+    """Fill in, for the duration of the block, the settings that the session leaves open."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    # Otherwise each new file is looked up by a task of its own.
+    defaults = {**_STATE_ON_DISK, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if runs_on_one_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = cores
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
@@ -37,16 +39,13 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
 
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run the streams side by side until each has processed all that has arrived."""
-    queries = []
-    try:
-        with _stream_defaults(spark):
-            for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
+    with _stream_defaults(spark), ExitStack() as running:
+        queries = []
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+            running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
 
 
 def append_to_tables(warehouse: Warehouse, **streams: DataFrame) -> None:
