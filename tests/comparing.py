@@ -1,10 +1,13 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with expected ones."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from leafmill.sources.datasets import SCHEMAS
 
@@ -29,8 +32,28 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     order = [(field.name, "ascending") for field in exact_first]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
         if got != wanted:
-            assert got == {name: _tolerant(value) for name, value in wanted.items()}, (got, wanted)
+            assert got == {name: _tolerant(value) for name, value in wanted.items()}
 
 
 def _tolerant(value):
     return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples with nulls first."""
+    rows = (result.select(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def windows_by_hand(text: str | None, length: int, overlap: int) -> list[str]:
+    """Chunks by plain slicing."""
+    flat = " ".join((text or "").split())
+    starts = range(0, max(len(flat) - overlap, 1), length - overlap)
+    return [window for start in starts if (window := flat[start : start + length].strip())]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
