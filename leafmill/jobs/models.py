@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from leafmill.operators import classification, themes
 from leafmill.session import run_together
-from leafmill.sources.scratch import materialize
 from leafmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,11 +29,10 @@ def train_classifier(
 
 
 def train_topics(warehouse: Warehouse, counts: DataFrame, by: str, k: int = 10) -> DataFrame:
-    """Learn ``k`` topics and return each document's mixture.
+    """Learn ``k`` topics from a stored frequency table, and return each document's mixture.
 
     Stores the MLlib model as ``topic_model`` and each topic's ten leading words as ``topic_words``.
     """
-    counts = materialize(counts)
     if counts.isEmpty():
         return counts.select(by, F.lit(0).alias("topic"), F.lit(0.0).alias("weight"))
     topics = themes.learn_topics(counts, by, k)

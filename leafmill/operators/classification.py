@@ -8,7 +8,7 @@ document gets a held-out prediction from a single count of the data.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.ids import hash_bucket
@@ -37,7 +37,8 @@ def cross_fit(
     labels = documents.select(by, "label")
     features = materialize(lookup_join(_features(documents, counts, by), labels, by))
     features = features.withColumn("fold", hash_bucket(folds, by))
-    models = materialize(_models(features, folds, smoothing))
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    models = materialize(_models(features, vocabulary, folds, smoothing))
 
     weighted = lookup_join(features.drop("label"), models, "word").withColumn(
         "weight", F.col("weights")[F.col("fold")]
@@ -68,37 +69,36 @@ def _features(documents: DataFrame, counts: DataFrame, by: str) -> DataFrame:
     return counts.unionByName(lengths.withColumn("word", F.lit(_LENGTH))).unionByName(priors)
 
 
-def _models(features: DataFrame, folds: int, smoothing: float) -> DataFrame:
+def _models(features: DataFrame, vocabulary: Column, folds: int, smoothing: float) -> DataFrame:
     """``(word, label, weights)``: one weight without each fold, then one with all of them.
 
     A weight is null where nothing is left to learn from.
     """
-    word, fold = F.col("word"), F.col("fold")
-    names = [f"without_{number}" for number in range(folds + 1)]
-    tallies = (
-        features.dropna(subset="label")
-        .groupBy("word", "label")
-        .agg(*(F.sum(F.when(fold != n, F.col("frequency"))).alias(names[n]) for n in range(folds + 1)))
-        .withColumn("vocabulary", features.agg(F.count_distinct("word")).scalar())
-    )
-    weights = (
-        F.when(word == _PRIOR, F.log(seen))
-        .when(word == _LENGTH, -F.log1p(seen / (smoothing * F.col("vocabulary"))))
-        .otherwise(F.log1p(seen / smoothing))
-        for seen in map(F.col, names)
-    )
-    return tallies.select("word", "label", F.array(*weights).alias("weights"))
+
+    def weight_without(fold: int) -> Column:
+        seen = F.sum(F.when(F.col("fold") != fold, F.col("frequency")))
+        return (
+            F.when(F.col("word") == _PRIOR, F.log(seen))
+            .when(F.col("word") == _LENGTH, -F.log1p(seen / (smoothing * vocabulary)))
+            .otherwise(F.log1p(seen / smoothing))
+        )
+
+    weights = F.array(*map(weight_without, range(folds + 1))).alias("weights")
+    return features.dropna(subset="label").groupBy("word", "label").agg(weights)
 
 
 def _most_likely(weighted: DataFrame, by: str) -> DataFrame:
     """The best label of each document, and its probability. A group has one row per label."""
-    score = F.round(F.sum(F.col("frequency") * F.col("weight")), 6).alias("score")
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - F.col("best.score")))
+    score = F.round(F.sum(F.col("frequency") * F.col("weight")), 9).alias("score")
+    best = F.max(F.struct("score", "label")).alias("best")
+    odds = F.aggregate(
+        "scores", F.lit(0.0), lambda total, other: total + F.exp(other - F.col("best.score"))
+    )
     return (
         weighted.dropna(subset="weight")
         .groupBy(by, "label")
         .agg(score)
         .groupBy(by)
-        .agg(F.max(F.struct("score", "label")).alias("best"), F.collect_list("score").alias("scores"))
+        .agg(best, F.collect_list("score").alias("scores"))
         .select(by, F.col("best.label").alias("prediction"), (1 / odds).alias("confidence"))
     )

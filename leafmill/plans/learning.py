@@ -9,13 +9,18 @@ from leafmill.operators.latent import train_latent_encoder
 from leafmill.operators.matching import match_passages
 from leafmill.operators.themes import cluster_documents
 from leafmill.operators.tickets import IncidentForm, distinct_requests
-from leafmill.operators.words import count_terms
-from leafmill.plans.words import content_word_counts
+from leafmill.operators.words import count_terms, count_words
 from leafmill.sources.datasets import read_dataset
 from leafmill.sources.scratch import materialize
 from leafmill.sources.warehouse import Warehouse
 
 
+def _chapter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_dataset(spark, data_dir, "corpus_lines")
+    stop_words = read_dataset(spark, data_dir, "stop_words")
+    return materialize(count_words(lines, stop_words, "chapter_id"))
+
+
 def _described_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident request once, with subject and symptom as its ``description``."""
     description = F.concat_ws(" ", "subject", "symptom").alias("description")
@@ -25,19 +30,17 @@ def _described_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chapter_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten clusters of chapters by weighted vocabulary, and how typical each is of its cluster."""
-    counts = materialize(content_word_counts(spark, data_dir, "chapter_id"))
-    return cluster_documents(counts, "chapter_id")
+    return cluster_documents(_chapter_counts(spark, data_dir), "chapter_id")
 
 
 def chapter_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chapter's mixture of ten topics. The model and its leading words are stored."""
-    counts = content_word_counts(spark, data_dir, "chapter_id")
-    return train_topics(Warehouse.scratch(spark), counts, "chapter_id")
+    return train_topics(Warehouse.scratch(spark), _chapter_counts(spark, data_dir), "chapter_id")
 
 
 def corpus_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus that each chapter's words point to, by a model that has not seen the chapter."""
-    counts = materialize(content_word_counts(spark, data_dir, "chapter_id"))
+    counts = _chapter_counts(spark, data_dir)
     lines = read_dataset(spark, data_dir, "corpus_lines")
     chapters = (
         lines.select("chapter_id", F.col("corpus").alias("label"))

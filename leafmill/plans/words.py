@@ -24,13 +24,13 @@ def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "stop_words")
 
 
-def content_word_counts(spark: SparkSession, data_dir: str, by: str = "corpus") -> DataFrame:
+def _content_counts(spark: SparkSession, data_dir: str, by: str = "corpus") -> DataFrame:
     """The frequency table per corpus or chapter, without stop words."""
     return words.count_words(_lines(spark, data_dir), _stop_words(spark, data_dir), by)
 
 
 def _chapter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(content_word_counts(spark, data_dir, "chapter_id"))
+    return materialize(_content_counts(spark, data_dir, "chapter_id"))
 
 
 def _placed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_per_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each corpus."""
-    return words.top_words(content_word_counts(spark, data_dir))
+    return words.top_words(_content_counts(spark, data_dir))
 
 
 def top_words_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +81,12 @@ def top_words_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each corpus's words are spread over ten logarithmic bins of frequency."""
-    return words.log_frequency_histogram(content_word_counts(spark, data_dir))
+    return words.log_frequency_histogram(_content_counts(spark, data_dir))
 
 
 def rare_word_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each corpus's vocabulary that occurs fewer than five times."""
-    return words.rare_word_share(_lines(spark, data_dir), content_word_counts(spark, data_dir))
+    return words.rare_word_share(_lines(spark, data_dir), _content_counts(spark, data_dir))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def chapter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most set each corpus apart: TF-IDF with corpora as the documents."""
-    counts = materialize(content_word_counts(spark, data_dir))
+    counts = materialize(_content_counts(spark, data_dir))
     return weighting.keywords(counts, "corpus", k=10).select(
         "corpus",
         "rank",
@@ -144,4 +144,4 @@ def corpus_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two corpora compared by shared words and by the likeness of their frequencies."""
-    return vocabulary_overlap(materialize(content_word_counts(spark, data_dir)))
+    return vocabulary_overlap(materialize(_content_counts(spark, data_dir)))

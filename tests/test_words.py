@@ -35,7 +35,8 @@ def test_histogram_edges(frame):
 def test_overlap_does_not_depend_on_the_blocks(spark, data_root, monkeypatch):
     monkeypatch.setattr("leafmill.operators.overlap._ROWS_PER_BLOCK", 2000)
     data_dir = str(data_root / "sf0.001")
-    counts = materialize(queries.content_word_counts(spark, data_dir))
+    marked = queries.word_counts(spark, data_dir)
+    counts = materialize(marked.where("NOT is_stop_word").drop("is_stop_word"))
     overlap = vocabulary_overlap(counts, corpora_per_band=4)
     assert_same_rows(overlap.toArrow(), run_sql(CORPUS_VOCABULARY_OVERLAP, data_dir))
 
