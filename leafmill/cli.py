@@ -23,7 +23,7 @@ from leafmill.plans import conversion, documents, learning, search, service_desk
 from leafmill.session import build_session
 from leafmill.sources.files import Folder
 from leafmill.sources.transports import HttpTransport
-from leafmill.sources.warehouse import Warehouse
+from leafmill.sources.warehouse import ROOT_SETTING, Warehouse
 from leafmill.streaming.documents import ingest_new_pdfs
 
 Arguments = argparse.Namespace
@@ -50,6 +50,7 @@ _FOLDER = {"type": _folder, "help": "LOCATION, or LOCATION::ADDRESS if its files
 _OPTIONS = {
     "data_dir": {"help": "folder with one Parquet file or folder per dataset"},
     "--name": {"choices": sorted(QUERIES), "default": "top_words_per_corpus", "metavar": "QUERY"},
+    "--store-in": {"help": "warehouse folder that keeps the tables the query stores"},
     "--output": {"help": "new folder for the whole result, as Parquet"},
     "--warehouse": {"required": True, "help": "folder for tables, models and checkpoints"},
     "--schema": {"default": "leafmill", "help": "catalog schema of the tables"},
@@ -82,6 +83,8 @@ def _settings(args: Arguments) -> DocumentSettings:
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over a dataset folder."""
+    if args.store_in:
+        spark.conf.set(ROOT_SETTING, args.store_in)
     return QUERIES[args.name](spark, args.data_dir)
 
 
@@ -133,7 +136,7 @@ def callbacks(spark: SparkSession, args: Arguments) -> DataFrame:
 _STORED = ["--warehouse", "--schema"]
 _LAYERS = [*_STORED, "--images", "--hosts", "--decoder", "--renderer"]
 _COMMANDS = {
-    query: ["data_dir", "--name"],
+    query: ["data_dir", "--name", "--store-in"],
     word_report: ["text_files", "--stop-words", *_STORED],
     pdf_items: ["roots", *_LAYERS],
     new_pdfs: ["roots", "--decoder", *_STORED],

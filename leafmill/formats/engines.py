@@ -1,8 +1,10 @@
 """Adapters for full format engines, which must be installed on the executors."""
 
-import subprocess
+import os
+import signal
 from collections.abc import Iterator, Sequence
 from pathlib import Path
+from subprocess import DEVNULL, PIPE, Popen
 from tempfile import TemporaryDirectory
 
 from leafmill.formats.model import Page, Picture
@@ -36,12 +38,22 @@ class CommandConverter:
             source = Path(folder, f"document.{extension}")
             source.write_bytes(content)
             command = [part.format(input=source, folder=folder) for part in self.command]
-            run = subprocess.run(command, capture_output=True, text=True, errors="replace")
-            if run.returncode:
-                raise ChildProcessError(f"exit status {run.returncode}: {run.stderr.strip()}")
+            _run(command)
             return source.with_suffix(".pdf").read_bytes()
 
 
+def _run(command: list[str]) -> None:
+    """Run a program. If the wait is cut short, end it together with the processes it started."""
+    with Popen(command, stdout=DEVNULL, stderr=PIPE, errors="replace", process_group=0) as program:
+        try:
+            complaint = program.communicate()[1]
+        except BaseException:
+            os.killpg(program.pid, signal.SIGKILL)
+            raise
+    if program.returncode:
+        raise ChildProcessError(f"exit status {program.returncode}: {complaint.strip()}")
+
+
 def decode_with_mupdf(content: bytes) -> Iterator[Page]:
     """A decoder for any PDF that PyMuPDF can open."""
     with _open_with_mupdf(content) as document:

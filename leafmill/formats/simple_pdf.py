@@ -23,6 +23,7 @@ _TOKEN = re.compile(
 _STRING_SPECIAL = re.compile(rb"\\([0-7]{1,3})|\\(\r\n|.)|[()]", re.DOTALL)
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 _INHERITED = ("Resources", "MediaBox", "Rotate")
+_MAX_DRAWING_BYTES = 1 << 30
 
 
 class _Link(NamedTuple):
@@ -107,7 +108,7 @@ class _File:
             _, filters, data = self.stream(link)
             if filters not in ([], ["FlateDecode"]):
                 raise ValueError(f"the PDF uses the filters {filters}")
-            parts.append(zlib.decompress(data) if filters else data)
+            parts.append(_inflate(data) if filters else data)
         return b"\n".join(parts)
 
     def pictures(self, page: dict, boxes: dict) -> list[Picture]:
@@ -122,6 +123,14 @@ class _File:
         return list(found.values())
 
 
+def _inflate(data: bytes) -> bytes:
+    inflater = zlib.decompressobj()
+    drawing = inflater.decompress(data, _MAX_DRAWING_BYTES)
+    if not inflater.eof:
+        raise ValueError("a content stream is cut short or too large")
+    return drawing
+
+
 def _statement(data: bytes, at: int) -> tuple[list, bytes | None, int]:
     """The values from ``at`` up to the next keyword, that keyword, and the position after it."""
     open_lists = [[]]

@@ -20,8 +20,10 @@ log = logging.getLogger(__name__)
 
 def list_word_files(spark: SparkSession, source: Folder) -> DataFrame:
     """The listing of all ``.doc`` and ``.docx`` files, with ``relative_path`` and ``extension``."""
-    return list_files(spark, source, conversion.WORD_EXTENSIONS).withColumns(
-        {"relative_path": relative_path("path", source.address), "extension": file_extension("path")}
+    return (
+        list_files(spark, source, conversion.WORD_EXTENSIONS)
+        .withColumn("relative_path", relative_path("path", source.address))
+        .withColumn("extension", file_extension("path"))
     )
 
 

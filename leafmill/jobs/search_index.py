@@ -33,7 +33,8 @@ class SearchIndex:
 
     def load(self, entries: DataFrame) -> None:
         """Start from the given entries, unchecked. They are older than any update."""
-        self.table.overwrite(entries.withColumns({"update_id": F.lit(None), "sent_at": F.lit(None)}))
+        no_version = {"update_id": F.lit(None), "sent_at": F.lit(None)}
+        self.table.overwrite(entries.withColumns(no_version))
 
     def upsert(self, updates: DataFrame) -> None:
         """Let the newest valid update of each key replace the whole entry."""

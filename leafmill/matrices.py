@@ -42,9 +42,14 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def row_dots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The dot product of each row with the same row of the other matrix."""
+    return np.einsum("ij,ij->i", first, second)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1. Rows of zeros stay."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    lengths = np.sqrt(row_dots(matrix, matrix))
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 

@@ -1,14 +1,17 @@
-"""Keeping tasks even: for small inputs, for lists of files, and for joins with hot keys."""
+"""Keeping tasks even: for small inputs, lists of files, repeated rows and joins on hot keys."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SMALL_INPUT_BYTES = 32 << 20
 BROADCAST_BYTES = 10 << 20
 
+_MAX_TASKS_FOR_SMALL_INPUT = 64
 _FILE_BYTES_PER_TASK = 128 << 20
 _FILES_PER_TASK = 2000
 
@@ -27,13 +30,12 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before heavy work on each row.
+    """Deal a small input out to the cores before heavy work on each row.
 
     A large input has enough splits already and is not shuffled.
     """
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, _MAX_TASKS_FOR_SMALL_INPUT)) if is_small(rows) else rows
 
 
 def spread_files(listing: DataFrame, key: str) -> DataFrame:
@@ -44,6 +46,20 @@ def spread_files(listing: DataFrame, key: str) -> DataFrame:
     return listing.repartition(max(1, min(files, cores), math.ceil(needed)), key)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per value of ``key``, with copies thinned out before the shuffle.
+
+    Spark does that by itself for tables, but sends all copies in a stream to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates([key])
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from leafmill.functions.ids import uniform_draw
 from leafmill.functions.vectors import DIMENSIONS
-from leafmill.matrices import MATRIX_ROWS, add_up, sum_matrices, to_matrix, unit_rows
+from leafmill.matrices import MATRIX_ROWS, add_up, row_dots, sum_matrices, to_matrix, unit_rows
 from leafmill.operators.neighbors import nearest
 from leafmill.operators.ranking import sample_rows
 from leafmill.tasks import slices
@@ -135,7 +135,7 @@ def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
             yield (
                 batch.drop_columns("tie_break")
                 .append_column("cell", pa.array(chosen, pa.int32()))
-                .append_column("similarity", pa.array(np.einsum("ij,ij->i", units, centres[chosen])))
+                .append_column("similarity", pa.array(row_dots(units, centres[chosen])))
             )
 
     schema = StructType(list(vectors.schema)).add("cell", "integer").add("similarity", "double")

@@ -25,7 +25,7 @@ _MODEL_TABLE = "word string, idf double, vector array<double>"
 
 
 class LatentEncoder:
-    """Encodes a text as the TF-IDF-weighted sum of its terms' vectors, padded to the index's size."""
+    """Encodes a text as the weighted sum of its terms' vectors, padded to the index's size."""
 
     def __init__(self, words: Sequence[str], idf: np.ndarray, term_vectors: np.ndarray):
         self.rows = {word: row for row, word in enumerate(words)}
@@ -73,8 +73,9 @@ def train_latent_encoder(
     most 32 MB. Its rank stays far below the number of passages; otherwise it would only memorise.
     """
     total = passages.count()
-    holders = count_terms(passages, "content_id", "content_text", stop_words).groupBy("word").count()
-    vocabulary = holders.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
+    counts = count_terms(passages, "content_id", "content_text", stop_words)
+    widespread_first = counts.groupBy("word").count().orderBy(F.desc("count"), "word")
+    vocabulary = widespread_first.limit(vocabulary_size).toArrow()
     shape = (len(vocabulary), min(max_rank, len(vocabulary), math.ceil(math.sqrt(total))))
     encoder = LatentEncoder(
         vocabulary["word"].to_pylist(),

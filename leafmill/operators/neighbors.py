@@ -37,7 +37,7 @@ def dense_cosines(entry_vectors: pa.Array) -> Callable[[pa.Array], np.ndarray]:
 
 
 def sparse_cosines(entry_vectors: pa.Array) -> Callable[[pa.Array], np.ndarray]:
-    """Score vectors of length 1 that are arrays of ``(term, weight)``, through shared terms only."""
+    """Score vectors of length 1 that are arrays of ``(term, weight)``, by their shared terms."""
     width = len(entry_vectors)
     columns, terms, weights = _sparse_cells(entry_vectors)
     by_term = np.argsort(terms)
@@ -76,7 +76,7 @@ def nearest(
     """
     few = queries.limit(block_rows + 1).toArrow()
     if few.num_rows > block_rows:
-        return nearest_by_tiles(entries, queries, k, one_per, block_rows=block_rows)
+        return nearest_by_tiles(entries, queries, k, one_per, tile=(block_rows, block_rows))
 
     shared = entries.sparkSession.sparkContext.broadcast(few.combine_chunks())
     schema = _hit_schema(entries, queries)
@@ -104,22 +104,24 @@ def nearest_by_tiles(
     k: int,
     one_per: str | None = None,
     scorer: Scorer = dense_cosines,
-    block_rows: int = BLOCK_ROWS,
+    tile: tuple[int, int] = (BLOCK_ROWS, BLOCK_ROWS),
 ) -> DataFrame:
     """``nearest`` for any number of queries.
 
-    Both sides of each cell are cut into blocks of about ``block_rows``, and each block of queries
-    meets each block of entries as one tile. However full a cell is, no task gets more than a tile.
+    The scores of a cell are cut into tiles of about ``tile`` queries by entries, and each tile is
+    a group of its own. So a cell may be of any size.
     """
     schema = _hit_schema(entries, queries)
     arrow_schema = to_arrow_schema(schema)
     if "cell" not in queries.columns:
         entries, queries = (side.withColumn("cell", F.lit(0)) for side in (entries, queries))
 
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+    def blocks(side: DataFrame, size: int, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
 
-    layout = materialize(blocks(entries, "columns").join(blocks(queries, "rows"), "cell"))
+    layout = materialize(
+        blocks(queries, tile[0], "rows").join(blocks(entries, tile[1], "columns"), "cell")
+    )
 
     def tiles(side: DataFrame, key: str, own: str, other: str):
         return (
@@ -132,7 +134,7 @@ def nearest_by_tiles(
     def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
         hits = (
             found
-            for block in slices(members.combine_chunks().to_batches(), 2 * block_rows)
+            for block in slices(members.combine_chunks().to_batches(), 2 * tile[1])
             for found in _best_hits(visitors, block, k, one_per, scorer, arrow_schema)
         )
         return pa.Table.from_batches(hits, arrow_schema)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.records import json_member, json_object, utc_date
+from leafmill.operators.balancing import drop_copies
 from leafmill.operators.tickets import distinct_requests, needs_callback
 
 INCIDENTS = "incidents"
@@ -32,7 +33,7 @@ def reply_outcomes(replies: DataFrame) -> DataFrame:
     """
     outcome = _outcome(json_object(F.col("body"))).alias("outcome")
     narrow = replies.select("reply_id", "endpoint", "request_id", "replied_at", outcome)
-    return narrow.dropDuplicates(["reply_id"])
+    return drop_copies(narrow, "reply_id")
 
 
 def parse_responses(replies: DataFrame) -> DataFrame:
@@ -137,7 +138,9 @@ def backlog(incidents: DataFrame, callbacks: DataFrame, replies: DataFrame) -> D
     )
 
 
-def escalation_follow_up(incidents: DataFrame, callbacks: DataFrame, replies: DataFrame) -> DataFrame:
+def escalation_follow_up(
+    incidents: DataFrame, callbacks: DataFrame, replies: DataFrame
+) -> DataFrame:
     """For each grave incident: whether it got a ticket, its callbacks, and how soon the first."""
 
     def with_delivery(requests: DataFrame, endpoint: str) -> DataFrame:
@@ -179,18 +182,17 @@ def match_replies(requests: DataFrame, replies: DataFrame, limit_seconds: int =
     arrival, and a group holds only one request's distinct answers from two slots.
     """
     limit = limit_seconds * 1_000_000
+    asked_at, replied_at = F.unix_micros("requested_at"), F.unix_micros("replied_at")
 
-    def slot(instant: str) -> Column:
-        return F.call_function("div", F.unix_micros(instant), F.lit(limit))
+    def slot(instant: Column) -> Column:
+        return F.call_function("div", instant, F.lit(limit))
 
-    asked = requests.select(
-        "request_id", slot("requested_at").alias("slot"), F.unix_micros("requested_at").alias("asked")
-    )
+    asked = requests.select("request_id", slot(asked_at).alias("slot"), asked_at.alias("asked"))
     answers = replies.where((F.col("endpoint") == INCIDENTS) & F.col("status_code").isNotNull())
     offered = answers.select(
         "request_id",
-        F.explode(F.array(slot("replied_at"), slot("replied_at") - 1)).alias("slot"),
-        F.struct(F.unix_micros("replied_at").alias("at"), "reply_id", "status_code").alias("answer"),
+        F.explode(F.array(slot(replied_at), slot(replied_at) - 1)).alias("slot"),
+        F.struct(replied_at.alias("at"), "reply_id", "status_code").alias("answer"),
     )
     in_time = F.filter("answers", lambda answer: (answer["at"] - F.col("asked")).between(0, limit))
     return (

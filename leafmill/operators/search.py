@@ -4,7 +4,6 @@ Results are ``(query_id, rank, content_id, score)``. Vectors that have the wrong
 or infinite value or no direction are left out on both sides.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from leafmill.encoders import TextEncoder, encode_terms
 from leafmill.functions.text import term_runs
 from leafmill.functions.vectors import is_searchable
-from leafmill.matrices import to_matrix, unit_rows
+from leafmill.matrices import row_dots, to_matrix, unit_rows
 from leafmill.operators.balancing import lookup_join, spread
 from leafmill.operators.embedding import embed_text
 from leafmill.operators.indexing import parent_document
@@ -73,7 +72,7 @@ def document_search(entries: DataFrame, queries: DataFrame, k: int = 5) -> DataF
 
 
 def filter_index(entries: DataFrame, queries: DataFrame) -> DataFrame:
-    """The entries that each query's ``content_ids`` and ``parent_ids`` allow, with its ``query_id``.
+    """Each ``query_id`` with the entries that its ``content_ids`` and ``parent_ids`` allow.
 
     A null list sets no condition, and queries that set none take no part. Only ids are shuffled
     to find the matches.
@@ -111,8 +110,7 @@ def filtered_vector_search(entries: DataFrame, queries: DataFrame, k: int = 10)
 
     @F.arrow_udf("double")
     def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
-        units = (unit_rows(to_matrix(vectors)) for vectors in (first, second))
-        return pa.array(np.einsum("ij,ij->i", *units))
+        return pa.array(row_dots(unit_rows(to_matrix(first)), unit_rows(to_matrix(second))))
 
     allowed = searchable(
         filter_index(entries, queries), "content_embedding", "query_id", "content_id"

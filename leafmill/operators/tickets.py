@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.records import clean_phone, phone_status
+from leafmill.operators.balancing import drop_copies
 
 # The incident form: what must be filled in, what is chosen from a list, and what is assumed.
 REQUIRED_FIELDS = ("email", "incident_type", "symptom", "impact", "category", "service")
@@ -20,8 +21,8 @@ MAX_CHOICES = 100_000
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``. Copies are dropped in each task before the shuffle."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per ``request_id``; rows that share one are redeliveries."""
+    return drop_copies(requests, "request_id")
 
 
 def record_problems(required: Sequence[str], choices: Mapping[str, Sequence[str]]) -> Column:

@@ -100,7 +100,7 @@ def compare_corpora(lines: DataFrame, counts: DataFrame, by: str = "corpus") ->
 def rare_word_share(
     lines: DataFrame, counts: DataFrame, by: str = "corpus", below: int = 5
 ) -> DataFrame:
-    """For every group of ``lines``, how much of its vocabulary occurs fewer than ``below`` times."""
+    """For each group of ``lines``, the share of its words that occur fewer than ``below`` times."""
     vocabulary = counts.groupBy(by).agg(
         F.count("*").alias("vocabulary_size"),
         F.count_if(F.col("frequency") < below).alias("rare_words"),

@@ -1,5 +1,5 @@
 """Ready-made queries over a dataset folder, each a function of ``(spark, data_dir)``.
 
 A ``*_sql`` module beside each query module states the same results in DuckDB SQL, wherever SQL
-can. The tests compare the two. Queries that store tables do so in a scratch warehouse.
+can. The tests compare the two. Queries that store tables do so in ``Warehouse.default``.
 """

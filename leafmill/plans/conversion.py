@@ -27,7 +27,7 @@ def pending_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_run_summary(spark: SparkSession, data_dir: str, max_failed: int = 0) -> DataFrame:
-    """Convert what is missing into a scratch tree; count outcomes per top folder against a budget."""
+    """Convert what is missing into a scratch tree, and check the outcomes per top folder."""
     files = read_dataset(spark, data_dir, "stored_files")
     sources = conversion.with_targets(files, site.OFFICE_ROOT, site.PDF_ROOT)
     plan = conversion.mark_existing_targets(sources, files)

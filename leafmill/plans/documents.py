@@ -22,7 +22,6 @@ from leafmill.operators.passages import split_passages
 from leafmill.plans import site
 from leafmill.sources.datasets import read_dataset
 from leafmill.sources.files import Folder
-from leafmill.sources.scratch import scratch_folder
 from leafmill.sources.warehouse import Warehouse
 
 SECOND_LOAD_FROM = datetime(2025, 2, 15, tzinfo=UTC)
@@ -64,7 +63,7 @@ def bronze_page_extract(
     spark: SparkSession, data_dir: str, decoder: PdfDecoder = decode_simple_pdf
 ) -> DataFrame:
     """Store the text of every page of every readable PDF as ``bronze_pdf_pages``."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.default(spark)
     parts = decode_and_quarantine(
         warehouse, _pdfs(spark, data_dir), decoder=decoder, pictures=False
     )
@@ -72,7 +71,7 @@ def bronze_page_extract(
 
 
 def _store_bronze_images(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.default(spark)
     parts = decode_and_quarantine(warehouse, _pdfs(spark, data_dir), text=False, **options)
     return warehouse.overwrite("bronze_pdf_images", extraction.image_rows(parts).drop("path"))
 
@@ -100,7 +99,7 @@ def bronze_page_render(
 def silver_pages(spark: SparkSession, data_dir: str, hosts: StorageHosts = site.HOSTS) -> DataFrame:
     """Store the pages with their file, its download URL and cleaned text."""
     pages = _silver_pages(spark, data_dir, hosts)
-    return Warehouse.scratch(spark).overwrite("silver_pdf_pages", pages)
+    return Warehouse.default(spark).overwrite("silver_pdf_pages", pages)
 
 
 def silver_images(
@@ -111,7 +110,7 @@ def silver_images(
 ) -> DataFrame:
     """Store the images with their PDF, storage path and URL; show the bytes by their length."""
     images = _silver_images(spark, data_dir, image_root, hosts)
-    stored = Warehouse.scratch(spark).overwrite("silver_pdf_images", images)
+    stored = Warehouse.default(spark).overwrite("silver_pdf_images", images)
     return stored.select([_n_bytes() if name == "image_bytes" else name for name in stored.columns])
 
 
@@ -123,19 +122,19 @@ def gold_text_chunks(
 ) -> DataFrame:
     """Store the overlapping chunks of every page, with stable ids and a link to the PDF."""
     chunks = layers.text_items(_silver_pages(spark, data_dir), max_len, overlap)
-    return Warehouse.scratch(spark).overwrite("gold_pdf_text_chunks", chunks)
+    return Warehouse.default(spark).overwrite("gold_pdf_text_chunks", chunks)
 
 
 def gold_image_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one item per image, with links in place of the bytes."""
     items = layers.image_items(_silver_images(spark, data_dir))
-    return Warehouse.scratch(spark).overwrite("gold_pdf_image_items", items)
+    return Warehouse.default(spark).overwrite("gold_pdf_image_items", items)
 
 
 def gold_unified_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store text chunks and image items, and publish them together in one table."""
     return publish_items(
-        Warehouse.scratch(spark),
+        Warehouse.default(spark),
         layers.text_items(_silver_pages(spark, data_dir)),
         layers.image_items(_silver_images(spark, data_dir)),
     )
@@ -145,7 +144,7 @@ def gold_chunk_merge(
     spark: SparkSession, data_dir: str, second_load_from: datetime = SECOND_LOAD_FROM
 ) -> DataFrame:
     """Store the chunks of the earlier pages, then merge in the pages that were loaded later."""
-    warehouse, pages = Warehouse.scratch(spark), _pages(spark, data_dir)
+    warehouse, pages = Warehouse.default(spark), _pages(spark, data_dir)
     is_later = F.col("loaded_at") >= second_load_from
     merge_page_load(warehouse, pages.where(~is_later))
     return merge_page_load(warehouse, pages.where(is_later))
@@ -153,7 +152,7 @@ def gold_chunk_merge(
 
 def table_overwrite_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the pages, then overwrite them with another set of columns; the table keeps both."""
-    warehouse, pages = Warehouse.scratch(spark), _pages(spark, data_dir)
+    warehouse, pages = Warehouse.default(spark), _pages(spark, data_dir)
     warehouse.overwrite("bronze_pdf_pages", pages.drop("loaded_at"))
     warehouse.overwrite("bronze_pdf_pages", pages.drop("page_text_len"))
     return warehouse.read("bronze_pdf_pages", pages.columns)
@@ -213,7 +212,7 @@ def document_content_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(0).cast("long"),
         lambda total, image: total + image["width"].cast("long") * image["height"],
     )
-    stored = Warehouse.scratch(spark).overwrite("document_content", content)
+    stored = Warehouse.default(spark).overwrite("document_content", content)
     return stored.select(
         F.col("doc_id").alias("document_id"),
         "file_name",
@@ -228,16 +227,18 @@ def document_content_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every image to its own file in a scratch store, and describe the files found there."""
-    images, store = _images(spark, data_dir), Folder(scratch_folder(spark), site.IMAGE_ROOT)
-    export_images(Warehouse.scratch(spark), images, store)
+    """Write every image to its own file under ``image_store``, and describe the files there."""
+    warehouse, images = Warehouse.default(spark), _images(spark, data_dir)
+    store = Folder(f"{warehouse.root}/image_store", site.IMAGE_ROOT)
+    export_images(warehouse, images, store)
     return verify_export(images, store)
 
 
 def image_blob_upload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload every image to a scratch container, and return its stored status and URL."""
-    container = Folder(scratch_folder(spark), site.IMAGE_URL)
-    return upload_images(Warehouse.scratch(spark), _images(spark, data_dir), container)
+    """Upload every image to the folder ``image_container``; return its stored status and URL."""
+    warehouse = Warehouse.default(spark)
+    container = Folder(f"{warehouse.root}/image_container", site.IMAGE_URL)
+    return upload_images(warehouse, _images(spark, data_dir), container)
 
 
 def image_size_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def chapter_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chapter_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chapter's mixture of ten topics. The model and its leading words are stored."""
-    return train_topics(Warehouse.scratch(spark), _chapter_counts(spark, data_dir), "chapter_id")
+    return train_topics(Warehouse.default(spark), _chapter_counts(spark, data_dir), "chapter_id")
 
 
 def corpus_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def corpus_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(counts.select("chapter_id").distinct(), "chapter_id")
     )
     predictions = train_classifier(
-        Warehouse.scratch(spark), "corpus_attribution", chapters, counts, "chapter_id"
+        Warehouse.default(spark), "corpus_attribution", chapters, counts, "chapter_id"
     )
     any_corpus = predictions.agg(F.min("label")).scalar()
     return predictions.select(
@@ -64,7 +64,7 @@ def incident_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.when(form.allows("incident_type"), F.col("incident_type")).alias("label")
     requests = _described_requests(spark, data_dir)
     predictions = train_classifier(
-        Warehouse.scratch(spark),
+        Warehouse.default(spark),
         "incident_type",
         requests.select("request_id", label),
         materialize(count_terms(requests, "request_id", "description")),
@@ -99,5 +99,5 @@ def text_encoder_training(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = read_dataset(spark, data_dir, "index_entries")
     passages = entries.select("content_id", "content_text").dropna()
     encoder = train_latent_encoder(passages, read_dataset(spark, data_dir, "stop_words"))
-    Warehouse.scratch(spark).overwrite("text_encoder", encoder.to_table(spark))
+    Warehouse.default(spark).overwrite("text_encoder", encoder.to_table(spark))
     return vector_weights(embed_text(passages, "content_text", encoder), "content_id")

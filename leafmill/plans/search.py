@@ -28,13 +28,13 @@ def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_index(spark: SparkSession, data_dir: str) -> SearchIndex:
-    index = SearchIndex(Warehouse.scratch(spark))
+    index = SearchIndex(Warehouse.default(spark))
     index.load(_entries(spark, data_dir))
     return index
 
 
 def _vector_index(spark: SparkSession, data_dir: str, seed: int = 0) -> VectorIndex:
-    index = VectorIndex(Warehouse.scratch(spark))
+    index = VectorIndex(Warehouse.default(spark))
     index.build(search.entry_vectors(_entries(spark, data_dir)), seed)
     return index
 
@@ -143,13 +143,14 @@ def text_embeddings(
     encoded = embedding.embed_text(passages, "content_text", encoder, precision="double")
     vectors = materialize(encoded.drop("content_text"))
     as_floats = F.col("vector").cast("array<float>").alias("content_embedding")
-    Warehouse.scratch(spark).overwrite("passage_embeddings", vectors.select("content_id", as_floats))
+    table = vectors.select("content_id", as_floats)
+    Warehouse.default(spark).overwrite("passage_embeddings", table)
     return embedding.vector_weights(vectors, "content_id")
 
 
 def _embedded_images(spark: SparkSession, data_dir: str, encoder: ImageEncoder) -> DataFrame:
     """Store ``image_embeddings``, and ``images_set_aside`` for those without usable bytes."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.default(spark)
     place = ["image_id", "doc_id", "page_num", "image_kind"]
     images = read_dataset(spark, data_dir, "pdf_images").select(*place, "image_bytes")
     problem = embedding.image_problem(F.col("image_bytes"))
@@ -184,5 +185,5 @@ def text_to_image_search(
         "page_num",
         "image_kind",
     )
-    queries = search.encoded_texts(_queries(spark, data_dir), "query_id", "query_text", text_encoder)
-    return nearest(images, queries, k=10).withColumnRenamed("content_id", "image_id")
+    asked = search.encoded_texts(_queries(spark, data_dir), "query_id", "query_text", text_encoder)
+    return nearest(images, asked, k=10).withColumnRenamed("content_id", "image_id")

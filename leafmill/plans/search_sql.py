@@ -44,7 +44,8 @@ _PASSES_FILTERS = """
 _WITH_SCORES = f"""
     WITH cosines AS (
         SELECT * EXCLUDE (query_embedding, content_embedding),
-               list_cosine_similarity(query_embedding::DOUBLE[], content_embedding::DOUBLE[]) AS score
+               list_cosine_similarity(query_embedding::DOUBLE[], content_embedding::DOUBLE[])
+                   AS score
         FROM (SELECT * FROM search_queries WHERE {_searchable("query_embedding")}),
              (SELECT * FROM index_entries WHERE {_searchable("content_embedding")})
     ),

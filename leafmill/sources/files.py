@@ -17,6 +17,7 @@ from leafmill.tasks import Record, describe_failure, map_records
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = "relative_path string, is_folder boolean, modification_time timestamp, length long"
+_MAX_FILE_BYTES = 2_000_000_000
 
 
 class Folder:
@@ -155,6 +156,8 @@ def read_contents(listing: DataFrame, folder: Folder) -> DataFrame:
         store = BlobStore(folder.location)
         for file in files:
             try:
+                if file["length"] > _MAX_FILE_BYTES:
+                    raise OSError("the file is too large for one row")
                 file["content"] = store.read(file["path"].removeprefix(folder.address))
             except OSError as error:
                 file["read_error"] = describe_failure(error)

@@ -16,6 +16,9 @@ from leafmill.sources.keyed_table import KeyedTable
 from leafmill.sources.scratch import scratch_folder
 from leafmill.sources.versions import Versions
 
+ROOT_SETTING = "spark.leafmill.warehouse"
+SCHEMA_SETTING = "spark.leafmill.schema"
+
 
 class Warehouse:
     """External tables ``<schema>.<name>``, stored under ``<root>/<name>``.
@@ -37,13 +40,20 @@ class Warehouse:
         """An empty warehouse that lasts as long as the application."""
         return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark))
 
+    @classmethod
+    def default(cls, spark: SparkSession) -> "Warehouse":
+        """The warehouse that the session's settings name, or else a new scratch one."""
+        root = spark.conf.get(ROOT_SETTING, None)
+        schema = spark.conf.get(SCHEMA_SETTING, "leafmill")
+        return cls(spark, schema, root) if root else cls.scratch(spark)
+
     def versions(self, name: str) -> Versions:
         """The version folders of a table or model."""
         return Versions(self.spark, f"{self.root}/{name}")
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         """A table that takes merges. It is read through the returned object, not by SQL name."""
-        return KeyedTable(self.versions(name), schema, key)
+        return KeyedTable(self.versions(f"keyed/{name}"), schema, key)
 
     def checkpoint_location(self, name: str) -> str:
         """Where the stream that feeds a table keeps its progress and state."""
@@ -93,10 +103,14 @@ class Warehouse:
 
     def stream_writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
         """An exactly-once file sink on the table, which must then have no other writer."""
-        if not self.exists(name):
+        existed = self.exists(name)
+        if not existed:
             self.overwrite(name, no_rows(self.spark, stream.schema))
         folder = self.versions(name).latest()
         self._publish(name, folder, stream.schema)
+        has_sink_log = HadoopPath(self.spark, f"{folder}/_spark_metadata").matches()
+        if existed and not has_sink_log and not self.read(name).isEmpty():
+            raise ValueError(f"a stream would hide the rows that a batch job stored in {name}")
         return stream.writeStream.format(self.file_format).options(
             path=folder, checkpointLocation=self.checkpoint_location(name)
         )

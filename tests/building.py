@@ -93,7 +93,8 @@ def pdf(*pages: PdfPage | str, compress: bool = False, trailer: bytes = b"") ->
             if size not in pictures:
                 header = b"/Subtype /Image /Width %d /Height %d /Filter /DCTDecode" % size
                 pictures[size] = stream(header, jpeg(*size))
-        listed = b" ".join(b"/Im%d %s" % (n, pictures[size]) for n, size in enumerate(page.pictures))
+        links = (pictures[size] for size in page.pictures)
+        listed = b" ".join(b"/Im%d %s" % numbered for numbered in enumerate(links))
         text = b"BT %s ET" % b"".join(b"(%s) Tj T* " % line.encode("cp1252") for line in page.lines)
         contents = b" ".join(
             stream(b"/Filter /FlateDecode", zlib.compress(part)) if compress else stream(b"", part)

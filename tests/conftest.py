@@ -64,12 +64,12 @@ def as_if_large(monkeypatch):
 
 @pytest.fixture
 def settings(spark):
-    """Change session settings for one test."""
+    """Add session settings for one test."""
     with ExitStack() as restore:
 
         def change(values: dict[str, str]) -> None:
             for key, value in values.items():
-                restore.callback(spark.conf.set, key, spark.conf.get(key))
+                restore.callback(spark.conf.unset, key)
                 spark.conf.set(key, value)
 
         yield change

@@ -1,4 +1,4 @@
-"""A tiny dataset of awkward rows. All names, numbers and damaged bodies are made up for the tests."""
+"""A tiny dataset of awkward rows. Names, numbers and damaged bodies are made up for the tests."""
 
 import hashlib
 import math
@@ -18,12 +18,14 @@ MANUAL = sha256(f"{PDF_ROOT}Q&A/100% ü #1.pdf")
 OLD = sha256("file:/mnt/old.pdf")
 LOST = sha256("no such file")
 
+INDENTED = '{\n "message": "\\u2713", "incident_data": {"b": [1, 2], "a": null}}'
+
 ODD_ROWS = {
     "corpus_lines": [
-        ("psalms", 1, 0, "﻿1:1 Don't STOP—the well-known  élan\tof it K"),
+        ("psalms", 1, 0, "\ufeff1:1 Don't STOP—the well-known  élan\tof\u00a0it \u212a"),
         ("psalms", 1, 1, None),
-        ("psalms", 1, 2, " \x1f　cat cat dog  "),
-        ("psalms", 1, 2, " \x1f　cat cat dog  "),
+        ("psalms", 1, 2, " \x1f\u3000cat cat dog\u2028 "),
+        ("psalms", 1, 2, " \x1f\u3000cat cat dog\u2028 "),
         ("psalms", 2, 0, "cat\rbird\r\nfish 😀\r"),
         ("only stop words", 3, 0, "The of the"),
         ("", 4, 0, "all equally frequent"),
@@ -48,11 +50,11 @@ ODD_ROWS = {
     ],
     "pdf_pages": [
         (MANUAL, 0, "😀ab " * 900, 3600, at()),
-        (MANUAL, 0, "short now\x0b\x1c\r\nand Cat", 1, at(days=60)),
+        (MANUAL, 0, "short\u00a0now\x0b\x1c\r\nand Cat", 1, at(days=60)),
         (MANUAL, 1, "x" * 1201, 1201, at(days=60)),
         (MANUAL, 1, None, None, at(days=60)),
         (MANUAL, 2, "was here", 8, at()),
-        (MANUAL, 2, "  \n", 3, at(days=70)),
+        (MANUAL, 2, " \u2003\n", 3, at(days=70)),
         (MANUAL, 12345, "é😀 z" * 1300, None, at()),
         (OLD, 0, "twice", 5, at()),
         (OLD, 0, "twice", 5, at()),
@@ -116,8 +118,8 @@ ODD_ROWS = {
         (4, at(5), None, None, None),
     ],
     "service_replies": [
-        reply(1, 1, 30, body='{\n "message": "\\u2713", "incident_data": {"b": [1, 2], "a": null}}'),
-        reply(1, 1, 30, body='{\n "message": "\\u2713", "incident_data": {"b": [1, 2], "a": null}}'),
+        reply(1, 1, 30, body=INDENTED),
+        reply(1, 1, 30, body=INDENTED),
         reply(2, 2, 30.000001, body='{"message": "ok"} trailing'),
         reply(3, 2, 30.000001, status_code=302, body=None),
         reply(4, 3, -1, body='{"message": 5, "incident_data": null}'),

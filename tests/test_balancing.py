@@ -18,7 +18,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_sliced_join_equals_a_plain_one(skewed, frame, as_if_large, how):
     lookup = frame("key long, name string", [(0, "hot"), (0, "twice"), (7, "cold"), (None, "none")])
-    assert rows_of(lookup_join(skewed, lookup, "key", how)) == rows_of(skewed.join(lookup, "key", how))
+    plain = skewed.join(lookup, "key", how)
+    assert rows_of(lookup_join(skewed, lookup, "key", how)) == rows_of(plain)
 
 
 def test_a_hot_key_is_shared_by_several_tasks(spark, skewed, as_if_large, settings):

@@ -37,7 +37,8 @@ def statuses(outcomes) -> list[str]:
 
 
 def texts(root) -> dict[str, str]:
-    return {name: next(decode_simple_pdf(data)).text.strip() for name, data in read_tree(root).items()}
+    files = read_tree(root)
+    return {name: next(decode_simple_pdf(files[name])).text.strip() for name in files}
 
 
 def test_listing(spark, folders):
@@ -47,11 +48,12 @@ def test_listing(spark, folders):
 
 def test_sources_take_turns_and_a_rerun_converts_nothing(warehouse, folders, tmp_path):
     outcomes = convert_word_files(warehouse, *folders)
-    assert statuses(outcomes) == ["converted", "skipped", "failed", "failed", "converted", "skipped"]
+    assert statuses(outcomes) == "converted skipped failed failed converted skipped".split()
     assert outcomes.where("(status = 'failed') != (error IS NOT NULL)").isEmpty()
     assert rows_of(warehouse.read("conversion_summary")) == [(6, 2, 2, 2, True)]
     assert "converted" not in statuses(convert_word_files(warehouse, *folders))
-    assert texts(tmp_path / "pdfs") == {"_top.pdf": "top", "done/old.pdf": "kept", "v1.2/a.pdf": "second"}
+    expected = {"_top.pdf": "top", "done/old.pdf": "kept", "v1.2/a.pdf": "second"}
+    assert texts(tmp_path / "pdfs") == expected
 
 
 def test_converting_all_replaces_targets_but_not_on_failure(warehouse, folders, tmp_path):

@@ -15,15 +15,17 @@ from leafmill.operators.passages import split_passages
 from leafmill.plans import documents as queries
 from leafmill.plans.site import HOSTS, IMAGE_ROOT, IMAGE_URL, OFFICE_ROOT
 from leafmill.sources.files import Folder
+from leafmill.sources.warehouse import ROOT_SETTING, SCHEMA_SETTING
 from tests.building import PdfPage, at, docx, jpeg, pdf, png, read_tree, write_tree
 from tests.comparing import rows_of, windows_by_hand
 from tests.odd_rows import MANUAL, ODD_ROWS, sha256, write_datasets
 
 LONG_LINE = "word " * 300
+SIDEWAYS = PdfPage(attributes=b"/Rotate 90")
 FILES = {
-    "a b/guide.pdf": pdf(PdfPage(["Title", LONG_LINE], [(8, 6)]), PdfPage(attributes=b"/Rotate 90")),
+    "a b/guide.pdf": pdf(PdfPage(["Title", LONG_LINE], [(8, 6)]), SIDEWAYS),
     "locked.pdf": pdf("secret", trailer=b"/Encrypt 2 0 R"),
-    "misnamed.pdf": docx("Hello", "world  again", pictures=[png(10, 20), jpeg(3, 4)]),
+    "misnamed.pdf": docx("Hello", "world\u00a0 again", pictures=[png(10, 20), jpeg(3, 4)]),
     "_drafts/hidden.pdf": pdf("hidden"),
     "empty.pdf": b"",
 }
@@ -41,6 +43,17 @@ def test_page_text_round_trip(spark, data_dir):
     assert rows_of(queries.bronze_page_extract(spark, data_dir)) == expected
 
 
+def test_a_named_warehouse_holds_the_last_run(spark, data_dir, tmp_path, settings):
+    settings({ROOT_SETTING: str(tmp_path / "named"), SCHEMA_SETTING: "named"})
+    for _ in range(2):
+        queries.bronze_page_extract(spark, data_dir)
+    assert spark.table("named.bronze_pdf_pages").count() == 2
+    assert rows_of(spark.table("named.bronze_pdf_quarantine"), "error") == [
+        ("ValueError: not a PDF file",),
+        ("ValueError: the PDF is encrypted",),
+    ]
+
+
 def test_picture_round_trip(spark, data_dir):
     name, size = "p0000_embedded_0.jpeg", len(jpeg(8, 6))
     number = int(re.search(rb"(\d+) 0 obj\n<< /Subtype /Image", FILES["a b/guide.pdf"])[1])
@@ -77,7 +90,8 @@ def test_a_supplied_decoder_that_fails_halfway_leaves_only_the_error(frame):
         if content == b"bad":
             raise KeyError("page 1")
 
-    files = frame("doc_id string, path string, content binary", [("1", "", b"ok"), ("2", "", b"bad")])
+    rows = [("1", "", b"ok"), ("2", "", b"bad")]
+    files = frame("doc_id string, path string, content binary", rows)
     parts = extraction.decode_pdfs(files, decoder)
     assert rows_of(extraction.page_rows(parts), "doc_id", "page_text_raw") == [("1", "decoded")]
     assert rows_of(extraction.image_rows(parts), "image_name") == [("p0000_embedded_0.gif",)]
@@ -100,7 +114,8 @@ def test_the_whole_job_survives_a_stop(reopen, tmp_path, stop_before_commit):
     exported = sorted((IMAGE_URL + path,) for path in read_tree(tmp_path / "images"))
     assert len(exported) == 3
     assert rows_of(items.where("item_type = 'image'"), "image_url") == exported
-    assert set(rows_of(items, "pdf_url")) == {("https://kbstore.blob.example.net/office/a b/guide.pdf",)}
+    url = "https://kbstore.blob.example.net/office/a b/guide.pdf"
+    assert set(rows_of(items, "pdf_url")) == {(url,)}
     assert warehouse.read("bronze_pdf_bin").count() == 3
     assert warehouse.read("bronze_pdf_quarantine").count() == 2
 

@@ -42,7 +42,7 @@ def test_pictures_count_once_per_page_with_their_first_place():
     twice = b"q 2 0 0 2 0 0 cm q 45 0 0 20 20 10 cm /Im1 Do Q Q /Im1 Do"
     content = pdf(PdfPage([], [(8, 6), (4, 2)], drawing=twice), PdfPage([], [(4, 2)]))
     (undrawn, drawn), (shared,) = (page.pictures for page in decode_simple_pdf(content))
-    assert (undrawn.data, undrawn.extension, undrawn.width, undrawn.box) == (jpeg(8, 6), "jpeg", 8, None)
+    assert undrawn[:4] == (jpeg(8, 6), "jpeg", 8, 6) and undrawn.box is None
     assert drawn.box == (40, 732, 130, 772)
     assert shared.object_number == drawn.object_number != undrawn.object_number
 

@@ -18,7 +18,7 @@ few_examples = settings(
     max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck)
 )
 awkward_texts = st.lists(
-    st.text("aB3é😀-' \t\n\x1f\x85 ​　", max_size=40), min_size=20, max_size=30
+    st.text("aB3é😀-' \t\n\x1f\x85\u00a0\u200b\u3000", max_size=40), min_size=20, max_size=30
 )
 
 
@@ -55,9 +55,9 @@ def test_clean_words_is_idempotent_and_matches_python(apply, lines):
 
 
 def test_the_two_kinds_of_white_space(check):
-    check(text.normalize_whitespace, {"a b \n c\x1c": "a b c"})
-    check(lambda page: text.normalize_whitespace(page, False), {"\ta b \n c": "a b c"})
-    check(text.is_blank, {None: True, "": True, " \x1d": True, "​": False})
+    check(text.normalize_whitespace, {"a\u00a0b \n c\x1c": "a b c"})
+    check(lambda page: text.normalize_whitespace(page, False), {"\ta\u00a0b \n c": "a\u00a0b c"})
+    check(text.is_blank, {None: True, "": True, "\u2003\x1d": True, "\u200b": False})
 
 
 @few_examples
@@ -69,7 +69,8 @@ def test_chunks_match_plain_slicing(apply, pages, length, data):
 
 
 def test_chunk_lengths_at_the_window_edges(apply):
-    chunks = apply(lambda page: text.chunk_text(page, 1200, 150), ["x" * n for n in (1200, 1201, 2251)])
+    pages = ["x" * length for length in (1200, 1201, 2251)]
+    chunks = apply(lambda page: text.chunk_text(page, 1200, 150), pages)
     assert [list(map(len, some)) for some in chunks] == [[1200], [1200, 151], [1200, 1200, 151]]
 
 
@@ -144,7 +145,8 @@ def test_clean_phone(check):
 def test_only_exactly_one_json_object_is_accepted(check):
     refused = ["", "null", "[{}]", '"{}"', "{} x", "{}{}", "{},{}", "{}]", '{},{"seal":1}]']
     refused += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', '{"a": ', None]
-    accepted = {" {} ": {}, '{"a": {"z": 1, "b": [ ]}, "n": null}': {"a": '{"z":1,"b":[]}', "n": None}}
+    nested = '{"a": {"z": 1, "b": [ ]}, "n": null}'
+    accepted = {" {} ": {}, nested: {"a": '{"z":1,"b":[]}', "n": None}}
     check(records.json_object, dict.fromkeys(refused) | accepted)
     check(lambda body: records.json_member(records.json_object(body), "a"), {'{"a":1,"a":2}': "2"})
 

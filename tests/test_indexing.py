@@ -30,8 +30,8 @@ def test_images_are_found_by_text_in_a_joint_space(spark, tmp_path):
     asked = [(1, "Large landscape"), (2, "a square JPEG"), (3, "?")]
     data_dir = write_datasets(tmp_path, {"pdf_images": images, "search_queries": asked})
 
-    weights = queries.image_embeddings(spark, data_dir).selectExpr("image_id", "weight * weight AS w")
-    assert rows_of(weights.groupBy("image_id").sum()) == [(n, pytest.approx(1)) for n in "012"]
+    squares = queries.image_embeddings(spark, data_dir).selectExpr("image_id", "weight * weight")
+    assert rows_of(squares.groupBy("image_id").sum()) == [(n, pytest.approx(1)) for n in "012"]
     hits = queries.text_to_image_search(spark, data_dir)
     assert rows_of(hits.where("rank = 1"), "query_id", "image_id") == [(1, "0"), (2, "2")]
 

@@ -49,7 +49,8 @@ def test_clusters_are_settled_over_the_true_vocabulary(counts, monkeypatch):
     monkeypatch.setattr("leafmill.operators.themes.FEATURES", 32)
     texts = [[*text, "everywhere"] for text in themed_texts(200)]
     everything = [*texts, ["everywhere"]]
-    documents, clusters, similarity = zip(*rows_of(cluster_documents(counts(everything), "doc", k=4)))
+    clustered = cluster_documents(counts(everything), "doc", k=4)
+    documents, clusters, similarity = zip(*rows_of(clustered))
     assert documents == tuple(range(200))
 
     vectors, clusters = unit_tf_idf(texts, everything), np.unique(clusters, return_inverse=True)[1]

@@ -21,6 +21,7 @@ def json_lines(*records: dict) -> bytes:
 
 def scripted_service(log: Path) -> Transport:
     """A service that notes every payload and behaves as its symptom says."""
+    answers = {"fine": Reply(201, '{"message": "ok"}'), "bad": Reply(422, "no"), "mute": None}
 
     class Service(Transport):
         def send(self, request, timeout):
@@ -28,7 +29,6 @@ def scripted_service(log: Path) -> Transport:
                 sent.write(request["payload"] + "\n")
             symptom = json.loads(request["payload"])["symptom"]
             time.sleep(60 if symptom == "slow" else 0)
-            answers = {"fine": Reply(201, '{"message": "ok"}'), "bad": Reply(422, "no"), "mute": None}
             return answers[symptom]
 
     return Service()
@@ -59,17 +59,19 @@ def test_every_request_gets_one_outcome_and_is_sent_once(reopen, frame, tmp_path
     assert submit_incidents(reopen(), inbox, form, scripted_service(log)).count() == 7
     sent = [json.loads(line) for line in log.read_text().splitlines()]
     assert sorted(payload["symptom"] for payload in sent) == sorted([*symptoms, "fine"])
-    assert {(p["urgency"], p["source"], "subject" in p) for p in sent} == {("Medium", "Chat", False)}
+    for payload in sent:
+        assert (payload["urgency"], payload["source"]) == ("Medium", "Chat")
+        assert "subject" not in payload
 
 
 def test_rows_of_finished_tasks_survive_a_failed_append(warehouse, spark, tmp_path):
-    def fail_after_the_other_task(batches):
+    def wait_for_the_first_task(batches):
         for batch in batches:
             while batch["id"][0].as_py() and len(list(tmp_path.glob("warehouse/t/*/part-*"))) < 2:
                 time.sleep(0.1)
             yield batch
 
-    rows = spark.range(0, 2, 1, 2).mapInArrow(fail_after_the_other_task, "id long")
+    rows = spark.range(0, 2, 1, 2).mapInArrow(wait_for_the_first_task, "id long")
     with pytest.raises(Exception, match="stopped"):
         warehouse.append("t", rows.where(F.assert_true(rows.id == 0, "stopped").isNull()))
     assert rows_of(warehouse.read("t")) == [(0,)]

@@ -79,6 +79,12 @@ def test_pages_are_chunked_once_per_arrival(reopen, arrive, frame):
     assert rows_of(chunks, "file_name", "content") == [(None, "x"), *[("a.pdf", "text")] * 2]
 
 
+def test_a_stream_refuses_a_table_of_the_batch_job(warehouse, arrive, frame):
+    warehouse.overwrite("gold_pdf_text_chunks", frame("id string", [("kept",)]))
+    with pytest.raises(ValueError, match="would hide"):
+        chunk_new_pages(warehouse, arrive("pdf_pages"), frame("stored_files", []))
+
+
 def test_a_replayed_batch_knows_its_own_pdfs(reopen, arrive, tmp_path, stop_before_commit):
     target = Folder(write_tree(tmp_path / "pdfs", {"old.pdf": b"kept"}), "out")
 
@@ -125,7 +131,8 @@ def test_a_redelivered_request_is_queued_once(reopen, arrive, frame):
     take_in_incidents(warehouse, arrive("incident_requests", grave, incident(3), unrouted), form)
     assert rows_of(warehouse.read("incident_outbox"), "request_id") == [(1,), (3,), (4,)]
     assert rows_of(warehouse.read("callback_queue")) == [(1, 11), (4, DEFAULT_SKILL)]
-    assert rows_of(warehouse.read("incident_intake_quarantine")) == [(2, [("email", "missing", None)])]
+    quarantine = warehouse.read("incident_intake_quarantine")
+    assert rows_of(quarantine) == [(2, [("email", "missing", None)])]
 
 
 def test_replies_match_in_any_order_of_arrival(reopen, arrive):

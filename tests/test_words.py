@@ -27,9 +27,9 @@ def test_the_report_job_stores_every_statistic(warehouse, tmp_path):
 
 
 def test_histogram_edges(frame):
-    counts = [("c", word, frequency) for word, frequency in zip("abcd", (1, 1, 10, 100))]
-    histogram = words.log_frequency_histogram(frame("corpus string, word string, frequency long", counts))
-    assert [height for _, height in rows_of(histogram, "bin", "words")] == [2, 0, 0, 0, 0, 1, 0, 0, 0, 1]
+    counts = frame("corpus string, frequency long", [("c", n) for n in (1, 1, 10, 100)])
+    bins = rows_of(words.log_frequency_histogram(counts), "bin", "words")
+    assert bins == list(enumerate([2, 0, 0, 0, 0, 1, 0, 0, 0, 1]))
 
 
 def test_overlap_does_not_depend_on_the_blocks(spark, data_root, monkeypatch):
