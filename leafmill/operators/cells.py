@@ -5,7 +5,7 @@ only the centres travel.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -80,10 +80,6 @@ def _on_grid(units: np.ndarray) -> np.ndarray:
     return np.rint(units * _GRID).astype(np.float32)
 
 
-def _tie_break() -> Column:
-    return F.xxhash64("content_id").alias("tie_break")
-
-
 def _route(similarities: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """Each row's most similar cell. Rows that fit several equally well are dealt out among them."""
     chosen = similarities.argmax(axis=1)
@@ -115,7 +111,7 @@ def _reassign(vectors: DataFrame, cells: Cells) -> tuple[np.ndarray, np.ndarray,
             used = np.unique(chosen)
             yield used, (used[:, None] == chosen) @ np.column_stack([units, ones, unsettled])
 
-    partial_sums = vectors.select("vector", _tie_break()).mapInArrow(
+    partial_sums = vectors.select("vector", F.xxhash64("content_id").alias("tie_break")).mapInArrow(
         lambda batches: add_up(addends(batches), shape), MATRIX_ROWS
     )
     totals = sum_matrices(partial_sums, shape)
@@ -127,19 +123,15 @@ def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
     """Add each vector's ``cell`` and its ``similarity`` to that cell's centre."""
     shared = vectors.sparkSession.sparkContext.broadcast((cells.routers, cells.centres))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batch: pa.RecordBatch) -> pa.Array:
         routers, centres = shared.value
-        for batch in slices(batches, _VECTORS_ROUTED_AT_ONCE):
-            units = unit_rows(to_matrix(batch["vector"]))
-            chosen = _route(_on_grid(units) @ routers.T, batch)
-            yield (
-                batch.drop_columns("tie_break")
-                .append_column("cell", pa.array(chosen, pa.int32()))
-                .append_column("similarity", pa.array(row_dots(units, centres[chosen])))
-            )
+        units = unit_rows(to_matrix(batch["vector"]))
+        chosen = _route(_on_grid(units) @ routers.T, batch).astype(np.int32)
+        similarity = row_dots(units, centres[chosen])
+        return pa.StructArray.from_arrays([chosen, similarity], ["cell", "similarity"])
 
-    schema = StructType(list(vectors.schema)).add("cell", "integer").add("similarity", "double")
-    return vectors.select("*", _tie_break()).mapInArrow(assign, schema)
+    placed = vectors.withColumn("place", _per_slice(place, "cell int, similarity double"))
+    return placed.select(*vectors.columns, "place.*")
 
 
 def probe_cells(queries: DataFrame, cells: Cells, probes: int, at_least: int) -> DataFrame:
@@ -149,15 +141,26 @@ def probe_cells(queries: DataFrame, cells: Cells, probes: int, at_least: int) ->
     """
     shared = queries.sparkSession.sparkContext.broadcast((cells.routers, cells.sizes))
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visits(batch: pa.RecordBatch) -> pa.Array:
         routers, sizes = shared.value
-        for batch in slices(batches, max(1, 8 * _VECTORS_ROUTED_AT_ONCE // max(probes, 8))):
-            order = _nearest_first(batch["vector"], routers)
-            seen_before = sizes[order].cumsum(axis=1) - sizes[order]
-            rows, places = np.nonzero((np.arange(len(sizes)) < probes) | (seen_before < at_least))
-            yield batch.take(rows).append_column("cell", pa.array(order[rows, places], pa.int32()))
+        order = _nearest_first(batch["vector"], routers)
+        enough = np.maximum((sizes[order].cumsum(axis=1) < at_least).sum(axis=1) + 1, probes)
+        return pa.array([row[:count].astype(np.int32) for row, count in zip(order, enough)])
+
+    return queries.withColumn("cell", F.explode(_per_slice(visits, "array<int>", "query_id")))
+
+
+def _per_slice(
+    compute: Callable[[pa.RecordBatch], pa.Array], result_type: str, key: str = "content_id"
+) -> Column:
+    """A column computed from ``vector`` and ``tie_break``, for a bounded number of rows at once."""
+
+    @F.arrow_udf(result_type)
+    def run(vectors: pa.Array, tie_breaks: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"vector": vectors, "tie_break": tie_breaks})
+        return pa.concat_arrays(list(map(compute, slices([batch], _VECTORS_ROUTED_AT_ONCE))))
 
-    return queries.mapInArrow(probe, StructType(list(queries.schema)).add("cell", "integer"))
+    return run("vector", F.xxhash64(key))
 
 
 def _nearest_first(vectors: pa.Array, routers: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ Scorer = Callable[[pa.Array], Callable[[pa.Array], np.ndarray]]
 
 # 4,096 vectors of 1,024 doubles take 32 MB. That bounds both the broadcast and a tile's side.
 BLOCK_ROWS = 4096
-_QUERIES_SCORED_AT_ONCE = 256
+_SCORES_AT_ONCE = 1 << 18
 
 
 def dense_cosines(entry_vectors: pa.Array) -> Callable[[pa.Array], np.ndarray]:
@@ -124,8 +124,9 @@ def nearest_by_tiles(
     )
 
     def tiles(side: DataFrame, key: str, own: str, other: str):
+        # Renaming gives the columns new identities, as both sides may stem from one table.
         return (
-            lookup_join(side, layout, "cell")
+            lookup_join(side.toDF(*side.columns), layout, "cell")
             .withColumn(own, hash_bucket(F.col(own), key))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .groupBy("cell", "rows", "columns")
@@ -162,15 +163,15 @@ def _best_hits(
     entries = entries.sort_by("content_id")
     score = scorer(entries["vector"])
     described = entries.select(schema.names[1:-1])
-    groups = entries[one_per].dictionary_encode().indices.to_numpy() if one_per else None
-    places = min(k, groups.max() + 1 if one_per else entries.num_rows)
-    for some in slices(queries.to_batches(), _QUERIES_SCORED_AT_ONCE):
+    groups = entries[one_per or "content_id"].dictionary_encode().indices.to_numpy()
+    places, has_rivals = min(k, groups.max() + 1), groups.max() + 1 < len(groups)
+    for some in slices(queries.to_batches(), max(1, _SCORES_AT_ONCE // len(groups))):
         scores, rows = score(some["vector"]), np.arange(some.num_rows)
         remaining = np.rint(scores * 10.0**SCORE_DECIMALS)
         winners = np.empty((places, some.num_rows), dtype=np.int64)
         for place in range(places):
             winners[place] = best = remaining.argmax(axis=1)
-            remaining[groups == groups[best, None] if one_per else (rows, best)] = -np.inf
+            remaining[groups == groups[best, None] if has_rivals else (rows, best)] = -np.inf
         rows, columns = np.tile(rows, places), winners.ravel()
         yield pa.record_batch(
             [some["query_id"].take(rows), *described.take(columns).columns, scores[rows, columns]],

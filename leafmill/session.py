@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Large Arrow batches flowing both ways can stall a loopback TCP connection.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
