@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from leafmill.operators.layers import chunk_pages, current_pages
+from leafmill.session import run_together
 from leafmill.sources.scratch import materialize
 from leafmill.sources.warehouse import Warehouse
 
@@ -23,9 +24,12 @@ def merge_page_load(warehouse: Warehouse, load: DataFrame) -> DataFrame:
     pages = warehouse.keyed_table("silver_pdf_current_pages", _PAGES, _PAGE_KEY)
     chunks = warehouse.keyed_table("gold_pdf_current_chunks", _CHUNKS, ["id"])
 
-    known = pages.read().join(load.select(_PAGE_KEY).distinct(), _PAGE_KEY, "left_semi")
+    known = pages.matching(load)
     current = materialize(current_pages(known.unionByName(load.select(known.columns))))
-    outdated = chunks.read().join(current.select(_PAGE_KEY), _PAGE_KEY, "left_semi")
-    pages.merge(current)
-    chunks.merge(chunk_pages(current, "page_text_raw"), deletes=outdated)
+    outdated = chunks.matching(current, on=_PAGE_KEY)
+    run_together(
+        warehouse.spark,
+        lambda: pages.merge(current),
+        lambda: chunks.merge(chunk_pages(current, "page_text_raw"), deletes=outdated),
+    )
     return chunks.read()

@@ -77,7 +77,11 @@ def _version() -> Column:
 
 def _newest(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """Each key's newest update, unless the stored entry is as new. Reads no stored vectors."""
-    versions = stored.dropna(subset="sent_at").select("content_id", _version().alias("stored"))
+    versions = (
+        stored.dropna(subset="sent_at")
+        .join(updates.select("content_id").distinct(), "content_id", "left_semi")
+        .select("content_id", _version().alias("stored"))
+    )
     return (
         first_per_group(updates, ["content_id"], [F.desc("sent_at"), F.desc("update_id")])
         .join(versions, "content_id", "left")

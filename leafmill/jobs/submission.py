@@ -30,20 +30,18 @@ def submit_incidents(
     ``incident_quarantine``. Lines that are no request at all go to ``incident_unparsed``.
     """
     requests, unparsed = _read_requests(warehouse, request_files, "incident_requests")
-    decided = tickets.decide_incidents(tickets.distinct_requests(requests), form)
-    is_rejected = F.col("decision") == "rejected"
-
-    waiting = _without_outcome(warehouse, "incident_outcomes", decided)
-    outbox = waiting.where(~is_rejected).select("request_id", "payload")
-    rejections = waiting.where(is_rejected).select("request_id", F.col("decision").alias("outcome"))
-    outcomes = _send(outbox, INCIDENTS, transport, timeout, max_senders).unionByName(
-        rejections, allowMissingColumns=True
-    )
-    warehouse.overwrite_all(
-        incident_quarantine=decided.where(is_rejected).select("request_id", "problems"),
-        incident_unparsed=unparsed,
-    )
-    return warehouse.append("incident_outcomes", outcomes.drop("contact_id"))
+    decided = tickets.decide_incidents(requests, form)
+    invalid = decided.where(F.col("decision") == "rejected").select("request_id", "problems")
+    warehouse.overwrite_all(incident_quarantine=invalid.distinct(), incident_unparsed=unparsed)
+
+    valid = tickets.distinct_requests(decided.select("request_id", "payload").dropna())
+    outbox = _without_outcome(warehouse, "incident_outcomes", valid)
+    sent = _send(outbox, INCIDENTS, transport, timeout, max_senders).drop("contact_id")
+    rejected = _without_outcome(
+        warehouse, "incident_outcomes", warehouse.read("incident_quarantine", ["request_id"])
+    ).withColumn("outcome", F.lit("rejected"))
+    outcomes = sent.unionByName(rejected, allowMissingColumns=True)
+    return warehouse.append("incident_outcomes", outcomes)
 
 
 def submit_callbacks(

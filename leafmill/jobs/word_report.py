@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from leafmill.sources.warehouse import Warehouse
 def default_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
     """The stop list that Spark ships for a language, as a table of ``word``."""
     listed = StopWordsRemover.loadDefaultStopWords(language)
-    return spark.range(1).select(F.explode(F.split(F.lit(" ".join(listed)), " ")).alias("word"))
+    return spark.createDataFrame(pa.table({"word": listed}))
 
 
 def build_word_report(
@@ -27,15 +28,14 @@ def build_word_report(
     """
     if stop_words is None:
         stop_words = default_stop_words(warehouse.spark)
-    lines = read_lines(warehouse.spark, text_files)
-    all_words = warehouse.overwrite(
-        "word_frequencies", words.mark_stop_words(words.count_words(lines), stop_words)
-    )
+    line_counts, counts = words.count_lines_and_words(read_lines(warehouse.spark, text_files))
+    all_words = words.mark_stop_words(counts, stop_words)
     content_words = all_words.where(~F.col("is_stop_word"))
     warehouse.overwrite_all(
-        top_words_with_stop_words=words.top_words(all_words),
+        word_frequencies=all_words,
+        top_words_with_stop_words=words.top_words(counts),
         top_words=words.top_words(content_words),
         log_frequency_histogram=words.log_frequency_histogram(content_words),
-        corpus_summary=words.compare_corpora(lines, content_words),
+        corpus_summary=words.compare_corpora(line_counts, content_words),
     )
     return warehouse.read("corpus_summary")

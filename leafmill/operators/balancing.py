@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafmill.sources.scratch import materialize
+
 SMALL_INPUT_BYTES = 32 << 20
 BROADCAST_BYTES = 10 << 20
 
@@ -29,6 +31,14 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_BYTES
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """The same rows with a size that ``lookup_join`` can trust.
+
+    The optimizer takes an aggregate to be about as large as its input, however few rows it has.
+    """
+    return lookup if is_small(lookup) else materialize(lookup)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the cores before heavy work on each row.
 

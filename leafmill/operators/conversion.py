@@ -55,6 +55,22 @@ def pending_conversions(sources: DataFrame, existing: DataFrame) -> DataFrame:
     )
 
 
+def stale_conversions(sources: DataFrame, existing: DataFrame) -> DataFrame:
+    """The sources whose existing target is ``empty`` or ``outdated``, with that ``reason``."""
+    targets = existing.select("path", "modification_time", "length").toDF(
+        "target_path", "target_time", "target_length"
+    )
+    is_empty = F.col("target_length") == 0
+    return (
+        sources.withColumnRenamed("modification_time", "source_time")
+        .select("source_path", "target_path", "source_time")
+        .join(targets, "target_path")
+        .where(is_empty | (F.col("target_time") < F.col("source_time")))
+        .withColumn("reason", F.when(is_empty, "empty").otherwise("outdated"))
+        .drop("target_length")
+    )
+
+
 def convert_documents(
     plan: DataFrame,
     source: Folder | None,

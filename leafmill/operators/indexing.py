@@ -29,7 +29,8 @@ def update_problem(dimensions: int = DIMENSIONS) -> Column:
 
 
 def _children(documents: DataFrame, item_type: str, items: Column, name: str) -> DataFrame:
-    return documents.select("*", F.posexplode(items).alias("ordinal", name)).select(
+    numbered = F.posexplode(items).alias("ordinal", name)
+    return documents.select("doc_id", "file_name", numbered).select(
         stable_id("doc_id", F.lit(item_type), "ordinal").alias("content_id"),
         F.col("doc_id").alias("document_id"),
         F.lit(item_type).alias("item_type"),

@@ -12,7 +12,7 @@ from leafmill.encoders import TextEncoder, encode_terms
 from leafmill.functions.text import term_runs
 from leafmill.functions.vectors import is_searchable
 from leafmill.matrices import row_dots, to_matrix, unit_rows
-from leafmill.operators.balancing import lookup_join, spread
+from leafmill.operators.balancing import lookup_join, measured, spread
 from leafmill.operators.embedding import embed_text
 from leafmill.operators.indexing import parent_document
 from leafmill.operators.neighbors import nearest
@@ -142,7 +142,7 @@ def keyword_search(entries: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     )
     saturation = tf + BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / mean_length)
     scored = (
-        lookup_join(postings.where(F.col("term") != ""), weighted_terms, "term")
+        lookup_join(postings.where(F.col("term") != ""), measured(weighted_terms), "term")
         .withColumn("gain", F.col("idf") * (BM25_K1 + 1) * tf / saturation)
         .groupBy("query_id", "content_id")
         .agg(F.sum("gain").alias("score"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from leafmill.functions.ids import hash_bucket
 from leafmill.matrices import to_vectors
-from leafmill.operators.balancing import lookup_join, spread
+from leafmill.operators.balancing import lookup_join, measured, spread
 from leafmill.operators.ranking import best_first, top_k
 from leafmill.operators.weighting import inverse_document_frequency
 from leafmill.sources.scratch import materialize
@@ -71,7 +71,7 @@ def cluster_documents(
     The hashed vectors give a first grouping cheaply. It is then refined over the true vocabulary
     until at most ``unsettled_share`` of the documents are nearer to another cluster's mean.
     """
-    idf = inverse_document_frequency(counts, by).where(F.col("idf") > 0)
+    idf = measured(inverse_document_frequency(counts, by).where(F.col("idf") > 0))
     weight = (F.col("frequency") * F.col("idf")).alias("weight")
     weights = materialize(lookup_join(counts, idf, "word").select(by, "word", weight))
     lengths = weights.groupBy(by).agg(_norm("weight").alias("length"))

@@ -7,7 +7,7 @@ weights are aggregated and joined back; a window would put a whole document in o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.operators.balancing import lookup_join
+from leafmill.operators.balancing import lookup_join, measured
 from leafmill.operators.ranking import best_first, top_k
 
 _WEIGHT_DECIMALS = 9
@@ -15,7 +15,7 @@ _WEIGHT_DECIMALS = 9
 
 def term_frequency(counts: DataFrame, by: str) -> DataFrame:
     """Add the document's ``total_words``, and ``tf``, the word's share of them."""
-    totals = counts.groupBy(by).agg(F.sum("frequency").alias("total_words"))
+    totals = measured(counts.groupBy(by).agg(F.sum("frequency").alias("total_words")))
     return lookup_join(counts, totals, by).withColumn(
         "tf", F.col("frequency") / F.col("total_words")
     )
@@ -33,9 +33,8 @@ def inverse_document_frequency(counts: DataFrame, by: str) -> DataFrame:
 
 def tf_idf(counts: DataFrame, by: str) -> DataFrame:
     """Add both measures and their product ``tf_idf``."""
-    weighted = lookup_join(
-        term_frequency(counts, by), inverse_document_frequency(counts, by), "word", census=counts
-    )
+    idf = measured(inverse_document_frequency(counts, by))
+    weighted = lookup_join(term_frequency(counts, by), idf, "word", census=counts)
     return weighted.withColumn("tf_idf", F.col("tf") * F.col("idf"))
 
 

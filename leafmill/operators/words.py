@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafmill.functions.text import term_runs, word_pieces
-from leafmill.operators.balancing import lookup_join, spread
+from leafmill.operators.balancing import lookup_join, measured, spread
 from leafmill.operators.ranking import top_k
+from leafmill.sources.scratch import materialize
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_REGISTER_BITS = 14
@@ -26,22 +27,26 @@ def tokenize(lines: DataFrame, by: str = "corpus", any_script: bool = False) ->
 
 def remove_stop_words(words: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose ``word`` equals an entry of the stop list."""
-    return lookup_join(words, stop_words.select("word"), "word", "left_anti").select(words.columns)
+    listed = measured(stop_words.select("word"))
+    return lookup_join(words, listed, "word", "left_anti").select(words.columns)
 
 
 def mark_stop_words(words: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Add ``is_stop_word``."""
-    listed = stop_words.select("word", F.lit(True).alias("listed")).distinct()
+    listed = measured(stop_words.select("word", F.lit(True).alias("listed")).distinct())
     return lookup_join(words, listed, "word", "left").select(
         *words.columns, F.col("listed").isNotNull().alias("is_stop_word")
     )
 
 
 def count_words(
-    lines: DataFrame, stop_words: DataFrame | None = None, by: str = "corpus"
+    lines: DataFrame,
+    stop_words: DataFrame | None = None,
+    by: str = "corpus",
+    any_script: bool = False,
 ) -> DataFrame:
     """The frequency table of the lines, without the ``stop_words`` if there are any."""
-    return _tally(tokenize(lines, by), by, stop_words)
+    return _tally(tokenize(lines, by, any_script), by, stop_words)
 
 
 def count_terms(
@@ -82,6 +87,14 @@ def line_count(lines: DataFrame, by: str = "corpus") -> DataFrame:
     return lines.groupBy(by).agg(F.count("*").alias("line_count"))
 
 
+def count_lines_and_words(lines: DataFrame, by: str = "corpus") -> tuple[DataFrame, DataFrame]:
+    """``line_count`` and ``count_words`` from one scan; an empty word stands for a line."""
+    marked = F.array_append(F.array_remove(word_pieces("line"), ""), "")
+    tokens = spread(lines.select(by, "line")).select(by, F.explode(marked).alias("word"))
+    tallies, is_line = materialize(_tally(tokens, by, None)), F.col("word") == ""
+    return tallies.where(is_line).drop("word").toDF(by, "line_count"), tallies.where(~is_line)
+
+
 def word_totals(counts: DataFrame, by: str = "corpus") -> DataFrame:
     """Per group: distinct words, word occurrences, and the mean occurrences of a word."""
     return counts.groupBy(by).agg(
@@ -91,9 +104,9 @@ def word_totals(counts: DataFrame, by: str = "corpus") -> DataFrame:
     )
 
 
-def compare_corpora(lines: DataFrame, counts: DataFrame, by: str = "corpus") -> DataFrame:
+def compare_corpora(line_counts: DataFrame, counts: DataFrame, by: str = "corpus") -> DataFrame:
     """``line_count`` and ``word_totals`` side by side, also for groups without words."""
-    summary = line_count(lines, by).join(word_totals(counts, by), by, "left")
+    summary = line_counts.join(word_totals(counts, by), by, "left")
     return summary.fillna(0, ["vocabulary_size", "total_words"])
 
 

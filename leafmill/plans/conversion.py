@@ -26,6 +26,13 @@ def pending_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.pending_conversions(sources, files)
 
 
+def stale_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PDFs that are empty or older than their Word file, which a run for missing ones skips."""
+    files = read_dataset(spark, data_dir, "stored_files")
+    sources = conversion.with_targets(files, site.OFFICE_ROOT, site.PDF_ROOT)
+    return conversion.stale_conversions(sources, files)
+
+
 def conversion_run_summary(spark: SparkSession, data_dir: str, max_failed: int = 0) -> DataFrame:
     """Convert what is missing into a scratch tree, and check the outcomes per top folder."""
     files = read_dataset(spark, data_dir, "stored_files")

@@ -17,6 +17,13 @@ PENDING_CONVERSIONS = f"""{WITH_SOURCES}
     FROM sources WHERE target_path NOT IN (SELECT path FROM stored_files) GROUP BY target_path
 """
 
+STALE_CONVERSIONS = f"""{WITH_SOURCES}
+    SELECT target_path, s.path AS source_path, s.modification_time AS source_time,
+           t.modification_time AS target_time, if(t.length = 0, 'empty', 'outdated') AS reason
+    FROM sources s JOIN stored_files t ON t.path = target_path
+    WHERE t.length = 0 OR t.modification_time < s.modification_time
+"""
+
 PDF_FOLDER_PREVIEW = f"""
     WITH inside AS (
         SELECT substr(path, {len(PDF_ROOT) + 1}) AS rest, length

@@ -19,6 +19,7 @@ from leafmill.jobs.documents import decode_and_quarantine, publish_items
 from leafmill.jobs.images import export_images, upload_images, verify_export
 from leafmill.operators import audits, extraction, layers, words
 from leafmill.operators.passages import split_passages
+from leafmill.operators.ranking import preview
 from leafmill.plans import site
 from leafmill.sources.datasets import read_dataset
 from leafmill.sources.files import Folder
@@ -140,6 +141,15 @@ def gold_unified_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unified_items_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 unified items by id, which mixes documents and kinds, to check them by eye."""
+    items = layers.unify_items(
+        layers.text_items(_silver_pages(spark, data_dir)),
+        layers.image_items(_silver_images(spark, data_dir)),
+    )
+    return preview(items, ["id", "content"], 20)
+
+
 def gold_chunk_merge(
     spark: SparkSession, data_dir: str, second_load_from: datetime = SECOND_LOAD_FROM
 ) -> DataFrame:

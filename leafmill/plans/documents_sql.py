@@ -67,6 +67,11 @@ GOLD_UNIFIED_ITEMS = f"""{WITH_LAYERS}
     SELECT id, doc_id, page_num, 'image', NULL, image_url, pdf_url FROM image_items
 """
 
+UNIFIED_ITEMS_PREVIEW = f"""
+    SELECT row_number() OVER (ORDER BY id, content) - 1 AS position, *
+    FROM ({GOLD_UNIFIED_ITEMS}) QUALIFY position < 20
+"""
+
 GOLD_CHUNK_MERGE = f"""{WITH_LAYERS}
     SELECT {CHUNK_ID} AS id, doc_id, page_num, window_index AS chunk_index,
            window_text AS content, loaded_at

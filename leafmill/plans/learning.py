@@ -15,10 +15,17 @@ from leafmill.sources.scratch import materialize
 from leafmill.sources.warehouse import Warehouse
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "corpus_lines")
+
+
+def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "stop_words")
+
+
 def _chapter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_dataset(spark, data_dir, "corpus_lines")
-    stop_words = read_dataset(spark, data_dir, "stop_words")
-    return materialize(count_words(lines, stop_words, "chapter_id"))
+    counts = count_words(_lines(spark, data_dir), _stop_words(spark, data_dir), "chapter_id")
+    return materialize(counts)
 
 
 def _described_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +47,16 @@ def chapter_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus that each chapter's words point to, by a model that has not seen the chapter."""
-    counts = _chapter_counts(spark, data_dir)
-    lines = read_dataset(spark, data_dir, "corpus_lines")
+    # A chapter id need not be unique across corpora.
+    lines = _lines(spark, data_dir).withColumn("chapter", F.xxhash64("corpus", "chapter_id"))
+    counts = materialize(count_words(lines, _stop_words(spark, data_dir), "chapter"))
     chapters = (
-        lines.select("chapter_id", F.col("corpus").alias("label"))
+        lines.select("chapter", "chapter_id", F.col("corpus").alias("label"))
         .distinct()
-        .join(counts.select("chapter_id").distinct(), "chapter_id")
+        .join(counts.select("chapter").distinct(), "chapter")
     )
     predictions = train_classifier(
-        Warehouse.default(spark), "corpus_attribution", chapters, counts, "chapter_id"
+        Warehouse.default(spark), "corpus_attribution", materialize(chapters), counts, "chapter"
     )
     any_corpus = predictions.agg(F.min("label")).scalar()
     return predictions.select(
@@ -81,7 +89,7 @@ def incident_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_article_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three knowledge-base passages per request, by likeness to its subject and symptom."""
-    stop_words = read_dataset(spark, data_dir, "stop_words")
+    stop_words = _stop_words(spark, data_dir)
     requests = _described_requests(spark, data_dir).withColumnRenamed("request_id", "query_id")
     entries = read_dataset(spark, data_dir, "index_entries")
     matches = match_passages(
@@ -98,6 +106,6 @@ def text_encoder_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     entries = read_dataset(spark, data_dir, "index_entries")
     passages = entries.select("content_id", "content_text").dropna()
-    encoder = train_latent_encoder(passages, read_dataset(spark, data_dir, "stop_words"))
+    encoder = train_latent_encoder(passages, _stop_words(spark, data_dir))
     Warehouse.default(spark).overwrite("text_encoder", encoder.to_table(spark))
     return vector_weights(embed_text(passages, "content_text", encoder), "content_id")

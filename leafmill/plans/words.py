@@ -79,6 +79,12 @@ def top_words_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.top_words_overall(words.count_words(_lines(spark, data_dir)))
 
 
+def corpus_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, vocabulary, words and mean word frequency of every corpus, side by side."""
+    line_counts = words.line_count(_lines(spark, data_dir))
+    return words.compare_corpora(line_counts, _content_counts(spark, data_dir))
+
+
 def log_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each corpus's words are spread over ten logarithmic bins of frequency."""
     return words.log_frequency_histogram(_content_counts(spark, data_dir))

@@ -59,6 +59,13 @@ TOP_WORDS_OVERALL = f"""{WITH_WORDS}
     FROM all_words GROUP BY word QUALIFY rank <= 10
 """
 
+CORPUS_COMPARISON = f"""{WITH_WORDS}
+    SELECT corpus, line_count, count(DISTINCT word) AS vocabulary_size, count(word) AS total_words,
+           total_words / nullif(vocabulary_size, 0) AS mean_frequency
+    FROM (SELECT corpus, count(*) AS line_count FROM corpus_lines GROUP BY corpus)
+    LEFT JOIN words USING (corpus) GROUP BY corpus, line_count
+"""
+
 LOG_FREQUENCY_HISTOGRAM = f"""{WITH_WORDS},
     ranges AS (
         SELECT corpus, if(min(frequency) = max(frequency), 0.5, 0) AS margin,

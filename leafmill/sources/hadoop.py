@@ -14,6 +14,10 @@ class HadoopPath:
         """The absolute path with its scheme, spelled as Spark's file sources spell it."""
         return self._fs.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self._fs.exists(self._path)
+
     def matches(self) -> list[str]:
         """The sorted paths that this glob pattern matches."""
         return sorted(found.getPath().toString() for found in self._fs.globStatus(self._path) or ())
@@ -28,7 +32,7 @@ class HadoopPath:
 
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist, and have it removed when the application ends."""
-        if self._fs.exists(self._path):
+        if self.exists():
             raise FileExistsError(self.qualified())
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)

@@ -47,6 +47,11 @@ class KeyedTable:
             .select(rows.columns)
         )
 
+    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that share their key, or the columns ``on``, with one of ``rows``."""
+        columns = list(on or self.key)
+        return self.read().join(rows.select(columns).distinct(), columns, "left_semi")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows by ``rows``, which must hold each key once."""
         with self.versions.new() as folder:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from posixpath import basename, dirname
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -27,16 +27,20 @@ class Versions:
     @contextmanager
     def new(self, kind: str = FULL) -> Iterator[str]:
         """Give an unused folder to write to, and commit it if the block succeeds."""
-        numbers = [version_number(folder) for folder in self._matching("[0-9]*.*")]
+        numbers = [version_number(folder) for folder in self._folders()]
         folder = f"{self.path}/{max(numbers, default=0) + 1:08d}.{kind}"
         yield folder
         HadoopPath(self.spark, f"{folder}/{_COMMIT_MARK}").touch()
 
     def current(self) -> list[str]:
         """The newest full version followed by the changes since; empty if nothing is stored."""
-        committed = [dirname(mark) for mark in self._matching(f"*/{_COMMIT_MARK}")]
-        full = [place for place, folder in enumerate(committed) if folder.endswith(FULL)]
-        return committed[full[-1] :] if full else []
+        committed = []
+        for folder in reversed(self._folders()):
+            if HadoopPath(self.spark, f"{folder}/{_COMMIT_MARK}").exists():
+                committed.insert(0, folder)
+                if folder.endswith(FULL):
+                    return committed
+        return []
 
     def latest(self) -> str:
         """The newest full version."""
@@ -48,10 +52,10 @@ class Versions:
     def superseded(self) -> list[str]:
         """Folders that new readers no longer see, for a retention policy to expire."""
         latest = self.latest()
-        return [folder for folder in self._matching("[0-9]*.*") if folder < latest]
+        return [folder for folder in self._folders() if folder < latest]
 
-    def _matching(self, pattern: str) -> list[str]:
-        return HadoopPath(self.spark, f"{self.path}/{pattern}").matches()
+    def _folders(self) -> list[str]:
+        return HadoopPath(self.spark, f"{self.path}/[0-9]*.*").matches()
 
 
 def version_number(folder: str) -> int:

@@ -108,7 +108,7 @@ class Warehouse:
             self.overwrite(name, no_rows(self.spark, stream.schema))
         folder = self.versions(name).latest()
         self._publish(name, folder, stream.schema)
-        has_sink_log = HadoopPath(self.spark, f"{folder}/_spark_metadata").matches()
+        has_sink_log = HadoopPath(self.spark, f"{folder}/_spark_metadata").exists()
         if existed and not has_sink_log and not self.read(name).isEmpty():
             raise ValueError(f"a stream would hide the rows that a batch job stored in {name}")
         return stream.writeStream.format(self.file_format).options(

@@ -31,7 +31,7 @@ def convert_arrivals(
 
     def convert(batch: DataFrame) -> None:
         paths = batch.select("source_path", "target_path").distinct()
-        unseen = paths.join(ledger.read().select("source_path"), "source_path", "left_anti")
+        unseen = paths.join(ledger.matching(paths), "source_path", "left_anti")
         noted = mark_existing(unseen, target, "target_path", "target_existed")
         ledger.merge(noted.withColumns({"status": F.lit("pending"), "error": F.lit(None)}))
 

@@ -17,6 +17,7 @@ from tests.building import arrow_table
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that tries each task twice, as a cluster would."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
@@ -26,7 +27,7 @@ def spark(tmp_path_factory):
         # Half an hour off UTC, so that anything that depends on the time zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -29,6 +29,7 @@ ODD_ROWS = {
         ("psalms", 2, 0, "cat\rbird\r\nfish 😀\r"),
         ("only stop words", 3, 0, "The of the"),
         ("", 4, 0, "all equally frequent"),
+        ("", 2, 1, "a chapter id of another corpus"),
         ("007/%20=ü", 5, 0, "?!"),
         *[("long", 6 + n // 30, n % 30, f"cat w{n % 7} " * (n % 4)) for n in range(50, -1, -1)],
     ],

@@ -1,5 +1,6 @@
 """Word-to-PDF conversion. The damaged files are made up for the tests."""
 
+import os
 import time
 
 import pytest
@@ -79,6 +80,21 @@ def test_a_slow_or_silent_converter_fails_only_its_file(warehouse, tmp_path):
     assert read_tree(tmp_path / "out") == {"fine.pdf": b"%PDF-fine"}
 
 
+def test_a_task_that_dies_halfway_is_repeated_with_the_same_outcomes(warehouse, tmp_path):
+    def converter(content, _extension):
+        if (tmp_path / "out/a.pdf").exists() and not (tmp_path / "died").exists():
+            (tmp_path / "died").touch()
+            os._exit(1)
+        return b"%PDF-" + content
+
+    source = Folder(write_tree(tmp_path / "in", {"a.doc": b"first", "a.docx": b"second"}))
+    target = Folder(str(tmp_path / "out"))
+    outcomes = convert_word_files(warehouse, source, target, converter, skip_existing=False)
+    assert (tmp_path / "died").exists()
+    assert rows_of(outcomes, "target_existed", "status") == [(False, "converted")] * 2
+    assert read_tree(tmp_path / "out") == {"a.pdf": b"%PDF-second"}
+
+
 def test_word_files_reach_the_items_after_a_stop(reopen, folders, tmp_path, stop_before_commit):
     settings = DocumentSettings(Folder(str(tmp_path / "images"), IMAGE_ROOT), HOSTS, renderer=None)
     write_tree(tmp_path / "pdfs", {"unrelated.pdf": pdf("unrelated")})
