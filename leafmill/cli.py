@@ -20,7 +20,7 @@ from leafmill.jobs.submission import submit_callbacks, submit_incidents
 from leafmill.jobs.word_report import build_word_report
 from leafmill.operators.tickets import IncidentForm
 from leafmill.plans import conversion, documents, learning, search, service_desk, site, words
-from leafmill.session import build_session
+from leafmill.runtime.session import build_session
 from leafmill.sources.files import Folder
 from leafmill.sources.transports import HttpTransport
 from leafmill.sources.warehouse import ROOT_SETTING, Warehouse

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from leafmill.formats.raster import identify
 from leafmill.functions.text import TERM_CLASS
 from leafmill.functions.vectors import DIMENSIONS
-from leafmill.matrices import unit_rows
+from leafmill.runtime.matrices import unit_rows
 
 TextEncoder = Callable[[Sequence[str]], np.ndarray]
 ImageEncoder = Callable[[Sequence[bytes]], np.ndarray]

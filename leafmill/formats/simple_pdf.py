@@ -60,6 +60,7 @@ class _File:
         number = 0
         while word in (b"xref", b"n", b"f"):
             values, word, at = _statement(data, at)
+            # An entry is "offset generation n"; the first of a section follows "number count".
             number = values[-4] if len(values) >= 4 else number + 1
             if word == b"n":
                 self.offsets[number] = values[-2]

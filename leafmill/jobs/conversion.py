@@ -11,7 +11,7 @@ from leafmill.functions.paths import file_extension, relative_path
 from leafmill.jobs.documents import DocumentSettings, process_pdfs, store_pdfs
 from leafmill.operators import conversion
 from leafmill.operators.audits import run_summary
-from leafmill.session import run_together
+from leafmill.runtime.session import run_together
 from leafmill.sources.files import Folder, list_files, read_contents
 from leafmill.sources.warehouse import Warehouse
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from leafmill.operators.layers import chunk_pages, current_pages
-from leafmill.session import run_together
-from leafmill.sources.scratch import materialize
+from leafmill.runtime.scratch import materialize
+from leafmill.runtime.session import run_together
 from leafmill.sources.warehouse import Warehouse
 
 _PAGE_KEY = ["doc_id", "page_num"]

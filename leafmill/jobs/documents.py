@@ -17,8 +17,8 @@ from leafmill.formats.simple_pdf import decode_simple_pdf
 from leafmill.functions.paths import StorageHosts
 from leafmill.functions.text import window_step
 from leafmill.operators import extraction, layers
+from leafmill.runtime.scratch import materialize
 from leafmill.sources.files import Folder, read_binary_files
-from leafmill.sources.scratch import materialize
 from leafmill.sources.sinks import export_binaries
 from leafmill.sources.warehouse import Warehouse
 

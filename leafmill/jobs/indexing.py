@@ -13,9 +13,9 @@ from leafmill.operators import indexing
 from leafmill.operators.audits import NO_LIMIT, run_summary
 from leafmill.operators.embedding import embed_images, embed_text
 from leafmill.operators.extraction import extract_document_content, identify_files
-from leafmill.session import run_together
+from leafmill.runtime.scratch import materialize
+from leafmill.runtime.session import run_together
 from leafmill.sources.files import Folder, list_files, read_contents
-from leafmill.sources.scratch import materialize
 from leafmill.sources.sinks import export_binaries
 from leafmill.sources.warehouse import Warehouse
 

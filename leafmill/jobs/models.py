@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.operators import classification, themes
-from leafmill.session import run_together
+from leafmill.runtime.session import run_together
 from leafmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

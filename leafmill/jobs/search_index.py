@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.operators.balancing import lookup_join
 from leafmill.operators.indexing import parent_document, update_problem
 from leafmill.operators.ranking import first_per_group
-from leafmill.session import run_together
+from leafmill.runtime.balancing import lookup_join
+from leafmill.runtime.scratch import materialize
+from leafmill.runtime.session import run_together
 from leafmill.sources.datasets import SCHEMAS
-from leafmill.sources.scratch import materialize
 from leafmill.sources.warehouse import Warehouse
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from leafmill.operators import tickets
 from leafmill.operators.replies import CALLBACKS, INCIDENTS, parse_responses
+from leafmill.runtime.scratch import materialize
 from leafmill.sources.datasets import SCHEMAS
 from leafmill.sources.files import read_json_records
-from leafmill.sources.scratch import materialize
 from leafmill.sources.transports import TIMEOUT_SECONDS, Transport, deliver_records
 from leafmill.sources.warehouse import Warehouse
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.vectors import DIMENSIONS
-from leafmill.matrices import pack_vectors, to_vectors
 from leafmill.operators.cells import (
     Cells,
     assign_cells,
@@ -18,7 +17,8 @@ from leafmill.operators.cells import (
 )
 from leafmill.operators.neighbors import nearest
 from leafmill.operators.ranking import sample_about
-from leafmill.sources.scratch import materialize
+from leafmill.runtime.matrices import pack_vectors, to_vectors
+from leafmill.runtime.scratch import materialize
 from leafmill.sources.warehouse import Warehouse
 
 _MEMBERS = "content_id string, vector binary, similarity double, cell int"

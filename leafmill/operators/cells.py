@@ -16,10 +16,17 @@ from pyspark.sql import functions as F
 
 from leafmill.functions.ids import uniform_draw
 from leafmill.functions.vectors import DIMENSIONS
-from leafmill.matrices import MATRIX_ROWS, add_up, row_dots, sum_matrices, to_matrix, unit_rows
 from leafmill.operators.neighbors import nearest
 from leafmill.operators.ranking import sample_rows
-from leafmill.tasks import slices
+from leafmill.runtime.matrices import (
+    MATRIX_ROWS,
+    add_up,
+    row_dots,
+    sum_matrices,
+    to_matrix,
+    unit_rows,
+)
+from leafmill.runtime.tasks import slices
 
 # Bounds the broadcast centres. It is reached at four billion vectors; beyond that, cells grow.
 MAX_CELLS = 1 << 16
@@ -33,7 +40,10 @@ _GRID = 4000
 
 
 class Cells(NamedTuple):
-    """A vector belongs to the cell of the nearest router. ``centres`` are the cells' unit means."""
+    """One row per cell. A vector belongs to the cell whose router is nearest.
+
+    ``centres`` are the unit means of the cells so formed; ``routers`` are those of the pass before.
+    """
 
     routers: np.ndarray
     centres: np.ndarray
@@ -108,6 +118,7 @@ def _reassign(vectors: DataFrame, cells: Cells) -> tuple[np.ndarray, np.ndarray,
                 unsettled = similarities.max(axis=1) - own > _SETTLED_WITHIN * _GRID**2
             chosen = _route(similarities, batch)
             used = np.unique(chosen)
+            # A 0/1 matrix of cells by rows adds up each cell's vectors and its two counters.
             yield used, (used[:, None] == chosen) @ np.column_stack([units, ones, unsettled])
 
     partial_sums = vectors.select("vector", F.xxhash64("content_id").alias("tie_break")).mapInArrow(

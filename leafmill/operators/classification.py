@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.ids import hash_bucket
-from leafmill.operators.balancing import lookup_join
-from leafmill.sources.scratch import materialize
+from leafmill.runtime.balancing import lookup_join
+from leafmill.runtime.scratch import materialize
 
 # No real word has angle brackets.
 _PRIOR, _LENGTH = "<prior>", "<length>"

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from leafmill.formats.docx import convert_text_only
 from leafmill.formats.model import Converter
 from leafmill.functions.paths import has_extension, target_path
-from leafmill.operators.balancing import spread_files
+from leafmill.runtime.balancing import spread_files
+from leafmill.runtime.tasks import Record, describe_failure, map_records, time_limit
 from leafmill.sources.blob_store import BlobStore
 from leafmill.sources.files import Folder
-from leafmill.tasks import Record, describe_failure, map_records, time_limit
 
 WORD_EXTENSIONS = ("doc", "docx")
 STATUSES = ("converted", "skipped", "failed")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from leafmill.encoders import ImageEncoder, TextEncoder, encode_image_headers, encode_terms
 from leafmill.functions.vectors import DIMENSIONS
-from leafmill.matrices import to_vectors
-from leafmill.operators.balancing import spread
+from leafmill.runtime.balancing import spread
+from leafmill.runtime.matrices import to_vectors
 
 _ITEMS_PER_CALL = 512
 _PRECISIONS = {"float": np.float32, "double": np.float64}

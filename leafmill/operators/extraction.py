@@ -18,8 +18,8 @@ from leafmill.functions.ids import document_id
 from leafmill.functions.images import EMBEDDED, PAGE_RENDER, image_id, image_mime, image_name
 from leafmill.functions.paths import file_name, is_hidden
 from leafmill.functions.text import normalize_whitespace
-from leafmill.operators.balancing import spread
-from leafmill.tasks import Record, describe_failure, map_records
+from leafmill.runtime.balancing import spread
+from leafmill.runtime.tasks import Record, describe_failure, map_records
 
 RENDER_DPI = 150
 

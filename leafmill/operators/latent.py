@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 
 from leafmill.encoders import find_terms
 from leafmill.functions.vectors import DIMENSIONS
-from leafmill.matrices import MATRIX_ROWS, add_up, sum_matrices, to_matrix, to_vectors, unit_rows
-from leafmill.operators.balancing import spread
 from leafmill.operators.words import count_terms
-from leafmill.tasks import slices
+from leafmill.runtime.balancing import spread
+from leafmill.runtime.matrices import (
+    MATRIX_ROWS,
+    add_up,
+    sum_matrices,
+    to_matrix,
+    to_vectors,
+    unit_rows,
+)
+from leafmill.runtime.tasks import slices
 
 _PASSAGES_AT_ONCE = 256
 _MODEL_TABLE = "word string, idf double, vector array<double>"

@@ -11,7 +11,7 @@ from leafmill.functions.ids import document_id, item_id
 from leafmill.functions.images import image_path
 from leafmill.functions.paths import StorageHosts, file_name, storage_url
 from leafmill.functions.text import chunk_text, normalize_whitespace
-from leafmill.operators.balancing import lookup_join
+from leafmill.runtime.balancing import lookup_join
 
 CHUNK_LENGTH = 1200
 CHUNK_OVERLAP = 150

@@ -10,17 +10,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
 from leafmill.functions.ids import hash_bucket
-from leafmill.matrices import to_matrix, unit_rows
-from leafmill.operators.balancing import lookup_join
 from leafmill.operators.ranking import SCORE_DECIMALS, best_first, first_per_group, top_k
-from leafmill.sources.scratch import materialize
-from leafmill.tasks import slices
+from leafmill.runtime.balancing import lookup_join
+from leafmill.runtime.matrices import to_matrix, unit_rows
+from leafmill.runtime.scratch import materialize
+from leafmill.runtime.tasks import slices
 
 # Entry vectors -> a function from query vectors to their scores, one row per query.
 Scorer = Callable[[pa.Array], Callable[[pa.Array], np.ndarray]]
@@ -47,6 +47,7 @@ def sparse_cosines(entry_vectors: pa.Array) -> Callable[[pa.Array], np.ndarray]:
         rows, query_terms, query_weights = _sparse_cells(query_vectors)
         first = np.searchsorted(terms, query_terms)
         found = np.searchsorted(terms, query_terms, side="right") - first
+        # For each query term in turn, the places of the entries' cells with that term.
         shared = np.arange(found.sum()) + np.repeat(first + found - found.cumsum(), found)
         return np.bincount(
             np.repeat(rows * width, found) + columns[shared],
@@ -123,7 +124,7 @@ def nearest_by_tiles(
         blocks(queries, tile[0], "rows").join(blocks(entries, tile[1], "columns"), "cell")
     )
 
-    def tiles(side: DataFrame, key: str, own: str, other: str):
+    def tiles(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
         # Renaming gives the columns new identities, as both sides may stem from one table.
         return (
             lookup_join(side.toDF(*side.columns), layout, "cell")
@@ -159,6 +160,7 @@ def _best_hits(
     scorer: Scorer,
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` best of one block of entries. A winner retires its group's other rows."""
     # In key order, the first of several equal scores is also the one that ranks first.
     entries = entries.sort_by("content_id")
     score = scorer(entries["vector"])
@@ -171,7 +173,8 @@ def _best_hits(
         winners = np.empty((places, some.num_rows), dtype=np.int64)
         for place in range(places):
             winners[place] = best = remaining.argmax(axis=1)
-            remaining[groups == groups[best, None] if has_rivals else (rows, best)] = -np.inf
+            retired = (groups == groups[best, None]) if has_rivals else (rows, best)
+            remaining[retired] = -np.inf
         rows, columns = np.tile(rows, places), winners.ravel()
         yield pa.record_batch(
             [some["query_id"].take(rows), *described.take(columns).columns, scores[rows, columns]],

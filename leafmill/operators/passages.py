@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafmill.functions.text import normalize_whitespace, window_step
-from leafmill.sources.scratch import materialize
+from leafmill.runtime.scratch import materialize
 
 PASSAGE_LENGTH = 2000
 PASSAGE_OVERLAP = 200

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.matrices import pack_vectors
-from leafmill.operators.balancing import lookup_join
 from leafmill.operators.cells import assign_cells, probe_cells, probes_for_recall, train_cells
 from leafmill.operators.neighbors import nearest_by_tiles
 from leafmill.operators.ranking import best_first, top_hits, top_k
-from leafmill.sources.scratch import materialize
+from leafmill.runtime.balancing import lookup_join
+from leafmill.runtime.matrices import pack_vectors
+from leafmill.runtime.scratch import materialize
 
 
 def related_entries(vectors: DataFrame, k: int = 4, recall: float = 0.97) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.records import json_member, json_object, utc_date
-from leafmill.operators.balancing import drop_copies
 from leafmill.operators.tickets import distinct_requests, needs_callback
+from leafmill.runtime.balancing import drop_copies
 
 INCIDENTS = "incidents"
 CALLBACKS = "callbacks"

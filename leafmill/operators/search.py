@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from leafmill.encoders import TextEncoder, encode_terms
 from leafmill.functions.text import term_runs
 from leafmill.functions.vectors import is_searchable
-from leafmill.matrices import row_dots, to_matrix, unit_rows
-from leafmill.operators.balancing import lookup_join, measured, spread
 from leafmill.operators.embedding import embed_text
 from leafmill.operators.indexing import parent_document
 from leafmill.operators.neighbors import nearest
 from leafmill.operators.ranking import best_first, top_hits, top_k
-from leafmill.sources.scratch import materialize
+from leafmill.runtime.balancing import lookup_join, measured, spread
+from leafmill.runtime.matrices import row_dots, to_matrix, unit_rows
+from leafmill.runtime.scratch import materialize
 
 # BM25 (Robertson and Zaragoza, 2009) and reciprocal rank fusion (Cormack et al., 2009).
 BM25_K1 = 1.2

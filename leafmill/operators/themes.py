@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafmill.functions.ids import hash_bucket
-from leafmill.matrices import to_vectors
-from leafmill.operators.balancing import lookup_join, measured, spread
 from leafmill.operators.ranking import best_first, top_k
 from leafmill.operators.weighting import inverse_document_frequency
-from leafmill.sources.scratch import materialize
+from leafmill.runtime.balancing import lookup_join, measured, spread
+from leafmill.runtime.matrices import to_vectors
+from leafmill.runtime.scratch import materialize
 
 FEATURES = 1 << 15
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.records import clean_phone, phone_status
-from leafmill.operators.balancing import drop_copies
+from leafmill.runtime.balancing import drop_copies
 
 # The incident form: what must be filled in, what is chosen from a list, and what is assumed.
 REQUIRED_FIELDS = ("email", "incident_type", "symptom", "impact", "category", "service")

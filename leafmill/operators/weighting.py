@@ -7,8 +7,8 @@ weights are aggregated and joined back; a window would put a whole document in o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.operators.balancing import lookup_join, measured
 from leafmill.operators.ranking import best_first, top_k
+from leafmill.runtime.balancing import lookup_join, measured
 
 _WEIGHT_DECIMALS = 9
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafmill.functions.text import term_runs, word_pieces
-from leafmill.operators.balancing import lookup_join, measured, spread
 from leafmill.operators.ranking import top_k
-from leafmill.sources.scratch import materialize
+from leafmill.runtime.balancing import lookup_join, measured, spread
+from leafmill.runtime.scratch import materialize
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_REGISTER_BITS = 14

@@ -8,9 +8,9 @@ from leafmill.operators import conversion
 from leafmill.operators.audits import folder_entries, run_summary
 from leafmill.operators.ranking import preview
 from leafmill.plans import site
+from leafmill.runtime.scratch import materialize, scratch_folder
 from leafmill.sources.datasets import read_dataset
 from leafmill.sources.files import Folder
-from leafmill.sources.scratch import materialize, scratch_folder
 
 
 def pdf_folder_preview(spark: SparkSession, data_dir: str) -> DataFrame:

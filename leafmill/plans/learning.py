@@ -10,8 +10,8 @@ from leafmill.operators.matching import match_passages
 from leafmill.operators.themes import cluster_documents
 from leafmill.operators.tickets import IncidentForm, distinct_requests
 from leafmill.operators.words import count_terms, count_words
+from leafmill.runtime.scratch import materialize
 from leafmill.sources.datasets import read_dataset
-from leafmill.sources.scratch import materialize
 from leafmill.sources.warehouse import Warehouse
 
 

@@ -14,8 +14,8 @@ from leafmill.operators import embedding, indexing, search
 from leafmill.operators.neighbors import nearest
 from leafmill.operators.related import related_entries
 from leafmill.plans import site
+from leafmill.runtime.scratch import materialize
 from leafmill.sources.datasets import read_dataset
-from leafmill.sources.scratch import materialize
 from leafmill.sources.warehouse import Warehouse
 
 

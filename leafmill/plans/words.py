@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from leafmill.functions.text import clean_words, word_pieces
 from leafmill.operators import weighting, words
-from leafmill.operators.balancing import spread
 from leafmill.operators.overlap import vocabulary_overlap
 from leafmill.operators.ranking import sample_rows, slice_rows
+from leafmill.runtime.balancing import spread
+from leafmill.runtime.scratch import materialize
 from leafmill.sources.datasets import read_dataset
-from leafmill.sources.scratch import materialize
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.sources.scratch import materialize
+from leafmill.runtime.scratch import materialize
 
 SMALL_INPUT_BYTES = 32 << 20
 BROADCAST_BYTES = 10 << 20

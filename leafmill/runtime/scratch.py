@@ -5,8 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafmill.session import runs_on_one_machine
-from leafmill.sources.hadoop import HadoopPath
+from leafmill.runtime.hadoop import HadoopPath
+from leafmill.runtime.session import runs_on_one_machine
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafmill.functions.paths import has_extension, is_hidden, relative_path
-from leafmill.operators.balancing import spread_files
+from leafmill.runtime.balancing import spread_files
+from leafmill.runtime.hadoop import HadoopPath
+from leafmill.runtime.scratch import materialize
+from leafmill.runtime.tasks import Record, describe_failure, map_records
 from leafmill.sources.blob_store import BlobStore
 from leafmill.sources.datasets import ANY_FILE_AGE
-from leafmill.sources.hadoop import HadoopPath
-from leafmill.sources.scratch import materialize
-from leafmill.tasks import Record, describe_failure, map_records
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = "relative_path string, is_folder boolean, modification_time timestamp, length long"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafmill.operators.ranking import first_per_group
+from leafmill.runtime.hadoop import HadoopPath
 from leafmill.sources.datasets import no_rows
-from leafmill.sources.hadoop import HadoopPath
 from leafmill.sources.versions import CHANGES, Versions, version_number
 
 _COMPACTION_CHECK_EVERY = 8

@@ -9,10 +9,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.operators.balancing import spread
+from leafmill.runtime.balancing import spread
+from leafmill.runtime.tasks import Record, describe_failure, map_records
 from leafmill.sources.blob_store import BlobStore
 from leafmill.sources.files import Folder
-from leafmill.tasks import Record, describe_failure, map_records
 
 
 def export_binaries(rows: DataFrame, folder: Folder, path_column: str, bytes_column: str) -> int:

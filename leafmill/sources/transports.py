@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.ids import stable_id
-from leafmill.operators.balancing import spread
 from leafmill.operators.ranking import first_per_group
-from leafmill.tasks import Record, map_records, time_limit
+from leafmill.runtime.balancing import spread
+from leafmill.runtime.tasks import Record, map_records, time_limit
 
 TIMEOUT_SECONDS = 30
 

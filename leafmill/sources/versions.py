@@ -6,7 +6,7 @@ from posixpath import basename
 
 from pyspark.sql import SparkSession
 
-from leafmill.sources.hadoop import HadoopPath
+from leafmill.runtime.hadoop import HadoopPath
 
 FULL = "full"
 CHANGES = "changes"

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from leafmill.session import run_together
+from leafmill.runtime.hadoop import HadoopPath
+from leafmill.runtime.scratch import scratch_folder
+from leafmill.runtime.session import run_together
 from leafmill.sources.datasets import ANY_FILE_AGE, no_rows
-from leafmill.sources.hadoop import HadoopPath
 from leafmill.sources.keyed_table import KeyedTable
-from leafmill.sources.scratch import scratch_folder
 from leafmill.sources.versions import Versions
 
 ROOT_SETTING = "spark.leafmill.warehouse"
@@ -24,8 +24,8 @@ class Warehouse:
     """External tables ``<schema>.<name>``, stored under ``<root>/<name>``.
 
     The schema is created if it is absent. An overwrite goes to a new folder and then moves the
-    table there, so the old rows stay readable until the new ones are complete. A session whose
-    catalog does not know a table finds it again in the folder.
+    table there, so the old rows stay readable until the new ones are complete. The folders are
+    the record: a session whose catalog lacks a table, or lags behind, finds it again there.
     """
 
     def __init__(self, spark: SparkSession, schema: str, root: str, file_format: str = "parquet"):
@@ -33,6 +33,7 @@ class Warehouse:
         self.schema = schema
         self.root = HadoopPath(spark, root).qualified()
         self.file_format = file_format
+        self._published: dict[str, str] = {}
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(self.root)}")
 
     @classmethod
@@ -65,8 +66,9 @@ class Warehouse:
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Scan a table, or only the given columns of it."""
-        if not self.spark.catalog.tableExists(self._table(name)):
-            self._publish(name, self.versions(name).latest())
+        folder = self.versions(name).latest()
+        if self._published.get(name) != folder:
+            self._publish(name, folder, self.spark.read.load(folder, self.file_format).schema)
         self.spark.catalog.refreshTable(self._table(name))
         table = self.spark.table(self._table(name))
         return table.select(*columns) if columns else table
@@ -103,14 +105,13 @@ class Warehouse:
 
     def stream_writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
         """An exactly-once file sink on the table, which must then have no other writer."""
-        existed = self.exists(name)
-        if not existed:
+        if not self.exists(name):
             self.overwrite(name, no_rows(self.spark, stream.schema))
-        folder = self.versions(name).latest()
-        self._publish(name, folder, stream.schema)
-        has_sink_log = HadoopPath(self.spark, f"{folder}/_spark_metadata").exists()
-        if existed and not has_sink_log and not self.read(name).isEmpty():
+        elif not self._has_sink_log(name) and not self.read(name).isEmpty():
             raise ValueError(f"a stream would hide the rows that a batch job stored in {name}")
+        folder = self.versions(name).latest()
+        if self._published.get(name) != folder:
+            self._publish(name, folder, stream.schema)
         return stream.writeStream.format(self.file_format).options(
             path=folder, checkpointLocation=self.checkpoint_location(name)
         )
@@ -126,16 +127,20 @@ class Warehouse:
     def _table(self, name: str) -> str:
         return f"{self.schema}.{name}"
 
-    def _publish(self, name: str, folder: str, schema: StructType | None = None) -> None:
+    def _has_sink_log(self, name: str) -> bool:
+        return HadoopPath(self.spark, f"{self.versions(name).latest()}/_spark_metadata").exists()
+
+    def _publish(self, name: str, folder: str, schema: StructType) -> None:
         table = self._table(name)
-        if not self.spark.catalog.tableExists(table):
+        if self.spark.catalog.tableExists(table):
+            known = self.spark.table(table).columns
+            added = StructType([field for field in schema if field.name not in known]).toNullable()
+            if added.fields:
+                self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toDDL()})")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
+        else:
             self.spark.catalog.createTable(table, folder, self.file_format, schema)
-            return
-        known = self.spark.table(table).columns
-        added = StructType([field for field in schema if field.name not in known]).toNullable()
-        if added.fields:
-            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toDDL()})")
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
+        self._published[name] = folder
 
 
 def _with_columns_of(rows: DataFrame, stored: StructType) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from leafmill.session import runs_on_one_machine
+from leafmill.runtime.session import runs_on_one_machine
 from leafmill.sources.keyed_table import KeyedTable
 from leafmill.sources.warehouse import Warehouse
 

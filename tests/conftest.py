@@ -8,8 +8,8 @@ from pathlib import Path
 
 import pytest
 
-from leafmill.operators import balancing
-from leafmill.session import build_session
+from leafmill.runtime import balancing
+from leafmill.runtime.session import build_session
 from leafmill.sources.versions import Versions
 from leafmill.sources.warehouse import Warehouse
 from tests.building import arrow_table

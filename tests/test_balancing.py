@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from leafmill.operators.balancing import lookup_join, spread
 from leafmill.operators.ranking import preview, sample_rows, slice_rows, top_k
+from leafmill.runtime.balancing import lookup_join, spread
 from tests.comparing import plan_of, rows_of
 
 

@@ -12,7 +12,7 @@ from leafmill.formats.engines import CommandConverter, decode_with_mupdf, render
 from leafmill.formats.model import Page
 from leafmill.formats.raster import identify, render_blank_page
 from leafmill.formats.simple_pdf import decode_simple_pdf
-from leafmill.tasks import time_limit
+from leafmill.runtime.tasks import time_limit
 from tests.building import PdfPage, docx, jpeg, package, pdf, png
 
 

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PythonException
 
+from leafmill.runtime.scratch import materialize, scratch_folder
 from leafmill.sources.blob_store import BlobStore
 from leafmill.sources.files import Folder, list_files, read_binary_files, read_contents, read_lines
-from leafmill.sources.scratch import materialize, scratch_folder
+from leafmill.sources.warehouse import Warehouse
 from tests.building import read_tree, write_tree
 from tests.comparing import rows_of
 
@@ -41,6 +42,13 @@ def test_a_stopped_overwrite_leaves_the_old_table(warehouse, reopen, spark, stop
     assert len(warehouse.versions("t").superseded()) == 2
 
 
+def test_a_session_sees_what_another_has_stored_since(spark, tmp_path):
+    reader, writer = (Warehouse(spark, name, f"{tmp_path}/it's 100%", "orc") for name in "ab")
+    reader.overwrite("t", spark.range(1))
+    writer.overwrite("t", spark.range(2).withColumnRenamed("id", "other"))
+    assert rows_of(reader.read("t")) == [(None, 0), (None, 1)]
+
+
 def test_a_keyed_table_follows_its_merges_through_a_compaction(warehouse, frame):
     schema = "key int, value int"
     table, expected = warehouse.keyed_table("t", schema, ["key"]), {}

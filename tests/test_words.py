@@ -11,7 +11,7 @@ from leafmill.operators import words
 from leafmill.operators.overlap import vocabulary_overlap
 from leafmill.plans import words as queries
 from leafmill.plans.words_sql import CORPUS_VOCABULARY_OVERLAP, TOP_WORDS_PER_CORPUS
-from leafmill.sources.scratch import materialize
+from leafmill.runtime.scratch import materialize
 from tests.building import write_tree
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
