@@ -53,7 +53,7 @@ class _File:
         ending = re.search(rb"startxref\s+(\d+)\s+%%EOF[\s\0]*\Z", data[-1024:])
         if not ending:
             raise ValueError("the PDF is cut short")
-        self.data, self.offsets = data, {}
+        self.data, self.offsets, self.shared = data, {}, {}
         _, word, at = _statement(data, int(ending[1]))
         if word != b"xref":
             raise ValueError("the PDF has no classic cross-reference table")
@@ -115,7 +115,9 @@ class _File:
     def pictures(self, page: dict, boxes: dict) -> list[Picture]:
         found = {}
         for name, link in self.resources(page, "XObject").items():
-            header, filters, data = self.stream(link)
+            if link not in self.shared:
+                self.shared[link] = self.stream(link)
+            header, filters, data = self.shared[link]
             if header.get("Subtype") == "Image":
                 extension = "jpeg" if filters == ["DCTDecode"] else "bin"
                 size = (int(self.resolve(header.get(side, 0))) for side in ("Width", "Height"))

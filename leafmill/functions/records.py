@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 MIN_PHONE_DIGITS = 10
 PLACEHOLDER_PHONE = "9999999999"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON only, with strings of any length.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def _digits(phone: Column) -> Column:
@@ -38,7 +43,7 @@ def json_object(text: Column) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
-    parsed = F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON)
+    parsed = F.from_json(sealed, "array<map<string,string>>", JSON_OPTIONS)
     intact = F.filter(
         F.array(parsed), lambda values: (F.size(values) == 2) & (F.get(values, 1)["seal"] == seal)
     )

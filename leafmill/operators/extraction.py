@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.formats.docx import read_docx
-from leafmill.formats.model import PageRenderer, PdfDecoder, Picture
+from leafmill.formats.model import Page, PageRenderer, PdfDecoder, Picture
 from leafmill.formats.raster import identify
 from leafmill.formats.simple_pdf import decode_simple_pdf
 from leafmill.functions.ids import document_id
@@ -19,7 +19,7 @@ from leafmill.functions.images import EMBEDDED, PAGE_RENDER, image_id, image_mim
 from leafmill.functions.paths import file_name, is_hidden
 from leafmill.functions.text import normalize_whitespace
 from leafmill.runtime.balancing import spread
-from leafmill.runtime.tasks import Record, describe_failure, map_records
+from leafmill.runtime.tasks import MAX_ROW_BYTES, Record, describe_failure, map_records
 
 RENDER_DPI = 150
 
@@ -63,29 +63,37 @@ def decode_pdfs(
 
     Store the result, then split it with ``page_rows``, ``image_rows`` and ``unreadable_files``.
     Every row keeps its file's ``path``, which spares later steps a shuffle of the image bytes.
+    Renders are far larger than their file, so they leave the task one by one; a page that cannot
+    be rendered gives an ``error`` row in place of its render.
     """
 
-    def parts_of(content: bytes) -> Iterator[Record]:
-        for page in decoder(content):
-            place = {"page_num": page.number}
+    def contents(pages: list[Page]) -> Iterator[Record]:
+        for page in pages:
             if text:
-                yield {**place, "kind": _PAGE_TEXT, "page_text_raw": page.text}
+                yield {"kind": _PAGE_TEXT, "page_num": page.number, "page_text_raw": page.text}
             for position, picture in enumerate(page.pictures if pictures else ()):
-                listing = {"position": position, "object_number": picture.object_number}
-                yield {**place, "kind": EMBEDDED, **listing, **_image_fields(picture)}
-            if renderer:
-                render = identify(renderer(content, page, dpi))
-                yield {**place, "kind": PAGE_RENDER, **_image_fields(render)}
+                place = {"kind": EMBEDDED, "page_num": page.number, "position": position}
+                yield {**place, "object_number": picture.object_number, **_image_fields(picture)}
+
+    def render(content: bytes, page: Page) -> Record:
+        try:
+            image = _image_fields(identify(renderer(content, page, dpi)))
+        except Exception as error:
+            return {"error": f"page {page.number}: {_blame_file(error)}"}
+        return {"kind": PAGE_RENDER, "page_num": page.number, **image}
 
     def decode(records: Iterator[Record]) -> Iterator[Record]:
         for file in records:
             try:
-                parts = list(parts_of(_take_content(file)))
-            except ImportError:
-                raise
+                content = _take_content(file)
+                pages = list(decoder(content))
+                parts = list(contents(pages))
             except Exception as error:
-                parts = [{"error": describe_failure(error)}]
-            yield from ({**file, **part} for part in parts)
+                yield {**file, "error": _blame_file(error)}
+                continue
+            yield from (file | part for part in parts)
+            if renderer:
+                yield from (file | render(content, page) for page in pages)
 
     needed = [name for name in ("doc_id", "path", "content", "read_error") if name in files.columns]
     return map_records(spread(files.select(needed)), decode, _PDF_PART, keep=["doc_id", "path"])
@@ -149,6 +157,8 @@ def extract_document_content(
             placed = [(page.number, picture) for page in pages for picture in page.pictures]
         else:
             raise ValueError("neither a PDF file nor a DOCX package")
+        if sum(len(picture.data) for _, picture in placed) + len(text) > MAX_ROW_BYTES:
+            raise ValueError("the file's content is too large for one row")
         images = [
             {"page_number": number, "box": picture.box, **_image_fields(picture)}
             for number, picture in placed
@@ -159,10 +169,8 @@ def extract_document_content(
         for file in records:
             try:
                 file |= content_of(_take_content(file))
-            except ImportError:
-                raise
             except Exception as error:
-                file["error"] = describe_failure(error)
+                file["error"] = _blame_file(error)
             yield file
 
     kept = files.drop("content", "read_error").columns
@@ -170,6 +178,12 @@ def extract_document_content(
     return extracted.withColumn("content_text", normalize_whitespace("content_text"))
 
 
+def _blame_file(error: Exception) -> str:
+    if isinstance(error, ImportError):
+        raise error
+    return describe_failure(error)
+
+
 def _take_content(file: Record) -> bytes:
     content = file.pop("content")
     if not content:

@@ -80,15 +80,16 @@ def filter_index(entries: DataFrame, queries: DataFrame) -> DataFrame:
 
     def listed(ids: str, condition: int) -> DataFrame:
         value = F.explode(F.array_distinct(ids)).alias("value")
-        return queries.select("query_id", required, F.lit(condition).alias("condition"), value)
+        return queries.withColumn("required", required).select(
+            "query_id", "required", F.lit(condition).alias("condition"), value
+        )
 
     def offered(column: str, condition: int) -> Column:
         return F.struct(F.lit(condition).alias("condition"), F.col(column).alias("value"))
 
-    required = (
-        F.when(F.col("content_ids").isNull(), 0).otherwise(_BY_KEY)
-        + F.when(F.col("parent_ids").isNull(), 0).otherwise(_BY_PARENT)
-    ).alias("required")
+    by_key = F.when(F.col("content_ids").isNull(), 0).otherwise(_BY_KEY)
+    by_parent = F.when(F.col("parent_ids").isNull(), 0).otherwise(_BY_PARENT)
+    required = by_key + by_parent
     wanted = listed("content_ids", _BY_KEY).union(listed("parent_ids", _BY_PARENT))
     handles = F.array(
         offered("content_id", _BY_KEY),
@@ -159,11 +160,8 @@ def _postings(entries: DataFrame, query_terms: DataFrame) -> DataFrame:
     occurrences = (
         spread(entries.select("content_id", "document_title", "content_text"))
         .select("content_id", runs.alias("runs"))
-        .select(
-            "content_id",
-            F.size("runs").alias("length"),
-            F.explode(F.array_append("runs", "")).alias("run"),
-        )
+        .withColumn("length", F.size("runs"))
+        .select("content_id", "length", F.explode(F.array_append("runs", "")).alias("run"))
         .select("content_id", "length", F.lower("run").alias("term"))
     )
     wanted = query_terms.select(F.explode(F.array("term", F.lit(""))).alias("term")).distinct()

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 Record = dict[str, Any]
 
+# Spark and Arrow both address a value with 31 bits.
+MAX_ROW_BYTES = 2_000_000_000
+
 _BATCH_BYTES = 16 << 20
 _ROWS_UNPACKED_AT_ONCE = 256
 

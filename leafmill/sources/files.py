@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafmill.functions.paths import has_extension, is_hidden, relative_path
+from leafmill.functions.records import JSON_OPTIONS
 from leafmill.runtime.balancing import spread_files
 from leafmill.runtime.hadoop import HadoopPath
 from leafmill.runtime.scratch import materialize
-from leafmill.runtime.tasks import Record, describe_failure, map_records
+from leafmill.runtime.tasks import MAX_ROW_BYTES, Record, describe_failure, map_records
 from leafmill.sources.blob_store import BlobStore
 from leafmill.sources.datasets import ANY_FILE_AGE
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = "relative_path string, is_folder boolean, modification_time timestamp, length long"
-_MAX_FILE_BYTES = 2_000_000_000
 
 
 class Folder:
@@ -52,7 +52,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """JSON lines with a declared schema. A line that does not fit is kept in ``unparsed``."""
-    return spark.read.json(
+    return spark.read.options(**JSON_OPTIONS).json(
         path, schema=f"{schema}, unparsed string", columnNameOfCorruptRecord="unparsed"
     )
 
@@ -156,7 +156,7 @@ def read_contents(listing: DataFrame, folder: Folder) -> DataFrame:
         store = BlobStore(folder.location)
         for file in files:
             try:
-                if file["length"] > _MAX_FILE_BYTES:
+                if file["length"] > MAX_ROW_BYTES:
                     raise OSError("the file is too large for one row")
                 file["content"] = store.read(file["path"].removeprefix(folder.address))
             except OSError as error:

@@ -1,5 +1,6 @@
 """From PDF bytes to items and exported images. The damaged files are made up for the tests."""
 
+import importlib
 import random
 import re
 
@@ -98,6 +99,23 @@ def test_a_supplied_decoder_that_fails_halfway_leaves_only_the_error(frame):
     assert rows_of(extraction.unreadable_files(parts)) == [("2", "", "KeyError: 'page 1'")]
 
 
+def test_a_page_that_cannot_be_rendered_costs_only_its_render(frame):
+    def renderer(_content, page, dpi):
+        return png(dpi // page.number, dpi)
+
+    files = frame("doc_id string, path string, content binary", [("1", "", pdf("a", "b"))])
+    parts = extraction.decode_pdfs(files, renderer=renderer)
+    assert extraction.page_rows(parts).count() == 2
+    assert rows_of(extraction.image_rows(parts), "page_num", "width") == [(1, 150)]
+    assert extraction.unreadable_files(parts).first().error.startswith("page 0: ZeroDivisionError")
+
+
+def test_an_engine_that_is_not_installed_stops_the_job(frame):
+    files = frame("doc_id string, path string, content binary", [("1", "", pdf("a"))])
+    with pytest.raises(PythonException, match="no_such_engine"):
+        extraction.decode_pdfs(files, lambda _: importlib.import_module("no_such_engine")).count()
+
+
 def test_the_whole_job_survives_a_stop(reopen, tmp_path, stop_before_commit):
     roots = [Folder(write_tree(tmp_path / "pdfs", FILES), OFFICE_ROOT)]
     settings = DocumentSettings(Folder(str(tmp_path / "images"), IMAGE_ROOT), HOSTS)
