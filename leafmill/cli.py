@@ -46,6 +46,7 @@ def _plug_in(default: Callable) -> dict:
     return {"type": pkgutil.resolve_name, "default": default, "metavar": "MODULE:NAME"}
 
 
+_STAND_INS = (convert_text_only, render_blank_page, encode_image_headers)
 _FOLDER = {"type": _folder, "help": "LOCATION, or LOCATION::ADDRESS if its files go by other paths"}
 _OPTIONS = {
     "data_dir": {"help": "folder with one Parquet file or folder per dataset"},
@@ -61,6 +62,7 @@ _OPTIONS = {
     "target": _FOLDER,
     "--images": {"required": True, **_FOLDER},
     "--hosts": {"nargs": 2, "default": site.HOSTS, "metavar": ("DFS_SUFFIX", "BLOB_SUFFIX")},
+    "--list-in-tasks": {"action": "store_true", "help": "for tens of millions of files"},
     "--all": {"action": "store_true", "help": "also replace PDFs that exist"},
     "--decoder": _plug_in(decode_simple_pdf),
     "--renderer": _plug_in(render_blank_page),
@@ -96,7 +98,8 @@ def word_report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def pdf_items(spark: SparkSession, args: Arguments) -> DataFrame:
     """Carry folders of PDFs through bronze, silver and gold."""
-    return process_pdf_folders(_warehouse(spark, args), args.roots, _settings(args))
+    warehouse = _warehouse(spark, args)
+    return process_pdf_folders(warehouse, args.roots, _settings(args), args.list_in_tasks)
 
 
 def new_pdfs(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -138,7 +141,7 @@ _LAYERS = [*_STORED, "--images", "--hosts", "--decoder", "--renderer"]
 _COMMANDS = {
     query: ["data_dir", "--name", "--store-in"],
     word_report: ["text_files", "--stop-words", *_STORED],
-    pdf_items: ["roots", *_LAYERS],
+    pdf_items: ["roots", "--list-in-tasks", *_LAYERS],
     new_pdfs: ["roots", "--decoder", *_STORED],
     convert: ["source", "target", "--converter", "--all", *_STORED],
     word_items: ["source", "target", "--converter", *_LAYERS],
@@ -161,6 +164,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("leafmill").setLevel(logging.INFO)
+    for stand_in in _STAND_INS:
+        if stand_in in vars(args).values():
+            logging.getLogger(__name__).warning(inspect.getdoc(stand_in).splitlines()[0])
     spark = build_session()
     result = args.run(spark, args)
     if args.output:

@@ -7,7 +7,7 @@ any layer is simply started again.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,7 @@ from leafmill.functions.paths import StorageHosts
 from leafmill.functions.text import window_step
 from leafmill.operators import extraction, layers
 from leafmill.runtime.scratch import materialize
+from leafmill.runtime.session import run_together
 from leafmill.sources.files import Folder, read_binary_files
 from leafmill.sources.sinks import export_binaries
 from leafmill.sources.warehouse import Warehouse
@@ -42,15 +43,22 @@ class DocumentSettings:
 
 
 def process_pdf_folders(
-    warehouse: Warehouse, roots: Sequence[Folder], settings: DocumentSettings
+    warehouse: Warehouse,
+    roots: Sequence[Folder],
+    settings: DocumentSettings,
+    list_in_tasks: bool = False,
 ) -> DataFrame:
     """Run the whole job and return the table ``gold_pdf_items_unified``."""
-    return process_pdfs(warehouse, ingest_pdfs(warehouse, roots), settings)
+    return process_pdfs(warehouse, ingest_pdfs(warehouse, roots, list_in_tasks), settings)
 
 
-def ingest_pdfs(warehouse: Warehouse, roots: Sequence[Folder]) -> DataFrame:
-    """Store every PDF below the roots, bytes included, as ``bronze_pdf_bin``."""
-    files = reduce(DataFrame.union, (read_binary_files(warehouse.spark, root) for root in roots))
+def ingest_pdfs(
+    warehouse: Warehouse, roots: Sequence[Folder], list_in_tasks: bool = False
+) -> DataFrame:
+    """Store every PDF that ``read_binary_files`` finds below the roots as ``bronze_pdf_bin``."""
+    scan = partial(read_binary_files, warehouse.spark, list_in_tasks=list_in_tasks)
+    found = run_together(warehouse.spark, *(partial(scan, root) for root in roots))
+    files = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), found)
     return store_pdfs(warehouse, files)
 
 
@@ -59,25 +67,27 @@ def store_pdfs(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return warehouse.overwrite("bronze_pdf_bin", extraction.identify_files(files))
 
 
-def decode_and_quarantine(warehouse: Warehouse, pdfs: DataFrame, **options) -> DataFrame:
-    """Run ``decode_pdfs`` once, and list the unreadable files in ``bronze_pdf_quarantine``."""
-    parts = materialize(extraction.decode_pdfs(pdfs, **options))
-    warehouse.overwrite("bronze_pdf_quarantine", extraction.unreadable_files(parts))
-    return parts
+def store_bronze(warehouse: Warehouse, parts: DataFrame, pages: bool, images: bool) -> None:
+    """Split stored ``decode_pdfs`` output into the wanted bronze tables and the quarantine."""
+    tables = {"bronze_pdf_quarantine": extraction.unreadable_files(parts)}
+    if pages:
+        tables["bronze_pdf_pages"] = extraction.page_rows(parts).drop("path")
+    if images:
+        tables["bronze_pdf_images"] = extraction.image_rows(parts).drop("path")
+    warehouse.overwrite_all(**tables)
 
 
 def process_pdfs(warehouse: Warehouse, pdfs: DataFrame, settings: DocumentSettings) -> DataFrame:
     """Carry the rows of ``bronze_pdf_bin`` through all layers, and export their images."""
-    parts = decode_and_quarantine(
-        warehouse, pdfs, decoder=settings.decoder, renderer=settings.renderer, dpi=settings.dpi
+    store, hosts = settings.image_store, settings.hosts
+    parts = materialize(
+        extraction.decode_pdfs(pdfs, settings.decoder, renderer=settings.renderer, dpi=settings.dpi)
     )
-    pages, images = extraction.page_rows(parts), extraction.image_rows(parts)
-    store = settings.image_store
+    store_bronze(warehouse, parts, pages=True, images=True)
+    # The decoded rows still have their file's path, so silver needs no join.
     warehouse.overwrite_all(
-        bronze_pdf_pages=pages.drop("path"),
-        bronze_pdf_images=images.drop("path"),
-        silver_pdf_pages=layers.enrich_pages(pages, settings.hosts),
-        silver_pdf_images=layers.enrich_images(images, store.address, settings.hosts),
+        silver_pdf_pages=layers.enrich_pages(extraction.page_rows(parts), hosts),
+        silver_pdf_images=layers.enrich_images(extraction.image_rows(parts), store.address, hosts),
     )
 
     # The files come before the gold tables, so that no published link is dead.

@@ -15,12 +15,13 @@ from leafmill.functions.ids import sha256_text, stable_id
 from leafmill.functions.images import fit_image_size
 from leafmill.functions.paths import StorageHosts, file_name
 from leafmill.jobs.current_chunks import merge_page_load
-from leafmill.jobs.documents import decode_and_quarantine, publish_items
+from leafmill.jobs.documents import publish_items, store_bronze
 from leafmill.jobs.images import export_images, upload_images, verify_export
 from leafmill.operators import audits, extraction, layers, words
 from leafmill.operators.passages import split_passages
 from leafmill.operators.ranking import preview
 from leafmill.plans import site
+from leafmill.runtime.scratch import materialize
 from leafmill.sources.datasets import read_dataset
 from leafmill.sources.files import Folder
 from leafmill.sources.warehouse import Warehouse
@@ -65,16 +66,16 @@ def bronze_page_extract(
 ) -> DataFrame:
     """Store the text of every page of every readable PDF as ``bronze_pdf_pages``."""
     warehouse = Warehouse.default(spark)
-    parts = decode_and_quarantine(
-        warehouse, _pdfs(spark, data_dir), decoder=decoder, pictures=False
-    )
-    return warehouse.overwrite("bronze_pdf_pages", extraction.page_rows(parts).drop("path"))
+    parts = materialize(extraction.decode_pdfs(_pdfs(spark, data_dir), decoder, pictures=False))
+    store_bronze(warehouse, parts, pages=True, images=False)
+    return warehouse.read("bronze_pdf_pages")
 
 
 def _store_bronze_images(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     warehouse = Warehouse.default(spark)
-    parts = decode_and_quarantine(warehouse, _pdfs(spark, data_dir), text=False, **options)
-    return warehouse.overwrite("bronze_pdf_images", extraction.image_rows(parts).drop("path"))
+    parts = materialize(extraction.decode_pdfs(_pdfs(spark, data_dir), text=False, **options))
+    store_bronze(warehouse, parts, pages=False, images=True)
+    return warehouse.read("bronze_pdf_images")
 
 
 def bronze_image_extract(

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.python.unix.domain.socket.enabled": "true",
 }
 
+_STEPS_AT_ONCE = 8
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,6 +37,6 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that none waits for another's last task."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,13 +1,15 @@
 """Folder trees as DataFrames: text lines, whole files and listings."""
 
+import fnmatch
+import logging
 import posixpath
 from collections import deque
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafmill.functions.paths import has_extension, is_hidden, relative_path
+from leafmill.functions.paths import file_name, has_extension, is_hidden, relative_path
 from leafmill.functions.records import JSON_OPTIONS
 from leafmill.runtime.balancing import spread_files
 from leafmill.runtime.hadoop import HadoopPath
@@ -19,6 +21,8 @@ from leafmill.sources.datasets import ANY_FILE_AGE
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = "relative_path string, is_folder boolean, modification_time timestamp, length long"
 
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder tree that is reached at ``location`` and whose files are known by ``address``.
@@ -57,12 +61,19 @@ def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def read_binary_files(spark: SparkSession, folder: Folder, glob: str = "*.pdf") -> DataFrame:
+def read_binary_files(
+    spark: SparkSession, folder: Folder, glob: str = "*.pdf", list_in_tasks: bool = False
+) -> DataFrame:
     """``(path, modification_time, length, content)`` of the matching files at any depth.
 
-    As usual in Spark, empty files and names that start with ``_`` or ``.`` are passed over. Where
-    those count, use ``list_files`` and ``read_contents``.
+    As usual in Spark, empty files and names that start with ``_`` or ``.`` are passed over.
+    Spark's own source holds the whole listing in one process; for tens of millions of files, set
+    ``list_in_tasks``. That way is also taken when the JVM would overlook names outside ASCII.
     """
+    if list_in_tasks or _overlooks_names(spark, folder):
+        matches = file_name("path").rlike(rf"\A{fnmatch.translate(glob)}")
+        visible = _is_visible(relative_path("path", folder.address))
+        return read_contents(list_files(spark, folder).where(matches & visible), folder)
     files = spark.read.load(
         folder.location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob
     )
@@ -73,6 +84,8 @@ def stream_binary_files(
     spark: SparkSession, folder: Folder, glob: str = "*.pdf", files_per_batch: int = 100_000
 ) -> DataFrame:
     """``read_binary_files`` as a stream. Each path is read once, however old the file is."""
+    if _overlooks_names(spark, folder):
+        log.warning("without a UTF-8 locale, Spark skips non-ASCII names in %s", folder.location)
     files = spark.readStream.load(
         folder.location,
         "binaryFile",
@@ -85,10 +98,19 @@ def stream_binary_files(
     return _under_address(files, folder)
 
 
+def _overlooks_names(spark: SparkSession, folder: Folder) -> bool:
+    is_mounted = HadoopPath(spark, folder.location).qualified().startswith("file:")
+    return is_mounted and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
+
+
+def _is_visible(relative: Column) -> Column:
+    return (F.col("length") > 0) & ~is_hidden(relative)
+
+
 def _under_address(files: DataFrame, folder: Folder) -> DataFrame:
     location = HadoopPath(files.sparkSession, folder.location).qualified().removesuffix("/")
     relative = relative_path("path", f"{location}/")
-    return files.where((F.col("length") > 0) & ~is_hidden(relative)).select(
+    return files.where(_is_visible(relative)).select(
         F.concat(F.lit(folder.address), relative).alias("path"),
         F.col("modificationTime").alias("modification_time"),
         "length",
@@ -101,12 +123,12 @@ def list_files(
     folder: Folder,
     extensions: Sequence[str] | None = None,
     missing_ok: bool = False,
-    folders_per_walk: int = 1000,
+    entries_per_walk: int = 2500,
 ) -> DataFrame:
     """``(path, modification_time, length)`` of every file at any depth, without reading any.
 
     Tasks walk the tree. A walk hands back the folders it has not reached after
-    ``folders_per_walk``, and those are dealt out again, so one large branch is shared by many
+    ``entries_per_walk``, and those are dealt out again, so one large branch is shared by many
     tasks. A listing error fails the job; ``missing_ok`` excuses only an absent root.
     """
 
@@ -115,7 +137,7 @@ def list_files(
         if missing_ok and not store.exists(""):
             return
         for start in starts:
-            yield from _walk(store, start["relative_path"], folders_per_walk)
+            yield from _walk(store, start["relative_path"], entries_per_walk)
 
     is_folder = F.col("is_folder")
     root = spark.range(1, numPartitions=1).select(F.lit("").alias("relative_path"))
@@ -132,9 +154,10 @@ def list_files(
 
 def _walk(store: BlobStore, start: str, budget: int) -> Iterator[Record]:
     waiting = deque([start])
-    while waiting and budget:
-        parent, budget = waiting.popleft(), budget - 1
+    while waiting and budget > 0:
+        parent = waiting.popleft()
         for entry in store.children(parent):
+            budget -= 1
             path = posixpath.join(parent, entry.base_name)
             if entry.is_file:
                 yield {

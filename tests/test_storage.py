@@ -73,16 +73,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_binary_files_go_by_their_address(spark, tmp_path):
-    files = read_binary_files(spark, Folder(write_tree(tmp_path / "a b", TREE), "s3://kb"))
+@pytest.mark.parametrize("list_in_tasks", [False, True])
+def test_binary_files_go_by_their_address(spark, tmp_path, list_in_tasks):
+    folder = Folder(write_tree(tmp_path / "a b", TREE), "s3://kb")
+    files = read_binary_files(spark, folder, list_in_tasks=list_in_tasks)
     expected = [("s3://kb/a.pdf", b"1"), ("s3://kb/deep/er/and deeper/100% é #1+.pdf", b"55")]
     assert rows_of(files, "path", "content") == expected
 
 
-@pytest.mark.parametrize("folders_per_walk", [1, 1000])
-def test_a_listing_has_every_file(spark, tmp_path, folders_per_walk):
+@pytest.mark.parametrize("entries_per_walk", [1, 1000])
+def test_a_listing_has_every_file(spark, tmp_path, entries_per_walk):
     folder = Folder(write_tree(tmp_path, TREE), "kb")
-    files = read_contents(list_files(spark, folder, folders_per_walk=folders_per_walk), folder)
+    files = read_contents(list_files(spark, folder, entries_per_walk=entries_per_walk), folder)
     expected = sorted((f"kb/{name}", len(data), data) for name, data in TREE.items())
     assert rows_of(files, "path", "length", "content") == expected
 
