@@ -16,7 +16,7 @@ from leafmill.operators.cells import (
     train_cells,
 )
 from leafmill.operators.neighbors import nearest
-from leafmill.operators.ranking import sample_about
+from leafmill.operators.ranking import SCORE_TOLERANCE, sample_about
 from leafmill.runtime.matrices import pack_vectors, to_vectors
 from leafmill.runtime.scratch import materialize
 from leafmill.sources.warehouse import Warehouse
@@ -117,7 +117,7 @@ def _read_centre_table(table: pa.Table) -> tuple[Cells, int]:
 
 def _recall(hits: DataFrame, exact: DataFrame) -> DataFrame:
     """One row. A hit counts if it scores as well as the last of its query's exact hits."""
-    bars = exact.groupBy("query_id").agg((F.min("score") - 1e-6).alias("bar"))
+    bars = exact.groupBy("query_id").agg((F.min("score") - SCORE_TOLERANCE).alias("bar"))
     return hits.join(bars, "query_id").agg(
         F.count("*").alias("audited_hits"),
         F.avg((F.col("score") >= F.col("bar")).cast("double")).alias("recall"),

@@ -10,22 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafmill.functions.ids import uniform_draw
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.operators.neighbors import nearest
-from leafmill.operators.ranking import sample_rows
-from leafmill.runtime.matrices import (
-    MATRIX_ROWS,
-    add_up,
-    row_dots,
-    sum_matrices,
-    to_matrix,
-    unit_rows,
-)
+from leafmill.operators.ranking import SCORE_TOLERANCE, sample_rows
+from leafmill.runtime.matrices import row_dots, sum_over_rows, to_matrix, unit_rows
 from leafmill.runtime.tasks import slices
 
 # Bounds the broadcast centres. It is reached at four billion vectors; beyond that, cells grow.
@@ -34,6 +26,8 @@ MAX_CELLS = 1 << 16
 _VECTORS_ROUTED_AT_ONCE = 512
 _CALIBRATION_VECTORS = 512
 _SETTLED_WITHIN = 0.0005
+_MIN_USED_SHARE = 0.9
+_PASSES_TO_FILL = 12
 # Unit vectors rounded to this grid have dot products below 2 ** 24, which single precision adds
 # exactly and in any order. So a vector's cell never depends on the batch it arrives in.
 _GRID = 4000
@@ -55,20 +49,29 @@ def train_cells(
 ) -> Cells:
     """Spherical k-means with sqrt(n) cells.
 
-    It ends when at most ``unsettled_share`` of the vectors lie nearer to another cell's centre.
+    It ends when at most ``unsettled_share`` of the vectors lie nearer to another cell's centre,
+    and nearly all cells are in use or some passes have failed to bring that about.
     """
     total = vectors.count()
     centres = _seed_centres(vectors, total, seed)
     cells = Cells(centres[:0], centres, np.zeros(len(centres), dtype=np.int64))
-    for _ in range(max_passes if total else 0):
+    for done in range(max_passes if total else 0):
         sums, sizes, unsettled = _reassign(vectors, cells)
-        if unsettled <= unsettled_share * total:
+        filled = np.mean(cells.sizes > 0) >= _MIN_USED_SHARE or done >= _PASSES_TO_FILL
+        if filled and unsettled <= unsettled_share * total:
             break
-        centres = np.where(sizes[:, None] > 0, unit_rows(sums), cells.centres)
-        cells = Cells(_on_grid(cells.centres), centres, sizes)
+        cells = Cells(_on_grid(cells.centres), _next_centres(sums, sizes), sizes)
     return cells
 
 
+def _next_centres(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The unit means. An empty cell borrows a full one's, and so will take half of its vectors."""
+    centres, empty = unit_rows(sums), sizes == 0
+    fullest_first = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]
+    centres[empty] = centres[np.resize(fullest_first, empty.sum())]
+    return centres
+
+
 def _seed_centres(vectors: DataFrame, total: int, seed: int) -> np.ndarray:
     """Random vectors, distinct as far as possible."""
     wanted = min(math.ceil(math.sqrt(total)), MAX_CELLS)
@@ -100,10 +103,15 @@ def _route(similarities: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     return chosen
 
 
+def _sums_by_cell(cells: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells, and the sum of the rows in each."""
+    used = np.unique(cells)
+    return used, (used[:, None] == cells).astype(float) @ rows
+
+
 def _reassign(vectors: DataFrame, cells: Cells) -> tuple[np.ndarray, np.ndarray, float]:
     """Sum and number of the vectors nearest to each centre, and how many would change cell."""
     count, dimensions = cells.centres.shape
-    shape = (count, dimensions + 2)
     shared = vectors.sparkSession.sparkContext.broadcast((cells.routers, _on_grid(cells.centres)))
 
     def addends(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -116,15 +124,11 @@ def _reassign(vectors: DataFrame, cells: Cells) -> tuple[np.ndarray, np.ndarray,
             if len(routers):
                 own = similarities[np.arange(len(units)), _route(points @ routers.T, batch)]
                 unsettled = similarities.max(axis=1) - own > _SETTLED_WITHIN * _GRID**2
-            chosen = _route(similarities, batch)
-            used = np.unique(chosen)
-            # A 0/1 matrix of cells by rows adds up each cell's vectors and its two counters.
-            yield used, (used[:, None] == chosen) @ np.column_stack([units, ones, unsettled])
+            counted = np.column_stack([units, ones, unsettled])
+            yield _sums_by_cell(_route(similarities, batch), counted)
 
-    partial_sums = vectors.select("vector", F.xxhash64("content_id").alias("tie_break")).mapInArrow(
-        lambda batches: add_up(addends(batches), shape), MATRIX_ROWS
-    )
-    totals = sum_matrices(partial_sums, shape)
+    rows = vectors.select("vector", F.xxhash64("content_id").alias("tie_break"))
+    totals = sum_over_rows(rows, addends, (count, dimensions + 2))
     shared.destroy()
     return totals[:, :dimensions], totals[:, -2].astype(np.int64), totals[:, -1].sum()
 
@@ -185,16 +189,31 @@ def probes_for_recall(members: DataFrame, cells: Cells, k: int, recall: float) -
     list of cells their neighbours lie. So the effort follows the data instead of being a guess.
     """
     share = _CALIBRATION_VECTORS / max(int(cells.sizes.sum()), 1)
-    trials = sample_rows(members, share, seed=1, identity=["content_id"]).select(
-        F.col("content_id").alias("query_id"), "vector"
-    )
-    known = trials.limit(2 * _CALIBRATION_VECTORS).toArrow()
-    homes = members.select("content_id", F.col("cell").alias("home"), "vector")
-    hits = nearest(homes, members.sparkSession.createDataFrame(known, trials.schema), k + 1)
-    others = hits.where(F.col("content_id") != F.col("query_id")).toArrow()
-    if not others.num_rows:
+    drawn = sample_rows(members, share, seed=1, identity=["content_id"])
+    trials = drawn.select("vector").limit(2 * _CALIBRATION_VECTORS).toArrow()["vector"]
+    if len(trials) < 2:
         return 1
-    place_of_cell = _nearest_first(known["vector"], cells.routers).argsort(axis=1)
-    trial = pc.index_in(others["query_id"], known["query_id"]).to_numpy()
-    places = place_of_cell[trial, others["home"].to_numpy()]
-    return int(np.quantile(places, recall, method="higher")) + 1
+    by_cell = _good_neighbours(members, trials, k + 1, len(cells.sizes))
+    by_place = np.take_along_axis(by_cell.T, _nearest_first(trials, cells.routers), axis=1)
+    # Each trial also finds itself, which does not count.
+    found = (np.minimum(by_place.cumsum(axis=1), k + 1) - 1).sum(axis=0)
+    return int(np.searchsorted(found, recall * found[-1])) + 1
+
+
+def _good_neighbours(members: DataFrame, trials: pa.ChunkedArray, k: int, cells: int) -> np.ndarray:
+    """Per cell and trial, how many members are as near as the trial's ``k``-th nearest.
+
+    Any of them would do, so a crowd of near copies need not be searched to its end.
+    """
+    spark, shape = members.sparkSession, (cells, len(trials))
+    queries = spark.createDataFrame(pa.table({"query_id": range(len(trials)), "vector": trials}))
+    last = nearest(members.select("content_id", "vector"), queries, k).groupBy("query_id")
+    bars = last.agg(F.min("score").alias("bar")).toArrow().sort_by("query_id")["bar"].to_numpy()
+    units = unit_rows(to_matrix(trials))
+
+    def addends(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in slices(batches, _VECTORS_ROUTED_AT_ONCE):
+            is_good = unit_rows(to_matrix(batch["vector"])) @ units.T >= bars - SCORE_TOLERANCE
+            yield _sums_by_cell(batch["cell"].to_numpy(), is_good)
+
+    return sum_over_rows(members.select("cell", "vector"), addends, shape)

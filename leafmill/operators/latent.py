@@ -17,14 +17,7 @@ from leafmill.encoders import find_terms
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.operators.words import count_terms
 from leafmill.runtime.balancing import spread
-from leafmill.runtime.matrices import (
-    MATRIX_ROWS,
-    add_up,
-    sum_matrices,
-    to_matrix,
-    to_vectors,
-    unit_rows,
-)
+from leafmill.runtime.matrices import sum_over_rows, to_matrix, to_vectors, unit_rows
 from leafmill.runtime.tasks import slices
 
 _PASSAGES_AT_ONCE = 256
@@ -96,12 +89,11 @@ def train_latent_encoder(
 
 
 def _multiply_by_gram_matrix(texts: DataFrame, encoder: LatentEncoder) -> np.ndarray:
-    shape = encoder.term_vectors.shape
+    """X transposed times X times the term vectors, without ever forming X."""
 
     def addends(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in slices(batches, _PASSAGES_AT_ONCE):
             used, weights = encoder.weigh(batch["content_text"].to_pylist())
             yield used, weights.T @ (weights @ encoder.term_vectors[used])
 
-    partial_sums = texts.mapInArrow(lambda batches: add_up(addends(batches), shape), MATRIX_ROWS)
-    return sum_matrices(partial_sums, shape)
+    return sum_over_rows(texts, addends, encoder.term_vectors.shape)

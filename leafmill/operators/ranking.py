@@ -9,7 +9,9 @@ from leafmill.functions.ids import uniform_draw
 
 Order = Sequence[Column | str]
 
+# Scores closer than this count as equal.
 SCORE_DECIMALS = 6
+SCORE_TOLERANCE = 1e-6
 
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:

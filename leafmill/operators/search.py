@@ -14,7 +14,7 @@ from leafmill.functions.vectors import is_searchable
 from leafmill.operators.embedding import embed_text
 from leafmill.operators.indexing import parent_document
 from leafmill.operators.neighbors import nearest
-from leafmill.operators.ranking import best_first, top_hits, top_k
+from leafmill.operators.ranking import SCORE_TOLERANCE, best_first, top_hits, top_k
 from leafmill.runtime.balancing import lookup_join, measured, spread
 from leafmill.runtime.matrices import row_dots, to_matrix, unit_rows
 from leafmill.runtime.scratch import materialize
@@ -59,7 +59,7 @@ def search_by_text(
     """Encode passages and query texts with one model; keep the best that are similar at all."""
     passages = encoded_texts(entries, "content_id", "content_text", encoder)
     hits = nearest(passages, encoded_texts(queries, "query_id", "query_text", encoder), k)
-    return top_hits(hits.where(F.col("score") > 1e-6), k)
+    return top_hits(hits.where(F.col("score") > SCORE_TOLERANCE), k)
 
 
 def document_search(entries: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:

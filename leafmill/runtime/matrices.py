@@ -1,6 +1,6 @@
 """Moving vectors between Arrow columns and NumPy matrices, and adding matrices up with Spark."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MATRIX_ROWS = "row int, values array<double>"
+# A task's batches -> pairs of distinct row numbers and what to add to those rows of a matrix.
+Addends = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray | int, np.ndarray]]]
 
 _PACKED = np.dtype("<f4")
 
@@ -53,31 +54,32 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
-def add_up(
-    addends: Iterable[tuple[np.ndarray | int, np.ndarray]], shape: tuple[int, int]
-) -> Iterator[pa.RecordBatch]:
-    """In a task: the non-zero ``MATRIX_ROWS`` of a sum of (distinct row numbers, their values)."""
-    total = np.zeros(shape)
-    for rows, values in addends:
-        total[rows] += values
-    used = np.flatnonzero(total.any(axis=1)).astype(np.int32)
-    yield pa.record_batch({"row": used, "values": to_vectors(total[used])})
+def sum_over_rows(rows: DataFrame, addends: Addends, shape: tuple[int, int]) -> np.ndarray:
+    """One model-sized matrix, summed over all of ``rows``.
 
+    Each task sums its own ``addends``. The tasks' sums are shuffled by matrix row and added on the
+    executors, so only the total is fetched.
+    """
 
-def sum_matrices(partial_sums: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """The total of the tasks' ``add_up`` results: one model-sized matrix, whatever the data's size.
+    def summed(source: DataFrame, addends_of: Addends) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = _total(addends_of(batches), shape)
+            used = np.flatnonzero(total.any(axis=1)).astype(np.int32)
+            yield pa.record_batch({"row": used, "values": to_vectors(total[used])})
 
-    The rows are shuffled and added on the executors, so only the total is fetched.
-    """
+        return source.mapInArrow(run, "row int, values array<double>")
 
-    def addends(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for batch in filter(len, batches):
-            yield from zip(batch["row"].to_pylist(), to_matrix(batch["values"]))
+    totals = summed(summed(rows, addends).repartition("row"), _matrix_rows)
+    return _total(_matrix_rows(totals.toArrow().to_batches()), shape)
 
-    sums = partial_sums.repartition("row").mapInArrow(
-        lambda batches: add_up(addends(batches), shape), MATRIX_ROWS
-    )
+
+def _matrix_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in filter(len, batches):
+        yield from zip(batch["row"].to_pylist(), to_matrix(batch["values"]))
+
+
+def _total(addends: Iterable[tuple], shape: tuple[int, int]) -> np.ndarray:
     total = np.zeros(shape)
-    for row, values in addends(sums.toArrow().to_batches()):
-        total[row] = values
+    for rows, values in addends:
+        total[rows] += values
     return total

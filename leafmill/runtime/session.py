@@ -11,6 +11,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Large Arrow batches flowing both ways can stall a loopback TCP connection.

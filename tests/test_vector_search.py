@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from leafmill.jobs.vector_index import VectorIndex
-from leafmill.operators.cells import assign_cells, train_cells
+from leafmill.operators.cells import assign_cells, probes_for_recall, train_cells
 from leafmill.operators.neighbors import nearest
 from leafmill.operators.related import related_entries
 from tests.building import clustered_vectors
@@ -80,6 +80,15 @@ def test_equal_vectors_are_dealt_out_over_spare_cells(entries):
     assert (train_cells(vectors).sizes > 0).sum() >= 8
 
 
+def test_a_crowd_of_near_copies_does_not_raise_the_search_effort(entries):
+    points = clustered_vectors(900, 10)
+    points[::3] = points[0] * np.linspace(1, 2, 300)[:, None]
+    vectors = entries(points)
+    cells = train_cells(vectors)
+    assert cells.sizes.max() < 200 and np.mean(cells.sizes > 0) >= 0.9
+    assert probes_for_recall(assign_cells(vectors, cells), cells, k=4, recall=0.95) <= 4
+
+
 def test_a_stored_index_answers_from_a_few_cells(reopen, entries, queries):
     points, asked = clustered_vectors(900, 30), clustered_vectors(12, 30, seed=1)
     VectorIndex(reopen()).build(entries(points))
