@@ -9,6 +9,7 @@ from leafmill.functions.paths import file_extension
 # The two kinds of image: a whole page drawn as a picture, and a picture placed on a page.
 PAGE_RENDER = "page_render"
 EMBEDDED = "embedded"
+IMAGE_KINDS = (PAGE_RENDER, EMBEDDED)
 
 MAX_INDEXED_SIDE = 2000
 

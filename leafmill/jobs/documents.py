@@ -10,10 +10,12 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leafmill.formats.model import PageRenderer, PdfDecoder
 from leafmill.formats.raster import render_blank_page
 from leafmill.formats.simple_pdf import decode_simple_pdf
+from leafmill.functions.images import IMAGE_KINDS
 from leafmill.functions.paths import StorageHosts
 from leafmill.functions.text import window_step
 from leafmill.operators import extraction, layers
@@ -67,13 +69,25 @@ def store_pdfs(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return warehouse.overwrite("bronze_pdf_bin", extraction.identify_files(files))
 
 
-def store_bronze(warehouse: Warehouse, parts: DataFrame, pages: bool, images: bool) -> None:
-    """Split stored ``decode_pdfs`` output into the wanted bronze tables and the quarantine."""
+def store_bronze(
+    warehouse: Warehouse,
+    parts: DataFrame,
+    pages: bool = True,
+    image_kinds: Sequence[str] = IMAGE_KINDS,
+) -> None:
+    """Split stored ``decode_pdfs`` output into the bronze tables and the quarantine.
+
+    Only the pages, if wanted, and the images of the given kinds replace those of the last run.
+    """
     tables = {"bronze_pdf_quarantine": extraction.unreadable_files(parts)}
     if pages:
         tables["bronze_pdf_pages"] = extraction.page_rows(parts).drop("path")
-    if images:
-        tables["bronze_pdf_images"] = extraction.image_rows(parts).drop("path")
+    if image_kinds:
+        images = extraction.image_rows(parts).drop("path")
+        if set(image_kinds) != set(IMAGE_KINDS) and warehouse.exists("bronze_pdf_images"):
+            other_kind = ~F.col("image_kind").isin(*image_kinds)
+            images = images.unionByName(warehouse.read("bronze_pdf_images").where(other_kind))
+        tables["bronze_pdf_images"] = images
     warehouse.overwrite_all(**tables)
 
 
@@ -83,7 +97,7 @@ def process_pdfs(warehouse: Warehouse, pdfs: DataFrame, settings: DocumentSettin
     parts = materialize(
         extraction.decode_pdfs(pdfs, settings.decoder, renderer=settings.renderer, dpi=settings.dpi)
     )
-    store_bronze(warehouse, parts, pages=True, images=True)
+    store_bronze(warehouse, parts)
     # The decoded rows still have their file's path, so silver needs no join.
     warehouse.overwrite_all(
         silver_pdf_pages=layers.enrich_pages(extraction.page_rows(parts), hosts),

@@ -1,6 +1,7 @@
 """A stored inverted-file index for approximate vector search."""
 
 import logging
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +38,22 @@ class VectorIndex:
         self.name = name
         self.versions = warehouse.versions(name)
 
-    def build(self, vectors: DataFrame, seed: int = 0, k: int = 10, recall: float = 0.99) -> None:
+    def build(
+        self, vectors: DataFrame, seed: int = 0, k: int = 10, recall: float | None = 0.99
+    ) -> None:
         """Index ``(content_id, vector)`` rows. The old index serves until the new one is whole.
 
         The number of cells that finds the share ``recall`` of a vector's ``k`` nearest is stored
-        as the default for searches.
+        as the default for searches. None saves the two scans that this takes, and guesses instead.
         """
         vectors = materialize(pack_vectors(vectors))
         cells = train_cells(vectors, seed)
         with self.versions.new() as folder:
             members = assign_cells(vectors, cells).hint("rebalance", "cell")
             members.write.partitionBy("cell").parquet(f"{folder}/cells")
-            probes = probes_for_recall(self._members(folder), cells, k, recall)
+            probes = math.ceil(math.sqrt(len(cells.sizes)))
+            if recall:
+                probes = probes_for_recall(self._members(folder), cells, k, recall)
             centres = self.spark.createDataFrame(_centre_table(cells, probes), _CENTRES)
             centres.write.parquet(f"{folder}/centres")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leafmill.functions.ids import hash_bucket
 
-_ROWS_PER_BLOCK = 1_000_000
+_ROWS_PER_BLOCK = 100_000
 _WORDS_MULTIPLIED_AT_ONCE = 8192
 _PRODUCTS = "corpus_a string, corpus_b string, shared_words long, dot double"
 

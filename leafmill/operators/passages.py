@@ -16,8 +16,8 @@ from leafmill.runtime.scratch import materialize
 PASSAGE_LENGTH = 2000
 PASSAGE_OVERLAP = 200
 
-# Page numbers have 32 bits, so there are at most 2 ** 12 pages in a block and 2 ** 20 blocks.
-_BLOCK_BITS = 12
+# Page numbers have 32 bits, so there are at most 2 ** 10 pages in a block and 2 ** 22 blocks.
+_BLOCK_BITS = 10
 
 
 def split_passages(

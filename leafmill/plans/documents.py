@@ -12,7 +12,7 @@ from leafmill.formats.model import PageRenderer, PdfDecoder
 from leafmill.formats.raster import render_blank_page
 from leafmill.formats.simple_pdf import decode_simple_pdf
 from leafmill.functions.ids import sha256_text, stable_id
-from leafmill.functions.images import fit_image_size
+from leafmill.functions.images import EMBEDDED, PAGE_RENDER, fit_image_size
 from leafmill.functions.paths import StorageHosts, file_name
 from leafmill.jobs.current_chunks import merge_page_load
 from leafmill.jobs.documents import publish_items, store_bronze
@@ -67,22 +67,22 @@ def bronze_page_extract(
     """Store the text of every page of every readable PDF as ``bronze_pdf_pages``."""
     warehouse = Warehouse.default(spark)
     parts = materialize(extraction.decode_pdfs(_pdfs(spark, data_dir), decoder, pictures=False))
-    store_bronze(warehouse, parts, pages=True, images=False)
+    store_bronze(warehouse, parts, image_kinds=())
     return warehouse.read("bronze_pdf_pages")
 
 
-def _store_bronze_images(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def _store_bronze_images(spark: SparkSession, data_dir: str, kind: str, **options) -> DataFrame:
     warehouse = Warehouse.default(spark)
     parts = materialize(extraction.decode_pdfs(_pdfs(spark, data_dir), text=False, **options))
-    store_bronze(warehouse, parts, pages=False, images=True)
-    return warehouse.read("bronze_pdf_images")
+    store_bronze(warehouse, parts, pages=False, image_kinds=[kind])
+    return warehouse.read("bronze_pdf_images").where(F.col("image_kind") == kind)
 
 
 def bronze_image_extract(
     spark: SparkSession, data_dir: str, decoder: PdfDecoder = decode_simple_pdf
 ) -> DataFrame:
     """Store the pictures on each PDF page as ``bronze_pdf_images``; show size and hash of each."""
-    stored = _store_bronze_images(spark, data_dir, decoder=decoder)
+    stored = _store_bronze_images(spark, data_dir, EMBEDDED, decoder=decoder)
     checksum = F.sha2("image_bytes", 256).alias("bytes_sha256")
     return stored.select("*", _n_bytes(), checksum).drop("image_bytes")
 
@@ -94,7 +94,9 @@ def bronze_page_render(
     dpi: int = extraction.RENDER_DPI,
 ) -> DataFrame:
     """Store a PNG of each PDF page as ``bronze_pdf_images``, so that scans and charts are kept."""
-    stored = _store_bronze_images(spark, data_dir, pictures=False, renderer=renderer, dpi=dpi)
+    stored = _store_bronze_images(
+        spark, data_dir, PAGE_RENDER, pictures=False, renderer=renderer, dpi=dpi
+    )
     return stored.select("*", _n_bytes()).drop("image_bytes")
 
 

@@ -33,9 +33,9 @@ def _stored_index(spark: SparkSession, data_dir: str) -> SearchIndex:
     return index
 
 
-def _vector_index(spark: SparkSession, data_dir: str, seed: int = 0) -> VectorIndex:
+def _vector_index(spark: SparkSession, data_dir: str, **options) -> VectorIndex:
     index = VectorIndex(Warehouse.default(spark))
-    index.build(search.entry_vectors(_entries(spark, data_dir)), seed)
+    index.build(search.entry_vectors(_entries(spark, data_dir)), **options)
     return index
 
 
@@ -121,7 +121,8 @@ def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_cell_training(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Store the vectors in cells of similar ones; give each entry's cell and how well it fits."""
-    return _vector_index(spark, data_dir, seed).members().select("content_id", "cell", "similarity")
+    index = _vector_index(spark, data_dir, seed=seed, recall=None)
+    return index.members().select("content_id", "cell", "similarity")
 
 
 def approx_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:

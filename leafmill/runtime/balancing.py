@@ -52,8 +52,13 @@ def spread_files(listing: DataFrame, key: str) -> DataFrame:
     """Partition a listing by the number and ``length`` of its files rather than by its own size."""
     files, size = listing.agg(F.count("*"), F.sum("length")).first()
     needed = max(files / _FILES_PER_TASK, (size or 0) / _FILE_BYTES_PER_TASK)
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(max(1, min(files, cores), math.ceil(needed)), key)
+    return in_tasks(listing, key, files, needed)
+
+
+def in_tasks(rows: DataFrame, key: str, count: int, needed: float) -> DataFrame:
+    """Partition ``count`` costly rows into the ``needed`` tasks, or more if cores would idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(1, min(count, cores), math.ceil(needed)), key)
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:

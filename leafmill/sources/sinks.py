@@ -4,6 +4,7 @@ A row's path and bytes are fixed and every write replaces the whole file, so a r
 run leaves the same files.
 """
 
+from collections import deque
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from leafmill.runtime.tasks import Record, describe_failure, map_records
 from leafmill.sources.blob_store import BlobStore
 from leafmill.sources.files import Folder
 
+_RECENT_PATHS = 256
+
 
 def export_binaries(rows: DataFrame, folder: Folder, path_column: str, bytes_column: str) -> int:
     """Write the bytes of each row to its relative path, and return how many were written.
@@ -36,17 +39,19 @@ def upload_blobs(rows: DataFrame, folder: Folder, path_column: str, bytes_column
     """Like ``export_binaries``, but a failure only sets the row's ``error``.
 
     Returns the rows without their bytes. The upload happens when they are computed, so store them.
+    Of rows that share a path, one ends up in the file; a task does not rewrite a recent path.
     """
 
     def upload(blobs: Iterator[Record]) -> Iterator[Record]:
-        store = BlobStore(folder.location)
+        store, recent = BlobStore(folder.location), deque(maxlen=_RECENT_PATHS)
         for blob in blobs:
-            data = blob.pop(bytes_column)
+            path, data = blob[path_column], blob.pop(bytes_column)
             if data is None:
                 blob["error"] = f"{bytes_column} is null"
-            else:
+            elif path not in recent:
                 try:
-                    store.write(blob[path_column], data)
+                    store.write(path, data)
+                    recent.append(path)
                 except Exception as error:
                     blob["error"] = describe_failure(error)
             yield blob

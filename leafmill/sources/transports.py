@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from leafmill.functions.ids import stable_id
 from leafmill.operators.ranking import first_per_group
-from leafmill.runtime.balancing import spread
+from leafmill.runtime.balancing import in_tasks
 from leafmill.runtime.tasks import Record, map_records, time_limit
 
 TIMEOUT_SECONDS = 30
 
+# Short tasks, so that little is sent again when one is lost.
+_REQUESTS_PER_TASK = 5000
 _ATTEMPT = """
     silent boolean, status_code int, body string, exception_kind string, exception_message string
 """
@@ -95,7 +97,7 @@ def deliver_records(
 
     A failure concerns only its row and is not retried. Sending happens when the result is
     computed, so store it. A task that is lost halfway sends its rows again, under the same
-    ``idempotency_key``. ``max_senders`` limits the concurrent requests.
+    ``idempotency_key``. ``max_senders`` limits the tasks, and with them concurrent requests.
     """
 
     def attempt(request: Record) -> Record:
@@ -113,5 +115,9 @@ def deliver_records(
 
     keyed = outbox.withColumn("idempotency_key", stable_id("endpoint", "request_id"))
     requests = transport.prepare(keyed)
-    requests = requests.repartition(max_senders, "request_id") if max_senders else spread(requests)
+    if max_senders:
+        requests = requests.repartition(max_senders, "request_id")
+    else:
+        count = outbox.count()
+        requests = in_tasks(requests, "request_id", count, count / _REQUESTS_PER_TASK)
     return map_records(requests, deliver, _ATTEMPT, keep=outbox.drop("payload").columns)

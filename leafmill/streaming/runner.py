@@ -17,29 +17,30 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in, for the duration of the block, the settings that the session leaves open."""
-    cores = str(spark.sparkContext.defaultParallelism)
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Adjust the session's settings for the duration of the block."""
+    cores = spark.sparkContext.defaultParallelism
     # Otherwise each new file is looked up by a task of its own.
     defaults = {**_STATE_ON_DISK, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    if runs_on_one_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = cores
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
+    with ExitStack() as restore:
+        for key, value in defaults.items():
+            if spark.conf.get(key, None) is None:
+                restore.callback(spark.conf.unset, key)
+                spark.conf.set(key, value)
+        # Each partition is a state store, and one machine needs no more than one per core.
+        if runs_on_one_machine(spark) and int(spark.conf.get(_PARTITIONS)) > cores:
+            restore.callback(spark.conf.set, _PARTITIONS, spark.conf.get(_PARTITIONS))
+            spark.conf.set(_PARTITIONS, cores)
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run the streams side by side until each has processed all that has arrived."""
-    with _stream_defaults(spark), ExitStack() as running:
+    with _stream_settings(spark), ExitStack() as running:
         queries = []
         for writer in writers:
             queries.append(writer.trigger(availableNow=True).start())

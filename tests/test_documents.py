@@ -46,9 +46,10 @@ def test_page_text_round_trip(spark, data_dir):
 
 def test_a_named_warehouse_holds_the_last_run(spark, data_dir, tmp_path, settings):
     settings({ROOT_SETTING: str(tmp_path / "named"), SCHEMA_SETTING: "named"})
-    for _ in range(2):
-        queries.bronze_page_extract(spark, data_dir)
-    assert spark.table("named.bronze_pdf_pages").count() == 2
+    queries.bronze_page_render(spark, data_dir)
+    queries.bronze_image_extract(spark, data_dir)
+    assert queries.bronze_page_render(spark, data_dir, dpi=72).count() == 2
+    assert rows_of(spark.table("named.bronze_pdf_images"), "width") == [(8,), (612,), (792,)]
     assert rows_of(spark.table("named.bronze_pdf_quarantine"), "error") == [
         ("ValueError: not a PDF file",),
         ("ValueError: the PDF is encrypted",),
