@@ -63,6 +63,7 @@ _OPTIONS = {
     "--images": {"required": True, **_FOLDER},
     "--hosts": {"nargs": 2, "default": site.HOSTS, "metavar": ("DFS_SUFFIX", "BLOB_SUFFIX")},
     "--list-in-tasks": {"action": "store_true", "help": "for tens of millions of files"},
+    "--only-changed": {"action": "store_true", "help": "leave out files that are indexed"},
     "--all": {"action": "store_true", "help": "also replace PDFs that exist"},
     "--decoder": _plug_in(decode_simple_pdf),
     "--renderer": _plug_in(render_blank_page),
@@ -121,8 +122,15 @@ def word_items(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def index(spark: SparkSession, args: Arguments) -> DataFrame:
     """Put the passages and images of Office and PDF files into the search index."""
-    engines = (args.text_encoder, args.image_encoder, args.decoder)
-    return index_folder(_warehouse(spark, args), args.source, args.images, *engines)
+    return index_folder(
+        _warehouse(spark, args),
+        args.source,
+        args.images,
+        args.text_encoder,
+        args.image_encoder,
+        args.decoder,
+        only_changed=args.only_changed,
+    )
 
 
 def incidents(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -138,6 +146,7 @@ def callbacks(spark: SparkSession, args: Arguments) -> DataFrame:
 
 _STORED = ["--warehouse", "--schema"]
 _LAYERS = [*_STORED, "--images", "--hosts", "--decoder", "--renderer"]
+_MODELS = ["--text-encoder", "--image-encoder", "--decoder"]
 _COMMANDS = {
     query: ["data_dir", "--name", "--store-in"],
     word_report: ["text_files", "--stop-words", *_STORED],
@@ -145,7 +154,7 @@ _COMMANDS = {
     new_pdfs: ["roots", "--decoder", *_STORED],
     convert: ["source", "target", "--converter", "--all", *_STORED],
     word_items: ["source", "target", "--converter", *_LAYERS],
-    index: ["source", "--images", "--text-encoder", "--image-encoder", "--decoder", *_STORED],
+    index: ["source", "--images", "--only-changed", *_MODELS, *_STORED],
     incidents: ["requests", "url", "--choices", *_STORED],
     callbacks: ["requests", "url", *_STORED],
 }

@@ -19,6 +19,8 @@ from leafmill.sources.files import Folder, list_files, read_contents
 from leafmill.sources.sinks import export_binaries
 from leafmill.sources.warehouse import Warehouse
 
+_FILE_VERSION = "path string, modification_time timestamp, length long"
+
 log = logging.getLogger(__name__)
 
 
@@ -30,6 +32,7 @@ def index_folder(
     image_encoder: ImageEncoder = encode_image_headers,
     decoder: PdfDecoder = decode_simple_pdf,
     max_failed: int = NO_LIMIT,
+    only_changed: bool = False,
 ) -> DataFrame:
     """Extract, split, embed and upsert every readable file, and describe its stored entries.
 
@@ -37,8 +40,14 @@ def index_folder(
     paths derive from the file's path, so a rerun replaces entries and adds none twice. Failures
     never stop the run; ``indexing_failures`` lists them and ``indexing_summary`` counts them.
     ``indexed_image_sizes`` records the size of each image within the index's bounds.
+
+    With ``only_changed``, files that were indexed at their present time and length are left out.
     """
-    files = read_contents(list_files(warehouse.spark, source), source)
+    done = warehouse.keyed_table("indexed_files", _FILE_VERSION, ["path"])
+    listing = list_files(warehouse.spark, source)
+    if only_changed:
+        listing = listing.join(done.read(), listing.columns, "left_anti")
+    files = read_contents(listing, source)
     documents = materialize(identify_files(extract_document_content(files, decoder)))
     images = indexing.images_of(documents, image_store.address)
     embedded = indexing.project_index(
@@ -55,10 +64,13 @@ def index_folder(
     )
     index = SearchIndex(warehouse)
     index.upsert(updates)
+    done.merge(documents.where(F.col("error").isNull()))
     return _describe(index.entries(), updates)
 
 
-def _record_run(warehouse: Warehouse, documents: DataFrame, images: DataFrame, max_failed: int):
+def _record_run(
+    warehouse: Warehouse, documents: DataFrame, images: DataFrame, max_failed: int
+) -> None:
     status = F.when(F.col("error").isNull(), "indexed").otherwise("failed")
     warehouse.overwrite_all(
         indexing_failures=documents.dropna(subset="error").select("doc_id", "path", "error"),

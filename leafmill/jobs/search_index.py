@@ -58,7 +58,9 @@ class SearchIndex:
         is_stale = F.col("latest").isNotNull() & ~is_newer
         self._apply(checked, _newest(fresh, compared.where(~is_stale)), compared.where(is_stale))
 
-    def _apply(self, checked: DataFrame, upserts: DataFrame, deletes: DataFrame | None = None):
+    def _apply(
+        self, checked: DataFrame, upserts: DataFrame, deletes: DataFrame | None = None
+    ) -> None:
         refused = checked.dropna(subset="reason").dropDuplicates(["update_id"])
         run_together(
             self.table.spark,

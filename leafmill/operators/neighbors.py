@@ -39,15 +39,15 @@ def dense_cosines(entry_vectors: pa.Array) -> Callable[[pa.Array], np.ndarray]:
 def sparse_cosines(entry_vectors: pa.Array) -> Callable[[pa.Array], np.ndarray]:
     """Score vectors of length 1 that are arrays of ``(term, weight)``, by their shared terms."""
     width = len(entry_vectors)
-    columns, terms, weights = _sparse_cells(entry_vectors)
+    columns, terms, weights = _postings(entry_vectors)
     by_term = np.argsort(terms)
     columns, terms, weights = columns[by_term], terms[by_term], weights[by_term]
 
     def score(query_vectors: pa.Array) -> np.ndarray:
-        rows, query_terms, query_weights = _sparse_cells(query_vectors)
+        rows, query_terms, query_weights = _postings(query_vectors)
         first = np.searchsorted(terms, query_terms)
         found = np.searchsorted(terms, query_terms, side="right") - first
-        # For each query term in turn, the places of the entries' cells with that term.
+        # For each query term in turn, the places of the entries' postings of that term.
         shared = np.arange(found.sum()) + np.repeat(first + found - found.cumsum(), found)
         return np.bincount(
             np.repeat(rows * width, found) + columns[shared],
@@ -58,7 +58,7 @@ def sparse_cosines(entry_vectors: pa.Array) -> Callable[[pa.Array], np.ndarray]:
     return score
 
 
-def _sparse_cells(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _postings(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     terms, weights = vectors.flatten().flatten()
     return vectors.value_parent_indices().to_numpy(), terms.to_numpy(), weights.to_numpy()
 

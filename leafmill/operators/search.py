@@ -9,19 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.encoders import TextEncoder, encode_terms
-from leafmill.functions.text import term_runs
 from leafmill.functions.vectors import is_searchable
+from leafmill.operators import keywords
 from leafmill.operators.embedding import embed_text
 from leafmill.operators.indexing import parent_document
 from leafmill.operators.neighbors import nearest
 from leafmill.operators.ranking import SCORE_TOLERANCE, best_first, top_hits, top_k
-from leafmill.runtime.balancing import lookup_join, measured, spread
+from leafmill.runtime.balancing import lookup_join
 from leafmill.runtime.matrices import row_dots, to_matrix, unit_rows
 from leafmill.runtime.scratch import materialize
 
-# BM25 (Robertson and Zaragoza, 2009) and reciprocal rank fusion (Cormack et al., 2009).
-BM25_K1 = 1.2
-BM25_B = 0.75
+# Reciprocal rank fusion (Cormack et al., 2009).
 FUSION_OFFSET = 60
 
 # The two conditions that a query can set, as bits.
@@ -126,50 +124,8 @@ def filtered_vector_search(entries: DataFrame, queries: DataFrame, k: int = 10)
 
 def keyword_search(entries: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` entries with the best BM25 score over title and text for each query text."""
-    query_terms = (
-        queries.select("query_id", F.explode(term_runs("query_text")).alias("run"))
-        .select("query_id", F.lower("run").alias("term"))
-        .distinct()
-    )
-    postings = materialize(_postings(entries, query_terms))
-    census = postings.where(F.col("term") == "")
-    all_entries = census.agg(F.count("*")).scalar()
-    mean_length = census.agg(F.avg("length")).scalar()
-
-    holders, tf = F.col("count"), F.col("tf")
-    idf = F.log(1 + (all_entries - holders + 0.5) / (holders + 0.5))
-    weighted_terms = query_terms.join(postings.groupBy("term").count(), "term").select(
-        "query_id", "term", idf.alias("idf")
-    )
-    saturation = tf + BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / mean_length)
-    scored = (
-        lookup_join(postings.where(F.col("term") != ""), measured(weighted_terms), "term")
-        .withColumn("gain", F.col("idf") * (BM25_K1 + 1) * tf / saturation)
-        .groupBy("query_id", "content_id")
-        .agg(F.sum("gain").alias("score"))
-    )
-    return top_hits(scored, k)
-
-
-def _postings(entries: DataFrame, query_terms: DataFrame) -> DataFrame:
-    """``(content_id, length, term, tf)`` for the terms that some query has.
-
-    Each entry also gets the empty term, so the same pass yields the statistics of the collection.
-    """
-    runs = term_runs(F.concat_ws(" ", "document_title", "content_text"))
-    occurrences = (
-        spread(entries.select("content_id", "document_title", "content_text"))
-        .select("content_id", runs.alias("runs"))
-        .withColumn("length", F.size("runs"))
-        .select("content_id", "length", F.explode(F.array_append("runs", "")).alias("run"))
-        .select("content_id", "length", F.lower("run").alias("term"))
-    )
-    wanted = query_terms.select(F.explode(F.array("term", F.lit(""))).alias("term")).distinct()
-    return (
-        lookup_join(occurrences, wanted, "term", "left_semi")
-        .groupBy("content_id", "length", "term")
-        .agg(F.count("*").alias("tf"))
-    )
+    query_terms = keywords.terms_of_queries(queries)
+    return keywords.rank_by_bm25(keywords.postings_of(entries, query_terms), query_terms, k)
 
 
 def hybrid_search(

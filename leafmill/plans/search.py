@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leafmill.encoders import ImageEncoder, TextEncoder, encode_image_headers, encode_terms
 from leafmill.functions.vectors import finite_sum
+from leafmill.jobs.keyword_index import KeywordIndex
 from leafmill.jobs.search_index import SearchIndex
 from leafmill.jobs.vector_index import VectorIndex
 from leafmill.operators import embedding, indexing, search
@@ -114,6 +115,13 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.keyword_search(_entries(spark, data_dir), _queries(spark, data_dir))
 
 
+def stored_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store postings that later batches can reuse, and answer the keyword queries from them."""
+    index = KeywordIndex(Warehouse.default(spark))
+    index.build(_entries(spark, data_dir))
+    return index.search(_queries(spark, data_dir))
+
+
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best of each query's fifty vector hits and fifty keyword hits, by fused rank."""
     return search.hybrid_search(_entries(spark, data_dir), _queries(spark, data_dir))

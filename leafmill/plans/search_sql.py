@@ -87,6 +87,8 @@ FILTERED_VECTOR_SEARCH = _WITH_SCORES + _ranked(f"cosines WHERE {_PASSES_FILTERS
 
 KEYWORD_SEARCH = _WITH_SCORES + _ranked("relevance", 10)
 
+STORED_KEYWORD_SEARCH = KEYWORD_SEARCH
+
 DOCUMENT_SEARCH = f"""{_WITH_SCORES},
     best_of_document AS (
         SELECT *, coalesce(text_document_id, image_document_id) AS document_id

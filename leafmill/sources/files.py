@@ -69,6 +69,7 @@ def read_binary_files(
     As usual in Spark, empty files and names that start with ``_`` or ``.`` are passed over.
     Spark's own source holds the whole listing in one process; for tens of millions of files, set
     ``list_in_tasks``. That way is also taken when the JVM would overlook names outside ASCII.
+    It adds the ``read_error`` of ``read_contents``.
     """
     if list_in_tasks or _overlooks_names(spark, folder):
         matches = file_name("path").rlike(rf"\A{fnmatch.translate(glob)}")

@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import PythonException
 
 from leafmill.jobs.indexing import index_folder
+from leafmill.jobs.keyword_index import KeywordIndex
 from leafmill.jobs.search_index import SearchIndex
 from leafmill.operators.embedding import embed_text
+from leafmill.operators.search import keyword_search
 from leafmill.plans import search as queries
 from leafmill.sources.files import Folder
 from tests.building import PdfPage, at, docx, jpeg, pdf, png, read_tree, vector, write_tree
-from tests.comparing import rows_of, windows_by_hand
+from tests.comparing import assert_same_rows, rows_of, windows_by_hand
 from tests.odd_rows import ODD_ROWS, sha256, write_datasets
 
 
@@ -75,6 +77,25 @@ def test_the_indexing_job_can_be_run_again(reopen, tmp_path):
     assert rows_of(warehouse.read("indexing_failures"), "path") == [("office/cut.pdf",)]
 
 
+def test_only_new_and_changed_files_are_indexed_again(warehouse, tmp_path):
+    def index(files) -> list[tuple]:
+        source, store = Folder(write_tree(tmp_path / "office", files)), Folder(f"{tmp_path}/images")
+        return rows_of(index_folder(warehouse, source, store, only_changed=True), "content_text")
+
+    assert index({"a.docx": docx("stays"), "b.docx": docx("old")}) == [("old",), ("stays",)]
+    assert index({"b.docx": docx("edited"), "c.pdf": pdf("new")}) == [("edited",), ("new",)]
+    assert SearchIndex(warehouse).entries().count() == 3
+
+
+def test_stored_postings_answer_small_and_large_batches(reopen, frame, monkeypatch):
+    entries, asked = (frame(name, ODD_ROWS[name]) for name in ("index_entries", "search_queries"))
+    expected = keyword_search(entries, asked).toArrow()
+    KeywordIndex(reopen()).build(entries)
+    for most_terms in (1000, 2):
+        monkeypatch.setattr("leafmill.jobs.keyword_index._MAX_PUSHED_TERMS", most_terms)
+        assert_same_rows(KeywordIndex(reopen()).search(asked).toArrow(), expected)
+
+
 def test_refused_updates_are_kept_with_their_reason(warehouse, frame):
     index = SearchIndex(warehouse)
     index.refresh_documents(frame("index_updates", ODD_ROWS["index_updates"] * 2))
