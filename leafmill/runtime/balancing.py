@@ -18,13 +18,18 @@ _FILE_BYTES_PER_TASK = 128 << 20
 _FILES_PER_TASK = 2000
 
 
+def _input_bytes(rows: DataFrame) -> float:
+    """The size of the stored data behind ``rows``; infinite if more may arrive or be fetched."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if rows.isStreaming or "MapInArrow" in plan.toString():
+        return math.inf
+    scans = plan.collectLeaves()
+    return sum(int(scans.apply(i).computeStats().sizeInBytes()) for i in range(scans.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the stored data behind ``rows`` is known to be little."""
-    if rows.isStreaming:
-        return False
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(scans.apply(i).computeStats().sizeInBytes()) for i in range(scans.size()))
-    return sum(sizes) <= SMALL_INPUT_BYTES
+    """Whether all the data behind ``rows`` is known to be little."""
+    return _input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -48,6 +53,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, _MAX_TASKS_FOR_SMALL_INPUT)) if is_small(rows) else rows
 
 
+def gather_small_files(scan: DataFrame) -> DataFrame:
+    """Give each task of a file scan a full share of bytes, without a shuffle.
+
+    Spark gives a task only a few dozen files however small they are, and each task writes a file.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(cores, math.ceil(_input_bytes(scan) / _FILE_BYTES_PER_TASK)))
+
+
 def spread_files(listing: DataFrame, key: str) -> DataFrame:
     """Partition a listing by the number and ``length`` of its files rather than by its own size."""
     files, size = listing.agg(F.count("*"), F.sum("length")).first()

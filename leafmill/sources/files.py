@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leafmill.functions.paths import file_name, has_extension, is_hidden, relative_path
 from leafmill.functions.records import JSON_OPTIONS
-from leafmill.runtime.balancing import spread_files
+from leafmill.runtime.balancing import gather_small_files, spread_files
 from leafmill.runtime.hadoop import HadoopPath
 from leafmill.runtime.scratch import materialize
 from leafmill.runtime.tasks import MAX_ROW_BYTES, Record, describe_failure, map_records
@@ -78,7 +78,7 @@ def read_binary_files(
     files = spark.read.load(
         folder.location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob
     )
-    return _under_address(files, folder)
+    return gather_small_files(_under_address(files, folder))
 
 
 def stream_binary_files(

@@ -11,12 +11,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leafmill.runtime import balancing
 from leafmill.sources.datasets import SCHEMAS
 
 
+def plan_as_if_large(patch: pytest.MonkeyPatch) -> None:
+    """Make every input count as too large to broadcast, so that the sliced joins run."""
+    patch.setattr(balancing, "SMALL_INPUT_BYTES", -1)
+    patch.setattr(balancing, "BROADCAST_BYTES", -1)
+
+
 def at(seconds: float = 0, days: int = 0) -> datetime:
     """An instant after the start of 2025."""
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days, seconds)

@@ -8,11 +8,10 @@ from pathlib import Path
 
 import pytest
 
-from leafmill.runtime import balancing
 from leafmill.runtime.session import build_session
 from leafmill.sources.versions import Versions
 from leafmill.sources.warehouse import Warehouse
-from tests.building import arrow_table
+from tests.building import arrow_table, plan_as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -58,9 +57,7 @@ def warehouse(reopen) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Make every input count as too large to broadcast, so that the sliced joins run."""
-    monkeypatch.setattr(balancing, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(balancing, "BROADCAST_BYTES", -1)
+    plan_as_if_large(monkeypatch)
 
 
 @pytest.fixture

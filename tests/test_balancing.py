@@ -37,6 +37,7 @@ def test_only_small_inputs_are_dealt_out_or_broadcast(spark):
     small, large = spark.range(10), spark.range(10**10)
     assert "Exchange" in plan_of(spread(small))
     assert "Exchange" not in plan_of(spread(large))
+    assert "Exchange" not in plan_of(spread(small.mapInArrow(lambda batches: batches, "id long")))
     assert "SortMergeJoin" not in plan_of(lookup_join(large, small, "id"))
     assert "SortMergeJoin" in plan_of(lookup_join(large, spark.range(10**9), "id"))
 

@@ -1,9 +1,12 @@
 """Every query that SQL can state returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from leafmill.cli import QUERIES
 from leafmill.plans import conversion_sql, documents_sql, search_sql, service_desk_sql, words_sql
+from tests.building import plan_as_if_large
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_rows import ODD_ROWS, write_datasets
 
@@ -15,19 +18,27 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory) -> str:
-    return write_datasets(tmp_path_factory.mktemp("odd"), ODD_ROWS)
+@pytest.fixture(scope="module", params=["sample datasets", "odd rows, planned as if large"])
+def run(request, spark, data_root, tmp_path_factory):
+    """A dataset folder and the selected queries' pending results, which run side by side."""
+    tests = (item for item in request.session.items if item.path == request.path)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "sample datasets":
+            data_dir = str(data_root / "sf0.01")
+        else:
+            data_dir = write_datasets(tmp_path_factory.mktemp("odd"), ODD_ROWS)
+            plan_as_if_large(patch)
 
+        def compute(name: str):
+            return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_datasets(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir))
+        yield data_dir, {name: pool.submit(compute, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_with_the_plans_for_large_data(spark, odd_dir, as_if_large, name):
-    expected = run_sql(STATEMENTS[name], odd_dir)
+def test_query_matches_its_sql(run, name):
+    data_dir, results = run
+    expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_dir).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)
