@@ -13,31 +13,35 @@ from leafmill.sources.datasets import read_dataset
 from leafmill.sources.files import Folder
 
 
+def _sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_dataset(spark, data_dir, "stored_files")
+    return conversion.with_targets(files, site.OFFICE_ROOT, site.PDF_ROOT)
+
+
+def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_dataset(spark, data_dir, "stored_files")
+    return files.where(F.col("path").startswith(site.PDF_ROOT))
+
+
 def pdf_folder_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 25 files and folders in the PDF root, by name."""
-    entries = folder_entries(read_dataset(spark, data_dir, "stored_files"), site.PDF_ROOT)
+    entries = folder_entries(_targets(spark, data_dir), site.PDF_ROOT)
     return preview(entries, ["name"], 25).withColumn("position", F.col("position").cast("int"))
 
 
 def pending_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PDFs that are still missing, and the Word file that each will come from."""
-    files = read_dataset(spark, data_dir, "stored_files")
-    sources = conversion.with_targets(files, site.OFFICE_ROOT, site.PDF_ROOT)
-    return conversion.pending_conversions(sources, files)
+    return conversion.pending_conversions(_sources(spark, data_dir), _targets(spark, data_dir))
 
 
 def stale_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """PDFs that are empty or older than their Word file, which a run for missing ones skips."""
-    files = read_dataset(spark, data_dir, "stored_files")
-    sources = conversion.with_targets(files, site.OFFICE_ROOT, site.PDF_ROOT)
-    return conversion.stale_conversions(sources, files)
+    return conversion.stale_conversions(_sources(spark, data_dir), _targets(spark, data_dir))
 
 
 def conversion_run_summary(spark: SparkSession, data_dir: str, max_failed: int = 0) -> DataFrame:
     """Convert what is missing into a scratch tree, and check the outcomes per top folder."""
-    files = read_dataset(spark, data_dir, "stored_files")
-    sources = conversion.with_targets(files, site.OFFICE_ROOT, site.PDF_ROOT)
-    plan = conversion.mark_existing_targets(sources, files)
+    plan = conversion.mark_existing_targets(_sources(spark, data_dir), _targets(spark, data_dir))
     target = Folder(scratch_folder(spark), site.PDF_ROOT)
     outcomes = materialize(conversion.convert_documents(plan, source=None, target=target))
     folder = F.regexp_extract(relative_path("source_path", site.OFFICE_ROOT), "^([^/]*)/", 1)

@@ -22,11 +22,11 @@ INDENTED = '{\n "message": "\\u2713", "incident_data": {"b": [1, 2], "a": null}}
 
 ODD_ROWS = {
     "corpus_lines": [
-        ("psalms", 1, 0, "\ufeff1:1 Don't STOP—the well-known  élan\tof\u00a0it \u212a"),
-        ("psalms", 1, 1, None),
-        ("psalms", 1, 2, " \x1f\u3000cat cat dog\u2028 "),
-        ("psalms", 1, 2, " \x1f\u3000cat cat dog\u2028 "),
-        ("psalms", 2, 0, "cat\rbird\r\nfish 😀\r"),
+        ("songs", 1, 0, "\ufeff1:1 Don't STOP—the well-known  élan\tof\u00a0it \u212a"),
+        ("songs", 1, 1, None),
+        ("songs", 1, 2, " \x1f\u3000cat cat dog\u2028 "),
+        ("songs", 1, 2, " \x1f\u3000cat cat dog\u2028 "),
+        ("songs", 2, 0, "cat\rbird\r\nfish 😀\r"),
         ("only stop words", 3, 0, "The of the"),
         ("", 4, 0, "all equally frequent"),
         ("", 2, 1, "a chapter id of another corpus"),

@@ -15,7 +15,7 @@ from tests.comparing import windows_by_hand
 from tests.odd_rows import sha256
 
 few_examples = settings(
-    max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+    max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )
 awkward_texts = st.lists(
     st.text("aB3é😀-' \t\n\x1f\x85\u00a0\u200b\u3000", max_size=40), min_size=20, max_size=30

@@ -28,7 +28,7 @@ def test_fewer_chapters_than_topics(run):
 
 def test_every_chapter_and_request_gets_a_known_label(run):
     chapters, corpora = zip(*rows_of(run("corpus_attribution"), "chapter_id", "predicted_corpus"))
-    assert chapters == (1, 2, 2, 4, 6, 7) and set(corpora) <= {"psalms", "", "long"}
+    assert chapters == (1, 2, 2, 4, 6, 7) and set(corpora) <= {"songs", "", "long"}
 
     _, given, predicted, confidence = zip(*rows_of(run("incident_type_prediction")))
     assert given == ("Mail – Stuck", "Printer", "Mail – Stuck", None, None, "Mail – Stuck")
