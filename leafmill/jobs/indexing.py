@@ -63,7 +63,11 @@ def index_folder(
         lambda: _record_run(warehouse, documents, images, max_failed),
     )
     index = SearchIndex(warehouse)
-    index.upsert(updates)
+    if index.exists():
+        # An upsert that also removes the entries which an edited file no longer has.
+        index.refresh_documents(updates)
+    else:
+        index.upsert(updates)
     done.merge(documents.where(F.col("error").isNull()))
     return _describe(index.entries(), updates)
 

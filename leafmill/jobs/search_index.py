@@ -31,6 +31,10 @@ class SearchIndex:
         """The index as it is now."""
         return self.table.read()
 
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return bool(self.table.versions.current())
+
     def load(self, entries: DataFrame) -> None:
         """Start from the given entries, unchecked. They are older than any update."""
         no_version = {"update_id": F.lit(None), "sent_at": F.lit(None)}

@@ -82,7 +82,8 @@ def test_only_new_and_changed_files_are_indexed_again(warehouse, tmp_path):
         source, store = Folder(write_tree(tmp_path / "office", files)), Folder(f"{tmp_path}/images")
         return rows_of(index_folder(warehouse, source, store, only_changed=True), "content_text")
 
-    assert index({"a.docx": docx("stays"), "b.docx": docx("old")}) == [("old",), ("stays",)]
+    first = {"a.docx": docx("stays"), "b.docx": docx("old", pictures=[png(1, 1)])}
+    assert index(first) == [(None,), ("old",), ("stays",)]
     assert index({"b.docx": docx("edited"), "c.pdf": pdf("new")}) == [("edited",), ("new",)]
     assert SearchIndex(warehouse).entries().count() == 3
 
