@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.runtime.scratch import materialize
@@ -33,7 +33,9 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_BYTES
+    allowed = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= min(BROADCAST_BYTES, allowed)
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -108,8 +110,30 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming or is_small(rows):
         return rows.join(lookup, keys, how)
+    census = rows if census is None else census
+    hot = _hot_keys(census.groupBy(keys).count(), keys, census.agg(F.count("*")).scalar())
+    return _sliced_join(rows, lookup, keys, how, hot)
 
-    hot = F.broadcast(_hot_keys(rows if census is None else census, keys))
+
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup_join`` that needs no pass to find the hot keys.
+
+    The lookup has one row per key, and its column ``count`` says how many of ``rows`` have that
+    key. That column is left out of the result.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if _fits_broadcast(lookup) or is_small(rows):
+        return lookup_join(rows, lookup.drop("count"), keys, how)
+    hot = _hot_keys(lookup, keys, lookup.agg(F.sum("count")).scalar())
+    return _sliced_join(rows, lookup.drop("count"), keys, how, hot)
+
+
+def _sliced_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame
+) -> DataFrame:
+    hot = F.broadcast(hot)
     slices = F.coalesce("_slices", F.lit(1))
     # The partition number also separates identical rows, and a repeated task gets the same one.
     sliced = rows.join(hot, keys, "left").withColumn("_slice", F.spark_partition_id() % slices)
@@ -120,13 +144,12 @@ def lookup_join(
     return joined.drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: list[str], total: Column) -> DataFrame:
     """Keys with more than one partition's share of the rows: fewer than there are partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.col("count") / rows.agg(F.count("*")).scalar()
-    return (
-        rows.groupBy(keys)
-        .count()
-        .select(*keys, F.ceil(share * partitions).cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
-    )
+    slices = F.ceil(F.col("count") / total * shuffle_partitions(counts))
+    return counts.select(*keys, slices.cast("int").alias("_slices")).where(F.col("_slices") > 1)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session of ``rows`` shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

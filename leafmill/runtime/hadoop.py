@@ -36,3 +36,8 @@ class HadoopPath:
             raise FileExistsError(self.qualified())
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove_temporary_folder(self) -> None:
+        """Remove a folder from ``make_temporary_folder`` early. Any other path is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)

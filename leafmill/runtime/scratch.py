@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leafmill.runtime.hadoop import HadoopPath
 from leafmill.runtime.session import runs_on_one_machine
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -34,6 +37,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer learns the true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDER_OF[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Give back the space of tables that ``materialize`` returned. Other frames are ignored."""
+    for table in tables:
+        if folder := _FOLDER_OF.pop(table, None):
+            HadoopPath(table.sparkSession, folder).remove_temporary_folder()
