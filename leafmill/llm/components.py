@@ -1,37 +1,67 @@
 """Connected components of a graph that is held in a DataFrame."""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.llm.corpus import store
 from leafmill.runtime.balancing import lookup_join
 from leafmill.runtime.scratch import release
 
+EDGES = "node long, component long"
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node that each node can reach over ``links``, two columns of integers.
+def connected_components(links: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
+    """The smallest node that each node can reach over the stored ``links``, two columns of longs.
 
-    Returns ``node`` and ``component``, for the nodes that reach a smaller one. In each pass every
-    node takes its smallest neighbour as parent and moves on to that one's parent, while all other
-    links move to the parents of their ends. No step gathers the neighbours of a node.
+    Returns ``node`` and ``component``, for the nodes that reach a smaller one. In each pass, tasks
+    contract about ``edges_per_task`` edges each into stars. Then every node takes its smallest
+    neighbour as parent and moves on to that one's parent, while all other edges move to the
+    parents of their ends. No step gathers the neighbours of a node.
     """
-    edges = store(_downward(links, *map(F.col, links.columns)))
+    edges = links.toDF("node", "component")
     while True:
-        parents = store(edges.groupBy("node").agg(F.min("component").alias("parent")))
-        of_lower = parents.toDF("component", "lower_parent")
-        joined = lookup_join(edges, parents, "node")
-        joined = store(lookup_join(joined, of_lower, "component", "left", census=edges))
-        release(parents)
-        to_parent = F.col("component") == F.col("parent")
-        if joined.where(~to_parent | F.col("lower_parent").isNotNull()).isEmpty():
-            release(joined)
-            return edges
-        upper = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
-        moved = store(_downward(joined, upper, F.coalesce("lower_parent", "component")))
-        release(edges, joined)
-        edges = moved
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        stars = edges.repartition(tasks).mapInArrow(_contract, EDGES)
+        stars = store(stars.distinct() if tasks > 1 else stars)
+        release(edges)
+        if tasks == 1:
+            return stars
+        edges = _move_to_parents(stars)
+        if edges is None:
+            return stars
+        release(stars)
 
 
-def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("component")
-    return rows.where(one != other).select(*ends).distinct()
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a task's edges to the smallest that these edges lead to."""
+    ends = np.hstack([np.zeros((2, 0), np.int64), *(batch.columns for batch in batches)])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    root = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    moved = np.flatnonzero(nodes[root] != nodes)
+    yield pa.record_batch({"node": nodes[moved], "component": nodes[root[moved]]})
+
+
+def _move_to_parents(edges: DataFrame) -> DataFrame | None:
+    """The edges of the next pass, or None if each already leads from a node to its only root."""
+    parents = store(edges.groupBy("node").agg(F.min("component").alias("parent")))
+    of_lower = parents.toDF("component", "lower_parent")
+    joined = lookup_join(edges, parents, "node")
+    joined = store(lookup_join(joined, of_lower, "component", "left", census=edges))
+    to_parent, moved = F.col("component") == F.col("parent"), None
+    if not joined.where(~to_parent | F.col("lower_parent").isNotNull()).isEmpty():
+        upper = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
+        lower = F.coalesce("lower_parent", "component")
+        ends = F.greatest(upper, lower).alias("node"), F.least(upper, lower).alias("component")
+        moved = store(joined.where(upper != lower).select(*ends).distinct())
+    release(parents, joined)
+    return moved

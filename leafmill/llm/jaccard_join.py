@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafmill.functions.ids import uniform_draw
 from leafmill.llm import batches as arrays
-from leafmill.llm.components import connected_components
+from leafmill.llm.components import EDGES, connected_components
 from leafmill.llm.corpus import KEY, document_key, store, whole_text, with_findings
 from leafmill.llm.expressions import exact_share, reaches
 from leafmill.runtime.balancing import counted_join, lookup_join, shuffle_partitions
@@ -61,19 +62,18 @@ def link_similar_documents(
         described.where("size > 0")
         .groupBy("digest", "size", "draws")
         .agg(F.count("*").alias("count"), F.min(owner).alias("owner"))
+        .orderBy("owner")
         .withColumn("node", F.monotonically_increasing_id())
     )
     overlaps = _overlaps(texts, sets, shingle_words, share, fragment_ngrams)
     components = _connect(overlaps, share)
 
-    classes = store(_with_component(sets.drop("size", "draws"), components).drop("node"))
-    leaders = store(
-        classes.groupBy("component").agg(F.count("*").alias("count"), F.min("owner").alias("leader"))
-    )
-    led = store(counted_join(classes, leaders, "component").select("digest", "count", "leader"))
+    classes = _with_component(sets.select("node", "digest", "count"), components)
+    leaders = sets.select("node", "owner").toDF("component", "leader")
+    led = store(lookup_join(classes, leaders, "component").select("digest", "count", "leader"))
     members = described.where("size > 0").select(*KEY, "size", "digest")
     findings = store(counted_join(members, led, "digest").drop("digest").distinct())
-    release(described, sets, overlaps, components, classes, leaders, led)
+    release(described, sets, overlaps, components, led)
 
     def results(found: Column) -> dict[str, Column]:
         leader = found["leader"]
@@ -257,7 +257,8 @@ def _connect(overlaps: DataFrame, share: Fraction) -> DataFrame:
 
     Two similar sets have their first common circle in both their prefixes. In each round a few
     pivots per circle are compared with the members in other components and leave the circle. It
-    is settled once its remaining members are in one component.
+    is settled once its remaining members are in one component. The first round has only the most
+    promising pivot, which connects most groups.
     """
     in_prefix = F.filter("circles", lambda circle: reaches(circle["rest"], share, F.col("size")))
     # The smaller set of a similar pair shares at least this much.
@@ -266,10 +267,10 @@ def _connect(overlaps: DataFrame, share: Fraction) -> DataFrame:
         "circle", "node", "size", "rest", may_be_smaller.alias("may_be_smaller")
     )
     members = store(members.withColumn("component", F.col("node")))
-    components = no_rows(overlaps.sparkSession, "node long, component long")
-    pivots = 2
+    components = no_rows(overlaps.sparkSession, EDGES)
+    drawn = 0
     while True:
-        unsettled = _choose_pivots(members, pivots)
+        unsettled = _choose_pivots(members, drawn, share)
         release(members)
         if unsettled.isEmpty():
             release(unsettled)
@@ -278,7 +279,7 @@ def _connect(overlaps: DataFrame, share: Fraction) -> DataFrame:
         earlier, components = components, connected_components(links.union(components))
         members = store(_with_component(unsettled.where("NOT pivot").drop("pivot"), components))
         release(earlier, links, unsettled)
-        pivots *= _PIVOT_GROWTH
+        drawn = max(1, drawn) * _PIVOT_GROWTH
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -286,36 +287,38 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _choose_pivots(members: DataFrame, expected: int) -> DataFrame:
-    """The members of unsettled circles. Pivots come from outside a circle's largest component."""
-    draw = F.pmod(F.xxhash64("node", F.lit(expected)), 1 << 52) / (1 << 52)
-    standing = F.struct("count", "draw", "component")
+def _choose_pivots(members: DataFrame, drawn: int, share: Fraction) -> DataFrame:
+    """The members of unsettled circles that could have a link there, each marked if a ``pivot``.
+
+    Pivots are the member that shares the most of its set, and about ``drawn`` from outside the
+    circle's largest component.
+    """
+    promise = F.struct((F.col("rest") / F.col("size")).alias("promise"), "node")
     circles = store(
         members.groupBy("circle", "component")
         .agg(
             F.count("*").alias("count"),
-            F.min(draw).alias("draw"),
-            F.bool_or("may_be_smaller").alias("may_link"),
+            F.max(F.when(F.col("may_be_smaller"), promise)).alias("best"),
+            F.min("size").alias("smallest"),
         )
         .groupBy("circle")
         .agg(
             F.sum("count").alias("count"),
-            F.max(standing).alias("largest"),
-            F.min(standing).alias("smallest"),
-            F.bool_or("may_link").alias("may_link"),
-        )
-        .where("may_link AND count > largest.count")
-        .select(
-            "circle",
-            "count",
-            F.col("largest.component").alias("largest"),
-            F.col("smallest.draw").alias("certain"),
-            (expected / (F.col("count") - F.col("largest.count"))).alias("chance"),
+            F.max(F.struct("count", "component")).alias("largest"),
+            F.max("best")["node"].alias("best"),
+            F.min("smallest").alias("smallest"),
         )
+        .where("best IS NOT NULL AND count > largest.count")
+        .withColumn("outsiders", F.col("count") - F.col("largest.count"))
+    )
+    is_drawn = uniform_draw(drawn, "node") * F.col("outsiders") < drawn
+    is_outsider = F.col("component") != F.col("largest.component")
+    pivot = (F.col("node") == F.col("best")) | (is_outsider & is_drawn)
+    chosen = store(
+        counted_join(members, circles, "circle")
+        .where(reaches(F.col("rest"), share / (1 + share), F.col("size") + F.col("smallest")))
+        .select(*members.columns, pivot.alias("pivot"))
     )
-    drawn = (draw < F.col("chance")) | (draw == F.col("certain"))
-    pivot = (F.col("component") != F.col("largest")) & drawn
-    chosen = store(counted_join(members, circles, "circle").select(*members.columns, pivot.alias("pivot")))
     release(circles)
     return chosen
 
