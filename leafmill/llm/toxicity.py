@@ -21,12 +21,12 @@ from leafmill.llm.corpus import store, whole_text, with_results
 from leafmill.llm.logistic import fit_logistic, with_intercept
 from leafmill.runtime.scratch import release
 
-_STEM_LENGTHS = (7, 6, 5, 4)
-_FORMS_COUNTED_PER_TEXT = 3
-_PRIOR_FLOOR = 0.25
+_STEM_LENGTHS = (7, 6, 5, 4, 3)
+_FORMS_COUNTED_PER_TEXT = 8
+_PRIOR_FLOOR = 1
 _PRIOR_SHARE = 0.01
-_MIN_LOG_LIKELIHOOD_RATIO = 10
-_MIN_LOG_ODDS = 3
+_MIN_LOG_LIKELIHOOD_RATIO = 7
+_MIN_LOG_ODDS = 2
 _FOLDS = 4
 _SCAN = "tokens long, segments array<struct<start: long, end: long, log_odds: double>>"
 
