@@ -1,14 +1,17 @@
 """Keeping tasks even: for small inputs, lists of files, repeated rows and joins on hot keys."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.runtime.scratch import materialize
+from leafmill.runtime.scratch import materialize, release
 
 SMALL_INPUT_BYTES = 32 << 20
 BROADCAST_BYTES = 10 << 20
@@ -16,6 +19,8 @@ BROADCAST_BYTES = 10 << 20
 _MAX_TASKS_FOR_SMALL_INPUT = 64
 _FILE_BYTES_PER_TASK = 128 << 20
 _FILES_PER_TASK = 2000
+_SCREEN_WORDS = 1 << 20
+_SALTS = 16
 
 
 def _input_bytes(rows: DataFrame) -> float:
@@ -32,7 +37,8 @@ def is_small(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is known to be within both this module's and the session's limit."""
     allowed = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return size <= min(BROADCAST_BYTES, allowed)
@@ -55,26 +61,39 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, _MAX_TASKS_FOR_SMALL_INPUT)) if is_small(rows) else rows
 
 
-def gather_small_files(scan: DataFrame) -> DataFrame:
-    """Give each task of a file scan a full share of bytes, without a shuffle.
-
-    Spark gives a task only a few dozen files however small they are, and each task writes a file.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(cores, math.ceil(_input_bytes(scan) / _FILE_BYTES_PER_TASK)))
-
-
 def spread_files(listing: DataFrame, key: str) -> DataFrame:
     """Partition a listing by the number and ``length`` of its files rather than by its own size."""
+    return listing.repartition(tasks_for_files(listing), key)
+
+
+def tasks_for_files(listing: DataFrame) -> int:
+    """How many tasks should share the work on the listed files."""
     files, size = listing.agg(F.count("*"), F.sum("length")).first()
-    needed = max(files / _FILES_PER_TASK, (size or 0) / _FILE_BYTES_PER_TASK)
-    return in_tasks(listing, key, files, needed)
+    return _tasks(listing, files, max(files / _FILES_PER_TASK, (size or 0) / _FILE_BYTES_PER_TASK))
 
 
 def in_tasks(rows: DataFrame, key: str, count: int, needed: float) -> DataFrame:
     """Partition ``count`` costly rows into the ``needed`` tasks, or more if cores would idle."""
+    return rows.repartition(_tasks(rows, count, needed), key)
+
+
+def _tasks(rows: DataFrame, count: int, needed: float) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(1, min(count, cores), math.ceil(needed)), key)
+    return max(1, min(count, cores), math.ceil(needed))
+
+
+def screen(rows: DataFrame, members: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``key`` occurs in ``members`` and a few others; with ``left_anti`` the rest.
+
+    Unlike an exact join this never shuffles ``rows``. What is broadcast is a bitmap of at most
+    ``_SCREEN_WORDS`` rows, however many members there are.
+    """
+    hashed = F.xxhash64(key)
+    word = F.shiftrightunsigned(hashed, 6) % _SCREEN_WORDS
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bitmap = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), marked, how)
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
@@ -106,13 +125,52 @@ def lookup_join(
     join key. Keys are counted in ``census`` if given, a cheaper frame with the keys of ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming or is_small(rows):
         return rows.join(lookup, keys, how)
-    census = rows if census is None else census
-    hot = _hot_keys(census.groupBy(keys).count(), keys, census.agg(F.count("*")).scalar())
-    return _sliced_join(rows, lookup, keys, how, hot)
+    return _sliced_join(
+        rows, lookup, keys, how, _hot_keys(rows if census is None else census, keys)
+    )
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str, salt: Column, how: str = "inner"
+) -> DataFrame:
+    """A ``lookup_join`` for streams, whose hot keys cannot be counted beforehand.
+
+    If the lookup is too large to broadcast, the rows of every key are spread by ``salt``.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    salted = rows.withColumn("_slice", F.pmod(F.hash(salt), _SALTS))
+    repeated = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated, [on, "_slice"], how).drop("_slice")
+
+
+@contextmanager
+def repeated_joins(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that is ``lookup_join(rows, lookup, on)``, for one lookup after another.
+
+    Hot keys are counted once, and ``rows`` is shuffled once and then kept in that layout.
+    """
+    with ExitStack() as cleanup:
+
+        @cache
+        def laid_out() -> tuple[DataFrame, DataFrame]:
+            hot = materialize(_hot_keys(rows, [on]))
+            cleanup.callback(release, hot)
+            sliced = _sliced(rows, hot, [on]).repartition(shuffle_partitions(rows), on, "_slice")
+            cleanup.callback(sliced.persist(StorageLevel.DISK_ONLY).unpersist)
+            return sliced, hot
+
+        def join(lookup: DataFrame) -> DataFrame:
+            if fits_broadcast(lookup):
+                return rows.join(F.broadcast(lookup), on)
+            sliced, hot = laid_out()
+            return sliced.join(_repeated(lookup, hot, [on]), [on, "_slice"]).drop("_slice")
+
+        yield join
 
 
 def counted_join(
@@ -124,27 +182,39 @@ def counted_join(
     key. That column is left out of the result.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(lookup) or is_small(rows):
+    if fits_broadcast(lookup) or is_small(rows):
         return lookup_join(rows, lookup.drop("count"), keys, how)
-    hot = _hot_keys(lookup, keys, lookup.agg(F.sum("count")).scalar())
+    hot = _overfull(lookup, keys, lookup.agg(F.sum("count")).scalar())
     return _sliced_join(rows, lookup.drop("count"), keys, how, hot)
 
 
 def _sliced_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame
 ) -> DataFrame:
-    hot = F.broadcast(hot)
-    slices = F.coalesce("_slices", F.lit(1))
+    sliced, repeated = _sliced(rows, hot, keys), _repeated(lookup, hot, keys)
+    return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
+
+
+def _with_slices(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(F.broadcast(hot), keys, "left").fillna(1, ["_slices"])
+
+
+def _sliced(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
     # The partition number also separates identical rows, and a repeated task gets the same one.
-    sliced = rows.join(hot, keys, "left").withColumn("_slice", F.spark_partition_id() % slices)
-    repeated = lookup.join(hot, keys, "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    joined = sliced.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how)
-    return joined.drop("_slice")
+    own = F.spark_partition_id() % F.col("_slices")
+    return _with_slices(rows, hot, keys).withColumn("_slice", own).drop("_slices")
+
+
+def _repeated(lookup: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    each = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    return _with_slices(lookup, hot, keys).withColumn("_slice", each).drop("_slices")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return _overfull(rows.groupBy(keys).count(), keys, rows.agg(F.count("*")).scalar())
 
 
-def _hot_keys(counts: DataFrame, keys: list[str], total: Column) -> DataFrame:
+def _overfull(counts: DataFrame, keys: list[str], total: Column) -> DataFrame:
     """Keys with more than one partition's share of the rows: fewer than there are partitions."""
     slices = F.ceil(F.col("count") / total * shuffle_partitions(counts))
     return counts.select(*keys, slices.cast("int").alias("_slices")).where(F.col("_slices") > 1)

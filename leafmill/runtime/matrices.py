@@ -32,11 +32,16 @@ def pack_vectors(rows: DataFrame) -> DataFrame:
 
     @F.arrow_udf("binary")
     def pack(vectors: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in to_matrix(vectors).astype(_PACKED)])
+        return pack_rows(to_matrix(vectors))
 
     return rows.withColumn("vector", pack("vector"))
 
 
+def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """A column with the matrix's rows as packed vectors."""
+    return pa.array([row.tobytes() for row in matrix.astype(_PACKED)])
+
+
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """A column with the matrix's rows."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

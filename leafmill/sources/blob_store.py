@@ -1,5 +1,6 @@
 """Reading and writing single files from inside a task."""
 
+import os
 import posixpath
 import re
 import uuid
@@ -43,8 +44,11 @@ class BlobStore:
         return self._fs.get_file_info(self.resolve(relative)).type != fs.FileType.NotFound
 
     def children(self, relative: str) -> Iterator[fs.FileInfo]:
-        """The files and folders directly in a folder."""
-        entries = self._fs.get_file_info(fs.FileSelector(self.resolve(relative)))
+        """The files and folders directly in a folder; one by one where the store can do that."""
+        if self._fs.type_name == "local":
+            entries = _mounted_children(self.resolve(relative))
+        else:
+            entries = self._fs.get_file_info(fs.FileSelector(self.resolve(relative)))
         return (entry for entry in entries if not _UNFINISHED.fullmatch(entry.base_name))
 
     def read(self, relative: str) -> bytes:
@@ -72,3 +76,15 @@ class BlobStore:
     def _put(self, path: str, data: bytes) -> None:
         with self._fs.open_output_stream(path, compression=None) as stream:
             stream.write(data)
+
+
+def _mounted_children(folder: str) -> Iterator[fs.FileInfo]:
+    """Names are taken as UTF-8 whatever the locale. Links that lead nowhere are passed over."""
+    with os.scandir(folder.encode()) as entries:
+        for entry in entries:
+            if entry.is_dir():
+                yield fs.FileInfo(entry.path.decode(), fs.FileType.Directory)
+            elif entry.is_file():
+                status = entry.stat()
+                details = {"mtime_ns": status.st_mtime_ns, "size": status.st_size}
+                yield fs.FileInfo(entry.path.decode(), fs.FileType.File, **details)

@@ -43,6 +43,10 @@ SCHEMAS = {
         body string, exception_kind string, exception_message string
     """,
     "field_choices": "field_name string, choice string, skill int",
+    "captioned_figures": """
+        figure_id long, doc_id string, page_num int, image_kind string, image_bytes binary,
+        caption string
+    """,
 }
 
 

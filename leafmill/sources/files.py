@@ -1,28 +1,22 @@
 """Folder trees as DataFrames: text lines, whole files and listings."""
 
 import fnmatch
-import logging
 import posixpath
 from collections import deque
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafmill.functions.paths import file_name, has_extension, is_hidden, relative_path
 from leafmill.functions.records import JSON_OPTIONS
-from leafmill.runtime.balancing import gather_small_files, spread_files
-from leafmill.runtime.hadoop import HadoopPath
+from leafmill.runtime.balancing import tasks_for_files
 from leafmill.runtime.scratch import materialize
 from leafmill.runtime.tasks import MAX_ROW_BYTES, Record, describe_failure, map_records
 from leafmill.sources.blob_store import BlobStore
-from leafmill.sources.datasets import ANY_FILE_AGE
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = "relative_path string, is_folder boolean, modification_time timestamp, length long"
 
-log = logging.getLogger(__name__)
-
 
 class Folder:
     """A folder tree that is reached at ``location`` and whose files are known by ``address``.
@@ -61,62 +55,19 @@ def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def read_binary_files(
-    spark: SparkSession, folder: Folder, glob: str = "*.pdf", list_in_tasks: bool = False
-) -> DataFrame:
-    """``(path, modification_time, length, content)`` of the matching files at any depth.
-
-    As usual in Spark, empty files and names that start with ``_`` or ``.`` are passed over.
-    Spark's own source holds the whole listing in one process; for tens of millions of files, set
-    ``list_in_tasks``. That way is also taken when the JVM would overlook names outside ASCII.
-    It adds the ``read_error`` of ``read_contents``.
-    """
-    if list_in_tasks or _overlooks_names(spark, folder):
-        matches = file_name("path").rlike(rf"\A{fnmatch.translate(glob)}")
-        visible = _is_visible(relative_path("path", folder.address))
-        return read_contents(list_files(spark, folder).where(matches & visible), folder)
-    files = spark.read.load(
-        folder.location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob
-    )
-    return gather_small_files(_under_address(files, folder))
-
-
-def stream_binary_files(
-    spark: SparkSession, folder: Folder, glob: str = "*.pdf", files_per_batch: int = 100_000
-) -> DataFrame:
-    """``read_binary_files`` as a stream. Each path is read once, however old the file is."""
-    if _overlooks_names(spark, folder):
-        log.warning("without a UTF-8 locale, Spark skips non-ASCII names in %s", folder.location)
-    files = spark.readStream.load(
-        folder.location,
-        "binaryFile",
-        _BINARY_FILE,
-        recursiveFileLookup=True,
-        pathGlobFilter=glob,
-        maxFileAge=ANY_FILE_AGE,
-        maxFilesPerTrigger=files_per_batch,
-    )
-    return _under_address(files, folder)
-
-
-def _overlooks_names(spark: SparkSession, folder: Folder) -> bool:
-    is_mounted = HadoopPath(spark, folder.location).qualified().startswith("file:")
-    return is_mounted and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
-
+def read_binary_files(spark: SparkSession, folder: Folder, glob: str = "*.pdf") -> DataFrame:
+    """``list_visible_files`` with each file's ``content``, or its ``read_error``."""
+    return read_contents(list_visible_files(spark, folder, glob), folder)
 
-def _is_visible(relative: Column) -> Column:
-    return (F.col("length") > 0) & ~is_hidden(relative)
 
+def list_visible_files(spark: SparkSession, folder: Folder, glob: str = "*.pdf") -> DataFrame:
+    """The listing of the matching files at any depth.
 
-def _under_address(files: DataFrame, folder: Folder) -> DataFrame:
-    location = HadoopPath(files.sparkSession, folder.location).qualified().removesuffix("/")
-    relative = relative_path("path", f"{location}/")
-    return files.where(_is_visible(relative)).select(
-        F.concat(F.lit(folder.address), relative).alias("path"),
-        F.col("modificationTime").alias("modification_time"),
-        "length",
-        "content",
-    )
+    As usual in Spark, empty files and names that start with ``_`` or ``.`` are passed over.
+    """
+    matches = file_name("path").rlike(rf"\A{fnmatch.translate(glob)}")
+    visible = (F.col("length") > 0) & ~is_hidden(relative_path("path", folder.address))
+    return list_files(spark, folder).where(matches & visible)
 
 
 def list_files(
@@ -167,14 +118,19 @@ def _walk(store: BlobStore, start: str, budget: int) -> Iterator[Record]:
                     "modification_time": entry.mtime,
                     "length": entry.size,
                 }
-            else:
+            elif budget > 0:
                 waiting.append(path)
+            else:
+                yield {"relative_path": path, "is_folder": True}
     for path in waiting:
         yield {"relative_path": path, "is_folder": True}
 
 
-def read_contents(listing: DataFrame, folder: Folder) -> DataFrame:
-    """Add ``content`` to listed files, or ``read_error`` where a file cannot be fetched."""
+def read_contents(listing: DataFrame, folder: Folder, tasks: int | None = None) -> DataFrame:
+    """Add ``content`` to listed files, or ``read_error`` where a file cannot be fetched.
+
+    A stream of listed files cannot be measured, so it needs the number of ``tasks``.
+    """
 
     def read(files: Iterator[Record]) -> Iterator[Record]:
         store = BlobStore(folder.location)
@@ -187,7 +143,7 @@ def read_contents(listing: DataFrame, folder: Folder) -> DataFrame:
                 file["read_error"] = describe_failure(error)
             yield file
 
-    files = spread_files(listing, "path")
+    files = listing.repartition(tasks or tasks_for_files(listing), "path")
     return map_records(files, read, "content binary, read_error string", keep=listing.columns)
 
 

@@ -23,7 +23,10 @@ class KeyedTable:
     is rewritten only when the changes have grown to a good part of it. Keys must not be null.
     """
 
-    def __init__(self, versions: Versions, schema: str, key: Sequence[str]):
+    def __init__(
+        self, versions: Versions, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
+    ):
+        self.partition_by = list(partition_by)
         self.versions = versions
         self.spark = versions.spark
         self.schema = schema
@@ -55,7 +58,7 @@ class KeyedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows by ``rows``, which must hold each key once."""
         with self.versions.new() as folder:
-            self._conform(rows).write.parquet(folder)
+            self._conform(rows).write.partitionBy(self.partition_by).parquet(folder)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Remove the keys in ``deletes``, then store ``upserts``, which must hold each key once."""

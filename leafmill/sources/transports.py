@@ -42,23 +42,36 @@ class Transport(ABC):
     def send(self, request: Record, timeout: float) -> Reply | None:
         """Send once. Raise OSError if the service cannot be reached; None means no answer."""
 
+    def close(self) -> None:
+        """Give up any connection. A later ``send`` opens a new one."""
+
 
 class HttpTransport(Transport):
-    """POSTs each payload to a URL. Redirects are reported, not followed."""
+    """POSTs payloads to a URL, over one connection per task. Redirects are not followed."""
 
     def __init__(self, url: str, headers: Mapping[str, str] | None = None):
         self.url = urlsplit(url)
         self.headers = {"Content-Type": "application/json", **(headers or {})}
+        self._connection = None
 
     def send(self, request: Record, timeout: float) -> Reply:
         secure = self.url.scheme == "https"
         connect = http.client.HTTPSConnection if secure else http.client.HTTPConnection
         resource = self.url._replace(scheme="", netloc="").geturl() or "/"
         headers = {**self.headers, "Idempotency-Key": request["idempotency_key"]}
-        with closing(connect(self.url.netloc, timeout=timeout)) as connection:
-            connection.request("POST", resource, request["payload"].encode(), headers)
-            answer = connection.getresponse()
+        self._connection = self._connection or connect(self.url.netloc, timeout=timeout)
+        try:
+            self._connection.request("POST", resource, request["payload"].encode(), headers)
+            answer = self._connection.getresponse()
             return Reply(answer.status, answer.read().decode(errors="replace"))
+        except BaseException:
+            self.close()
+            raise
+
+    def close(self) -> None:
+        if self._connection:
+            self._connection.close()
+            self._connection = None
 
 
 class ReplayTransport(Transport):
@@ -111,7 +124,8 @@ def deliver_records(
         return reply._asdict() if reply else {"silent": True}
 
     def deliver(requests: Iterator[Record]) -> Iterator[Record]:
-        return (request | attempt(request) for request in requests)
+        with closing(transport):
+            yield from (request | attempt(request) for request in requests)
 
     keyed = outbox.withColumn("idempotency_key", stable_id("endpoint", "request_id"))
     requests = transport.prepare(keyed)

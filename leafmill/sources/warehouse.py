@@ -34,6 +34,7 @@ class Warehouse:
         self.root = HadoopPath(spark, root).qualified()
         self.file_format = file_format
         self._published: dict[str, str] = {}
+        self._attached: dict[str, DataFrame] = {}
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(self.root)}")
 
     @classmethod
@@ -64,8 +65,14 @@ class Warehouse:
         """Whether the table has been stored."""
         return bool(self.versions(name).current())
 
+    def attach(self, **tables: DataFrame) -> None:
+        """Let ``read`` give tables that are stored elsewhere, without copying them here."""
+        self._attached.update(tables)
+
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Scan a table, or only the given columns of it."""
+        if name in self._attached:
+            return self._attached[name].select(*columns or "*")
         folder = self.versions(name).latest()
         if self._published.get(name) != folder:
             self._publish(name, folder, self.spark.read.load(folder, self.file_format).schema)

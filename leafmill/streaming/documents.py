@@ -4,7 +4,7 @@ These streams own the tables they append to, so give them a warehouse apart from
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,10 @@ from leafmill.formats.model import PdfDecoder
 from leafmill.formats.simple_pdf import decode_simple_pdf
 from leafmill.functions.paths import file_name
 from leafmill.operators import extraction, layers
-from leafmill.sources.files import Folder, stream_binary_files
+from leafmill.runtime.balancing import tasks_for_files
+from leafmill.runtime.scratch import materialize
+from leafmill.runtime.session import run_together
+from leafmill.sources.files import Folder, list_visible_files, read_contents
 from leafmill.sources.warehouse import Warehouse
 from leafmill.streaming.runner import append_to_tables
 
@@ -26,7 +29,7 @@ def ingest_new_pdfs(
     Appends to ``bronze_pdf_bin``, ``bronze_pdf_pages`` and ``bronze_pdf_quarantine``. The last two
     are fed from ``bronze_pdf_parts``, so that each file is decoded once.
     """
-    files = reduce(DataFrame.union, (stream_binary_files(warehouse.spark, root) for root in roots))
+    files = stream_new_files(warehouse, "pdf_arrivals", roots)
     append_to_tables(warehouse, bronze_pdf_bin=extraction.identify_files(files))
 
     stored = warehouse.read_stream("bronze_pdf_bin")
@@ -42,6 +45,29 @@ def ingest_new_pdfs(
     return _ingested_files(warehouse)
 
 
+def stream_new_files(
+    warehouse: Warehouse, name: str, roots: Sequence[Folder], glob: str = "*.pdf"
+) -> DataFrame:
+    """A stream of the matching files with their ``content``: each path once, however old the file.
+
+    Tasks list the roots and append the paths that are new to the table ``name``, which the stream
+    then follows. So no process holds all paths.
+    """
+
+    def listing(root: Folder) -> DataFrame:
+        files = list_visible_files(warehouse.spark, root, glob)
+        return files.withColumn("root", F.lit(root.address))
+
+    found = run_together(warehouse.spark, *(partial(listing, root) for root in roots))
+    new = reduce(DataFrame.union, found)
+    if warehouse.exists(name):
+        new = materialize(new.join(warehouse.read(name, ["path"]), "path", "left_anti"))
+    warehouse.append(name, new)
+    arrivals, tasks = warehouse.read_stream(name), tasks_for_files(new)
+    below = (arrivals.where(F.col("root") == root.address).drop("root") for root in roots)
+    return reduce(DataFrame.union, map(partial(read_contents, tasks=tasks), below, roots))
+
+
 def _ingested_files(warehouse: Warehouse) -> DataFrame:
     totals = (
         warehouse.read("bronze_pdf_pages")

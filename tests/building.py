@@ -70,6 +70,13 @@ def png(width: int, height: int) -> bytes:
     return b"\x89PNG\r\n\x1a\n\0\0\0\rIHDR" + struct.pack(">II", width, height)
 
 
+def grey_png(pixels: np.ndarray) -> bytes:
+    """An 8-bit grey PNG, without checksums."""
+    data = zlib.compress(np.pad(pixels.astype(np.uint8), [(0, 0), (1, 0)]).tobytes())
+    header = png(*pixels.shape[::-1]) + bytes([8, 0, 0, 0, 0]) + bytes(4)
+    return header + struct.pack(">I", len(data)) + b"IDAT" + data + bytes(4)
+
+
 def jpeg(width: int, height: int) -> bytes:
     """The header of a JPEG, followed by bytes that look like PDF syntax."""
     frame = b"\xff\xc0" + struct.pack(">HBHH", 11, 8, height, width)

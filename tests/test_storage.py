@@ -73,11 +73,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("list_in_tasks", [False, True])
-def test_binary_files_go_by_their_address(spark, tmp_path, list_in_tasks):
-    folder = Folder(write_tree(tmp_path / "a b", TREE), "s3://kb")
-    files = read_binary_files(spark, folder, list_in_tasks=list_in_tasks)
-    expected = [("s3://kb/a.pdf", b"1"), ("s3://kb/deep/er/and deeper/100% é #1+.pdf", b"55")]
+def test_binary_files_go_by_their_address(spark, tmp_path):
+    folder = Folder(write_tree(tmp_path / "a b", TREE | {"minutes 10:30.pdf": b"7"}), "s3://kb")
+    files = read_binary_files(spark, folder)
+    expected = [
+        ("s3://kb/a.pdf", b"1"),
+        ("s3://kb/deep/er/and deeper/100% é #1+.pdf", b"55"),
+        ("s3://kb/minutes 10:30.pdf", b"7"),
+    ]
     assert rows_of(files, "path", "content") == expected
 
 

@@ -68,8 +68,16 @@ def test_only_pdfs_at_new_paths_are_read(reopen, tmp_path):
     assert ingest({}) == []
     first = ingest({"[a] 100% #1.pdf": pdf("one", "two"), "cut.pdf": pdf("x")[:50], ".x.pdf": b"1"})
     assert first == [("kb/[a] 100% #1.pdf", True, 2, 8), ("kb/cut.pdf", False, None, None)]
-    second = ingest({"cut.pdf": pdf("mended"), "sub/ancient.pdf": pdf()})
-    assert second == ingest({}) == [*first, ("kb/sub/ancient.pdf", True, 0, 0)]
+    second = ingest({"cut.pdf": pdf("mended"), "sub/ancient é 10:30.pdf": pdf()})
+    assert second == ingest({}) == [*first, ("kb/sub/ancient é 10:30.pdf", True, 0, 0)]
+
+
+def test_a_large_document_is_chunked_by_several_tasks(warehouse, arrive, frame, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    pages = arrive("pdf_pages", *((sha256("big.pdf"), n, "text", 4, at()) for n in range(200)))
+    chunks = chunk_new_pages(warehouse, pages, frame("stored_files", [("big.pdf",)]))
+    assert rows_of(chunks, "page_num", "file_name") == [(n, "big.pdf") for n in range(200)]
+    assert chunks.selectExpr("input_file_name()").distinct().count() >= 4
 
 
 def test_pages_are_chunked_once_per_arrival(reopen, arrive, frame):
