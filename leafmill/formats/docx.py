@@ -3,29 +3,29 @@
 import io
 import posixpath
 import re
+import warnings
 import zipfile
 from xml.etree import ElementTree
 
-from leafmill.formats.model import Picture
+from leafmill.formats.model import ConversionLoss, Picture
 from leafmill.formats.raster import identify
 
 _WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 _PICTURE = "{http://schemas.openxmlformats.org/drawingml/2006/main}blip"
 _PICTURE_LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}embed"
 _SEPARATORS = {f"{_WORD}p": "\n", f"{_WORD}br": "\n", f"{_WORD}cr": "\n", f"{_WORD}tab": "\t"}
-_MAX_UNPACKED_BYTES = 1 << 30
 
 _PRINTED_LINE = re.compile(r"\S.{0,94}(?!\S)|\S+")
 _LINES_PER_PAGE = 54
 
 
-def read_docx(content: bytes) -> tuple[str, list[Picture]]:
+def read_docx(content: bytes, max_unpacked_bytes: int = 1 << 30) -> tuple[str, list[Picture]]:
     """The text, one paragraph or table cell per line, and the pictures, in document order.
 
-    Raises unless the bytes are an intact DOCX package.
+    Raises unless the bytes are an intact DOCX package within ``max_unpacked_bytes``.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
-        if sum(part.file_size for part in package.infolist()) > _MAX_UNPACKED_BYTES:
+        if sum(part.file_size for part in package.infolist()) > max_unpacked_bytes:
             raise ValueError("the package is too large to unpack")
         if damaged := package.testzip():
             raise ValueError(f"the package's part {damaged} is damaged")
@@ -48,8 +48,17 @@ def _linked_parts(package: zipfile.ZipFile) -> dict[str, str]:
 
 
 def convert_text_only(content: bytes, _extension: str = "docx") -> bytes:
-    """Stand-in converter: the document's text on letter pages, without layout or pictures."""
-    lines = _PRINTED_LINE.findall(read_docx(content)[0].replace("\t", " "))
+    """Stand-in converter: the document's text on letter pages, without layout or pictures.
+
+    Its one font draws only Western letters. Lines with others state their true text beside what
+    is drawn, so they can still be extracted and searched. Both losses raise a ``ConversionLoss``.
+    """
+    text, pictures = read_docx(content)
+    if pictures:
+        warnings.warn(f"pictures left out: {len(pictures)}", ConversionLoss)
+    if undrawn := len(text) - len(text.encode("cp1252", "ignore")):
+        warnings.warn(f"characters drawn as question marks: {undrawn}", ConversionLoss)
+    lines = _PRINTED_LINE.findall(text.replace("\t", " "))
     starts = range(0, max(len(lines), 1), _LINES_PER_PAGE)
     kids = " ".join(f"{4 + 2 * page} 0 R" for page in range(len(starts)))
     objects = [
@@ -58,10 +67,7 @@ def convert_text_only(content: bytes, _extension: str = "docx") -> bytes:
         "<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>",
     ]
     for start in starts:
-        shown = "".join(
-            f"<{line.encode('cp1252', 'replace').hex()}> Tj T*\n"
-            for line in lines[start : start + _LINES_PER_PAGE]
-        )
+        shown = "".join(map(_shown_line, lines[start : start + _LINES_PER_PAGE]))
         drawing = f"BT /F1 10 Tf 12 TL 54 720 Td\n{shown}ET"
         objects += [
             "<< /Type /Page /Parent 2 0 R /Resources << /Font << /F1 3 0 R >> >>"
@@ -71,6 +77,14 @@ def convert_text_only(content: bytes, _extension: str = "docx") -> bytes:
     return _pdf_file(objects)
 
 
+def _shown_line(line: str) -> str:
+    drawn = line.encode("cp1252", "replace")
+    shown = f"<{drawn.hex()}> Tj"
+    if drawn.decode("cp1252") != line:
+        shown = f"/Span << /ActualText <feff{line.encode('utf-16-be').hex()}> >> BDC {shown} EMC"
+    return f"{shown} T*\n"
+
+
 def _pdf_file(objects: list[str]) -> bytes:
     file, table = bytearray(b"%PDF-1.4\n"), ["0000000000 65535 f \n"]
     for number, body in enumerate(objects, start=1):

@@ -63,10 +63,25 @@ def decode_with_mupdf(content: bytes) -> Iterator[Page]:
             yield Page(page.number, page.rect.width, page.rect.height, page.get_text(), pictures)
 
 
-def render_with_mupdf(content: bytes, page: Page, dpi: int) -> bytes:
-    """A renderer that draws the page with PyMuPDF."""
-    with _open_with_mupdf(content) as document:
-        return document[page.number].get_pixmap(dpi=dpi).tobytes()
+class MupdfRenderer:
+    """A renderer that draws pages with PyMuPDF, and opens each file once for all its pages."""
+
+    def __init__(self):
+        self._content = self._document = None
+
+    def __call__(self, content: bytes, page: Page, dpi: int) -> bytes:
+        if content is not self._content:
+            self._content, self._document = content, _open_with_mupdf(content)
+        return self._document[page.number].get_pixmap(dpi=dpi).tobytes()
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+    def __repr__(self) -> str:
+        return "MupdfRenderer()"
+
+
+render_with_mupdf = MupdfRenderer()
 
 
 def _open_with_mupdf(content: bytes):

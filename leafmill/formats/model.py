@@ -31,6 +31,10 @@ class Page(NamedTuple):
     pictures: list[Picture]
 
 
+class ConversionLoss(UserWarning):
+    """What a converter warns with when its PDF lacks part of the document. Jobs record it."""
+
+
 # PDF bytes -> its pages in order.
 PdfDecoder = Callable[[bytes], Iterable[Page]]
 # PDF bytes, one of its pages, dots per inch -> PNG bytes without alpha.

@@ -1,10 +1,12 @@
-"""Image headers, and a stand-in page renderer."""
+"""Image headers, the pixels of plain grey images, and a stand-in page renderer."""
 
 import math
 import struct
 import zlib
 from fractions import Fraction
 
+import numpy as np
+
 from leafmill.formats.model import Page, Picture
 
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
@@ -27,6 +29,27 @@ def identify(data: bytes) -> Picture:
     return Picture(data, "bin", 0, 0)
 
 
+def grey_pixels(data: bytes, max_pixels: int = 1 << 26) -> np.ndarray:
+    """The rows of an 8-bit grey PNG without interlacing or row filters. Others raise ValueError."""
+    _, kind, width, height, *_ = identify(data)
+    if kind != "png" or data[24:29] != bytes([8, 0, 0, 0, 0]):
+        raise ValueError("not an 8-bit grey PNG")
+    if min(width, height) < 1 or width * height > max_pixels:
+        raise ValueError("the image has no pixels or too many")
+    at, packed = len(_PNG_SIGNATURE), bytearray()
+    while at + 8 <= len(data):
+        length, name = struct.unpack_from(">I4s", data, at)
+        packed += data[at + 8 : at + 8 + length] if name == b"IDAT" else b""
+        at += length + 12
+    try:
+        lines = zlib.decompressobj().decompress(packed, (width + 1) * height)
+    except zlib.error as error:
+        raise ValueError("the image is damaged") from error
+    if len(lines) < (width + 1) * height or any(lines[:: width + 1]):
+        raise ValueError("the image is cut short or uses row filters")
+    return np.frombuffer(lines, np.uint8).reshape(height, width + 1)[:, 1:]
+
+
 def render_blank_page(_content: bytes, page: Page, dpi: int) -> bytes:
     """Stand-in renderer: a white PNG of the page's exact pixel size, with nothing drawn on it."""
     width, height = (

@@ -23,14 +23,13 @@ _TOKEN = re.compile(
 _STRING_SPECIAL = re.compile(rb"\\([0-7]{1,3})|\\(\r\n|.)|[()]", re.DOTALL)
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 _INHERITED = ("Resources", "MediaBox", "Rotate")
-_MAX_DRAWING_BYTES = 1 << 30
 
 
 class _Link(NamedTuple):
     number: int
 
 
-def decode_simple_pdf(content: bytes) -> Iterator[Page]:
+def decode_simple_pdf(content: bytes, max_drawing_bytes: int = 1 << 30) -> Iterator[Page]:
     """The pages in reading order. Raises for files that are not PDF, cut short or encrypted."""
     file = _File(content)
     catalog = file.resolve(file.trailer["Root"])
@@ -39,7 +38,7 @@ def decode_simple_pdf(content: bytes) -> Iterator[Page]:
         size = (abs(right - left), abs(top - bottom))
         if file.resolve(page.get("Rotate", 0)) % 180:
             size = size[::-1]
-        text, corners = _shown(file.drawing(page))
+        text, corners = _shown(file.drawing(page, max_drawing_bytes))
         boxes = {name: _box((points - (left, top)) * (1, -1)) for name, points in corners.items()}
         yield Page(number, *size, text, file.pictures(page, boxes))
 
@@ -99,7 +98,7 @@ class _File:
     def resources(self, page: dict, kind: str) -> dict:
         return self.resolve(self.resolve(page.get("Resources", {})).get(kind, {}))
 
-    def drawing(self, page: dict) -> bytes:
+    def drawing(self, page: dict, max_bytes: int) -> bytes:
         fonts = map(self.resolve, self.resources(page, "Font").values())
         if any(font.get("Subtype") == "Type0" for font in fonts):
             raise ValueError("the PDF uses composite fonts")
@@ -109,7 +108,7 @@ class _File:
             _, filters, data = self.stream(link)
             if filters not in ([], ["FlateDecode"]):
                 raise ValueError(f"the PDF uses the filters {filters}")
-            parts.append(_inflate(data) if filters else data)
+            parts.append(_inflate(data, max_bytes) if filters else data)
         return b"\n".join(parts)
 
     def pictures(self, page: dict, boxes: dict) -> list[Picture]:
@@ -126,9 +125,9 @@ class _File:
         return list(found.values())
 
 
-def _inflate(data: bytes) -> bytes:
+def _inflate(data: bytes, max_bytes: int) -> bytes:
     inflater = zlib.decompressobj()
-    drawing = inflater.decompress(data, _MAX_DRAWING_BYTES)
+    drawing = inflater.decompress(data, max_bytes)
     if not inflater.eof:
         raise ValueError("a content stream is cut short or too large")
     return drawing
@@ -182,7 +181,7 @@ def _literal_string(data: bytes, at: int) -> tuple[bytes, int]:
 
 def _shown(drawing: bytes) -> tuple[str, dict[str, np.ndarray]]:
     """A page's lines of text, and the corners of each picture where it is first drawn."""
-    lines, line_is_open = [], False
+    lines, line_is_open, stated = [], False, None
     corners, matrix, saved = {}, np.identity(3), []
     values, word, at = _statement(drawing, 0)
     while word:
@@ -190,10 +189,14 @@ def _shown(drawing: bytes) -> tuple[str, dict[str, np.ndarray]]:
             line_is_open = False
         if word in (b"Tj", b"TJ", b"'", b'"'):
             if not line_is_open:
-                lines.append(bytearray())
+                lines.append("")
             pieces = values[-1] if word == b"TJ" else values[-1:]
-            lines[-1] += b"".join(piece for piece in pieces if isinstance(piece, bytes))
-            line_is_open = True
+            drawn = b"".join(piece for piece in pieces if isinstance(piece, bytes))
+            lines[-1] += drawn.decode("cp1252", "replace") if stated is None else stated
+            line_is_open, stated = True, stated and ""
+        elif word in (b"BDC", b"EMC"):
+            actual = values[-1].get("ActualText") if values and type(values[-1]) is dict else None
+            stated = actual.decode("utf-16") if actual and actual[:2] == b"\xfe\xff" else None
         elif word == b"q":
             saved.append(matrix)
         elif word == b"Q" and saved:
@@ -204,7 +207,7 @@ def _shown(drawing: bytes) -> tuple[str, dict[str, np.ndarray]]:
             unit_square = [[0, 0, 1], [0, 1, 1], [1, 0, 1], [1, 1, 1]]
             corners.setdefault(values[0], unit_square @ matrix[:, :2])
         values, word, at = _statement(drawing, at)
-    return "".join(line.decode("cp1252", "replace") + "\n" for line in lines), corners
+    return "".join(line + "\n" for line in lines), corners
 
 
 def _box(points: np.ndarray) -> tuple[int, int, int, int]:

@@ -39,7 +39,7 @@ def convert_word_files(
 
     A failure concerns only its file. A PDF appears whole or not at all, so the target tree is
     the record of progress and a restart converts only what is missing. Stores the tables
-    ``conversion_outcomes`` and ``conversion_summary``.
+    ``conversion_outcomes``, which also has each file's ``loss``, and ``conversion_summary``.
     """
     spark = warehouse.spark
     files, existing = run_together(

@@ -1,7 +1,7 @@
 """From folders of PDFs through the bronze, silver and gold tables to searchable items.
 
 Every table is replaced as a whole from inputs that a rerun reproduces, so a run that stopped at
-any layer is simply started again.
+any layer is simply started again. It decodes nothing that the stopped run had stored.
 """
 
 import logging
@@ -19,12 +19,13 @@ from leafmill.functions.images import IMAGE_KINDS
 from leafmill.functions.paths import StorageHosts
 from leafmill.functions.text import window_step
 from leafmill.operators import extraction, layers
-from leafmill.runtime.scratch import materialize
 from leafmill.runtime.session import run_together
 from leafmill.sources.files import Folder, read_binary_files
 from leafmill.sources.sinks import export_binaries
 from leafmill.sources.warehouse import Warehouse
 
+LAYERS = ("silver", "gold")
+
 log = logging.getLogger(__name__)
 
 
@@ -45,23 +46,17 @@ class DocumentSettings:
 
 
 def process_pdf_folders(
-    warehouse: Warehouse,
-    roots: Sequence[Folder],
-    settings: DocumentSettings,
-    list_in_tasks: bool = False,
+    warehouse: Warehouse, roots: Sequence[Folder], settings: DocumentSettings
 ) -> DataFrame:
     """Run the whole job and return the table ``gold_pdf_items_unified``."""
-    return process_pdfs(warehouse, ingest_pdfs(warehouse, roots, list_in_tasks), settings)
+    return process_pdfs(warehouse, ingest_pdfs(warehouse, roots), settings)
 
 
-def ingest_pdfs(
-    warehouse: Warehouse, roots: Sequence[Folder], list_in_tasks: bool = False
-) -> DataFrame:
+def ingest_pdfs(warehouse: Warehouse, roots: Sequence[Folder]) -> DataFrame:
     """Store every PDF that ``read_binary_files`` finds below the roots as ``bronze_pdf_bin``."""
-    scan = partial(read_binary_files, warehouse.spark, list_in_tasks=list_in_tasks)
-    found = run_together(warehouse.spark, *(partial(scan, root) for root in roots))
-    files = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), found)
-    return store_pdfs(warehouse, files)
+    spark = warehouse.spark
+    found = run_together(spark, *(partial(read_binary_files, spark, root) for root in roots))
+    return store_pdfs(warehouse, reduce(DataFrame.union, found))
 
 
 def store_pdfs(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -93,26 +88,81 @@ def store_bronze(
 
 def process_pdfs(warehouse: Warehouse, pdfs: DataFrame, settings: DocumentSettings) -> DataFrame:
     """Carry the rows of ``bronze_pdf_bin`` through all layers, and export their images."""
-    store, hosts = settings.image_store, settings.hosts
-    parts = materialize(
-        extraction.decode_pdfs(pdfs, settings.decoder, renderer=settings.renderer, dpi=settings.dpi)
-    )
-    store_bronze(warehouse, parts)
+    store, parts = settings.image_store, _decoded_parts(warehouse, pdfs, settings)
     # The decoded rows still have their file's path, so silver needs no join.
+    pages, images = extraction.page_rows(parts), extraction.image_rows(parts)
+    files = images.withColumn("relative_path", layers.image_store_path())
+    # The files come before the gold tables, so that no published link is dead.
+    written, *_ = run_together(
+        warehouse.spark,
+        lambda: export_binaries(files, store, "relative_path", "image_bytes"),
+        lambda: store_bronze(warehouse, parts),
+        lambda: _store_silver(warehouse, pages, images, settings),
+    )
+    log.info("wrote %d images", written)
+    return rebuild_layers(warehouse, settings, start="gold")
+
+
+def _decoded_parts(warehouse: Warehouse, pdfs: DataFrame, settings: DocumentSettings) -> DataFrame:
+    """The table ``decoded_pdf_parts``, made anew unless the same engines made it of these files."""
+    engines = (settings.decoder, settings.renderer, settings.dpi)
+    files = pdfs.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "content"))).first()
+    origin = repr([*files, *(getattr(engine, "__qualname__", engine) for engine in engines)])
+    if warehouse.exists("decoded_pdf_parts"):
+        stored = warehouse.read("decoded_pdf_parts")
+        if stored.select("origin").first() == (origin,):
+            return stored
+    decoder, renderer, dpi = engines
+    parts = extraction.decode_pdfs(pdfs, decoder, renderer=renderer, dpi=dpi)
+    return warehouse.overwrite("decoded_pdf_parts", parts.withColumn("origin", F.lit(origin)))
+
+
+def rebuild_layers(
+    warehouse: Warehouse, settings: DocumentSettings, start: str = "silver"
+) -> DataFrame:
+    """Replace the tables from the layer ``start`` on, each from the stored layer before it.
+
+    No PDF is read. Use it after a change of the links or, from ``gold``, of the chunk size.
+    Returns the table ``gold_pdf_items_unified``.
+    """
+    if start not in LAYERS:
+        raise ValueError(f"the layer to start at must be one of {LAYERS}")
+    if start == "silver":
+        link = partial(layers.with_file_path, files=warehouse.read("bronze_pdf_bin", ["path"]))
+        pages, images = map(warehouse.read, ("bronze_pdf_pages", "bronze_pdf_images"))
+        _store_silver(warehouse, link(pages), link(images), settings)
+    pages, images = map(warehouse.read, ("silver_pdf_pages", "silver_pdf_images"))
+    chunks = layers.text_items(pages, settings.chunk_length, settings.chunk_overlap)
+    return publish_items(warehouse, chunks, layers.image_items(images))
+
+
+def _store_silver(
+    warehouse: Warehouse, pages: DataFrame, images: DataFrame, settings: DocumentSettings
+) -> None:
+    root, hosts = settings.image_store.address, settings.hosts
     warehouse.overwrite_all(
-        silver_pdf_pages=layers.enrich_pages(extraction.page_rows(parts), hosts),
-        silver_pdf_images=layers.enrich_images(extraction.image_rows(parts), store.address, hosts),
+        silver_pdf_pages=layers.enrich_pages(pages, hosts),
+        silver_pdf_images=layers.enrich_images(images, root, hosts),
     )
 
-    # The files come before the gold tables, so that no published link is dead.
-    silver_images = warehouse.read("silver_pdf_images")
-    files = silver_images.withColumn("relative_path", layers.image_store_path())
-    log.info("wrote %d images", export_binaries(files, store, "relative_path", "image_bytes"))
 
-    chunks = layers.text_items(
-        warehouse.read("silver_pdf_pages"), settings.chunk_length, settings.chunk_overlap
+def layer_counts(warehouse: Warehouse) -> DataFrame:
+    """Per document: its ``pdf_url``, and its rows in the stored silver and gold tables."""
+    one = F.lit(1)
+    amounts = {
+        "silver_pdf_pages": {"silver_pages": one},
+        "silver_pdf_images": {"silver_images": one},
+        "gold_pdf_text_chunks": {"text_chunks": one, "chunk_length": F.length("content")},
+        "gold_pdf_image_items": {"image_items": one},
+        "gold_pdf_items_unified": {"unified_items": one},
+    }
+    tables = (
+        warehouse.read(table).withColumns(counted).select("doc_id", "pdf_url", *counted)
+        for table, counted in amounts.items()
     )
-    return publish_items(warehouse, chunks, layers.image_items(silver_images))
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)
+    sums = (F.sum(name).alias(name) for counted in amounts.values() for name in counted)
+    return rows.groupBy("doc_id", "pdf_url").agg(*sums).fillna(0)
 
 
 def publish_items(warehouse: Warehouse, chunks: DataFrame, image_items: DataFrame) -> DataFrame:

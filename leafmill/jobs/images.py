@@ -10,6 +10,7 @@ from leafmill.functions.images import upload_path
 from leafmill.functions.paths import relative_path
 from leafmill.operators.layers import IMAGE_DESCRIPTION, image_store_path
 from leafmill.operators.ranking import first_per_group
+from leafmill.runtime.balancing import screen
 from leafmill.sources.files import Folder, list_files, read_contents
 from leafmill.sources.sinks import export_binaries, upload_blobs
 from leafmill.sources.warehouse import Warehouse
@@ -42,13 +43,21 @@ def export_images(warehouse: Warehouse, images: DataFrame, store: Folder) -> Exp
     lost = warehouse.overwrite(
         "images_without_path", images.where(~has_path).select(*IMAGE_DESCRIPTION)
     )
-    files = first_per_group(images.where(has_path), ["relative_path"], [F.desc("image_id")])
+    files = one_image_per_path(images.where(has_path))
     written = export_binaries(files, store, "relative_path", "image_bytes")
     report = ExportReport(written, lost.count())
     log.info("wrote %d images; %d had no path", *report)
     return report
 
 
+def one_image_per_path(images: DataFrame) -> DataFrame:
+    """The image with the greatest id for each ``relative_path``. Only rivals are shuffled."""
+    clashes = images.groupBy("relative_path").count().where(F.col("count") > 1)
+    rivals = screen(images, clashes, "relative_path")
+    winners = first_per_group(rivals, ["relative_path"], [F.desc("image_id")])
+    return screen(images, clashes, "relative_path", "left_anti").unionByName(winners)
+
+
 def verify_export(images: DataFrame, store: Folder) -> DataFrame:
     """Size and hash of every file in the store as read back, and how many rows have its path."""
     expected = _exportable(images).groupBy("relative_path").agg(F.count("*").alias("source_rows"))

@@ -1,14 +1,15 @@
 """Planning and carrying out the conversion of Word files to PDF in a mirrored tree."""
 
+import warnings
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.formats.docx import convert_text_only
-from leafmill.formats.model import Converter
+from leafmill.formats.model import ConversionLoss, Converter
 from leafmill.functions.paths import has_extension, target_path
-from leafmill.runtime.balancing import spread_files
+from leafmill.runtime.balancing import screen, spread_files
 from leafmill.runtime.tasks import Record, describe_failure, map_records, time_limit
 from leafmill.sources.blob_store import BlobStore
 from leafmill.sources.files import Folder
@@ -71,6 +72,16 @@ def stale_conversions(sources: DataFrame, existing: DataFrame) -> DataFrame:
     )
 
 
+def with_needed_contents(plan: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``content`` from ``files`` to the sources whose target is missing.
+
+    The bytes of the other files are dropped where they are read, before any shuffle.
+    """
+    needed = plan.where(~F.col("target_existed"))
+    contents = screen(files.select("source_path", "content"), needed, "source_path")
+    return plan.join(contents, "source_path", "left")
+
+
 def convert_documents(
     plan: DataFrame,
     source: Folder | None,
@@ -81,6 +92,7 @@ def convert_documents(
 ) -> DataFrame:
     """Write the PDFs of a plan, and give each source a ``status`` and, on failure, an ``error``.
 
+    ``loss`` is what the converter has warned that it left out.
     Tasks fetch the bytes from ``source``, or without it take them from the ``content`` column.
     Sources that share a target, such as ``a.doc`` and ``a.docx``, meet in one task and take turns
     in path order; there are at most 24, one per spelling of the extensions. The work happens
@@ -98,18 +110,20 @@ def convert_documents(
             try:
                 if sources:
                     content = sources.read(path.removeprefix(source.address))
-                with time_limit(seconds_per_file):
+                with time_limit(seconds_per_file), warnings.catch_warnings(record=True) as noted:
+                    warnings.simplefilter("always", ConversionLoss)
                     pdf = _checked_pdf(converter, content, path.rpartition(".")[2].lower())
                 targets.write(file["target_path"].removeprefix(target.address), pdf)
             except Exception as error:
                 yield {**file, "status": "failed", "error": describe_failure(error)}
             else:
                 last_written = file["target_path"]
-                yield {**file, "status": "converted"}
+                losses = (str(note.message) for note in noted if note.category is ConversionLoss)
+                yield {**file, "status": "converted", "loss": "; ".join(losses) or None}
 
     turns = spread_files(plan, "target_path").sortWithinPartitions("target_path", "source_path")
     kept = ["source_path", "target_path", "target_existed"]
-    return map_records(turns, convert, "status string, error string", keep=kept)
+    return map_records(turns, convert, "status string, error string, loss string", keep=kept)
 
 
 def _checked_pdf(converter: Converter, content: bytes | None, extension: str) -> bytes:

@@ -5,10 +5,11 @@ that its engine cannot read gives one row with an ``error`` and nothing else; an
 not installed stops the job, since no file is to blame for that.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leafmill.formats.docx import read_docx
 from leafmill.formats.model import Page, PageRenderer, PdfDecoder, Picture
@@ -19,7 +20,7 @@ from leafmill.functions.images import EMBEDDED, PAGE_RENDER, image_id, image_mim
 from leafmill.functions.paths import file_name, is_hidden
 from leafmill.functions.text import normalize_whitespace
 from leafmill.runtime.balancing import spread
-from leafmill.runtime.tasks import MAX_ROW_BYTES, Record, describe_failure, map_records
+from leafmill.runtime.tasks import Record, describe_failure, map_records
 
 RENDER_DPI = 150
 
@@ -29,10 +30,8 @@ _PDF_PART = f"""
     kind string, page_num int, page_text_raw string, position int, object_number long,
     {_IMAGE_FIELDS}, error string
 """
-_DOCUMENT_CONTENT = f"""
-    file_format string, content_text string,
-    images array<struct<page_number int, box array<int>, {_IMAGE_FIELDS}>>, error string
-"""
+_DOCUMENT_FIELDS = "file_format string, image_count int, image_pixels long, error string"
+_PLACED_IMAGE_FIELDS = f"ordinal int, page_number int, box array<int>, {_IMAGE_FIELDS}"
 
 
 def identify_files(files: DataFrame) -> DataFrame:
@@ -140,42 +139,63 @@ def unreadable_files(parts: DataFrame) -> DataFrame:
 
 
 def extract_document_content(
-    files: DataFrame, decoder: PdfDecoder = decode_simple_pdf
+    files: DataFrame,
+    decoder: PdfDecoder = decode_simple_pdf,
+    docx_reader: Callable[[bytes], tuple[str, list[Picture]]] = read_docx,
 ) -> DataFrame:
-    """Replace each file's ``content`` by ``file_format``, ``content_text`` and ``images``.
+    """Decode each file into one row for its text and one row for each of its images.
 
-    The format, PDF or DOCX, is told from the bytes and not from the name.
+    The format, PDF or DOCX, is told from the bytes and not from the name. Store the result, then
+    split it with ``extracted_documents`` and ``extracted_images``.
     """
 
-    def content_of(content: bytes) -> Record:
+    def parts_of(content: bytes) -> Iterator[Record]:
         if content.startswith(b"PK"):
-            file_format, (text, pictures) = "docx", read_docx(content)
-            placed = [(None, picture) for picture in pictures]
+            file_format, pages = "docx", [Page(None, 0, 0, *docx_reader(content))]
         elif content.startswith(b"%PDF-"):
             file_format, pages = "pdf", list(decoder(content))
-            text = "\n".join(page.text for page in pages)
-            placed = [(page.number, picture) for page in pages for picture in page.pictures]
         else:
             raise ValueError("neither a PDF file nor a DOCX package")
-        if sum(len(picture.data) for _, picture in placed) + len(text) > MAX_ROW_BYTES:
-            raise ValueError("the file's content is too large for one row")
-        images = [
-            {"page_number": number, "box": picture.box, **_image_fields(picture)}
-            for number, picture in placed
-        ]
-        return {"file_format": file_format, "content_text": text, "images": images}
+        placed = [(page, picture) for page in pages for picture in page.pictures]
+        yield {
+            "file_format": file_format,
+            "text": "\n".join(page.text for page in pages),
+            "image_count": len(placed),
+            "image_pixels": min(sum(one.width * one.height for _, one in placed), 2**63 - 1),
+        }
+        for ordinal, (page, picture) in enumerate(placed):
+            place = {"ordinal": ordinal, "page_number": page.number, "box": picture.box}
+            yield {**place, "text": page.text, **_image_fields(picture)}
 
     def extract(records: Iterator[Record]) -> Iterator[Record]:
         for file in records:
             try:
-                file |= content_of(_take_content(file))
+                parts = list(parts_of(_take_content(file)))
             except Exception as error:
-                file["error"] = _blame_file(error)
-            yield file
+                parts = [{"error": _blame_file(error)}]
+            yield from (file | part for part in parts)
 
+    added = f"text string, {_DOCUMENT_FIELDS}, {_PLACED_IMAGE_FIELDS}"
     kept = files.drop("content", "read_error").columns
-    extracted = map_records(spread(files), extract, _DOCUMENT_CONTENT, keep=kept)
-    return extracted.withColumn("content_text", normalize_whitespace("content_text"))
+    return map_records(spread(files), extract, added, keep=kept)
+
+
+def extracted_documents(content: DataFrame) -> DataFrame:
+    """One row per file: its ``file_format``, ``content_text`` and image totals, or an ``error``."""
+    return (
+        content.where(F.col("ordinal").isNull())
+        .withColumn("content_text", normalize_whitespace("text"))
+        .drop("text", *StructType.fromDDL(_PLACED_IMAGE_FIELDS).names)
+    )
+
+
+def extracted_images(content: DataFrame) -> DataFrame:
+    """One row per image, with the text of its page or Word file as ``surrounding_text``."""
+    return (
+        content.where(F.col("ordinal").isNotNull())
+        .withColumnRenamed("text", "surrounding_text")
+        .drop(*StructType.fromDDL(_DOCUMENT_FIELDS).names)
+    )
 
 
 def _blame_file(error: Exception) -> str:

@@ -11,7 +11,8 @@ from leafmill.functions.ids import document_id, item_id
 from leafmill.functions.images import image_path
 from leafmill.functions.paths import StorageHosts, file_name, storage_url
 from leafmill.functions.text import chunk_text, normalize_whitespace
-from leafmill.runtime.balancing import lookup_join
+from leafmill.runtime.balancing import fits_broadcast, lookup_join, salted_join
+from leafmill.runtime.scratch import materialize
 
 CHUNK_LENGTH = 1200
 CHUNK_OVERLAP = 150
@@ -26,8 +27,16 @@ def file_paths(files: DataFrame) -> DataFrame:
 
 
 def with_file_path(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the ``path`` of each row's document, or null if no file has that ``doc_id``."""
-    return lookup_join(rows, file_paths(files), "doc_id", "left")
+    """Add the ``path`` of each row's document, or null if no file has that ``doc_id``.
+
+    The size of a file table says little about the size of its paths, so those are stored by
+    themselves unless they are surely small. A stream then does not hash them again in every batch.
+    """
+    paths = file_paths(files)
+    paths = paths if fits_broadcast(paths) else materialize(paths)
+    if rows.isStreaming:
+        return salted_join(rows, paths, "doc_id", F.col("page_num"), "left")
+    return lookup_join(rows, paths, "doc_id", "left")
 
 
 def image_store_path() -> Column:

@@ -41,7 +41,9 @@ def stale_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_run_summary(spark: SparkSession, data_dir: str, max_failed: int = 0) -> DataFrame:
     """Convert what is missing into a scratch tree, and check the outcomes per top folder."""
-    plan = conversion.mark_existing_targets(_sources(spark, data_dir), _targets(spark, data_dir))
+    sources = _sources(spark, data_dir)
+    decided = conversion.mark_existing_targets(sources.drop("content"), _targets(spark, data_dir))
+    plan = conversion.with_needed_contents(materialize(decided), sources)
     target = Folder(scratch_folder(spark), site.PDF_ROOT)
     outcomes = materialize(conversion.convert_documents(plan, source=None, target=target))
     folder = F.regexp_extract(relative_path("source_path", site.OFFICE_ROOT), "^([^/]*)/", 1)

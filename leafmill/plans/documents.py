@@ -3,6 +3,7 @@
 A document's id is the SHA-256 of its file's path, and pages count from 0.
 """
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,13 @@ from leafmill.functions.ids import sha256_text, stable_id
 from leafmill.functions.images import EMBEDDED, PAGE_RENDER, fit_image_size
 from leafmill.functions.paths import StorageHosts, file_name
 from leafmill.jobs.current_chunks import merge_page_load
-from leafmill.jobs.documents import publish_items, store_bronze
+from leafmill.jobs.documents import (
+    DocumentSettings,
+    layer_counts,
+    publish_items,
+    rebuild_layers,
+    store_bronze,
+)
 from leafmill.jobs.images import export_images, upload_images, verify_export
 from leafmill.operators import audits, extraction, layers, words
 from leafmill.operators.passages import split_passages
@@ -92,10 +99,11 @@ def bronze_page_render(
     data_dir: str,
     renderer: PageRenderer = render_blank_page,
     dpi: int = extraction.RENDER_DPI,
+    decoder: PdfDecoder = decode_simple_pdf,
 ) -> DataFrame:
     """Store a PNG of each PDF page as ``bronze_pdf_images``, so that scans and charts are kept."""
     stored = _store_bronze_images(
-        spark, data_dir, PAGE_RENDER, pictures=False, renderer=renderer, dpi=dpi
+        spark, data_dir, PAGE_RENDER, decoder=decoder, pictures=False, renderer=renderer, dpi=dpi
     )
     return stored.select("*", _n_bytes()).drop("image_bytes")
 
@@ -144,6 +152,26 @@ def gold_unified_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def layers_from_bronze(
+    spark: SparkSession, data_dir: str, chunk_length: int = 2000, chunk_overlap: int = 200
+) -> DataFrame:
+    """Build silver and gold from the bronze datasets, then gold again with another chunk size.
+
+    No PDF is decoded. Returns each document's number of rows in the five tables.
+    """
+    warehouse = Warehouse.default(spark)
+    warehouse.attach(
+        bronze_pdf_bin=_files(spark, data_dir),
+        bronze_pdf_pages=_pages(spark, data_dir),
+        bronze_pdf_images=_images(spark, data_dir),
+    )
+    settings = DocumentSettings(Folder(site.IMAGE_ROOT), site.HOSTS)
+    rebuild_layers(warehouse, settings, start="silver")
+    resized = replace(settings, chunk_length=chunk_length, chunk_overlap=chunk_overlap)
+    rebuild_layers(warehouse, resized, start="gold")
+    return layer_counts(warehouse)
+
+
 def unified_items_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 unified items by id, which mixes documents and kinds, to check them by eye."""
     items = layers.unify_items(
@@ -213,28 +241,25 @@ def layer_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_content_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_content_extract(
+    spark: SparkSession, data_dir: str, decoder: PdfDecoder = decode_simple_pdf
+) -> DataFrame:
     """Text, metadata and image totals of each file in the office folder, or why it is unreadable.
 
-    The stored table ``document_content`` also has the images with their bytes and sizes.
+    The stored table ``document_content`` also has a row for each image, with its bytes and size.
     """
     files = _files(spark, data_dir).where(F.col("path").startswith(site.OFFICE_ROOT))
-    content = extraction.identify_files(extraction.extract_document_content(files))
-    pixels = F.aggregate(
-        "images",
-        F.lit(0).cast("long"),
-        lambda total, image: total + image["width"].cast("long") * image["height"],
-    )
+    content = extraction.identify_files(extraction.extract_document_content(files, decoder))
     stored = Warehouse.default(spark).overwrite("document_content", content)
-    return stored.select(
+    return extraction.extracted_documents(stored).select(
         F.col("doc_id").alias("document_id"),
         "file_name",
         "length",
         "modification_time",
         "file_format",
         "content_text",
-        F.array_size("images").alias("image_count"),
-        pixels.alias("image_pixels"),
+        "image_count",
+        "image_pixels",
         "error",
     )
 

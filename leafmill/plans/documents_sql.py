@@ -67,6 +67,19 @@ GOLD_UNIFIED_ITEMS = f"""{WITH_LAYERS}
     SELECT id, doc_id, page_num, 'image', NULL, image_url, pdf_url FROM image_items
 """
 
+LAYERS_FROM_BRONZE = f"""{WITH_LAYERS},
+    counted AS (
+        SELECT doc_id, pdf_url, 1 AS page FROM linked_pages
+        UNION ALL BY NAME SELECT doc_id, pdf_url, 1 AS image FROM linked_images
+        UNION ALL BY NAME SELECT doc_id, pdf_url, length(window_text) AS chunk
+        FROM ({windows("linked_pages", "page_text_raw", 2000, 200)})
+    )
+    SELECT doc_id, pdf_url, count(page) AS silver_pages, count(image) AS silver_images,
+           count(chunk) AS text_chunks, coalesce(sum(chunk), 0)::BIGINT AS chunk_length,
+           count(image) AS image_items, count(chunk) + count(image) AS unified_items
+    FROM counted GROUP BY ALL
+"""
+
 UNIFIED_ITEMS_PREVIEW = f"""
     SELECT row_number() OVER (ORDER BY id, content) - 1 AS position, *
     FROM ({GOLD_UNIFIED_ITEMS}) QUALIFY position < 20

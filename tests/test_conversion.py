@@ -11,7 +11,7 @@ from leafmill.jobs.documents import DocumentSettings
 from leafmill.plans.conversion import conversion_run_summary
 from leafmill.plans.site import HOSTS, IMAGE_ROOT, OFFICE_ROOT, PDF_ROOT
 from leafmill.sources.files import Folder
-from tests.building import at, docx, pdf, read_tree, write_tree
+from tests.building import at, docx, pdf, png, read_tree, write_tree
 from tests.comparing import rows_of
 from tests.odd_rows import write_datasets
 
@@ -105,6 +105,18 @@ def test_word_files_reach_the_items_after_a_stop(reopen, folders, tmp_path, stop
     assert rows_of(items, "content") == [("kept",), ("second",), ("top",)]
 
 
+def test_text_of_any_script_reaches_the_items_and_losses_are_noted(warehouse, tmp_path):
+    files = {"a.docx": docx("Привет 東京 😀", "café"), "b.docx": docx("x", pictures=[png(1, 1)])}
+    source, target = Folder(write_tree(tmp_path / "in", files)), Folder(str(tmp_path / "out"))
+    settings = DocumentSettings(Folder(str(tmp_path / "images"), IMAGE_ROOT), HOSTS, renderer=None)
+    items = process_word_folder(warehouse, source, target, settings)
+    assert rows_of(items, "content") == [("x",), ("Привет 東京 😀 café",)]
+    assert rows_of(warehouse.read("conversion_outcomes"), "loss") == [
+        ("characters drawn as question marks: 9",),
+        ("pictures left out: 1",),
+    ]
+
+
 def test_summary_per_folder(spark, tmp_path):
     files = [(OFFICE_ROOT + name, at(), 1, content) for name, content in SOURCES.items()]
     files += [(f"{PDF_ROOT}done/old.pdf", at(), 1), (f"{OFFICE_ROOT}v1.2/archived.doc", at(), 1)]

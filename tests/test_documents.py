@@ -3,13 +3,15 @@
 import importlib
 import random
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PythonException
 
 from leafmill.formats.model import Page, Picture
+from leafmill.formats.simple_pdf import decode_simple_pdf
 from leafmill.jobs.current_chunks import merge_page_load
-from leafmill.jobs.documents import DocumentSettings, process_pdf_folders
+from leafmill.jobs.documents import DocumentSettings, process_pdf_folders, rebuild_layers
 from leafmill.jobs.images import export_images, upload_images
 from leafmill.operators import extraction
 from leafmill.operators.passages import split_passages
@@ -139,6 +141,45 @@ def test_the_whole_job_survives_a_stop(reopen, tmp_path, stop_before_commit):
     assert warehouse.read("bronze_pdf_quarantine").count() == 2
 
 
+def test_restarts_and_rebuilds_call_no_decoder(reopen, tmp_path, stop_before_commit):
+    def decoder(content):
+        with open(calls, "a") as log:
+            log.write(".")
+        return decode_simple_pdf(content)
+
+    calls, roots = tmp_path / "calls", [Folder(write_tree(tmp_path / "in", {"a.pdf": pdf("abcd")}))]
+    settings = DocumentSettings(Folder(str(tmp_path / "images")), HOSTS, decoder, renderer=None)
+    stop_before_commit("silver_pdf_pages")
+    with pytest.raises(RuntimeError, match="stopped"):
+        process_pdf_folders(reopen(), roots, settings)
+    assert rows_of(process_pdf_folders(reopen(), roots, settings), "content") == [("abcd",)]
+    shorter = rebuild_layers(reopen(), replace(settings, chunk_length=2, chunk_overlap=0))
+    assert rows_of(shorter, "content") == [("ab",), ("cd",)] and calls.read_text() == "."
+
+    write_tree(tmp_path / "in", {"a.pdf": pdf("wxyz")})
+    assert rows_of(process_pdf_folders(reopen(), roots, settings), "content") == [("wxyz",)]
+
+
+def test_renders_and_content_use_a_supplied_decoder(spark, data_dir):
+    def decoder(_content):
+        return [Page(n, 72, 72, "any", [Picture(b"letterhead", "gif", 2, 3)]) for n in range(50)]
+
+    assert queries.bronze_page_render(spark, data_dir, decoder=decoder).count() == 3 * 50
+    content = queries.document_content_extract(spark, data_dir, decoder)
+    locked = content.where("file_name = 'locked.pdf'")
+    assert rows_of(locked, "image_count", "image_pixels") == [(50, 300)]
+
+
+def test_each_extracted_image_is_a_row_of_its_own(frame):
+    pages = [PdfPage([text], [(8, 6)]) for text in ("one", "two")]
+    content = extraction.extract_document_content(frame("content binary", [(pdf(*pages),)]))
+    images = extraction.extracted_images(content)
+    assert rows_of(images, "ordinal", "page_number", "surrounding_text", "image_bytes") == [
+        (0, 0, "one\n", jpeg(8, 6)),
+        (1, 1, "two\n", jpeg(8, 6)),
+    ]
+
+
 @pytest.mark.parametrize(("length", "overlap"), [(20, 3), (7, 5), (6, 0)])
 def test_passages_equal_windows_over_the_joined_pages(frame, length, overlap):
     rng = random.Random(length)

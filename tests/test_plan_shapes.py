@@ -1,14 +1,18 @@
 """The physical plans that keep the common queries cheap on large data."""
 
+import random
 import re
 
 import pytest
 
 from leafmill.cli import QUERIES
-from leafmill.operators import extraction, layers
+from leafmill.jobs.images import one_image_per_path
+from leafmill.operators import conversion, extraction, layers
 from leafmill.plans.site import HOSTS, IMAGE_ROOT
 from leafmill.sources.datasets import read_dataset
-from tests.comparing import plan_of
+from tests.building import at
+from tests.comparing import plan_of, rows_of
+from tests.odd_rows import write_datasets
 
 SHUFFLES = {
     "clean_lines": 0,
@@ -66,3 +70,26 @@ def test_pdf_bytes_reach_gold_without_a_shuffle(spark, data_root, as_if_large):
         layers.image_items(layers.enrich_images(extraction.image_rows(parts), IMAGE_ROOT, HOSTS)),
     )
     assert "Exchange" not in plan_of(items)
+
+
+def test_the_paths_of_a_few_large_files_are_broadcast(spark, frame, tmp_path):
+    files = [(f"{n}.pdf", at(), 1, random.Random(n).randbytes(1 << 20)) for n in range(40)]
+    stored = read_dataset(spark, write_datasets(tmp_path, {"stored_files": files}), "stored_files")
+    text = plan_of(layers.with_file_path(frame("pdf_images", [("doc",)]), stored))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
+def test_bytes_of_skipped_conversions_are_dropped_before_any_shuffle(frame, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = frame("source_path string, target_existed boolean", [("done", True), ("new", False)])
+    files = frame("source_path string, content binary", [("done", b"1"), ("new", b"2")])
+    filled = conversion.with_needed_contents(plan, files)
+    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin.*LeftSemi", plan_of(filled))
+    assert rows_of(filled, "source_path", "content") == [("done", None), ("new", b"2")]
+
+
+def test_only_images_that_share_a_path_are_shuffled(frame):
+    rows = [("shared", "a"), ("shared", "b"), ("own", "c")]
+    chosen = one_image_per_path(frame("relative_path string, image_id string", rows))
+    assert re.search(r"Union\n.*BroadcastHashJoin.*LeftAnti", plan_of(chosen))
+    assert rows_of(chosen) == [("own", "c"), ("shared", "b")]
