@@ -5,14 +5,13 @@ weights on the first call, so that each task loads them once.
 """
 
 import hashlib
-import zlib
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from leafmill.formats.raster import identify
 from leafmill.functions.text import TERM_CLASS
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.runtime.matrices import unit_rows
@@ -34,8 +33,8 @@ def find_terms(texts: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]
     )
 
 
-def encode_terms(texts: Sequence[str]) -> np.ndarray:
-    """The default text encoder: signed feature hashing (Weinberger et al., 2009), of length 1.
+def hash_terms(texts: Sequence[str]) -> np.ndarray:
+    """Signed feature hashing (Weinberger et al., 2009): whole numbers, which floats store exactly.
 
     The first four bytes of a term's SHA-256 choose its position and the fifth its sign.
     """
@@ -47,20 +46,19 @@ def encode_terms(texts: Sequence[str]) -> np.ndarray:
         weights=np.where(hashed["sign"] % 2, -1.0, 1.0),
         minlength=len(texts) * DIMENSIONS,
     )
-    return unit_rows(sums.reshape(len(texts), DIMENSIONS))
+    return sums.reshape(len(texts), DIMENSIONS)
 
 
-def encode_image_headers(images: Sequence[bytes]) -> np.ndarray:
-    """Stand-in image encoder that shares the space of ``encode_terms``.
+def encode_terms(texts: Sequence[str]) -> np.ndarray:
+    """The default text encoder: ``hash_terms`` scaled to length 1."""
+    return unit_rows(hash_terms(texts))
 
-    It puts what the header says into words, such as "large portrait png", and adds a checksum to
-    keep images apart. It sees no pixels: finding images by their content takes a real joint model.
-    """
-    return encode_terms([_describe(image) for image in images])
 
+class JointModel(NamedTuple):
+    """Encoders for texts and images whose vectors share one space.
+
+    Without an image encoder, an image gets the vector of the text that surrounds it.
+    """
 
-def _describe(image: bytes) -> str:
-    picture = identify(image)
-    size = "large" if max(picture.width, picture.height) >= 1000 else "small"
-    shape = ("portrait", "square", "landscape")[np.sign(picture.width - picture.height) + 1]
-    return f"{size} {shape} {picture.extension} {zlib.crc32(image):08x}"
+    text: TextEncoder = hash_terms
+    image: ImageEncoder | None = None

@@ -1,103 +1,164 @@
 """From a folder of Office and PDF files to passages and images in the search index."""
 
 import logging
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.encoders import ImageEncoder, TextEncoder, encode_image_headers, encode_terms
+from leafmill.encoders import JointModel
 from leafmill.formats.model import PdfDecoder
 from leafmill.formats.simple_pdf import decode_simple_pdf
+from leafmill.functions.ids import document_id
 from leafmill.jobs.search_index import SearchIndex
-from leafmill.operators import indexing
+from leafmill.operators import extraction, indexing
 from leafmill.operators.audits import NO_LIMIT, run_summary
 from leafmill.operators.embedding import embed_images, embed_text
-from leafmill.operators.extraction import extract_document_content, identify_files
+from leafmill.operators.search import entry_vectors, nearest_to_texts
 from leafmill.runtime.scratch import materialize
 from leafmill.runtime.session import run_together
 from leafmill.sources.files import Folder, list_files, read_contents
+from leafmill.sources.keyed_table import KeyedTable
 from leafmill.sources.sinks import export_binaries
 from leafmill.sources.warehouse import Warehouse
 
 _FILE_VERSION = "path string, modification_time timestamp, length long"
+_IMAGE_SIZES = ("width", "height", "fit_width", "fit_height", "resized")
 
 log = logging.getLogger(__name__)
 
 
-def index_folder(
-    warehouse: Warehouse,
-    source: Folder,
-    image_store: Folder,
-    text_encoder: TextEncoder = encode_terms,
-    image_encoder: ImageEncoder = encode_image_headers,
-    decoder: PdfDecoder = decode_simple_pdf,
-    max_failed: int = NO_LIMIT,
-    only_changed: bool = False,
-) -> DataFrame:
-    """Extract, split, embed and upsert every readable file, and describe its stored entries.
+@dataclass(frozen=True)
+class Indexer:
+    """Keeps the passages and images of the files in ``source`` in a warehouse's search index.
 
     Each image is written to ``image_store``, whose address begins its ``content_path``. Keys and
     paths derive from the file's path, so a rerun replaces entries and adds none twice. Failures
-    never stop the run; ``indexing_failures`` lists them and ``indexing_summary`` counts them.
-    ``indexed_image_sizes`` records the size of each image within the index's bounds.
-
-    With ``only_changed``, files that were indexed at their present time and length are left out.
+    never stop a run, and an unreadable file keeps the entries it had. Every run stores
+    ``indexing_failures``, ``indexing_summary``, ``images_set_aside`` for what the model rejects,
+    and ``indexed_image_sizes`` with the size of each image within the index's bounds.
     """
-    done = warehouse.keyed_table("indexed_files", _FILE_VERSION, ["path"])
-    listing = list_files(warehouse.spark, source)
-    if only_changed:
-        listing = listing.join(done.read(), listing.columns, "left_anti")
-    files = read_contents(listing, source)
-    documents = materialize(identify_files(extract_document_content(files, decoder)))
-    images = indexing.images_of(documents, image_store.address)
-    embedded = indexing.project_index(
-        embed_text(indexing.passages_of(documents), "content_text", text_encoder),
-        embed_images(images, "image_bytes", image_encoder),
-    )
-    stamp = {"sent_at": F.current_timestamp(), "update_id": F.xxhash64("content_id")}
-
-    updates, _, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(embedded.withColumns(stamp)),
-        lambda: export_binaries(images, image_store, "relative_path", "image_bytes"),
-        lambda: _record_run(warehouse, documents, images, max_failed),
-    )
-    index = SearchIndex(warehouse)
-    if index.exists():
-        # An upsert that also removes the entries which an edited file no longer has.
-        index.refresh_documents(updates)
-    else:
-        index.upsert(updates)
-    done.merge(documents.where(F.col("error").isNull()))
-    return _describe(index.entries(), updates)
-
-
-def _record_run(
-    warehouse: Warehouse, documents: DataFrame, images: DataFrame, max_failed: int
-) -> None:
-    status = F.when(F.col("error").isNull(), "indexed").otherwise("failed")
-    warehouse.overwrite_all(
-        indexing_failures=documents.dropna(subset="error").select("doc_id", "path", "error"),
-        indexing_summary=run_summary(
-            documents.withColumn("status", status), ["indexed", "failed"], max_failed=max_failed
-        ),
-        indexed_image_sizes=images.select(
-            "content_id", "content_path", "width", "height", "fit_width", "fit_height", "resized"
-        ),
-    )
-    log.info("extraction finished: %s", warehouse.read("indexing_summary").first().asDict())
-
-
-def _describe(entries: DataFrame, updates: DataFrame) -> DataFrame:
-    sized = entries.withColumn("embedding_size", F.size("content_embedding"))
-    return sized.join(updates.select("content_id", "item_type", "ordinal"), "content_id").select(
-        "content_id",
-        indexing.parent_document().alias("document_id"),
-        "item_type",
-        "ordinal",
-        "document_title",
-        "content_text",
-        "content_path",
-        "location_metadata.page_number",
-        "embedding_size",
-    )
+
+    warehouse: Warehouse
+    source: Folder
+    image_store: Folder
+    model: JointModel = JointModel()
+    decoder: PdfDecoder = decode_simple_pdf
+    max_failed: int = NO_LIMIT
+
+    def index(self, only_changed: bool = False) -> DataFrame:
+        """Replace the entries of every readable or emptied file, and describe the new ones.
+
+        With ``only_changed``, files indexed at their present time and length are left out.
+        """
+        listing = list_files(self.warehouse.spark, self.source)
+        if only_changed:
+            listing = listing.join(self._indexed_files().read(), listing.columns, "left_anti")
+        _, updates = self._refresh(listing)
+        return updates.where(indexing.update_problem().isNull()).select(
+            "content_id",
+            indexing.parent_document().alias("document_id"),
+            "item_type",
+            "ordinal",
+            "document_title",
+            "content_text",
+            "content_path",
+            "location_metadata.page_number",
+            F.size("content_embedding").alias("embedding_size"),
+        )
+
+    def sync(self) -> DataFrame:
+        """Like ``index``, but also remove the entries of all documents that have no file.
+
+        Returns for each document its ``path``, the ``action`` (``indexed``, ``removed`` or
+        ``unread``), its ``entries_before``, and its ``passages`` and ``images`` as stored now.
+        """
+        index, listing = SearchIndex(self.warehouse), list_files(self.warehouse.spark, self.source)
+        before = indexing.entries_per_document(
+            index.entries(), F.count("*").alias("entries_before")
+        )
+        before = materialize(before.drop("passages", "images"))
+        present = listing.select(document_id("path").alias("document_id"))
+        # A file that comes back must be indexed again, whatever its time and length.
+        done = self._indexed_files()
+        done.overwrite(done.matching(listing))
+        documents, _ = self._refresh(listing, before.join(present, "document_id", "left_anti"))
+
+        action = (
+            F.when(F.coalesce("length", F.lit(0)) == 0, "removed")
+            .when(F.col("error").isNull(), "indexed")
+            .otherwise("unread")
+        )
+        counts = ["entries_before", "passages", "images"]
+        return (
+            documents.withColumnRenamed("doc_id", "document_id")
+            .join(before, "document_id", "full")
+            .join(indexing.entries_per_document(index.entries()), "document_id", "left")
+            .select("document_id", "path", action.alias("action"), *counts)
+            .fillna(0, counts)
+        )
+
+    def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
+        """The ``k`` stored passages and images that best fit each ``(query_id, query_text)``."""
+        vectors = entry_vectors(SearchIndex(self.warehouse).entries())
+        hits = nearest_to_texts(vectors, queries, k, self.model.text)
+        return hits.select("query_id", "rank", "content_id", *indexing.entry_key_parts(), "score")
+
+    def _indexed_files(self) -> KeyedTable:
+        return self.warehouse.keyed_table("indexed_files", _FILE_VERSION, ["path"])
+
+    def _refresh(
+        self, listing: DataFrame, vanished: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Change the index in one step. Returns the extracted documents and their entries."""
+        store, now = self.image_store, F.lit(datetime.now(UTC))
+        files = extraction.identify_files(read_contents(listing, self.source))
+        content = materialize(extraction.extract_document_content(files, self.decoder))
+        documents = extraction.extracted_documents(content)
+        images = indexing.images_of(extraction.extracted_images(content), store.address)
+        entries = indexing.project_index(
+            embed_text(indexing.passages_of(documents), "content_text", self.model.text),
+            embed_images(images, self.model),
+        ).withColumns({"sent_at": now, "update_id": F.xxhash64("content_id")})
+        entries, _, _ = run_together(
+            self.warehouse.spark,
+            lambda: materialize(entries),
+            lambda: export_binaries(images, store, "relative_path", "image_bytes"),
+            lambda: self._record_run(documents, images),
+        )
+
+        settled = documents.where(F.col("error").isNull() | (F.col("length") == 0))
+        replaced = settled.select(F.col("doc_id").alias("document_id"))
+        if vanished is not None:
+            replaced = replaced.union(vanished.select("document_id"))
+        updates, rejected = entries.where("error IS NULL"), entries.where("error IS NOT NULL")
+        set_aside = rejected.select("content_id", "content_path", "error")
+        run_together(
+            self.warehouse.spark,
+            lambda: self._store(updates, replaced.withColumn("sent_at", now)),
+            lambda: self.warehouse.overwrite("images_set_aside", set_aside),
+        )
+        self._indexed_files().merge(settled)
+        return documents, updates
+
+    def _store(self, updates: DataFrame, indexings: DataFrame) -> None:
+        index = SearchIndex(self.warehouse)
+        if index.exists():
+            index.refresh_documents(updates, indexings)
+        else:
+            index.upsert(updates)
+
+    def _record_run(self, documents: DataFrame, images: DataFrame) -> None:
+        status = F.when(F.col("error").isNull(), "indexed").otherwise("failed")
+        outcomes = documents.withColumn("status", status)
+        self.warehouse.overwrite_all(
+            indexing_failures=documents.dropna(subset="error").select("doc_id", "path", "error"),
+            indexing_summary=run_summary(
+                outcomes, ["indexed", "failed"], max_failed=self.max_failed
+            ),
+            indexed_image_sizes=images.select("content_id", "content_path", *_IMAGE_SIZES),
+        )
+        log.info(
+            "extraction finished: %s", self.warehouse.read("indexing_summary").first().asDict()
+        )

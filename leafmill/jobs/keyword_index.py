@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafmill.jobs.search_index import SearchIndex, with_stamp
 from leafmill.operators import keywords
-from leafmill.runtime.scratch import materialize
+from leafmill.runtime.balancing import lookup_join
+from leafmill.runtime.scratch import materialize, release
 from leafmill.sources.warehouse import Warehouse
 
+_POSTINGS = "term string, content_id string, stamp long, length int, tf long"
 _MAX_PUSHED_TERMS = 1000
 
 
@@ -14,22 +17,33 @@ class KeywordIndex:
     """A table of postings sorted by term, of which a search reads only the parts for its terms."""
 
     def __init__(self, warehouse: Warehouse, name: str = "keyword_postings"):
-        self.warehouse = warehouse
-        self.name = name
+        self.table = warehouse.keyed_table(name, _POSTINGS, ["term", "content_id"])
 
     def build(self, entries: DataFrame) -> None:
         """Index the entries. Ranges also go by key, so a common term spans many files."""
-        postings = materialize(keywords.postings_of(entries))
+        postings = materialize(keywords.postings_of(with_stamp(entries), keep=["stamp"]))
         by_term = postings.repartitionByRange("term", "content_id").sortWithinPartitions("term")
-        self.warehouse.overwrite(self.name, by_term)
+        self.table.overwrite(by_term)
+        release(postings)
+
+    def follow(self, index: SearchIndex) -> None:
+        """Catch up with the updates of the search index whose entries this was built from.
+
+        Only the text of changed entries is read, and the postings change as a whole or not at all.
+        """
+        postings = self.table.read()
+        known = postings.where(F.col("term") == keywords.EVERY_ENTRY).select("content_id", "stamp")
+        new, outdated = index.changes_since(known)
+        removed = lookup_join(postings, outdated, "content_id", "left_semi")
+        self.table.merge(keywords.postings_of(new, keep=["stamp"]), removed)
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """The same hits as ``keyword_search``. A batch with very many terms scans all postings."""
-        postings, query_terms = self.warehouse.read(self.name), keywords.terms_of_queries(queries)
+        postings, query_terms = self.table.read(), keywords.terms_of_queries(queries)
         listed = query_terms.select("term").distinct().limit(_MAX_PUSHED_TERMS + 1).collect()
         if len(listed) > _MAX_PUSHED_TERMS:
             needed = keywords.needed_for(postings, query_terms)
         else:
             terms = [keywords.EVERY_ENTRY, *(row.term for row in listed)]
             needed = postings.where(F.col("term").isin(terms))
-        return keywords.rank_by_bm25(needed, query_terms, k)
+        return keywords.rank_by_bm25(needed.drop("stamp"), query_terms, k)

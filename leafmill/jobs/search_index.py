@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leafmill.operators.indexing import parent_document, update_problem
 from leafmill.operators.ranking import first_per_group
-from leafmill.runtime.balancing import lookup_join
+from leafmill.runtime.balancing import lookup_join, screen
 from leafmill.runtime.scratch import materialize
 from leafmill.runtime.session import run_together
 from leafmill.sources.datasets import SCHEMAS
@@ -45,10 +45,11 @@ class SearchIndex:
         checked = updates.withColumn("reason", update_problem())
         self._apply(checked, _newest(_valid(checked), self.entries()))
 
-    def refresh_documents(self, updates: DataFrame) -> None:
+    def refresh_documents(self, updates: DataFrame, indexings: DataFrame | None = None) -> None:
         """Let each document's latest indexing replace all its earlier entries.
 
-        So passages and images that a document no longer has leave the index.
+        So passages and images that a document no longer has leave the index. ``indexings``, rows of
+        ``(document_id, sent_at)``, can name documents that now have no entry at all.
         """
         no_parent = F.when(parent_document().isNull(), "missing_document")
         checked = updates.withColumn("reason", F.coalesce(update_problem(), no_parent))
@@ -56,12 +57,35 @@ class SearchIndex:
         stored = self.entries().withColumn("document_id", parent_document())
 
         is_newer = F.coalesce(F.col("sent_at") >= F.col("latest"), F.lit(False))
-        latest = _latest_indexing(incoming, stored)
+        announced = incoming.select("document_id", "sent_at")
+        announced = announced if indexings is None else announced.unionByName(indexings)
+        latest = _latest_indexing(announced, stored)
         fresh = lookup_join(incoming, latest, "document_id").where(is_newer)
         compared = lookup_join(stored, latest, "document_id", "left")
         is_stale = F.col("latest").isNotNull() & ~is_newer
         self._apply(checked, _newest(fresh, compared.where(~is_stale)), compared.where(is_stale))
 
+    def stamped_entries(self) -> DataFrame:
+        """The entries with a ``stamp`` that changes with each update; 0 before the first."""
+        stamp = F.when(F.col("sent_at").isNull(), 0).otherwise(F.xxhash64(_version()))
+        return self.entries().withColumn("stamp", stamp)
+
+    def changes_since(self, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What updates have changed since these ``(content_id, stamp)`` were taken.
+
+        Returns the new or replaced entries, and the keys among ``known`` that no longer hold.
+        """
+        entries, identity = self.stamped_entries(), ["content_id", "stamp"]
+        updated = entries.where(F.col("sent_at").isNotNull())
+        new, outdated = run_together(
+            self.table.spark,
+            lambda: materialize(updated.select(*identity, "sent_at").join(known, identity, "anti")),
+            lambda: materialize(known.join(entries, identity, "anti").select("content_id")),
+        )
+        # This condition reaches the scan, which then passes over the files of earlier updates.
+        recent = updated.where(F.col("sent_at") >= new.agg(F.min("sent_at")).scalar())
+        return screen(recent, new, "content_id").join(new, "content_id", "semi"), outdated
+
     def _apply(
         self, checked: DataFrame, upserts: DataFrame, deletes: DataFrame | None = None
     ) -> None:
@@ -73,6 +97,11 @@ class SearchIndex:
         )
 
 
+def with_stamp(entries: DataFrame) -> DataFrame:
+    """Entries that are not ``stamped_entries`` count as never updated."""
+    return entries if "stamp" in entries.columns else entries.withColumn("stamp", F.lit(0))
+
+
 def _valid(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull())
 

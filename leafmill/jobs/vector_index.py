@@ -9,22 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.vectors import DIMENSIONS
-from leafmill.operators.cells import (
-    Cells,
-    assign_cells,
-    probe_cells,
-    probes_for_recall,
-    train_cells,
-)
+from leafmill.jobs.search_index import SearchIndex, with_stamp
+from leafmill.operators import cells as operators
+from leafmill.operators.cells import Cells
 from leafmill.operators.neighbors import nearest
 from leafmill.operators.ranking import SCORE_TOLERANCE, sample_about
-from leafmill.runtime.matrices import pack_vectors, to_vectors
-from leafmill.runtime.scratch import materialize
+from leafmill.operators.search import searchable
+from leafmill.runtime.matrices import pack_vectors
+from leafmill.runtime.scratch import materialize, release
+from leafmill.runtime.session import run_together
+from leafmill.sources.keyed_table import KeyedTable
+from leafmill.sources.versions import Versions
 from leafmill.sources.warehouse import Warehouse
 
-_MEMBERS = "content_id string, vector binary, similarity double, cell int"
-_CENTRES = "cell int, size long, router array<float>, centre array<double>, probes int"
-_AUDITED_QUERIES = 1000
+_MEMBERS = "content_id string, stamp long, vector binary, similarity double, cell int"
+_SETTINGS = "regions binary, cells long, probes long"
 
 log = logging.getLogger(__name__)
 
@@ -39,27 +38,65 @@ class VectorIndex:
         self.versions = warehouse.versions(name)
 
     def build(
-        self, vectors: DataFrame, seed: int = 0, k: int = 10, recall: float | None = 0.99
+        self,
+        vectors: DataFrame,
+        seed: int = 0,
+        k: int = 10,
+        recall: float | None = 0.99,
+        trials: int = 512,
     ) -> None:
         """Index ``(content_id, vector)`` rows. The old index serves until the new one is whole.
 
-        The number of cells that finds the share ``recall`` of a vector's ``k`` nearest is stored
-        as the default for searches. None saves the two scans that this takes, and guesses instead.
+        The number of cells that finds the share ``recall`` of the ``k`` nearest of about ``trials``
+        vectors is stored as the default for searches. None saves the scans for that, and guesses.
         """
-        vectors = materialize(pack_vectors(vectors))
-        cells = train_cells(vectors, seed)
+        vectors = materialize(pack_vectors(with_stamp(vectors)))
+        cells = operators.train_cells(vectors, seed)
+        count = cells.centres.count()
         with self.versions.new() as folder:
-            members = assign_cells(vectors, cells).hint("rebalance", "cell")
-            members.write.partitionBy("cell").parquet(f"{folder}/cells")
-            probes = math.ceil(math.sqrt(len(cells.sizes)))
+            members, centres = self._tables(folder)
+            assigned = operators.assign_cells(vectors, cells).hint("rebalance", "cell")
+            run_together(
+                self.spark,
+                lambda: members.overwrite(assigned),
+                lambda: centres.overwrite(cells.centres),
+            )
+            probes = math.ceil(math.sqrt(count))
             if recall:
-                probes = probes_for_recall(self._members(folder), cells, k, recall)
-            centres = self.spark.createDataFrame(_centre_table(cells, probes), _CENTRES)
-            centres.write.parquet(f"{folder}/centres")
+                probes = operators.probes_for_recall(members.read(), cells, k, recall, trials)
+            settings = {"regions": [cells.regions.tobytes()], "cells": [count], "probes": [probes]}
+            self.spark.createDataFrame(pa.table(settings)).write.parquet(f"{folder}/settings")
+        release(vectors, cells.centres)
+
+    def follow(self, index: SearchIndex) -> None:
+        """Catch up with the updates of the search index whose entries this was built from.
+
+        New vectors join the nearest of the existing cells, and the members change as a whole or
+        not at all. Only an index that has no cell yet is built anew.
+        """
+        folder = self.versions.latest()
+        (members, centres), (cells, count, _) = self._tables(folder), self._cells(folder)
+        new, outdated = index.changes_since(members.read().select("content_id", "stamp"))
+        vectors = searchable(new, "content_embedding", "content_id", "stamp")
+        if not count:
+            self.build(vectors)
+            return
+        members.merge(operators.assign_cells(pack_vectors(vectors), cells), outdated)
+        counted = cells.centres.join(members.read().groupBy("cell").count(), "cell", "left")
+        size = F.coalesce("count", F.lit(0))
+        centres.merge(counted.where(F.col("size") != size).withColumn("size", size))
 
     def members(self) -> DataFrame:
         """Every packed vector with its ``cell`` and its ``similarity`` to the centre."""
-        return self._members(self.versions.latest())
+        return self._tables(self.versions.latest())[0].read()
+
+    def centres(self) -> DataFrame:
+        """Every cell with its ``centre`` and its ``size``."""
+        return self._tables(self.versions.latest())[1].read()
+
+    def probes(self) -> int:
+        """The number of cells that a search reads for each query by default."""
+        return self._cells(self.versions.latest())[2]
 
     def search(self, queries: DataFrame, k: int = 10, effort: int = 1) -> DataFrame:
         """Nearly the ``k`` nearest of each ``(query_id, vector)``, with exact scores.
@@ -67,57 +104,50 @@ class VectorIndex:
         ``effort`` multiplies the number of cells that each query probes.
         """
         folder = self.versions.latest()
-        centres = self.spark.read.schema(_CENTRES).parquet(f"{folder}/centres")
-        cells, probes = _read_centre_table(centres.toArrow())
-        visits = materialize(probe_cells(queries, cells, probes * effort, at_least=k))
+        cells, _, probes = self._cells(folder)
+        visits = materialize(operators.probe_cells(queries, cells, probes * effort, at_least=k))
         visited = visits.agg(F.collect_set("cell")).first()[0]
-        members = self._members(folder).where(F.col("cell").isin(visited))
-        return nearest(members.drop("similarity"), visits, k)
+        members = self._tables(folder)[0].read().where(F.col("cell").isin(visited))
+        asked = visits.drop("place").join(queries, "query_id")
+        return nearest(members.select("content_id", "vector", "cell"), asked, k)
 
     def search_and_audit(
-        self, queries: DataFrame, k: int = 10, min_recall: float = 0.93
+        self, queries: DataFrame, k: int = 10, min_recall: float = 0.93, audited: int = 1000
     ) -> DataFrame:
         """``search``, with its recall stored as the table ``<name>_recall``.
 
-        Recall is measured against an exact search for up to about a thousand of the queries.
-        Queries unlike the indexed vectors may need more cells; then the search is widened.
+        Recall is measured against an exact search for about ``audited`` of the queries, or all if
+        there are no more. Queries unlike the indexed vectors may need more cells; then the search
+        is widened. If even the widest misses ``min_recall``, that is logged as a warning.
         """
-        audited = sample_about(queries, _AUDITED_QUERIES, "query_id")
-        exact = materialize(nearest(self.members().select("content_id", "vector"), audited, k))
-        for effort in (4**step for step in range(9)):
+        trials = sample_about(queries, audited, "query_id")
+        exact = materialize(nearest(self.members().select("content_id", "vector"), trials, k))
+        (_, count, probes), effort = self._cells(self.versions.latest()), 1
+        while True:
             hits = materialize(self.search(queries, k, effort))
             report = _recall(hits, exact).withColumn("effort", F.lit(effort))
             recall = self.warehouse.overwrite(f"{self.name}_recall", report).first()["recall"]
             log.info("recall %s at effort %d", recall, effort)
             if recall is None or recall >= min_recall:
-                break
-        return hits
-
-    def _members(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(_MEMBERS).parquet(f"{folder}/cells")
-
-
-def _centre_table(cells: Cells, probes: int) -> pa.Table:
-    numbers = np.arange(len(cells.sizes), dtype=np.int32)
-    return pa.table(
-        {
-            "cell": numbers,
-            "size": cells.sizes,
-            "router": to_vectors(cells.routers),
-            "centre": to_vectors(cells.centres),
-            "probes": np.full_like(numbers, probes),
-        }
-    )
-
-
-def _read_centre_table(table: pa.Table) -> tuple[Cells, int]:
-    table = table.sort_by("cell")
-    routers, centres = (
-        table[name].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
-        for name in ("router", "centre")
-    )
-    probes = max(table["probes"].to_pylist(), default=1)
-    return Cells(routers, centres, table["size"].to_numpy()), probes
+                return hits
+            if probes * effort >= count:
+                log.warning("recall is %.3f with all cells on offer, not %.3f", recall, min_recall)
+                return hits
+            release(hits)
+            effort *= 4
+
+    def _tables(self, folder: str) -> tuple[KeyedTable, KeyedTable]:
+        members, centres = (Versions(self.spark, f"{folder}/{of}") for of in ("members", "centres"))
+        return (
+            KeyedTable(members, _MEMBERS, ["content_id"], partition_by=["cell"]),
+            KeyedTable(centres, operators.CENTRES, ["cell"]),
+        )
+
+    def _cells(self, folder: str) -> tuple[Cells, int, int]:
+        """The cells, their number and the default number of probes."""
+        settings = self.spark.read.schema(_SETTINGS).parquet(f"{folder}/settings").first()
+        regions = np.frombuffer(settings.regions, np.float32).reshape(-1, DIMENSIONS)
+        return Cells(regions, self._tables(folder)[1].read()), settings.cells, settings.probes
 
 
 def _recall(hits: DataFrame, exact: DataFrame) -> DataFrame:

@@ -1,219 +1,337 @@
 """Inverted-file cells (Jégou et al., 2011): groups of similar vectors that a search can skip.
 
-Vectors are ``(content_id, vector)``. They are scanned once per training pass and never shuffled;
-only the centres travel.
+There are sqrt(n) cells for n vectors, so their centres stay in a table. A much smaller number of
+*regions* divides the space coarsely. Each region is offered the centres nearest to it, and a task
+compares a slice of one region's vectors with only those.
 """
 
+import logging
 import math
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from leafmill.functions.ids import uniform_draw
+from leafmill.functions.ids import hash_bucket, uniform_draw
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.operators.neighbors import nearest
-from leafmill.operators.ranking import SCORE_TOLERANCE, sample_rows
-from leafmill.runtime.matrices import row_dots, sum_over_rows, to_matrix, unit_rows
+from leafmill.operators.ranking import SCORE_TOLERANCE, sample_about, sample_rows, top_k
+from leafmill.runtime.matrices import pack_rows, row_dots, to_matrix, to_vectors, unit_rows
+from leafmill.runtime.scratch import materialize, release
 from leafmill.runtime.tasks import slices
+from leafmill.sources.datasets import no_rows
 
-# Bounds the broadcast centres. It is reached at four billion vectors; beyond that, cells grow.
-MAX_CELLS = 1 << 16
+CENTRES = "cell int, regions array<int>, size long, router binary, centre array<double>"
 
-_VECTORS_ROUTED_AT_ONCE = 512
-_CALIBRATION_VECTORS = 512
+_VECTORS_PER_SLICE = 16_384
+_VECTORS_AT_ONCE = 512
 _SETTLED_WITHIN = 0.0005
 _MIN_USED_SHARE = 0.9
 _PASSES_TO_FILL = 12
+_SUMS = "cell int, size long, unsettled long, total array<double>"
 # Unit vectors rounded to this grid have dot products below 2 ** 24, which single precision adds
 # exactly and in any order. So a vector's cell never depends on the batch it arrives in.
 _GRID = 4000
 
+log = logging.getLogger(__name__)
+
 
 class Cells(NamedTuple):
-    """One row per cell. A vector belongs to the cell whose router is nearest.
+    """The directions of the regions, and a table of ``CENTRES`` with one row per cell.
 
-    ``centres`` are the unit means of the cells so formed; ``routers`` are those of the pass before.
+    A vector belongs to the cell with the nearest ``router`` among those offered in its region.
+    ``centre`` is the unit mean of the cell so formed. A cell that got no vector has no router.
     """
 
-    routers: np.ndarray
-    centres: np.ndarray
-    sizes: np.ndarray
+    regions: np.ndarray
+    centres: DataFrame
 
 
 def train_cells(
-    vectors: DataFrame, seed: int = 0, unsettled_share: float = 0.04, max_passes: int = 100
+    vectors: DataFrame,
+    seed: int = 0,
+    unsettled_share: float = 0.04,
+    max_passes: int = 100,
+    centres_per_region: int = 4096,
 ) -> Cells:
-    """Spherical k-means with sqrt(n) cells.
+    """Spherical k-means of ``(content_id, vector)`` rows into sqrt(n) cells.
 
-    It ends when at most ``unsettled_share`` of the vectors lie nearer to another cell's centre,
-    and nearly all cells are in use or some passes have failed to bring that about.
+    It ends when at most ``unsettled_share`` of the vectors lie nearer to another of the
+    ``centres_per_region`` centres they are offered, and nearly all cells are in use or some passes
+    have failed to bring that about. Reaching ``max_passes`` before that is logged as a warning.
     """
     total = vectors.count()
-    centres = _seed_centres(vectors, total, seed)
-    cells = Cells(centres[:0], centres, np.zeros(len(centres), dtype=np.int64))
-    for done in range(max_passes if total else 0):
-        sums, sizes, unsettled = _reassign(vectors, cells)
-        filled = np.mean(cells.sizes > 0) >= _MIN_USED_SHARE or done >= _PASSES_TO_FILL
-        if filled and unsettled <= unsettled_share * total:
+    if not total:
+        return Cells(np.empty((0, DIMENSIONS), np.float32), no_rows(vectors.sparkSession, CENTRES))
+    cells = _seed_cells(vectors, total, seed, centres_per_region)
+    placed, sizes = _Placed(vectors, cells.regions, "content_id"), np.zeros(cells.centres.count())
+    for done in range(max_passes):
+        sums = materialize(_reassign(placed, cells.centres))
+        counts = sums.drop("total").toArrow()
+        unsettled = counts["unsettled"].to_numpy().sum() / total
+        filled = np.mean(sizes > 0) >= _MIN_USED_SHARE or done >= _PASSES_TO_FILL
+        if filled and unsettled <= unsettled_share:
             break
-        cells = Cells(_on_grid(cells.centres), _next_centres(sums, sizes), sizes)
+        sizes = np.bincount(counts["cell"].to_numpy(), counts["size"].to_numpy(), len(sizes))
+        centres = materialize(_next_centres(cells.centres, sums, sizes))
+        release(cells.centres, sums)
+        cells = Cells(cells.regions, centres)
+    else:
+        log.warning("%.1f%% of the vectors were unsettled in the last pass", 100 * unsettled)
+    release(sums, placed.rows)
     return cells
 
 
-def _next_centres(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The unit means. An empty cell borrows a full one's, and so will take half of its vectors."""
-    centres, empty = unit_rows(sums), sizes == 0
-    fullest_first = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]
-    centres[empty] = centres[np.resize(fullest_first, empty.sum())]
-    return centres
-
-
-def _seed_centres(vectors: DataFrame, total: int, seed: int) -> np.ndarray:
-    """Random vectors, distinct as far as possible."""
-    wanted = min(math.ceil(math.sqrt(total)), MAX_CELLS)
-    if not wanted:
-        return np.empty((0, DIMENSIONS))
-    draw = uniform_draw(seed, "content_id")
-    copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector")).orderBy(draw))
-    seeds = (
-        sample_rows(vectors, 4 * wanted / total, seed, ["content_id"])
-        .select("vector", copy_number.alias("copy_number"), draw.alias("draw"))
-        .orderBy("copy_number", "draw")
-        .limit(wanted)
-    )
-    return unit_rows(to_matrix(seeds.toArrow()["vector"]))
+def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
+    """Add each vector's ``cell`` and its ``similarity`` to that cell's centre."""
 
+    def place(batches: Iterable[pa.RecordBatch], offered: pa.Table) -> Iterator[list]:
+        routers, centres = to_matrix(offered["router"]), to_matrix(offered["centre"])
+        for batch in batches:
+            units = unit_rows(to_matrix(batch["vector"]))
+            chosen = _route(_on_grid(units) @ routers.T, batch, offered)
+            cell = offered["cell"].to_numpy()[chosen]
+            yield [*batch.select(names).columns, cell, row_dots(units, centres[chosen])]
 
-def _on_grid(units: np.ndarray) -> np.ndarray:
-    return np.rint(units * _GRID).astype(np.float32)
+    names, schema = vectors.columns, f"{vectors.schema.toDDL()}, cell int, similarity double"
+    in_use = cells.centres.dropna(subset="router")
+    return _Placed(vectors, cells.regions, "content_id").meet(in_use, place, schema)
 
 
-def _route(similarities: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """Each row's most similar cell. Rows that fit several equally well are dealt out among them."""
-    chosen = similarities.argmax(axis=1)
-    is_best = similarities == similarities.max(axis=1, keepdims=True)
-    choices = is_best.sum(axis=1)
-    tied = np.flatnonzero(choices > 1)
-    turn = batch["tie_break"].to_numpy()[tied] % choices[tied]
-    chosen[tied] = (is_best[tied].cumsum(axis=1) > turn[:, None]).argmax(axis=1)
-    return chosen
+def probe_cells(queries: DataFrame, cells: Cells, probes: int, at_least: int = 0) -> DataFrame:
+    """``(query_id, cell, place)`` for the ``probes`` nearest cells of each query, from place 0.
 
+    More cells follow until they hold ``at_least`` vectors together, so no query comes up short.
+    """
 
-def _sums_by_cell(cells: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells, and the sum of the rows in each."""
-    used = np.unique(cells)
-    return used, (used[:, None] == cells).astype(float) @ rows
+    def visits(batches: Iterable[pa.RecordBatch], offered: pa.Table) -> Iterator[list]:
+        routers, sizes = to_matrix(offered["router"]), offered["size"].to_numpy()
+        for batch in batches:
+            similarities = _on_grid(unit_rows(to_matrix(batch["vector"]))) @ routers.T
+            order = np.argsort(-similarities, axis=1, kind="stable")
+            enough = np.maximum((sizes[order].cumsum(axis=1) < at_least).sum(axis=1) + 1, probes)
+            row, place = np.nonzero(np.arange(len(sizes)) < enough[:, None])
+            yield [
+                batch["query_id"].take(row), offered["cell"].to_numpy()[order[row, place]], place
+            ]
+
+    schema = f"{queries.select('query_id').schema.toDDL()}, cell int, place long"
+    in_use = cells.centres.dropna(subset="router").drop("centre")
+    return _Placed(queries, cells.regions, "query_id").meet(in_use, visits, schema)
+
+
+def probes_for_recall(
+    members: DataFrame, cells: Cells, k: int, recall: float, trials: int = 512
+) -> int:
+    """How many cells a search must probe to find the share ``recall`` of the true ``k`` nearest.
 
+    About ``trials`` of the assigned vectors are searched for exactly, which shows how far down the
+    list of cells their neighbours lie. If all cells on offer fall short, that is logged.
+    """
+    drawn = sample_about(members, trials, "content_id", seed=1).select("vector").toArrow()
+    if len(drawn) < 2:
+        return 1
+    drawn = drawn.append_column("query_id", pa.array(range(len(drawn))))
+    queries = members.sparkSession.createDataFrame(drawn)
+    good = _good_neighbours(members, queries, unit_rows(to_matrix(drawn["vector"])), k + 1)
+    ranked = good.join(probe_cells(queries, cells, 2**31), ["query_id", "cell"], "left").toArrow()
+    places = ranked["place"].fill_null(-1).to_numpy()
+    # The last column takes the neighbours in cells that are not on offer.
+    by_place = np.zeros((len(drawn), places.max() + 2))
+    np.add.at(by_place, (ranked["query_id"].to_numpy(), places), ranked["count"].to_numpy())
+    # Each trial also finds itself, which does not count.
+    *found, possible = (np.minimum(by_place.cumsum(axis=1), k + 1) - 1).sum(axis=0)
+    if found[-1] < recall * possible:
+        log.warning("the cells on offer allow a recall of only %.3f", found[-1] / possible)
+    return int(np.searchsorted(found, recall * possible)) + 1
 
-def _reassign(vectors: DataFrame, cells: Cells) -> tuple[np.ndarray, np.ndarray, float]:
-    """Sum and number of the vectors nearest to each centre, and how many would change cell."""
-    count, dimensions = cells.centres.shape
-    shared = vectors.sparkSession.sparkContext.broadcast((cells.routers, _on_grid(cells.centres)))
 
-    def addends(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        routers, centres = shared.value
-        for batch in slices(batches, _VECTORS_ROUTED_AT_ONCE):
-            units = unit_rows(to_matrix(batch["vector"]))
-            points = _on_grid(units)
-            similarities = points @ centres.T
-            ones = unsettled = np.ones(len(units))
-            if len(routers):
-                own = similarities[np.arange(len(units)), _route(points @ routers.T, batch)]
-                unsettled = similarities.max(axis=1) - own > _SETTLED_WITHIN * _GRID**2
-            counted = np.column_stack([units, ones, unsettled])
-            yield _sums_by_cell(_route(similarities, batch), counted)
+class _Placed:
+    """Vectors stored with their region, ready to meet the centres that are offered there."""
 
-    rows = vectors.select("vector", F.xxhash64("content_id").alias("tie_break"))
-    totals = sum_over_rows(rows, addends, (count, dimensions + 2))
-    shared.destroy()
-    return totals[:, :dimensions], totals[:, -2].astype(np.int64), totals[:, -1].sum()
+    def __init__(self, vectors: DataFrame, regions: np.ndarray, key: str):
+        def nearest_region(column: pa.Array) -> pa.Array:
+            similarities = _on_grid(unit_rows(to_matrix(column))) @ regions.T
+            return pa.array(similarities.argmax(axis=1), pa.int32())
 
+        region = _in_slices(nearest_region, "int")("vector") if len(regions) else F.lit(0)
+        self.rows = materialize(vectors.withColumns({"region": region, "draw": F.xxhash64(key)}))
 
-def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
-    """Add each vector's ``cell`` and its ``similarity`` to that cell's centre."""
-    shared = vectors.sparkSession.sparkContext.broadcast((cells.routers, cells.centres))
+    def meet(self, centres: DataFrame, compute: Callable, schema: str) -> DataFrame:
+        """What ``compute`` makes of the batches of each slice and the centres it is offered."""
+        fields = StructType.fromDDL(schema).toNullable()
+        arrow_schema = to_arrow_schema(fields)
 
-    def place(batch: pa.RecordBatch) -> pa.Array:
-        routers, centres = shared.value
-        units = unit_rows(to_matrix(batch["vector"]))
-        chosen = _route(_on_grid(units) @ routers.T, batch).astype(np.int32)
-        similarity = row_dots(units, centres[chosen])
-        return pa.StructArray.from_arrays([chosen, similarity], ["cell", "similarity"])
+        def run(rows: pa.Table, offered: pa.Table) -> pa.Table:
+            if not (len(rows) and len(offered)):
+                return arrow_schema.empty_table()
+            found = compute(slices(rows.to_batches(), _VECTORS_AT_ONCE), offered.sort_by("cell"))
+            batches = (pa.record_batch(columns, schema=arrow_schema) for columns in found)
+            return pa.Table.from_batches(batches, arrow_schema)
 
-    placed = vectors.withColumn("place", _per_slice(place, "cell int, similarity double"))
-    return placed.select(*vectors.columns, "place.*")
+        def by_slice(side: DataFrame, number: Column):
+            # One row per region, and there are only as many as the fourth root of n.
+            sliced = side.join(F.broadcast(layout), "region").withColumn("slice", number)
+            return sliced.toDF(*sliced.columns).groupBy("region", "slice")
 
+        count = F.ceil(F.count("*") / _VECTORS_PER_SLICE).cast("int").alias("slices")
+        layout, last = self.rows.groupBy("region").agg(count), F.col("slices") - 1
+        offers = centres.withColumn("region", F.explode("regions")).drop("regions")
+        own = by_slice(self.rows, hash_bucket(F.col("slices"), "draw"))
+        each = by_slice(offers, F.explode(F.sequence(F.lit(0), last)))
+        return own.cogroup(each).applyInArrow(run, fields)
 
-def probe_cells(queries: DataFrame, cells: Cells, probes: int, at_least: int) -> DataFrame:
-    """Repeat each query for its ``probes`` nearest cells, as ``cell``.
 
-    More cells follow until they hold ``at_least`` vectors together, so no query comes up short.
-    """
-    shared = queries.sparkSession.sparkContext.broadcast((cells.routers, cells.sizes))
+def _in_slices(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable:
+    """A column function that works on a bounded number of vectors at once."""
 
-    def visits(batch: pa.RecordBatch) -> pa.Array:
-        routers, sizes = shared.value
-        order = _nearest_first(batch["vector"], routers)
-        enough = np.maximum((sizes[order].cumsum(axis=1) < at_least).sum(axis=1) + 1, probes)
-        return pa.array([row[:count].astype(np.int32) for row, count in zip(order, enough)])
+    @F.arrow_udf(result_type)
+    def run(vectors: pa.Array) -> pa.Array:
+        starts = range(0, len(vectors), _VECTORS_AT_ONCE)
+        return pa.concat_arrays([compute(vectors.slice(at, _VECTORS_AT_ONCE)) for at in starts])
 
-    return queries.withColumn("cell", F.explode(_per_slice(visits, "array<int>", "query_id")))
+    return run
 
 
-def _per_slice(
-    compute: Callable[[pa.RecordBatch], pa.Array], result_type: str, key: str = "content_id"
-) -> Column:
-    """A column computed from ``vector`` and ``tie_break``, for a bounded number of rows at once."""
+def _seed_cells(vectors: DataFrame, total: int, seed: int, per_region: int) -> Cells:
+    """Random vectors as centres, distinct as far as possible. The first few also make regions."""
+    wanted, draw = math.ceil(math.sqrt(total)), uniform_draw(seed, "content_id")
+    drawn = materialize(sample_rows(vectors, 8 * wanted / total, seed, ["content_id"]))
+    copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector")).orderBy(draw))
+    ids = drawn.select("content_id", copy_number.alias("copy"), draw.alias("draw"))
+    numbered = top_k(ids, [], ["copy", "draw"], wanted).withColumn("cell", F.col("rank") - 1)
+    unit = _in_slices(lambda column: to_vectors(unit_rows(to_matrix(column))), "array<double>")
+    seeds = materialize(
+        drawn.join(numbered, "content_id").select("cell", unit("vector").alias("centre"))
+    )
 
-    @F.arrow_udf(result_type)
-    def run(vectors: pa.Array, tie_breaks: pa.Array) -> pa.Array:
-        batch = pa.record_batch({"vector": vectors, "tie_break": tie_breaks})
-        return pa.concat_arrays(list(map(compute, slices([batch], _VECTORS_ROUTED_AT_ONCE))))
+    first = seeds.where(F.col("cell") < math.sqrt(wanted)).toArrow().sort_by("cell")
+    regions = _on_grid(to_matrix(first["centre"]))
+    # Only regions that get a vector stay, so each always has a cell in use.
+    regions = regions[np.unique((regions @ regions.T).argmax(axis=1))]
+    closeness = _in_slices(
+        lambda column: to_vectors(to_matrix(column) @ regions.T), "array<double>"
+    )
+    scored = seeds.select("cell", F.posexplode(closeness("centre")).alias("region", "score"))
+    offered = top_k(scored, ["region"], [F.round("score", 3).desc(), "cell"], per_region)
+    lists = offered.groupBy("cell").agg(F.collect_list("region").alias("regions"))
+    unused = F.lit(0).cast("long").alias("size"), F.lit(None).cast("binary").alias("router")
+    centres = materialize(
+        seeds.join(lists, "cell", "left").select("cell", "regions", *unused, "centre")
+    )
+    release(drawn, seeds)
+    return Cells(regions, centres)
 
-    return run("vector", F.xxhash64(key))
 
+def _on_grid(units: np.ndarray) -> np.ndarray:
+    return np.rint(units * _GRID).astype(np.float32)
 
-def _nearest_first(vectors: pa.Array, routers: np.ndarray) -> np.ndarray:
-    similarities = _on_grid(unit_rows(to_matrix(vectors))) @ routers.T
-    return np.argsort(-similarities, axis=1, kind="stable")
 
+def _route(similarities: np.ndarray, batch: pa.RecordBatch, offered: pa.Table) -> np.ndarray:
+    """Each row's most similar offer. Rows that fit several equally well draw lots among them."""
+    chosen = similarities.argmax(axis=1)
+    is_best = similarities == similarities.max(axis=1, keepdims=True)
+    tied = np.flatnonzero(is_best.sum(axis=1) > 1)
+    tickets = (2 * offered["cell"].to_numpy().astype(np.int64) + 1) ** 7
+    lots = batch["draw"].to_numpy()[tied, None] * tickets
+    chosen[tied] = np.where(is_best[tied], lots, np.iinfo(np.int64).min).argmax(axis=1)
+    return chosen
 
-def probes_for_recall(members: DataFrame, cells: Cells, k: int, recall: float) -> int:
-    """How many cells a search must probe to find the share ``recall`` of the true ``k`` nearest.
 
-    A few hundred of the assigned vectors are searched for exactly, which shows how far down the
-    list of cells their neighbours lie. So the effort follows the data instead of being a guess.
-    """
-    share = _CALIBRATION_VECTORS / max(int(cells.sizes.sum()), 1)
-    drawn = sample_rows(members, share, seed=1, identity=["content_id"])
-    trials = drawn.select("vector").limit(2 * _CALIBRATION_VECTORS).toArrow()["vector"]
-    if len(trials) < 2:
-        return 1
-    by_cell = _good_neighbours(members, trials, k + 1, len(cells.sizes))
-    by_place = np.take_along_axis(by_cell.T, _nearest_first(trials, cells.routers), axis=1)
-    # Each trial also finds itself, which does not count.
-    found = (np.minimum(by_place.cumsum(axis=1), k + 1) - 1).sum(axis=0)
-    return int(np.searchsorted(found, recall * found[-1])) + 1
+def _sums_by_cell(cells: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells, and the sum of the rows in each."""
+    used = np.unique(cells)
+    return used, (used[:, None] == cells).astype(float) @ rows
+
+
+def _reassign(placed: _Placed, centres: DataFrame) -> DataFrame:
+    """Per centre, the number and ``total`` of its nearest vectors, and how many are new to it."""
 
+    def add_up_slice(batches: Iterable[pa.RecordBatch], offered: pa.Table) -> Iterator[list]:
+        targets = _on_grid(to_matrix(offered["centre"]))
+        old = np.flatnonzero(offered["router"].is_valid().to_numpy())
+        routers = to_matrix(offered["router"].take(old)).astype(np.float32) if len(old) else None
+        sums, former = np.zeros((len(targets), 2 + DIMENSIONS)), offered.select(["cell"]).take(old)
+        for batch in batches:
+            units = unit_rows(to_matrix(batch["vector"]))
+            similarities = (points := _on_grid(units)) @ targets.T
+            ones = unsettled = np.ones(len(units))
+            if len(old):
+                own = old[_route(points @ routers.T, batch, former)]
+                gain = similarities.max(axis=1) - similarities[np.arange(len(units)), own]
+                unsettled = gain > _SETTLED_WITHIN * _GRID**2
+            counted = np.column_stack([ones, unsettled, units])
+            used, added = _sums_by_cell(_route(similarities, batch, offered), counted)
+            sums[used] += added
+        used = np.flatnonzero(sums[:, 0])
+        counts = sums[used, :2].astype(np.int64).T
+        yield [offered["cell"].to_numpy()[used], *counts, to_vectors(sums[used, 2:])]
+
+    def add_up_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_cell = defaultdict(float)
+        for batch in slices(batches, _VECTORS_AT_ONCE):
+            rows = np.column_stack([batch["size"], batch["unsettled"], to_matrix(batch["total"])])
+            for cell, row in zip(batch["cell"].to_pylist(), rows):
+                by_cell[cell] += row
+        if by_cell:
+            sums = np.array(list(by_cell.values()))
+            columns = [np.int32(list(by_cell)), *np.int64(sums[:, :2].T), to_vectors(sums[:, 2:])]
+            yield pa.record_batch(columns, ["cell", "size", "unsettled", "total"])
+
+    partial = placed.meet(centres, add_up_slice, _SUMS)
+    return partial.repartition("cell").mapInArrow(add_up_cells, _SUMS)
+
+
+def _next_centres(centres: DataFrame, sums: DataFrame, sizes: np.ndarray) -> DataFrame:
+    """The unit means. An empty cell borrows a full one's, and so will take half of its vectors."""
+    router = _in_slices(lambda column: pack_rows(_on_grid(to_matrix(column))), "binary")
+    unit = _in_slices(lambda column: to_vectors(unit_rows(to_matrix(column))), "array<double>")
+    moved = (
+        centres.select("cell", "regions", "centre")
+        .join(sums, "cell")
+        .select(
+            "cell",
+            "regions",
+            "size",
+            router("centre").alias("router"),
+            unit("total").alias("centre"),
+        )
+    )
+    if sizes.all():
+        return moved
+    empty, fullest_first = np.flatnonzero(sizes == 0), np.argsort(-sizes, kind="stable")
+    donors = np.resize(fullest_first[: np.count_nonzero(sizes)], len(empty))
+    loans = pa.table({"cell": donors.astype(np.int32), "borrower": empty.astype(np.int32)})
+    borrowed = moved.join(centres.sparkSession.createDataFrame(loans), "cell")
+    return moved.union(borrowed.select("borrower", "regions", F.lit(0), F.lit(None), "centre"))
 
-def _good_neighbours(members: DataFrame, trials: pa.ChunkedArray, k: int, cells: int) -> np.ndarray:
-    """Per cell and trial, how many members are as near as the trial's ``k``-th nearest.
+
+def _good_neighbours(
+    members: DataFrame, queries: DataFrame, units: np.ndarray, k: int
+) -> DataFrame:
+    """Per trial and cell, the ``count`` of members as near as the trial's ``k``-th nearest.
 
     Any of them would do, so a crowd of near copies need not be searched to its end.
     """
-    spark, shape = members.sparkSession, (cells, len(trials))
-    queries = spark.createDataFrame(pa.table({"query_id": range(len(trials)), "vector": trials}))
     last = nearest(members.select("content_id", "vector"), queries, k).groupBy("query_id")
     bars = last.agg(F.min("score").alias("bar")).toArrow().sort_by("query_id")["bar"].to_numpy()
-    units = unit_rows(to_matrix(trials))
 
-    def addends(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in slices(batches, _VECTORS_ROUTED_AT_ONCE):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _VECTORS_AT_ONCE):
             is_good = unit_rows(to_matrix(batch["vector"])) @ units.T >= bars - SCORE_TOLERANCE
-            yield _sums_by_cell(batch["cell"].to_numpy(), is_good)
-
-    return sum_over_rows(members.select("cell", "vector"), addends, shape)
+            used, counts = _sums_by_cell(batch["cell"].to_numpy(), is_good)
+            row, trial = np.nonzero(counts)
+            yield pa.record_batch(
+                {"query_id": trial, "cell": used[row], "good": counts[row, trial]}
+            )
+
+    counted = members.select("cell", "vector").mapInArrow(
+        count, "query_id long, cell int, good double"
+    )
+    return counted.groupBy("query_id", "cell").agg(F.sum("good").alias("count"))

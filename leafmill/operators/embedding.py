@@ -5,15 +5,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.encoders import ImageEncoder, TextEncoder, encode_image_headers, encode_terms
+from leafmill.encoders import ImageEncoder, JointModel, TextEncoder, encode_terms
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.runtime.balancing import spread
 from leafmill.runtime.matrices import to_vectors
+from leafmill.runtime.tasks import describe_failure
+
+NO_BYTES = "the image has no bytes"
 
 _ITEMS_PER_CALL = 512
 _PRECISIONS = {"float": np.float32, "double": np.float64}
-# How PNG, JPEG and GIF files begin.
-_IMAGE_SIGNATURES = (b"\x89PN", b"\xff\xd8\xff", b"GIF")
 
 
 def embed_text(
@@ -23,20 +24,17 @@ def embed_text(
     return spread(rows).withColumn("vector", _encoded(column, encoder, precision))
 
 
-def embed_images(
-    rows: DataFrame, column: str = "image_bytes", encoder: ImageEncoder = encode_image_headers
-) -> DataFrame:
-    """Add each image's ``vector``, null for null. A vector of the wrong size fails the job."""
-    return spread(rows).withColumn("vector", _encoded(column, encoder, "float"))
-
+def embed_images(images: DataFrame, model: JointModel = JointModel()) -> DataFrame:
+    """Add each image's ``vector``, or the ``error`` for which it has none.
 
-def image_problem(image_bytes: Column) -> Column:
-    """Why a model could not use these bytes, or null if it can."""
-    return (
-        F.when(image_bytes.isNull(), "no_bytes")
-        .when(F.length(image_bytes) == 0, "empty")
-        .when(~F.substring(image_bytes, 1, 3).isin(*_IMAGE_SIGNATURES), "unknown_format")
-    )
+    An image encoder is offered all ``image_bytes`` that are not empty, and an image that it rejects
+    costs only itself. A model without one encodes ``surrounding_text``, null counting as empty.
+    """
+    if model.image is None:
+        vector = _encoded(F.coalesce("surrounding_text", F.lit("")), model.text, "float")
+        return spread(images).withColumns({"vector": vector, "error": F.lit(None).cast("string")})
+    encoded = spread(images).withColumn("encoded", _encoded_images(model.image))
+    return encoded.select(*images.columns, "encoded.*")
 
 
 def vector_weights(rows: DataFrame, key: str) -> DataFrame:
@@ -48,23 +46,52 @@ def vector_weights(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _encoded(column: str, encoder: TextEncoder | ImageEncoder, precision: str) -> Column:
-    def encode_some(items: pa.Array) -> np.ndarray:
-        vectors = np.asarray(encoder(items.to_pylist()))
-        if vectors.shape != (len(items), DIMENSIONS):
-            raise ValueError(
-                f"expected {len(items)} vectors of {DIMENSIONS} values, got shape {vectors.shape}"
-            )
-        return vectors
-
-    def encode(items: pa.Array) -> pa.Array:
-        present = items.drop_null()
-        vectors = np.empty((len(present), DIMENSIONS), _PRECISIONS[precision])
-        for start in range(0, len(present), _ITEMS_PER_CALL):
-            some = slice(start, start + _ITEMS_PER_CALL)
-            vectors[some] = encode_some(present[some])
-        is_present = items.is_valid().to_numpy(zero_copy_only=False)
-        return to_vectors(vectors).take(pa.array(is_present.cumsum() - 1, mask=~is_present))
+def _checked(vectors: np.ndarray, count: int) -> np.ndarray:
+    vectors = np.asarray(vectors)
+    if vectors.shape != (count, DIMENSIONS):
+        raise ValueError(f"expected {count} vectors of {DIMENSIONS} values, got {vectors.shape}")
+    return vectors
+
+
+def _encoded(column: Column | str, encoder: TextEncoder, precision: str) -> Column:
+    def encode(texts: pa.Array) -> pa.Array:
+        coded = texts.dictionary_encode()
+        vectors = np.empty((len(coded.dictionary), DIMENSIONS), _PRECISIONS[precision])
+        for start in range(0, len(vectors), _ITEMS_PER_CALL):
+            some = coded.dictionary.slice(start, _ITEMS_PER_CALL).to_pylist()
+            vectors[start : start + len(some)] = _checked(encoder(some), len(some))
+        return to_vectors(vectors).take(coded.indices)
 
     # Otherwise the optimizer would copy the call into later filters and encode twice.
     return F.arrow_udf(encode, f"array<{precision}>").asNondeterministic()(column)
+
+
+def _encoded_images(encoder: ImageEncoder) -> Column:
+    def encode(column: pa.Array) -> pa.Array:
+        images = column.to_pylist()
+        vectors = np.zeros((len(images), DIMENSIONS), np.float32)
+        errors = [None if image else NO_BYTES for image in images]
+
+        def attempt(rows: list[int]) -> None:
+            try:
+                encoded = encoder([images[row] for row in rows])
+            except ImportError:
+                raise
+            except Exception as error:
+                if len(rows) == 1:
+                    errors[rows[0]] = describe_failure(error)
+                else:
+                    attempt(rows[::2])
+                    attempt(rows[1::2])
+            else:
+                vectors[rows] = _checked(encoded, len(rows))
+
+        offered = [row for row, image in enumerate(images) if image]
+        for start in range(0, len(offered), _ITEMS_PER_CALL):
+            attempt(offered[start : start + _ITEMS_PER_CALL])
+        rows = pa.array([None if error else row for row, error in enumerate(errors)], pa.int32())
+        fields = [to_vectors(vectors).take(rows), pa.array(errors, pa.string())]
+        return pa.StructArray.from_arrays(fields, ["vector", "error"])
+
+    encoded = F.arrow_udf(encode, "vector array<float>, error string")
+    return encoded.asNondeterministic()("image_bytes")

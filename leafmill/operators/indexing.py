@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.functions.ids import document_id, stable_id
+from leafmill.functions.ids import document_id
 from leafmill.functions.images import bounding_polygons, fit_image_size
 from leafmill.functions.paths import has_extension
 from leafmill.functions.text import chunk_text
@@ -28,47 +28,54 @@ def update_problem(dimensions: int = DIMENSIONS) -> Column:
     )
 
 
-def _children(documents: DataFrame, item_type: str, items: Column, name: str) -> DataFrame:
-    numbered = F.posexplode(items).alias("ordinal", name)
-    return documents.select("doc_id", "file_name", numbered).select(
-        stable_id("doc_id", F.lit(item_type), "ordinal").alias("content_id"),
-        F.col("doc_id").alias("document_id"),
-        F.lit(item_type).alias("item_type"),
-        "ordinal",
-        F.col("file_name").alias("document_title"),
-        name,
-    )
+def entry_key(document: Column | str, item_type: Column | str, ordinal: Column | str) -> Column:
+    """The key of a document's n-th passage or image. Keys sort as these three parts do."""
+    return F.format_string("%s_%s_%010d", document, item_type, ordinal)
+
+
+def entry_key_parts(key: str = "content_id") -> list[Column]:
+    """``document_id``, ``item_type`` and ``ordinal`` of an ``entry_key``; null for other keys."""
+    parts = F.when(F.col(key).rlike(r"^[0-9a-f]+_[a-z]+_\d{10}$"), F.split(key, "_"))
+    ordinal = parts[2].try_cast("int")
+    return [parts[0].alias("document_id"), parts[1].alias("item_type"), ordinal.alias("ordinal")]
+
+
+def _as_items(rows: DataFrame, item_type: str) -> DataFrame:
+    named = rows.withColumnsRenamed({"doc_id": "document_id", "file_name": "document_title"})
+    key = entry_key("document_id", "item_type", "ordinal")
+    return named.withColumn("item_type", F.lit(item_type)).withColumn("content_id", key)
 
 
 def passages_of(documents: DataFrame) -> DataFrame:
     """One row per passage of each extracted document."""
-    passages = chunk_text("content_text", PASSAGE_LENGTH, PASSAGE_OVERLAP)
-    return _children(documents, "text", passages, "content_text")
+    passages = F.posexplode(chunk_text("content_text", PASSAGE_LENGTH, PASSAGE_OVERLAP))
+    numbered = documents.select("doc_id", "file_name", passages.alias("ordinal", "content_text"))
+    return _as_items(numbered, "text")
 
 
-def images_of(documents: DataFrame, container: str) -> DataFrame:
-    """One row per image of each extracted document, with its path, place and bounded size.
+def images_of(extracted: DataFrame, container: str) -> DataFrame:
+    """Each extracted image with its path, its place and its bounded size.
 
     An image without a place on a page, as in a Word file, is bounded by its own outline.
     """
-    images = _children(documents, "image", F.col("images"), "image").select("*", "image.*")
     outline = F.array(F.lit(0), F.lit(0), "width", "height")
     location = F.struct(
         "page_number", bounding_polygons(F.coalesce("box", outline)).alias("bounding_polygons")
     )
     path = F.format_string("%s/figure_%d.%s", "document_id", "ordinal", "extension")
     return (
-        images.withColumn("relative_path", path)
+        _as_items(extracted, "image")
+        .withColumn("relative_path", path)
         .withColumn("content_path", F.concat(F.lit(container), "relative_path"))
         .withColumn("location_metadata", location)
         .withColumn("fit", fit_image_size(F.col("width"), F.col("height")))
         .select("*", "fit.*")
-        .drop("image", "fit", "box", "page_number")
+        .drop("fit", "box", "page_number")
     )
 
 
 def project_index(passages: DataFrame, images: DataFrame) -> DataFrame:
-    """Embedded passages and images as index entries, with their ``item_type`` and ``ordinal``."""
+    """Embedded passages and images as index entries, with ``item_type``, ``ordinal``, ``error``."""
     item_type, parent = F.col("item_type"), F.col("document_id")
     return passages.unionByName(images, allowMissingColumns=True).select(
         "content_id",
@@ -81,23 +88,30 @@ def project_index(passages: DataFrame, images: DataFrame) -> DataFrame:
         "location_metadata",
         "item_type",
         "ordinal",
+        "error",
     )
 
 
-def index_coverage(entries: DataFrame, files: DataFrame, root: str) -> DataFrame:
-    """Per document: whether it is ``indexed``, ``not_indexed`` or ``orphaned``, and its entries."""
-    sources = files.where(
-        F.col("path").startswith(root) & has_extension("path", INDEXED_EXTENSIONS)
-    ).select(document_id("path").alias("document_id"), "path")
-    indexed = (
+def entries_per_document(entries: DataFrame, *more: Column) -> DataFrame:
+    """The ``passages`` and ``images`` of each ``document_id``, and any ``more`` aggregates."""
+    return (
         entries.where(parent_document().isNotNull())
         .groupBy(parent_document().alias("document_id"))
         .agg(
             F.count("text_document_id").alias("passages"),
             F.count_if(F.col("text_document_id").isNull()).alias("images"),
-            F.count_if(F.col("content_embedding").isNull()).alias("without_vector"),
+            *more,
         )
     )
+
+
+def index_coverage(entries: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Per document: whether it is ``indexed``, ``not_indexed`` or ``orphaned``, and its entries."""
+    sources = files.where(
+        F.col("path").startswith(root) & has_extension("path", INDEXED_EXTENSIONS)
+    ).select(document_id("path").alias("document_id"), "path")
+    without_vector = F.count_if(F.col("content_embedding").isNull()).alias("without_vector")
+    indexed = entries_per_document(entries, without_vector)
     status = (
         F.when(F.col("path").isNull(), "orphaned")
         .when(F.col("passages").isNull(), "not_indexed")

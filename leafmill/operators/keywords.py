@@ -4,6 +4,8 @@ Postings are ``(content_id, length, term, tf)``. Every entry also has a posting
 so the postings alone tell the number of entries and their mean length.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,19 +35,22 @@ def needed_for(rows: DataFrame, query_terms: DataFrame) -> DataFrame:
     return lookup_join(rows, query_terms.select(term).distinct(), "term", "left_semi")
 
 
-def postings_of(entries: DataFrame, query_terms: DataFrame | None = None) -> DataFrame:
-    """The postings of all terms, or only those needed for the given ``query_terms``."""
+def postings_of(
+    entries: DataFrame, query_terms: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The postings of all terms, or those needed for ``query_terms``, with columns to ``keep``."""
     runs = term_runs(F.concat_ws(" ", "document_title", "content_text"))
+    entry = ["content_id", *keep]
     occurrences = (
-        spread(entries.select("content_id", "document_title", "content_text"))
-        .select("content_id", runs.alias("runs"))
+        spread(entries.select(*entry, "document_title", "content_text"))
+        .select(*entry, runs.alias("runs"))
         .withColumn("length", F.size("runs"))
-        .select("content_id", "length", F.explode(F.array_append("runs", EVERY_ENTRY)).alias("run"))
-        .select("content_id", "length", F.lower("run").alias("term"))
+        .select(*entry, "length", F.explode(F.array_append("runs", EVERY_ENTRY)).alias("run"))
+        .select(*entry, "length", F.lower("run").alias("term"))
     )
     if query_terms is not None:
         occurrences = needed_for(occurrences, query_terms)
-    return occurrences.groupBy("content_id", "length", "term").agg(F.count("*").alias("tf"))
+    return occurrences.groupBy(*entry, "length", "term").agg(F.count("*").alias("tf"))
 
 
 def rank_by_bm25(postings: DataFrame, query_terms: DataFrame, k: int) -> DataFrame:

@@ -69,6 +69,7 @@ def nearest(
     k: int,
     one_per: str | None = None,
     block_rows: int = BLOCK_ROWS,
+    scorer: Scorer = dense_cosines,
 ) -> DataFrame:
     """Each query's ``k`` best entries with ``rank`` and ``score``, exactly.
 
@@ -77,7 +78,7 @@ def nearest(
     """
     few = queries.limit(block_rows + 1).toArrow()
     if few.num_rows > block_rows:
-        return nearest_by_tiles(entries, queries, k, one_per, tile=(block_rows, block_rows))
+        return nearest_by_tiles(entries, queries, k, one_per, scorer, (block_rows, block_rows))
 
     shared = entries.sparkSession.sparkContext.broadcast(few.combine_chunks())
     schema = _hit_schema(entries, queries)
@@ -86,7 +87,7 @@ def nearest(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, block_rows):
             for visitors, members in _by_cell(shared.value, batch):
-                yield from _best_hits(visitors, members, k, one_per, dense_cosines, arrow_schema)
+                yield from _best_hits(visitors, members, k, one_per, scorer, arrow_schema)
 
     return _overall_best(entries.mapInArrow(search, schema), k, one_per)
 

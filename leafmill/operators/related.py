@@ -10,6 +10,9 @@ from leafmill.runtime.balancing import lookup_join
 from leafmill.runtime.matrices import pack_vectors
 from leafmill.runtime.scratch import materialize
 
+# The number of probes makes up for rough cells, at less cost than further passes.
+_ROUGHLY_SETTLED = 0.15
+
 
 def related_entries(vectors: DataFrame, k: int = 4, recall: float = 0.97) -> DataFrame:
     """``(content_id, rank, neighbor_id, score)``: about ``recall`` of the true links, exact scores.
@@ -39,8 +42,9 @@ def related_entries(vectors: DataFrame, k: int = 4, recall: float = 0.97) -> Dat
 
 def _nearest_distinct(vectors: DataFrame, k: int, recall: float) -> DataFrame:
     """Each vector's ``k`` nearest, itself included, among the cells around it."""
-    cells = train_cells(vectors, max_passes=3)
+    cells = train_cells(vectors, unsettled_share=_ROUGHLY_SETTLED)
     members = materialize(assign_cells(vectors, cells).drop("similarity"))
     probes = probes_for_recall(members, cells, k - 1, recall)
     queries = members.select(F.col("content_id").alias("query_id"), "vector")
-    return materialize(nearest_by_tiles(members, probe_cells(queries, cells, probes, k), k))
+    visits = materialize(probe_cells(queries, cells, probes, k).drop("place"))
+    return materialize(nearest_by_tiles(members, visits.join(queries, "query_id"), k))

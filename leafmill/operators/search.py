@@ -56,7 +56,14 @@ def search_by_text(
 ) -> DataFrame:
     """Encode passages and query texts with one model; keep the best that are similar at all."""
     passages = encoded_texts(entries, "content_id", "content_text", encoder)
-    hits = nearest(passages, encoded_texts(queries, "query_id", "query_text", encoder), k)
+    return nearest_to_texts(passages, queries, k, encoder)
+
+
+def nearest_to_texts(
+    vectors: DataFrame, queries: DataFrame, k: int, encoder: TextEncoder
+) -> DataFrame:
+    """For each ``query_text``, the best ``k`` of the given vectors that are similar at all."""
+    hits = nearest(vectors, encoded_texts(queries, "query_id", "query_text", encoder), k)
     return top_hits(hits.where(F.col("score") > SCORE_TOLERANCE), k)
 
 

@@ -6,15 +6,15 @@ An entry is a passage or an image of a document. Hits rank by score, then by key
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafmill.encoders import ImageEncoder, TextEncoder, encode_image_headers, encode_terms
+from leafmill.encoders import JointModel, TextEncoder, encode_terms
 from leafmill.functions.vectors import finite_sum
 from leafmill.jobs.keyword_index import KeywordIndex
 from leafmill.jobs.search_index import SearchIndex
 from leafmill.jobs.vector_index import VectorIndex
-from leafmill.operators import embedding, indexing, search
-from leafmill.operators.neighbors import nearest
+from leafmill.operators import embedding, indexing, layers, search
 from leafmill.operators.related import related_entries
 from leafmill.plans import site
+from leafmill.runtime.balancing import lookup_join, measured
 from leafmill.runtime.scratch import materialize
 from leafmill.sources.datasets import read_dataset
 from leafmill.sources.warehouse import Warehouse
@@ -122,6 +122,17 @@ def stored_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(_queries(spark, data_dir))
 
 
+def keyword_index_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store postings, change only those of documents that are indexed again, and search them."""
+    warehouse, entries = Warehouse.default(spark), _entries(spark, data_dir)
+    index, postings = SearchIndex(warehouse), KeywordIndex(warehouse)
+    index.load(entries)
+    postings.build(entries)
+    index.refresh_documents(read_dataset(spark, data_dir, "index_updates"))
+    postings.follow(index)
+    return postings.search(_queries(spark, data_dir))
+
+
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best of each query's fifty vector hits and fifty keyword hits, by fused rank."""
     return search.hybrid_search(_entries(spark, data_dir), _queries(spark, data_dir))
@@ -139,6 +150,17 @@ def approx_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _vector_index(spark, data_dir).search_and_audit(queries)
 
 
+def vector_index_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a cell index, change only the vectors of documents indexed again, and search it."""
+    warehouse, entries = Warehouse.default(spark), _entries(spark, data_dir)
+    index, cells = SearchIndex(warehouse), VectorIndex(warehouse)
+    index.load(entries)
+    cells.build(search.entry_vectors(entries))
+    index.refresh_documents(read_dataset(spark, data_dir, "index_updates"))
+    cells.follow(index)
+    return cells.search_and_audit(search.query_vectors(_queries(spark, data_dir)))
+
+
 def related_index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the four nearest other entries of every entry, for related-content links."""
     return related_entries(search.entry_vectors(_entries(spark, data_dir)))
@@ -157,42 +179,44 @@ def text_embeddings(
     return embedding.vector_weights(vectors, "content_id")
 
 
-def _embedded_images(spark: SparkSession, data_dir: str, encoder: ImageEncoder) -> DataFrame:
+def _embedded_images(spark: SparkSession, data_dir: str, model: JointModel) -> DataFrame:
     """Store ``image_embeddings``, and ``images_set_aside`` for those without usable bytes."""
-    warehouse = Warehouse.default(spark)
-    place = ["image_id", "doc_id", "page_num", "image_kind"]
+    warehouse, page = Warehouse.default(spark), ["doc_id", "page_num"]
+    place = ["image_id", *page, "image_kind"]
     images = read_dataset(spark, data_dir, "pdf_images").select(*place, "image_bytes")
-    problem = embedding.image_problem(F.col("image_bytes"))
-    usable = images.where(problem.isNull()).dropDuplicates(["image_id"])
-    unusable = images.where(problem.isNotNull()).select(*place, problem.alias("reason"))
+    has_bytes = F.coalesce(F.length("image_bytes") > 0, F.lit(False))
+    if model.image is None:
+        pages = layers.current_pages(read_dataset(spark, data_dir, "pdf_pages"))
+        texts = measured(pages.select(*page, F.col("page_text_raw").alias("surrounding_text")))
+        offered = lookup_join(images.where(has_bytes).select(place).distinct(), texts, page, "left")
+    else:
+        offered = images.where(has_bytes)
+    embedded = embedding.embed_images(offered, model).select(*place, "vector", "error")
+    empty = images.where(~has_bytes).select(*place, F.lit(None), F.lit(embedding.NO_BYTES))
+    outcomes = materialize(embedded.union(empty).dropDuplicates(["image_id"]))
     warehouse.overwrite_all(
-        image_embeddings=embedding.embed_images(usable, encoder=encoder).drop("image_bytes"),
-        images_set_aside=unusable.distinct(),
+        image_embeddings=outcomes.where("error IS NULL").drop("error"),
+        images_set_aside=outcomes.where("error IS NOT NULL").drop("vector"),
     )
     return warehouse.read("image_embeddings")
 
 
 def image_embeddings(
-    spark: SparkSession, data_dir: str, encoder: ImageEncoder = encode_image_headers
+    spark: SparkSession, data_dir: str, model: JointModel = JointModel(encode_terms)
 ) -> DataFrame:
-    """Store a vector in the space of the texts for every usable image; list non-zero weights."""
-    return embedding.vector_weights(_embedded_images(spark, data_dir, encoder), "image_id")
+    """Store a vector in the space of the texts for every usable image; list non-zero weights.
+
+    With the default model, an image gets the vector of the text on its page.
+    """
+    return embedding.vector_weights(_embedded_images(spark, data_dir, model), "image_id")
 
 
 def text_to_image_search(
-    spark: SparkSession,
-    data_dir: str,
-    text_encoder: TextEncoder = encode_terms,
-    image_encoder: ImageEncoder = encode_image_headers,
+    spark: SparkSession, data_dir: str, model: JointModel = JointModel()
 ) -> DataFrame:
-    """The ten page renders and figures nearest to each query text, under one joint model."""
-    images = search.searchable(
-        _embedded_images(spark, data_dir, image_encoder),
-        "vector",
-        F.col("image_id").alias("content_id"),
-        "doc_id",
-        "page_num",
-        "image_kind",
-    )
-    asked = search.encoded_texts(_queries(spark, data_dir), "query_id", "query_text", text_encoder)
-    return nearest(images, asked, k=10).withColumnRenamed("content_id", "image_id")
+    """Up to ten page renders and figures that fit each query text, under one joint model."""
+    images = _embedded_images(spark, data_dir, model).withColumnRenamed("image_id", "content_id")
+    vectors = search.searchable(images, "vector", "content_id")
+    hits = search.nearest_to_texts(vectors, _queries(spark, data_dir), 10, model.text)
+    described = F.col("content_id").alias("image_id"), "doc_id", "page_num", "image_kind"
+    return hits.join(images, "content_id").select("query_id", "rank", *described, "score")

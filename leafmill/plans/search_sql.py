@@ -139,7 +139,7 @@ INDEX_UPSERT = f"""{WITH_UPDATED_INDEX}
     FROM updated_index
 """
 
-INDEX_DOCUMENT_REFRESH = f"""{WITH_UPDATED_INDEX},
+_REFRESHED_INDEX = f"""{WITH_UPDATED_INDEX},
     fresh AS (
         SELECT *, coalesce(text_document_id, image_document_id) AS document_id
         FROM valid_updates WHERE document_id IS NOT NULL
@@ -151,13 +151,21 @@ INDEX_DOCUMENT_REFRESH = f"""{WITH_UPDATED_INDEX},
             FROM index_entries
         ) ANTI JOIN fresh USING (document_id)
     )
-    SELECT content_id, document_id, update_id, content_text, content_path
-    FROM (SELECT * FROM fresh UNION ALL BY NAME SELECT * FROM untouched)
+    SELECT * FROM (SELECT * FROM fresh UNION ALL BY NAME SELECT * FROM untouched)
     QUALIFY row_number() OVER (
         PARTITION BY content_id ORDER BY sent_at DESC NULLS LAST, update_id DESC
     ) = 1
 """
 
+INDEX_DOCUMENT_REFRESH = f"""
+    SELECT content_id, document_id, update_id, content_text, content_path FROM ({_REFRESHED_INDEX})
+"""
+
+KEYWORD_INDEX_MAINTENANCE = f"""
+    WITH refreshed AS ({_REFRESHED_INDEX})
+    SELECT * FROM ({KEYWORD_SEARCH.replace("index_entries", "refreshed")})
+"""
+
 INDEX_COVERAGE = rf"""
     WITH sources AS (
         SELECT sha256(path) AS document_id, path FROM stored_files

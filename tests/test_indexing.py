@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from leafmill.jobs.indexing import index_folder
+from leafmill.encoders import JointModel, hash_terms
+from leafmill.jobs.indexing import Indexer
 from leafmill.jobs.keyword_index import KeywordIndex
 from leafmill.jobs.search_index import SearchIndex
-from leafmill.operators.embedding import embed_text
+from leafmill.operators.embedding import NO_BYTES, embed_images, embed_text
 from leafmill.operators.search import keyword_search
 from leafmill.plans import search as queries
 from leafmill.sources.files import Folder
@@ -26,16 +27,91 @@ def test_a_supplied_encoder_is_used_and_its_size_checked(frame):
         embed_text(texts, "text", lambda batch: np.ones((len(batch), 512))).collect()
 
 
-def test_images_are_found_by_text_in_a_joint_space(spark, tmp_path):
-    contents = [png(2000, 900), png(20, 90), jpeg(50, 50), jpeg(50, 50), b"", b"text", None]
-    images = [("d", 0, str(contents.index(data)), "embedded", "n", "m", data) for data in contents]
-    asked = [(1, "Large landscape"), (2, "a square JPEG"), (3, "?")]
-    data_dir = write_datasets(tmp_path, {"pdf_images": images, "search_queries": asked})
+def reading_model() -> JointModel:
+    """A model for made-up images whose bytes spell what they show after four leading ones."""
+
+    def read(images):
+        return hash_terms([image[4:].decode() for image in images])
+
+    return JointModel(hash_terms, read)
+
+
+def test_words_from_a_page_find_its_images(spark, tmp_path):
+    pages = [
+        ("d", 0, "printer jam", 0, at(1)), ("d", 1, "old", 0, at(1)), ("d", 1, "vpn", 0, at(2))
+    ]
+    contents = [(0, "render", png(9, 9)), (1, "figure", b"II*\0"), (1, "none", b""), (2, "x", b"1")]
+    images = [("d", page, name, "embedded", "n", "m", data) for page, name, data in contents] * 2
+    asked = [(1, "Printer"), (2, "the VPN"), (3, "?"), (4, "old")]
+    tables = {"pdf_pages": pages, "pdf_images": images, "search_queries": asked}
+    data_dir = write_datasets(tmp_path, tables)
 
     squares = queries.image_embeddings(spark, data_dir).selectExpr("image_id", "weight * weight")
-    assert rows_of(squares.groupBy("image_id").sum()) == [(n, pytest.approx(1)) for n in "012"]
+    lengths = rows_of(squares.groupBy("image_id").sum())
+    assert lengths == [("figure", pytest.approx(1)), ("render", pytest.approx(1))]
     hits = queries.text_to_image_search(spark, data_dir)
-    assert rows_of(hits.where("rank = 1"), "query_id", "image_id") == [(1, "0"), (2, "2")]
+    assert rows_of(hits, "query_id", "image_id", "page_num") == [(1, "render", 0), (2, "figure", 1)]
+
+
+def test_a_supplied_model_sees_every_format_and_fails_one_image_at_a_time(frame):
+    contents = [b"II*\0tiff", b"\x89PNG\xff", b"RIFFwebp", b"", None]
+    images = frame("n int, image_bytes binary", list(enumerate(contents * 5)))
+    rows = rows_of(embed_images(images, reading_model()), "n", "vector", "error")
+    tiff, webp = hash_terms(["tiff", "webp"]).tolist()
+    assert [row[1] for row in rows] == [tiff, None, webp, None, None] * 5
+    errors = [error and error.partition(":")[0] for _, _, error in rows]
+    assert errors == [None, "UnicodeDecodeError", None, NO_BYTES, NO_BYTES] * 5
+
+
+def test_the_stored_index_answers_with_passages_and_images(warehouse, frame, tmp_path):
+    files = {"a.pdf": pdf("printer", PdfPage(["vpn"], [(8, 6)])), "b.docx": docx("mail")}
+    source = Folder(write_tree(tmp_path / "office", files), "kb")
+    indexer = Indexer(warehouse, source, Folder(f"{tmp_path}/images"))
+    indexer.index()
+    hits = indexer.search(frame("search_queries", [(1, "VPN"), (2, "mail"), (3, None)]))
+    assert rows_of(hits.drop("content_id")) == [
+        (1, 1, sha256("kb/a.pdf"), "image", 0, 1.0),
+        (1, 2, sha256("kb/a.pdf"), "text", 0, pytest.approx(0.5**0.5, abs=1e-12)),
+        (2, 1, sha256("kb/b.docx"), "text", 0, 1.0),
+    ]
+
+
+def test_an_image_that_the_model_rejects_does_not_stop_indexing(warehouse, frame, tmp_path):
+    files = {"a.docx": docx("text", pictures=[b"\x89PNG\xff", b"II*\0chart"])}
+    source, store = Folder(write_tree(tmp_path / "office", files)), Folder(f"{tmp_path}/images")
+    indexer = Indexer(warehouse, source, store, reading_model())
+    assert rows_of(indexer.index(), "item_type", "ordinal") == [("image", 1), ("text", 0)]
+    assert warehouse.read("images_set_aside").count() == 1
+    hits = indexer.search(frame("search_queries", [(1, "chart")]))
+    assert rows_of(hits, "item_type", "ordinal") == [("image", 1)]
+
+
+def test_a_sync_follows_the_file_store(warehouse, frame, tmp_path, stop_before_commit):
+    files = {
+        "blank": docx(), "cut": b"%PDF-", "edited": docx("new"), "emptied": b"", "new": pdf("a")
+    }
+    held = ["blank", "cut", "edited", "edited", "emptied", "gone"]
+    entries = [(str(n), sha256(f"kb/{name}")) for n, name in enumerate(held)] + [("orphan",)]
+    index = SearchIndex(warehouse)
+    index.load(frame("index_entries", entries))
+    source = Folder(write_tree(tmp_path / "office", files), "kb")
+    indexer = Indexer(warehouse, source, Folder(f"{tmp_path}/images"))
+    stop_before_commit("search_index")
+    with pytest.raises(RuntimeError, match="stopped"):
+        indexer.sync()
+    assert index.entries().count() == 7
+
+    assert rows_of(indexer.sync().drop("document_id")) == [
+        (None, "removed", 1, 0, 0),
+        ("kb/blank", "indexed", 1, 0, 0),
+        ("kb/cut", "unread", 1, 1, 0),
+        ("kb/edited", "indexed", 2, 1, 0),
+        ("kb/emptied", "removed", 1, 0, 0),
+        ("kb/new", "indexed", 0, 1, 0),
+    ]
+    synced = rows_of(index.entries(), "content_id", "content_text")
+    indexer.sync()
+    assert len(synced) == 4 and rows_of(index.entries(), "content_id", "content_text") == synced
 
 
 def test_the_indexing_job_can_be_run_again(reopen, tmp_path):
@@ -49,9 +125,9 @@ def test_the_indexing_job_can_be_run_again(reopen, tmp_path):
     }
     source = Folder(write_tree(tmp_path / "office", files), "office")
     store = Folder(str(tmp_path / "images"), "kb-images")
-    index_folder(reopen(), source, store)
+    Indexer(reopen(), source, store).index()
     warehouse = reopen()
-    described = index_folder(warehouse, source, store)
+    described = Indexer(warehouse, source, store).index()
 
     notes, guide = sha256("office/_notes.bin"), sha256("office/sub/guide.pdf")
     first, second = windows_by_hand(text, 2000, 200)
@@ -80,12 +156,14 @@ def test_the_indexing_job_can_be_run_again(reopen, tmp_path):
 def test_only_new_and_changed_files_are_indexed_again(warehouse, tmp_path):
     def index(files) -> list[tuple]:
         source, store = Folder(write_tree(tmp_path / "office", files)), Folder(f"{tmp_path}/images")
-        return rows_of(index_folder(warehouse, source, store, only_changed=True), "content_text")
+        return rows_of(Indexer(warehouse, source, store).index(only_changed=True), "content_text")
 
     first = {"a.docx": docx("stays"), "b.docx": docx("old", pictures=[png(1, 1)])}
     assert index(first) == [(None,), ("old",), ("stays",)]
     assert index({"b.docx": docx("edited"), "c.pdf": pdf("new")}) == [("edited",), ("new",)]
     assert SearchIndex(warehouse).entries().count() == 3
+    assert index({"a.docx": docx(), "c.pdf": b""}) == []
+    assert rows_of(SearchIndex(warehouse).entries(), "content_text") == [("edited",)]
 
 
 def test_stored_postings_answer_small_and_large_batches(reopen, frame, monkeypatch):
@@ -97,6 +175,28 @@ def test_stored_postings_answer_small_and_large_batches(reopen, frame, monkeypat
         assert_same_rows(KeywordIndex(reopen()).search(asked).toArrow(), expected)
 
 
+def test_postings_follow_the_index_after_a_stop(warehouse, frame, stop_before_commit):
+    def found() -> list[tuple]:
+        return rows_of(postings.search(asked), "query_id", "content_id")
+
+    index, postings = SearchIndex(warehouse), KeywordIndex(warehouse)
+    entries = [
+        ("a", "doc", None, "", "old"), ("b", "doc", None, "", "old"), ("z", "x", None, "new")
+    ]
+    update = (1, at(1), "a", "doc", None, None, "new words", None, vector(1))
+    asked = frame("search_queries", [(1, "old"), (2, "new")])
+    index.load(frame("index_entries", entries))
+    postings.build(index.stamped_entries())
+    index.refresh_documents(frame("index_updates", [update]))
+    stop_before_commit("keyword_postings")
+    with pytest.raises(RuntimeError, match="stopped"):
+        postings.follow(index)
+    assert found() == [(1, "a"), (1, "b"), (2, "z")]
+    for _ in range(2):
+        postings.follow(index)
+        assert found() == [(2, "a"), (2, "z")]
+
+
 def test_refused_updates_are_kept_with_their_reason(warehouse, frame):
     index = SearchIndex(warehouse)
     index.refresh_documents(frame("index_updates", ODD_ROWS["index_updates"] * 2))

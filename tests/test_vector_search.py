@@ -5,11 +5,13 @@ import math
 import numpy as np
 import pytest
 
+from leafmill.jobs.search_index import SearchIndex
 from leafmill.jobs.vector_index import VectorIndex
 from leafmill.operators.cells import assign_cells, probes_for_recall, train_cells
 from leafmill.operators.neighbors import nearest
 from leafmill.operators.related import related_entries
-from tests.building import clustered_vectors
+from leafmill.operators.search import entry_vectors
+from tests.building import at, clustered_vectors
 from tests.comparing import plan_of, rows_of
 
 
@@ -75,9 +77,24 @@ def test_cells_are_settled_and_do_not_depend_on_partitioning(entries):
     assert rows_of(again, "content_id", "cell") == [row[:2] for row in assigned]
 
 
+def test_cells_settle_when_no_task_sees_all_centres(entries, monkeypatch):
+    monkeypatch.setattr("leafmill.operators.cells._VECTORS_PER_SLICE", 100)
+    angles = np.random.default_rng(0).uniform(0, 2 * np.pi, 900)
+    points = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 1022)])
+    vectors = entries(points.astype(np.float32))
+    cells = train_cells(vectors, centres_per_region=20)
+    offers = cells.centres.selectExpr("explode(regions)").groupBy("col").count()
+    assert cells.centres.count() == 30 and max(rows_of(offers, "count")) < (30,)
+
+    cell = np.array([row[1] for row in rows_of(assign_cells(vectors, cells), "content_id", "cell")])
+    used, place = np.unique(cell, return_inverse=True)
+    cosines = points @ unit(np.array([points[cell == n].sum(axis=0) for n in used])).T
+    assert np.mean(cosines.max(axis=1) - cosines[np.arange(900), place] > 0.001) <= 0.05
+
+
 def test_equal_vectors_are_dealt_out_over_spare_cells(entries):
     vectors = entries(np.ones((100, 1024), np.float32))
-    assert (train_cells(vectors).sizes > 0).sum() >= 8
+    assert train_cells(vectors).centres.where("size > 0").count() >= 8
 
 
 def test_a_crowd_of_near_copies_does_not_raise_the_search_effort(entries):
@@ -85,7 +102,8 @@ def test_a_crowd_of_near_copies_does_not_raise_the_search_effort(entries):
     points[::3] = points[0] * np.linspace(1, 2, 300)[:, None]
     vectors = entries(points)
     cells = train_cells(vectors)
-    assert cells.sizes.max() < 200 and np.mean(cells.sizes > 0) >= 0.9
+    sizes = np.array(rows_of(cells.centres, "size"))
+    assert sizes.max() < 200 and np.mean(sizes > 0) >= 0.9
     assert probes_for_recall(assign_cells(vectors, cells), cells, k=4, recall=0.95) <= 4
 
 
@@ -97,8 +115,7 @@ def test_a_stored_index_answers_from_a_few_cells(reopen, entries, queries):
     index = VectorIndex(warehouse)
     hits = rows_of(index.search(queries(asked)), "query_id", "content_id", "score")
     assert recall_of(hits, unit(asked) @ unit(points).T, 10) >= 0.9
-    centres = warehouse.spark.read.parquet(f"{index.versions.latest()}/centres")
-    assert centres.count() == 30 and centres.first().probes <= 10
+    assert index.centres().count() == 30 and index.probes() <= 10
 
     strangers = np.random.default_rng(5).normal(size=(12, 1024)).astype(np.float32)
     hits = rows_of(index.search_and_audit(queries(strangers)), "query_id", "content_id", "score")
@@ -107,6 +124,36 @@ def test_a_stored_index_answers_from_a_few_cells(reopen, entries, queries):
     assert report.recall >= 0.9 and report.effort > 1
 
 
+def test_cells_follow_the_index_after_a_stop(warehouse, frame, queries, stop_before_commit):
+    def entry(key: int, point: np.ndarray) -> dict:
+        return {
+            "content_id": str(key), "text_document_id": str(key // 2), "content_embedding": point
+        }
+
+    def nearest_keys() -> list[str]:
+        return [row[1] for row in rows_of(cells.search(asked, k=1), "query_id", "content_id")]
+
+    points, new = clustered_vectors(40, 4), clustered_vectors(2, 4, seed=1)
+    index, cells = SearchIndex(warehouse), VectorIndex(warehouse)
+    index.load(frame("index_entries", list(map(entry, range(40), points))))
+    cells.build(entry_vectors(index.entries()))
+    updates = [
+        entry(n, point) | {"update_id": n, "sent_at": at()} for n, point in zip((0, 50), new)
+    ]
+    index.refresh_documents(frame("index_updates", updates))
+    asked, built = queries([points[1], *new]), cells.versions.latest()
+
+    stop_before_commit("members")
+    with pytest.raises(RuntimeError, match="stopped"):
+        cells.follow(index)
+    assert nearest_keys()[0] == "1"
+    cells.follow(index)
+    cells.follow(index)
+    removed, *added = nearest_keys()
+    assert removed != "1" and added == ["0", "50"] and cells.versions.latest() == built
+    assert cells.members().count() == np.sum(rows_of(cells.centres(), "size")) == 40
+
+
 def test_related_entries_with_a_third_of_them_copies(entries, as_if_large):
     points = with_a_third_copies(clustered_vectors(900, 40))
     cosines = unit(points) @ unit(points).T
