@@ -28,18 +28,20 @@ def train_classifier(
     return predictions
 
 
-def train_topics(warehouse: Warehouse, counts: DataFrame, by: str, k: int = 10) -> DataFrame:
+def train_topics(
+    warehouse: Warehouse, counts: DataFrame, by: str, k: int = 10, features: int = themes.FEATURES
+) -> DataFrame:
     """Learn ``k`` topics from a stored frequency table, and return each document's mixture.
 
     Stores the MLlib model as ``topic_model`` and each topic's ten leading words as ``topic_words``.
     """
     if counts.isEmpty():
         return counts.select(by, F.lit(0).alias("topic"), F.lit(0.0).alias("weight"))
-    topics = themes.learn_topics(counts, by, k)
+    topics = themes.learn_topics(counts, by, k, features=features)
     with warehouse.versions("topic_model").new() as folder:
         run_together(
             warehouse.spark,
             lambda: topics.model.save(folder),
-            lambda: warehouse.overwrite("topic_words", themes.leading_words(counts, topics.model)),
+            lambda: warehouse.overwrite("topic_words", themes.leading_words(counts, by, topics)),
         )
-    return topics.mixtures
+    return topics.mixtures.select(by, F.posexplode("weights").alias("topic", "weight"))

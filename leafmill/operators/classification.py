@@ -3,7 +3,8 @@
 The model is ``(word, label, weight)``, and a document's score for a label is the sum of frequency
 times weight over its words. Two pseudo-words make that hold for the prior and for the document's
 length too. Since the model consists of counts, leaving a fold out is a subtraction, and every
-document gets a held-out prediction from a single count of the data.
+document gets a held-out prediction from a single count of the data. For scoring, each word has one
+array with the weights of all labels.
 """
 
 from typing import NamedTuple
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from leafmill.functions.ids import hash_bucket
 from leafmill.runtime.balancing import lookup_join
-from leafmill.runtime.scratch import materialize
+from leafmill.runtime.scratch import materialize, release
+
+MAX_LABELS = 10_000
 
 # No real word has angle brackets.
 _PRIOR, _LENGTH = "<prior>", "<length>"
@@ -40,19 +43,18 @@ def cross_fit(
     vocabulary = counts.agg(F.count_distinct("word")).scalar()
     models = materialize(_models(features, vocabulary, folds, smoothing))
 
-    weighted = lookup_join(features.drop("label"), models, "word").withColumn(
-        "weight", F.col("weights")[F.col("fold")]
-    )
+    each_fold = F.posexplode(F.slice("weights", 1, folds)).alias("fold", "weight")
+    held_out = _most_likely(features, models.select("word", "label", each_fold), by, "word", "fold")
     return Fit(
         models.select("word", "label", F.col("weights")[folds].alias("weight")),
-        documents.join(_most_likely(weighted, by), by, "left"),
+        documents.join(held_out, by, "left"),
     )
 
 
 def classify(documents: DataFrame, counts: DataFrame, by: str, model: DataFrame) -> DataFrame:
     """Add ``prediction`` and ``confidence`` to new documents, from a stored model."""
-    weighted = lookup_join(_features(documents, counts, by), model, "word")
-    return documents.join(_most_likely(weighted, by), by, "left")
+    predictions = _most_likely(_features(documents, counts, by), model, by, "word")
+    return documents.join(predictions, by, "left")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -87,18 +89,32 @@ def _models(features: DataFrame, vocabulary: Column, folds: int, smoothing: floa
     return features.dropna(subset="label").groupBy("word", "label").agg(weights)
 
 
-def _most_likely(weighted: DataFrame, by: str) -> DataFrame:
-    """The best label of each document, and its probability. A group has one row per label."""
-    score = F.round(F.sum(F.col("frequency") * F.col("weight")), 9).alias("score")
-    best = F.max(F.struct("score", "label")).alias("best")
+def _most_likely(features: DataFrame, model: DataFrame, by: str, *on: str) -> DataFrame:
+    """The best label of each document, and its probability."""
+    priors = model.where(F.col("word") == _PRIOR).select("label").distinct()
+    labels = [F.lit(row.label) for row in priors.limit(MAX_LABELS + 1).collect()]
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"there are more than {MAX_LABELS} labels")
+    labels = labels or [F.lit(None).cast(model.schema["label"].dataType)]
+    of_label = (F.max(F.when(F.col("label") == label, F.col("weight"))) for label in labels)
+    known = model.dropna(subset="weight")
+    weights = materialize(known.groupBy(*on).agg(F.array(*of_label).alias("weights")))
+
+    def scored(number: int, label: Column) -> Column:
+        score = F.round(F.sum(F.col("frequency") * F.col("weights")[number]), 9)
+        return F.struct(score.alias("score"), label.alias("label"))
+
     odds = F.aggregate(
-        "scores", F.lit(0.0), lambda total, other: total + F.exp(other - F.col("best.score"))
+        F.array_compact("scores.score"),
+        F.lit(0.0),
+        lambda total, other: total + F.exp(other - F.col("best.score")),
     )
-    return (
-        weighted.dropna(subset="weight")
-        .groupBy(by, "label")
-        .agg(score)
+    predictions = materialize(
+        lookup_join(features.select(by, "frequency", *on), weights, on)
         .groupBy(by)
-        .agg(best, F.collect_list("score").alias("scores"))
+        .agg(F.array(*(scored(*numbered) for numbered in enumerate(labels))).alias("scores"))
+        .withColumn("best", F.array_max("scores"))
         .select(by, F.col("best.label").alias("prediction"), (1 / odds).alias("confidence"))
     )
+    release(weights)
+    return predictions

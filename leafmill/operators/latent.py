@@ -2,98 +2,90 @@
 
 With X as the passage-by-term TF-IDF matrix, terms that occur in the same passages get similar rows
 in X's leading right singular vectors (Deerwester et al., 1990). Those are found by subspace
-iteration (Halko et al., 2011): each pass is one scan of the passages and a sum over the tasks.
+iteration (Halko et al., 2011). The model is a table with a row for every term, and each product
+with X is a join and a sum; only matrices of rank by rank values leave the executors.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.encoders import find_terms
+from leafmill.functions.ids import uniform_draw
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.operators.words import count_terms
-from leafmill.runtime.balancing import spread
-from leafmill.runtime.matrices import sum_over_rows, to_matrix, to_vectors, unit_rows
-from leafmill.runtime.tasks import slices
-
-_PASSAGES_AT_ONCE = 256
-_MODEL_TABLE = "word string, idf double, vector array<double>"
-
-
-class LatentEncoder:
-    """Encodes a text as the weighted sum of its terms' vectors, padded to the index's size."""
-
-    def __init__(self, words: Sequence[str], idf: np.ndarray, term_vectors: np.ndarray):
-        self.rows = {word: row for row, word in enumerate(words)}
-        self.idf = idf
-        self.term_vectors = term_vectors
-
-    def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        used, weights = self.weigh(texts)
-        vectors = unit_rows(weights @ self.term_vectors[used])
-        return np.pad(vectors, [(0, 0), (0, DIMENSIONS - vectors.shape[1])])
-
-    def weigh(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The model rows of the known terms in the texts, and the texts' weights for them."""
-        terms, text_numbers, term_numbers = find_terms(texts)
-        rows = np.array([self.rows.get(term, -1) for term in terms], dtype=int)[term_numbers]
-        used, columns = np.unique(rows[rows >= 0], return_inverse=True)
-        counts = np.zeros((len(texts), len(used)))
-        np.add.at(counts, (text_numbers[rows >= 0], columns), 1)
-        return used, unit_rows(np.sqrt(counts) * self.idf[used])
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as ``(word, idf, vector)``."""
-        words = pa.array(list(self.rows), pa.string())
-        table = pa.table({"word": words, "idf": self.idf, "vector": to_vectors(self.term_vectors)})
-        return spark.createDataFrame(table, _MODEL_TABLE)
-
-    @classmethod
-    def from_table(cls, model: DataFrame) -> "LatentEncoder":
-        """The encoder that ``to_table`` stored."""
-        table = model.toArrow()
-        return cls(table["word"].to_pylist(), table["idf"].to_numpy(), to_matrix(table["vector"]))
-
-
-def train_latent_encoder(
-    passages: DataFrame,
-    stop_words: DataFrame,
-    vocabulary_size: int = 1 << 16,
-    max_rank: int = 64,
-    passes: int = 3,
-    seed: int = 0,
-) -> LatentEncoder:
-    """Learn from all ``(content_id, content_text)`` rows.
-
-    The model knows the ``vocabulary_size`` most widespread terms, so with the defaults it takes at
-    most 32 MB. Its rank stays far below the number of passages; otherwise it would only memorise.
+from leafmill.runtime.balancing import lookup_join, measured, repeated_joins
+from leafmill.runtime.matrices import sum_over_rows, to_matrix, to_vectors
+from leafmill.runtime.scratch import materialize, release
+
+
+def train_term_vectors(
+    passages: DataFrame, stop_words: DataFrame, rank: int = 32, passes: int = 3, seed: int = 0
+) -> DataFrame:
+    """Learn ``(word, idf, vector)`` for every term of the ``(content_id, content_text)`` rows.
+
+    Keep ``rank``, the length of the vectors, far below the number of passages; otherwise the model
+    only memorises them.
+    """
+    counts = materialize(count_terms(passages, "content_id", "content_text", stop_words))
+    rarity = F.log1p(passages.count() / F.count("*")).alias("idf")
+    idf = materialize(counts.groupBy("word").agg(rarity))
+    raw = lookup_join(counts, idf, "word").select("content_id", "word", _weight().alias("raw"))
+    length = F.sqrt(F.sum(F.col("raw") ** 2)).alias("length")
+    scaled = lookup_join(raw, measured(raw.groupBy("content_id").agg(length)), "content_id")
+    weight = (F.col("raw") / F.col("length")).alias("weight")
+    weights = materialize(scaled.select("content_id", "word", weight))
+
+    random = F.array(*(uniform_draw(seed * rank + n, "word") - 0.5 for n in range(rank)))
+    terms = materialize(idf.select("word", random.alias("vector")))
+    with repeated_joins(weights, "word") as by_word, repeated_joins(weights, "content_id") as by_id:
+        for _ in range(passes):
+            texts = materialize(_weighted_sums(by_word(terms), "content_id", rank))
+            product = materialize(_weighted_sums(by_id(texts), "word", rank))
+            release(terms, texts)
+            terms = materialize(_orthonormal(product, rank))
+            release(product)
+    release(counts, weights)
+    return idf.join(terms, "word")
+
+
+def encode_with_term_vectors(rows: DataFrame, key: str, text: str, model: DataFrame) -> DataFrame:
+    """``(key, vector)`` of the rows that have a term of the stored model.
+
+    A vector is the weighted sum of the terms' vectors, of length 1 and padded to the index's size.
     """
-    total = passages.count()
-    counts = count_terms(passages, "content_id", "content_text", stop_words)
-    widespread_first = counts.groupBy("word").count().orderBy(F.desc("count"), "word")
-    vocabulary = widespread_first.limit(vocabulary_size).toArrow()
-    shape = (len(vocabulary), min(max_rank, len(vocabulary), math.ceil(math.sqrt(total))))
-    encoder = LatentEncoder(
-        vocabulary["word"].to_pylist(),
-        np.log1p(total / vocabulary["count"].to_numpy()),
-        np.random.default_rng(seed).standard_normal(shape),
-    )
-    texts = spread(passages.select("content_text"))
-    for _ in range(passes if len(vocabulary) else 0):
-        encoder.term_vectors = np.linalg.qr(_multiply_by_gram_matrix(texts, encoder)).Q
-    return encoder
-
-
-def _multiply_by_gram_matrix(texts: DataFrame, encoder: LatentEncoder) -> np.ndarray:
-    """X transposed times X times the term vectors, without ever forming X."""
-
-    def addends(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in slices(batches, _PASSAGES_AT_ONCE):
-            used, weights = encoder.weigh(batch["content_text"].to_pylist())
-            yield used, weights.T @ (weights @ encoder.term_vectors[used])
-
-    return sum_over_rows(texts, addends, encoder.term_vectors.shape)
+    rank = (model.select(F.size("vector")).first() or [1])[0]
+    known = lookup_join(count_terms(rows, key, text), model, "word").withColumn("weight", _weight())
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
+    unit = F.zip_with("vector", F.array_repeat(F.sqrt(squares), rank), lambda one, of: one / of)
+    padded = F.concat(unit, F.array_repeat(F.lit(0.0), DIMENSIONS - rank)).cast("array<float>")
+    return _weighted_sums(known, key, rank).where(squares > 0).select(key, padded.alias("vector"))
+
+
+def _weight() -> Column:
+    return F.sqrt("frequency") * F.col("idf")
+
+
+def _weighted_sums(rows: DataFrame, by: str, rank: int) -> DataFrame:
+    sums = (F.sum(F.col("weight") * F.col("vector")[position]) for position in range(rank))
+    return rows.groupBy(by).agg(F.array(*sums).alias("vector"))
+
+
+def _orthonormal(terms: DataFrame, rank: int) -> DataFrame:
+    """The rows of an orthonormal basis of the same space. Directions that it lacks become zero."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in filter(len, batches):
+            vectors = to_matrix(batch["vector"])
+            yield np.arange(rank), vectors.T @ vectors
+
+    squares, axes = np.linalg.eigh(sum_over_rows(terms.select("vector"), products, (rank, rank)))
+    transform = axes / np.sqrt(np.where(squares > 1e-12 * squares.max(), squares, np.inf))
+
+    @F.arrow_udf("array<double>")
+    def transformed(vectors: pa.Array) -> pa.Array:
+        return to_vectors(to_matrix(vectors) @ transform)
+
+    return terms.withColumn("vector", transformed("vector"))

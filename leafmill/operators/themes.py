@@ -1,12 +1,13 @@
 """Clusters and topics of documents, from a stored frequency table ``(by, word, frequency)``.
 
-MLlib learns on words hashed to a fixed number of features. Every word counts, and neither a model
+MLlib learns on words hashed to a given number of features. Every word counts, and neither a model
 nor a document's vector grows with the vocabulary.
 """
 
+import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.ml.clustering import LDA, KMeans, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -17,37 +18,36 @@ from pyspark.sql.types import StructType
 from leafmill.functions.ids import hash_bucket
 from leafmill.operators.ranking import best_first, top_k
 from leafmill.operators.weighting import inverse_document_frequency
-from leafmill.runtime.balancing import lookup_join, measured, spread
-from leafmill.runtime.matrices import to_vectors
-from leafmill.runtime.scratch import materialize
+from leafmill.runtime.balancing import lookup_join, measured, repeated_joins, spread
+from leafmill.runtime.scratch import materialize, release
 
 FEATURES = 1 << 15
 
 _SETTLED_WITHIN = 0.001
 
+Join = Callable[[DataFrame], DataFrame]
+
+log = logging.getLogger(__name__)
+
 
 class Topics(NamedTuple):
-    """A topic model and ``(by, topic, weight)``, each document's mixture of the topics."""
+    """A topic model and ``(by, weights)``, each document's mixture of the topics."""
 
     model: LDAModel
     mixtures: DataFrame
 
 
-def _feature() -> Column:
-    return hash_bucket(FEATURES, "word").alias("feature")
-
-
-def hashed_vectors(rows: DataFrame, by: str, value: str) -> DataFrame:
+def hashed_vectors(rows: DataFrame, by: str, value: str, features: int) -> DataFrame:
     """``(by, features)``: one sparse MLlib vector per document, from its words' values."""
     # The fields in which MLlib stores a sparse vector.
     vector = F.struct(
         F.lit(0).cast("byte").alias("type"),
-        F.lit(FEATURES).alias("size"),
+        F.lit(features).alias("size"),
         F.col("cells.feature").alias("indices"),
         F.col("cells.value").alias("values"),
     )
     fields = (
-        rows.groupBy(by, _feature())
+        rows.groupBy(by, hash_bucket(features, "word").alias("feature"))
         .agg(F.sum(value).cast("double").alias("value"))
         .groupBy(by)
         .agg(F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("cells"))
@@ -65,26 +65,35 @@ def cluster_documents(
     seed: int = 0,
     unsettled_share: float = 0.04,
     max_passes: int = 30,
+    features: int = FEATURES,
 ) -> DataFrame:
     """``(by, cluster, similarity)``: spherical k-means over TF-IDF vectors.
 
     The hashed vectors give a first grouping cheaply. It is then refined over the true vocabulary
     until at most ``unsettled_share`` of the documents are nearer to another cluster's mean.
+    Reaching ``max_passes`` before that is logged as a warning.
     """
     idf = measured(inverse_document_frequency(counts, by).where(F.col("idf") > 0))
     weight = (F.col("frequency") * F.col("idf")).alias("weight")
     weights = materialize(lookup_join(counts, idf, "word").select(by, "word", weight))
     lengths = weights.groupBy(by).agg(_norm("weight").alias("length"))
-    members = materialize(_first_grouping(weights, by, k, seed).join(lengths, by))
+    members = materialize(_first_grouping(weights, by, k, seed, features).join(lengths, by))
 
     own, best = F.col("similarities")[F.col("cluster")], F.array_max("similarities")
     nearest = (F.array_position("similarities", best) - 1).cast("int")
     is_unsettled = (best - own > _SETTLED_WITHIN).cast("double")
-    for _ in range(max_passes):
-        compared = materialize(_compare_with_means(weights, members, by, k))
-        if (compared.agg(F.avg(is_unsettled)).first()[0] or 0) <= unsettled_share:
-            break
-        members = compared.select(by, nearest.alias("cluster"), "length")
+    compared = members
+    with repeated_joins(weights, by) as by_document, repeated_joins(weights, "word") as by_word:
+        for _ in range(max_passes):
+            earlier, compared = compared, _compare_with_means(by_document, by_word, members, by, k)
+            release(earlier)
+            unsettled = compared.agg(F.avg(is_unsettled)).first()[0] or 0
+            if unsettled <= unsettled_share:
+                break
+            members = compared.select(by, nearest.alias("cluster"), "length")
+        else:
+            log.warning("%.1f%% of the documents are nearer to another cluster", 100 * unsettled)
+    release(weights, idf)
     return compared.select(by, "cluster", own.alias("similarity"))
 
 
@@ -92,41 +101,50 @@ def _norm(column: str) -> Column:
     return F.sqrt(F.sum(F.col(column) * F.col(column)))
 
 
-def _first_grouping(weights: DataFrame, by: str, k: int, seed: int) -> DataFrame:
-    vectors = materialize(hashed_vectors(weights, by, "weight"))
+def _first_grouping(weights: DataFrame, by: str, k: int, seed: int, features: int) -> DataFrame:
+    vectors = materialize(hashed_vectors(weights, by, "weight", features))
     if vectors.isEmpty():
         return vectors.select(by, F.lit(0).alias("cluster"))
     kmeans = KMeans(k=k, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed)
     return kmeans.fit(vectors).transform(vectors).select(by, F.col("prediction").alias("cluster"))
 
 
-def _compare_with_means(weights: DataFrame, members: DataFrame, by: str, k: int) -> DataFrame:
+def _compare_with_means(
+    by_document: Join, by_word: Join, members: DataFrame, by: str, k: int
+) -> DataFrame:
     """The members with their cosine ``similarities`` to all means, which stay a table by word."""
     names, weight, length = [f"mean_{n}" for n in range(k)], F.col("weight"), F.col("length")
     sums = (
         F.sum(F.when(F.col("cluster") == cluster, weight / length).otherwise(0.0)).alias(name)
         for cluster, name in enumerate(names)
     )
-    means = materialize(lookup_join(weights, members, by).groupBy("word").agg(*sums))
+    means = materialize(by_document(members).groupBy("word").agg(*sums))
     norms = means.agg(*map(_norm, names)).first()
     dots = (F.sum(weight * F.col(name)) / (norm or 1.0) for name, norm in zip(names, norms))
-    return (
-        lookup_join(weights, means, "word")
+    compared = materialize(
+        by_word(means)
         .groupBy(by)
         .agg(F.array(*dots).alias("dots"))
         .join(members, by)
         .withColumn("similarities", F.transform("dots", lambda dot: dot / length))
     )
+    release(means)
+    return compared
 
 
 def learn_topics(
-    counts: DataFrame, by: str, k: int = 10, passes: int = 6, seed: int = 0
+    counts: DataFrame,
+    by: str,
+    k: int = 10,
+    passes: int = 6,
+    seed: int = 0,
+    features: int = FEATURES,
 ) -> Topics:
     """Latent Dirichlet allocation by variational Bayes (Hoffman et al., 2010).
 
     Every pass sees all documents, so the model may follow each one in large steps.
     """
-    vectors = materialize(hashed_vectors(counts, by, "frequency"))
+    vectors = materialize(hashed_vectors(counts, by, "frequency", features))
     lda = LDA(
         k=k,
         maxIter=passes,
@@ -137,24 +155,24 @@ def learn_topics(
         seed=seed,
     )
     model = lda.fit(vectors)
-    mixture = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
-    return Topics(model, model.transform(vectors).select(by, mixture))
+    weights = vector_to_array("topicDistribution").alias("weights")
+    mixtures = materialize(model.transform(vectors).select(by, weights))
+    release(vectors)
+    return Topics(model, mixtures)
 
 
-def leading_words(counts: DataFrame, model: LDAModel, n: int = 10) -> DataFrame:
-    """``(topic, rank, word, occurrences)``: the words of which each topic explains the most."""
-    strengths = model.topicsMatrix().toArray()
-    shares = to_vectors(strengths / strengths.sum(axis=1, keepdims=True))
-    by_feature = counts.sparkSession.createDataFrame(
-        pa.table({"feature": pa.array(range(FEATURES), pa.int32()), "shares": shares})
-    )
+def leading_words(counts: DataFrame, by: str, topics: Topics, n: int = 10) -> DataFrame:
+    """``(topic, rank, word, occurrences)``: the words of which each topic has the most.
+
+    The occurrences of each true word are shared out by the mixtures of the documents they are in.
+    """
+    frequency, weights = F.col("frequency"), F.col("weights")
+    shared_out = F.array(*(F.sum(frequency * weights[at]) for at in range(topics.model.getK())))
     explained = (
-        counts.groupBy("word")
-        .agg(F.sum("frequency").alias("frequency"))
-        .select("*", _feature())
-        .join(F.broadcast(by_feature), "feature")
-        .select("word", "frequency", F.posexplode("shares").alias("topic", "share"))
-        .withColumn("occurrences", F.col("frequency") * F.col("share"))
+        lookup_join(counts, topics.mixtures, by)
+        .groupBy("word")
+        .agg(shared_out.alias("by_topic"))
+        .select("word", F.posexplode("by_topic").alias("topic", "occurrences"))
     )
     best = top_k(explained, ["topic"], best_first("occurrences", "word"), n)
     return best.select("topic", "rank", "word", "occurrences")

@@ -1,12 +1,15 @@
-"""Models learned from the chapters, the incident requests and the indexed passages."""
+"""Models learned from the chapters, the incident requests, the indexed passages and figures."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafmill.encoders import JointModel, TextEncoder, encode_terms
 from leafmill.jobs.models import train_classifier, train_topics
-from leafmill.operators.embedding import embed_text, vector_weights
-from leafmill.operators.latent import train_latent_encoder
+from leafmill.operators.embedding import embed_images, vector_weights
+from leafmill.operators.figures import train_figure_encoder
+from leafmill.operators.latent import encode_with_term_vectors, train_term_vectors
 from leafmill.operators.matching import match_passages
+from leafmill.operators.search import nearest_to_texts, searchable
 from leafmill.operators.themes import cluster_documents
 from leafmill.operators.tickets import IncidentForm, distinct_requests
 from leafmill.operators.words import count_terms, count_words
@@ -102,10 +105,33 @@ def incident_article_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_encoder_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn an encoder from the passages and list the non-zero weights of their new vectors.
 
-    The model is stored as ``text_encoder``; ``LatentEncoder.from_table`` makes it an encoder again.
+    The model is stored as ``text_encoder``, for ``encode_with_term_vectors`` to use on any text.
     """
     entries = read_dataset(spark, data_dir, "index_entries")
     passages = entries.select("content_id", "content_text").dropna()
-    encoder = train_latent_encoder(passages, _stop_words(spark, data_dir))
-    Warehouse.default(spark).overwrite("text_encoder", encoder.to_table(spark))
-    return vector_weights(embed_text(passages, "content_text", encoder), "content_id")
+    terms = train_term_vectors(passages, _stop_words(spark, data_dir))
+    model = Warehouse.default(spark).overwrite("text_encoder", terms)
+    vectors = encode_with_term_vectors(passages, "content_id", "content_text", model)
+    return vector_weights(vectors, "content_id")
+
+
+def figure_search(
+    spark: SparkSession, data_dir: str, text_encoder: TextEncoder = encode_terms
+) -> DataFrame:
+    """The ten figures whose pixels best fit each query text, those without a caption included.
+
+    The image encoder is learned from the captions and stored as ``figure_encoder``. The table
+    ``figure_embeddings`` has each figure's vector, or the error for which it has none.
+    """
+    warehouse = Warehouse.default(spark)
+    figures = read_dataset(spark, data_dir, "captioned_figures")
+    encoder = train_figure_encoder(figures, text_encoder)
+    images = figures.select("figure_id", "image_bytes").dropDuplicates(["figure_id"])
+    embedded = embed_images(images, JointModel(text_encoder, encoder)).drop("image_bytes")
+    warehouse.overwrite_all(figure_encoder=encoder.to_table(spark), figure_embeddings=embedded)
+    key = F.col("figure_id").alias("content_id")
+    vectors = searchable(warehouse.read("figure_embeddings"), "vector", key)
+    hits = nearest_to_texts(
+        vectors, read_dataset(spark, data_dir, "search_queries"), 10, text_encoder
+    )
+    return hits.withColumnRenamed("content_id", "figure_id")

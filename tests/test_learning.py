@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import LocalLDAModel
 
+from leafmill.encoders import encode_terms
 from leafmill.jobs.models import train_classifier, train_topics
 from leafmill.operators.classification import classify, cross_fit
-from leafmill.operators.latent import LatentEncoder, train_latent_encoder
+from leafmill.operators.figures import FigureEncoder, train_figure_encoder
+from leafmill.operators.latent import encode_with_term_vectors, train_term_vectors
 from leafmill.operators.matching import match_passages
 from leafmill.operators.themes import cluster_documents
 from leafmill.plans import learning as queries
+from tests.building import grey_png
 from tests.comparing import rows_of
 
 THEMES = 4
@@ -44,12 +47,11 @@ def counts(frame):
     return build
 
 
-def test_clusters_are_settled_over_the_true_vocabulary(counts, monkeypatch):
-    # So few features spoil the first grouping, and the refinement has to do the work.
-    monkeypatch.setattr("leafmill.operators.themes.FEATURES", 32)
+def test_clusters_are_settled_over_the_true_vocabulary(counts):
     texts = [[*text, "everywhere"] for text in themed_texts(200)]
     everything = [*texts, ["everywhere"]]
-    clustered = cluster_documents(counts(everything), "doc", k=4)
+    # So few features spoil the first grouping, and the refinement has to do the work.
+    clustered = cluster_documents(counts(everything), "doc", k=4, features=32)
     documents, clusters, similarity = zip(*rows_of(clustered))
     assert documents == tuple(range(200))
 
@@ -60,15 +62,29 @@ def test_clusters_are_settled_over_the_true_vocabulary(counts, monkeypatch):
     assert np.mean(cosines.max(axis=1) - similarity > 0.001) <= 0.05
 
 
+def test_clusters_that_have_not_settled_are_reported(counts, caplog):
+    cluster_documents(counts(themed_texts(200)), "doc", k=4, max_passes=1, features=4)
+    assert "nearer to another cluster" in caplog.text
+
+
 def test_topics_separate_the_themes(warehouse, counts):
-    mixtures = rows_of(train_topics(warehouse, counts(themed_texts(200, words=300)), "doc"))
+    texts = themed_texts(200, words=300)
+    mixtures = rows_of(train_topics(warehouse, counts(texts), "doc"))
     weights = np.array([weight for _, _, weight in mixtures]).reshape(200, 10)
     assert weights.min() >= 0 and weights.sum(axis=1) == pytest.approx(1)
     together = np.zeros((10, THEMES))
     np.add.at(together, (weights.argmax(axis=1), np.arange(200) % THEMES), 1)
     assert together.max(axis=1).sum() >= 180
 
-    assert warehouse.read("topic_words").count() == 100
+    words = sorted({word for text in texts for word in text})
+    shared_out = weights.T @ np.array(
+        [[tally[word] for word in words] for tally in map(Counter, texts)]
+    )
+    assert rows_of(warehouse.read("topic_words")) == [
+        (topic, rank, words[column], pytest.approx(row[column]))
+        for topic, row in enumerate(shared_out)
+        for rank, column in enumerate(np.argsort(-row.round(6), kind="stable")[:10], start=1)
+    ]
     assert LocalLDAModel.load(warehouse.versions("topic_model").latest()).getK() == 10
 
 
@@ -114,14 +130,13 @@ def test_held_out_accuracy_on_the_sample_datasets(spark, data_root, query, truth
     assert np.mean([given == guessed for given, guessed in pairs if given]) > 0.65
 
 
-@pytest.mark.parametrize(("exact_up_to", "recall"), [(1000, 1), (0, 0.9)], ids=["exact", "cells"])
-def test_passage_matches_against_brute_force(counts, monkeypatch, exact_up_to, recall):
-    monkeypatch.setattr("leafmill.operators.matching._CHAMPIONS_PER_CELL", 20)
+@pytest.mark.parametrize(("block_size", "recall"), [(1000, 1), (4, 0.9)])
+def test_passage_matches_against_brute_force(counts, block_size, recall):
     passages = themed_texts(200) + themed_texts(1) * 100
     texts = [*themed_texts(150, words=24, seed=1), ["unknown"], []]
     cosines = unit_tf_idf(texts, passages) @ unit_tf_idf(passages, passages).T
     matches = match_passages(
-        counts(texts, "query_id"), counts(passages, "content_id"), exact_up_to=exact_up_to
+        counts(texts, "query_id"), counts(passages, "content_id"), block_size=block_size
     )
     rows, columns, scores = map(np.array, zip(*rows_of(matches, "query_id", "content_id", "score")))
     assert len(set(zip(rows, columns))) == len(rows) == 3 * 150
@@ -132,13 +147,42 @@ def test_passage_matches_against_brute_force(counts, monkeypatch, exact_up_to, r
 def test_the_learned_encoder_relates_texts_that_share_no_word(warehouse, frame):
     texts = [*(" ".join(["The", *text]) for text in themed_texts(200)), "", "?!"]
     passages = frame("content_id long, content_text string", list(enumerate(texts)))
-    trained = train_latent_encoder(passages, frame("stop_words", [("the",)]), max_rank=6)
-    stored = warehouse.overwrite("encoder", trained.to_table(warehouse.spark))
-    encode = LatentEncoder.from_table(stored)
+    trained = train_term_vectors(passages, frame("stop_words", [("the",)]), rank=6)
+    model = warehouse.overwrite("encoder", trained)
+
+    halves = (range(0, 8), range(8, 16))
+    unseen = [" ".join(f"T{theme}w{n}" for n in half) for half in halves for theme in range(THEMES)]
+    rows = frame("n int, text string", list(enumerate([*unseen, "the unknown"])))
+    vectors = np.array(
+        [row[1] for row in rows_of(encode_with_term_vectors(rows, "n", "text", model))]
+    )
+    assert vectors.shape == (2 * THEMES, 1024)
+    cosines = vectors[:THEMES] @ vectors[THEMES:].T
+    assert cosines.diagonal().min() > 0.8 and cosines[~np.eye(THEMES, dtype=bool)].max() < 0.3
 
-    def unseen(words: range) -> np.ndarray:
-        return encode([" ".join(f"T{theme}w{n}" for n in words) for theme in range(THEMES)])
 
-    cosines = unseen(range(0, 8)) @ unseen(range(8, 16)).T
-    assert cosines.diagonal().min() > 0.8 and cosines[~np.eye(THEMES, dtype=bool)].max() < 0.3
-    assert encode(["the unknown"]).tolist() == [[0] * 1024]
+def test_every_passage_gets_a_vector_however_large_the_vocabulary(warehouse, frame):
+    texts = [(n, " ".join(f"w{50 * n + word}" for word in range(50))) for n in range(1400)]
+    passages = frame("content_id long, content_text string", texts)
+    trained = train_term_vectors(passages, frame("stop_words", []), rank=4, passes=1)
+    model = warehouse.overwrite("encoder", trained)
+    assert model.count() == 70_000
+    assert encode_with_term_vectors(passages, "content_id", "content_text", model).count() == 1400
+
+
+def test_unseen_figures_are_matched_to_words_by_their_pixels(warehouse, frame):
+    rng, names = np.random.default_rng(0), ["north", "east", "south", "west"]
+
+    def figure(kind: int, side: int) -> bytes:
+        bright = np.kron(np.arange(4).reshape(2, 2) == kind, np.ones((side // 2, side // 2)))
+        return grey_png(bright * rng.integers(40, 150) + rng.integers(0, 100, (side, side)))
+
+    examples = [(figure(n % 4, 32), f"The {names[n % 4]}") for n in range(80)]
+    examples += [(b"damaged", "north"), (figure(0, 32)[:60], "east"), (figure(1, 32), None)]
+    figures = frame("image_bytes binary, caption string", examples)
+    trained = train_figure_encoder(figures, encode_terms).to_table(warehouse.spark)
+    encode = FigureEncoder.from_table(warehouse.overwrite("figure_encoder", trained))
+    unseen = encode([figure(kind, side) for side in (8, 96) for kind in range(4)])
+    assert (unseen @ encode_terms(names).T).argmax(axis=1).tolist() == [0, 1, 2, 3] * 2
+    with pytest.raises(ValueError, match="grey PNG"):
+        encode([b"damaged"])
