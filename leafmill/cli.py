@@ -8,16 +8,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafmill.encoders import encode_image_headers, encode_terms
+from leafmill.encoders import JointModel, hash_terms
 from leafmill.formats.docx import convert_text_only
 from leafmill.formats.raster import render_blank_page
 from leafmill.formats.simple_pdf import decode_simple_pdf
 from leafmill.functions.paths import StorageHosts
 from leafmill.jobs.conversion import convert_word_files, process_word_folder
-from leafmill.jobs.documents import DocumentSettings, process_pdf_folders
-from leafmill.jobs.indexing import index_folder
-from leafmill.jobs.submission import submit_callbacks, submit_incidents
+from leafmill.jobs.documents import LAYERS, DocumentSettings, process_pdf_folders, rebuild_layers
+from leafmill.jobs.indexing import Indexer
+from leafmill.jobs.submission import deliver_outbox, submit_callbacks, submit_incidents
 from leafmill.jobs.word_report import build_word_report
+from leafmill.operators.layers import CHUNK_LENGTH, CHUNK_OVERLAP
 from leafmill.operators.tickets import IncidentForm
 from leafmill.plans import conversion, documents, learning, search, service_desk, site, words
 from leafmill.runtime.session import build_session
@@ -42,11 +43,11 @@ def _folder(text: str) -> Folder:
     return Folder(*text.split("::", 1))
 
 
-def _plug_in(default: Callable) -> dict:
+def _plug_in(default: Callable | None = None) -> dict:
     return {"type": pkgutil.resolve_name, "default": default, "metavar": "MODULE:NAME"}
 
 
-_STAND_INS = (convert_text_only, render_blank_page, encode_image_headers)
+_STAND_INS = (convert_text_only, render_blank_page)
 _FOLDER = {"type": _folder, "help": "LOCATION, or LOCATION::ADDRESS if its files go by other paths"}
 _OPTIONS = {
     "data_dir": {"help": "folder with one Parquet file or folder per dataset"},
@@ -62,14 +63,17 @@ _OPTIONS = {
     "target": _FOLDER,
     "--images": {"required": True, **_FOLDER},
     "--hosts": {"nargs": 2, "default": site.HOSTS, "metavar": ("DFS_SUFFIX", "BLOB_SUFFIX")},
-    "--list-in-tasks": {"action": "store_true", "help": "for tens of millions of files"},
+    "--start": {"choices": LAYERS, "default": LAYERS[0], "help": "the first layer to replace"},
+    "--chunk-length": {"type": int, "default": CHUNK_LENGTH},
+    "--chunk-overlap": {"type": int, "default": CHUNK_OVERLAP},
+    "--max-senders": {"type": int, "default": 16, "help": "most requests under way at once"},
     "--only-changed": {"action": "store_true", "help": "leave out files that are indexed"},
     "--all": {"action": "store_true", "help": "also replace PDFs that exist"},
     "--decoder": _plug_in(decode_simple_pdf),
     "--renderer": _plug_in(render_blank_page),
-    "--converter": _plug_in(convert_text_only),
-    "--text-encoder": _plug_in(encode_terms),
-    "--image-encoder": _plug_in(encode_image_headers),
+    "--converter": {"required": True, **_plug_in()},
+    "--text-encoder": _plug_in(hash_terms),
+    "--image-encoder": {"help": "default: images take the vector of their page", **_plug_in()},
     "requests": {"help": "JSON-lines file or folder"},
     "url": {"help": "where to POST the payloads"},
     "--choices": {"required": True, "help": "Parquet table of field_name, choice and skill"},
@@ -81,7 +85,18 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 
 
 def _settings(args: Arguments) -> DocumentSettings:
-    return DocumentSettings(args.images, StorageHosts(*args.hosts), args.decoder, args.renderer)
+    chunks = {"chunk_length": args.chunk_length, "chunk_overlap": args.chunk_overlap}
+    engines = {name: getattr(args, name) for name in ("decoder", "renderer") if name in args}
+    return DocumentSettings(args.images, StorageHosts(*args.hosts), **engines, **chunks)
+
+
+def _indexer(spark: SparkSession, args: Arguments) -> Indexer:
+    model = JointModel(args.text_encoder, args.image_encoder)
+    return Indexer(_warehouse(spark, args), args.source, args.images, model, args.decoder)
+
+
+def _sending(args: Arguments) -> dict:
+    return {"transport": HttpTransport(args.url), "max_senders": args.max_senders}
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -99,8 +114,12 @@ def word_report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def pdf_items(spark: SparkSession, args: Arguments) -> DataFrame:
     """Carry folders of PDFs through bronze, silver and gold."""
-    warehouse = _warehouse(spark, args)
-    return process_pdf_folders(warehouse, args.roots, _settings(args), args.list_in_tasks)
+    return process_pdf_folders(_warehouse(spark, args), args.roots, _settings(args))
+
+
+def rebuild(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace silver and gold from the stored tables, without reading a PDF."""
+    return rebuild_layers(_warehouse(spark, args), _settings(args), args.start)
 
 
 def new_pdfs(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -122,41 +141,48 @@ def word_items(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def index(spark: SparkSession, args: Arguments) -> DataFrame:
     """Put the passages and images of Office and PDF files into the search index."""
-    return index_folder(
-        _warehouse(spark, args),
-        args.source,
-        args.images,
-        args.text_encoder,
-        args.image_encoder,
-        args.decoder,
-        only_changed=args.only_changed,
-    )
+    return _indexer(spark, args).index(args.only_changed)
+
+
+def sync_index(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Index all files, and remove the entries of documents that have no file."""
+    return _indexer(spark, args).sync()
 
 
 def incidents(spark: SparkSession, args: Arguments) -> DataFrame:
     """Validate incident requests and send the valid ones."""
     form = IncidentForm(spark.read.parquet(args.choices))
-    return submit_incidents(_warehouse(spark, args), args.requests, form, HttpTransport(args.url))
+    return submit_incidents(_warehouse(spark, args), args.requests, form, **_sending(args))
+
+
+def outbox(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Send the tickets that the intake stream has queued."""
+    return deliver_outbox(_warehouse(spark, args), **_sending(args))
 
 
 def callbacks(spark: SparkSession, args: Arguments) -> DataFrame:
     """Queue a call for every callback request."""
-    return submit_callbacks(_warehouse(spark, args), args.requests, HttpTransport(args.url))
+    return submit_callbacks(_warehouse(spark, args), args.requests, **_sending(args))
 
 
 _STORED = ["--warehouse", "--schema"]
-_LAYERS = [*_STORED, "--images", "--hosts", "--decoder", "--renderer"]
-_MODELS = ["--text-encoder", "--image-encoder", "--decoder"]
+_LAYERS = [*_STORED, "--images", "--hosts", "--chunk-length", "--chunk-overlap"]
+_ENGINES = ["--decoder", "--renderer"]
+_INDEXER = ["source", "--images", "--text-encoder", "--image-encoder", "--decoder", *_STORED]
+_SENDING = ["url", "--max-senders", *_STORED]
 _COMMANDS = {
     query: ["data_dir", "--name", "--store-in"],
     word_report: ["text_files", "--stop-words", *_STORED],
-    pdf_items: ["roots", "--list-in-tasks", *_LAYERS],
+    pdf_items: ["roots", *_ENGINES, *_LAYERS],
+    rebuild: ["--start", *_LAYERS],
     new_pdfs: ["roots", "--decoder", *_STORED],
     convert: ["source", "target", "--converter", "--all", *_STORED],
-    word_items: ["source", "target", "--converter", *_LAYERS],
-    index: ["source", "--images", "--only-changed", *_MODELS, *_STORED],
-    incidents: ["requests", "url", "--choices", *_STORED],
-    callbacks: ["requests", "url", *_STORED],
+    word_items: ["source", "target", "--converter", *_ENGINES, *_LAYERS],
+    index: [*_INDEXER, "--only-changed"],
+    sync_index: _INDEXER,
+    incidents: ["requests", *_SENDING, "--choices"],
+    outbox: _SENDING,
+    callbacks: ["requests", *_SENDING],
 }
 
 

@@ -1,4 +1,4 @@
-"""Sending incident and callback requests from JSON files to their services.
+"""Sending incident and callback requests to their services, from JSON files or the outbox.
 
 Outcomes are appended to a table task by task. Reading them sends nothing, and a restart sends
 only the requests that have no outcome there yet.
@@ -44,6 +44,22 @@ def submit_incidents(
     return warehouse.append("incident_outcomes", outcomes)
 
 
+def deliver_outbox(
+    warehouse: Warehouse,
+    transport: Transport,
+    timeout: float = TIMEOUT_SECONDS,
+    max_senders: int | None = None,
+) -> DataFrame:
+    """Send what the intake stream has queued in ``incident_outbox`` and has no outcome yet.
+
+    Returns the table ``incident_outbox_outcomes``.
+    """
+    table = "incident_outbox_outcomes"
+    waiting = _without_outcome(warehouse, table, warehouse.read("incident_outbox"))
+    sent = _send(waiting, INCIDENTS, transport, timeout, max_senders)
+    return warehouse.append(table, sent.drop("contact_id"))
+
+
 def submit_callbacks(
     warehouse: Warehouse,
     request_files: str,

@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from leafmill.jobs.submission import submit_callbacks, submit_incidents
+from leafmill.jobs.submission import deliver_outbox, submit_callbacks, submit_incidents
 from leafmill.operators.tickets import IncidentForm
 from leafmill.sources.transports import HttpTransport, ReplayTransport, Reply, Transport
 from tests.building import CHOICES, incident, reply, write_tree
@@ -64,6 +64,19 @@ def test_every_request_gets_one_outcome_and_is_sent_once(reopen, frame, tmp_path
         assert "subject" not in payload
 
 
+def test_the_outbox_is_sent_once_as_it_grows(reopen, frame, tmp_path):
+    def queue_and_send(*symptoms: tuple) -> list[tuple]:
+        rows = [(number, json.dumps({"symptom": symptom})) for number, symptom in symptoms]
+        reopen().append("incident_outbox", frame("request_id long, payload string", rows))
+        outcomes = deliver_outbox(reopen(), scripted_service(tmp_path / "sent"), max_senders=2)
+        return rows_of(outcomes, "request_id", "outcome")
+
+    first = queue_and_send((1, "fine"), (2, "bad"))
+    assert first == [(1, "success"), (2, "http_error")]
+    assert queue_and_send((3, "mute")) == queue_and_send() == [*first, (3, "no_reply")]
+    assert len((tmp_path / "sent").read_text().splitlines()) == 3
+
+
 def test_rows_of_finished_tasks_survive_a_failed_append(warehouse, spark, tmp_path):
     def wait_for_the_first_task(batches):
         for batch in batches:
@@ -109,3 +122,17 @@ def test_http_transport_posts_the_payload_with_its_key():
     connect.assert_called_with("desk.example.com", timeout=30)
     headers = {"Content-Type": "application/json", "Idempotency-Key": "k"}
     connect().request.assert_called_once_with("POST", "/incidents?v=2", b"{}", headers)
+
+
+def test_http_transport_keeps_its_connection_until_it_fails():
+    request, answer = {"payload": "{}", "idempotency_key": "k"}, mock.Mock(read=lambda: b"")
+    with mock.patch("http.client.HTTPConnection") as connect:
+        connect.return_value.getresponse.side_effect = [answer, answer, TimeoutError, answer]
+        transport = HttpTransport("http://desk.example.com")
+        for _ in range(2):
+            transport.send(request, 30)
+        assert connect.call_count == 1
+        with pytest.raises(TimeoutError):
+            transport.send(request, 30)
+        transport.send(request, 30)
+    assert connect.call_count == 2
