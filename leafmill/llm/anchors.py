@@ -3,7 +3,7 @@
 The *anchor* of a window is the position of the smallest hash in its first quarter. Equal windows
 have their anchors at the same offset, so only the suffixes at anchors need to be compared. From
 each anchor, a *phrase* leads to the anchor of the window that starts one byte later. An anchor's
-*core* is the run of phrases that lies inside all its windows; the rest of a window are its *flanks*.
+*core* is the run of phrases that lies inside all its windows; the bytes around it are *flanks*.
 """
 
 from dataclasses import dataclass

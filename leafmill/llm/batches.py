@@ -57,7 +57,9 @@ def text_function(
     return lambda *columns: function(F.struct(*columns))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Batches of rows sorted by integer ``keys``, cut anew so that no group spans two."""
     waiting = []
     for batch in filter(len, batches):

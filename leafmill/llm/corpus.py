@@ -1,11 +1,14 @@
 """The tables of a corpus, and how results find their way back to its rows."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafmill.functions.ids import uniform_draw
+from leafmill.operators.ranking import top_k
+from leafmill.runtime.balancing import lookup_join, measured
 from leafmill.runtime.scratch import materialize
 
 SCHEMAS = {
@@ -62,10 +65,25 @@ def with_findings(
     names, found = [_unused_name() for _ in KEY], _unused_name()
     others = [column for column in findings.columns if column not in KEY]
     packed = findings.select(*KEY, F.struct(*others)).toDF(*names, found)
-    joined = documents.withColumns(dict(zip(names, document_key(*also)))).join(packed, names, "left")
+    keyed = documents.withColumns(dict(zip(names, document_key(*also))))
+    joined = keyed.join(packed, names, "left")
     return joined.withColumns(dict(results(F.col(found)))).drop(*names, found)
 
 
+def bounded_sample(rows: DataFrame, size: int, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """At most ``size`` rows of each group, chosen by a hash of their unique ``key``, with ``rank``.
+
+    The rows are counted first, so that only about twice as many as are wanted leave their tasks.
+    """
+    if by:
+        counted = lookup_join(rows, measured(rows.groupBy(*by).count()), by)
+    else:
+        counted = rows.withColumn("count", F.lit(rows.count()))
+    draw = uniform_draw(0, key)
+    likely = counted.where(draw * F.col("count") < 2 * size + 20).select(rows.columns)
+    return top_k(likely, by, [draw], size)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that it took at once."""
     settings = rows.sparkSession.conf

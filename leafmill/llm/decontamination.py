@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 
 from leafmill.llm.corpus import KEY, document_key, store, whole_text, with_findings
 from leafmill.llm.expressions import empty, exact_share, indexes, reaches
-from leafmill.runtime.balancing import lookup_join
+from leafmill.runtime.balancing import lookup_join, screen
 from leafmill.runtime.scratch import release
 
 # Runs of letters and digits; in the scripts that are written without spaces, single characters.
-WORD = r"[\p{L}\p{M}\p{N}&&[^぀-鿿]]+|[぀-鿿]"
+WORD = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
 
 _AGREEMENTS = 2
-_SCREEN_WORDS = 1 << 20
 
 
 def find_benchmark_items(
@@ -66,7 +65,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, width: int, share: Frac
     texts = documents.select(*document_key(), "doc_id", "text")
 
     own_signatures = _shingles(texts, width).where(F.col("hash") <= _ceiling(signatures))
-    hits = store(_screen(own_signatures, signatures, "hash").select(*KEY, "room", "hash").distinct())
+    hits = store(screen(own_signatures, signatures, "hash").select(*KEY, "room", "hash").distinct())
     candidates = store(
         lookup_join(hits, signatures.select("hash", "item", "needed", "agreements"), "hash")
         .where(F.col("room") >= F.col("needed"))
@@ -82,16 +81,14 @@ def _matches(documents: DataFrame, benchmark: DataFrame, width: int, share: Frac
 
 def _shingles(texts: DataFrame, width: int) -> DataFrame:
     """A row per position in each text: the ``shingle``, its ``hash`` and the text's ``room``."""
-    others = [column for column in texts.columns if column != "text"]
     words, count = F.col("words"), F.size("words")
     parts = [F.get(words, F.col("start") + offset) for offset in range(width)]
     return (
         texts.withColumn("words", F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0))
         .withColumn("room", F.greatest(count - width + 1, F.least(count, F.lit(1))))
         .withColumn("start", F.explode(indexes(F.col("room"))))
-        .select(
-            *others, "room", F.concat_ws(" ", *parts).alias("shingle"), F.xxhash64(*parts).alias("hash")
-        )
+        .withColumns({"shingle": F.concat_ws(" ", *parts), "hash": F.xxhash64(*parts)})
+        .drop("text", "words", "start")
     )
 
 
@@ -130,25 +127,15 @@ def _ceiling(signatures: DataFrame) -> Column:
     return reduce(F.greatest, fitting, F.lit(None).cast("long"))
 
 
-def _screen(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
-    """The rows whose hash in ``column`` occurs in ``members``, and a few others; no shuffle.
-
-    What is broadcast is a bitmap of at most ``_SCREEN_WORDS`` rows, however many members there are.
-    """
-    word = F.shiftrightunsigned(column, 6) % _SCREEN_WORDS
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(column, 64).cast("int"))
-    bitmap = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), marked, "left_semi")
-
-
 def _verify(
     texts: DataFrame, candidates: DataFrame, item_shingles: DataFrame, width: int, share: Fraction
 ) -> DataFrame:
     """Count the shingles that each candidate pair shares. A document is split into them once."""
-    suspected = _shingles(_screen(texts, candidates, "_version"), width)
-    held = _screen(suspected, item_shingles, "hash").select(*KEY, "doc_id", "shingle")
-    wanted = lookup_join(candidates, item_shingles.select("item", "item_id", "size", "shingle"), "item")
+    suspected = _shingles(screen(texts, candidates, "_version"), width)
+    held = screen(suspected, item_shingles, "hash").select(*KEY, "doc_id", "shingle")
+    wanted = lookup_join(
+        candidates, item_shingles.select("item", "item_id", "size", "shingle"), "item"
+    )
     return (
         wanted.join(held.dropDuplicates([*KEY, "shingle"]), [*KEY, "shingle"])
         .groupBy(*KEY, "doc_id", "item_id", "item", F.col("size").alias("n_item_shingles"))

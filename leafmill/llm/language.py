@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.llm import batches as arrays
-from leafmill.llm.corpus import store, whole_text, with_results
-from leafmill.operators.ranking import top_k
+from leafmill.llm.corpus import bounded_sample, store, whole_text, with_results
 from leafmill.runtime.matrices import sum_over_rows
 from leafmill.runtime.scratch import release
 
@@ -116,7 +115,7 @@ def fit_language_model(
     language and ``max_examples`` in all. The ``landmarks`` come from it, evenly by language.
     """
     spectrum = _Spectrum(max_ngram)
-    sample = store(_balanced_sample(examples, examples_per_language, max_examples))
+    sample = _balanced_sample(examples, examples_per_language, max_examples)
     sizes = dict(sample.groupBy("lang").count().collect())
     languages = sorted(sizes)
     if not languages:
@@ -144,11 +143,13 @@ def fit_language_model(
 
 def _balanced_sample(examples: DataFrame, per_language: int, limit: int) -> DataFrame:
     """Texts with their ``rank`` within their language. Only hashes are shuffled to choose them."""
-    labelled = examples.select("lang", whole_text().alias("text"), F.xxhash64("text").alias("draw"))
+    labelled = examples.select("lang", whole_text().alias("text"), F.xxhash64("text").alias("hash"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draws = top_k(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language)
-    drawn = F.broadcast(draws.orderBy("rank", "lang").limit(limit))
-    return labelled.join(drawn, ["lang", "draw"]).drop("draw").distinct()
+    hashes = store(labelled.select("lang", "hash").distinct())
+    drawn = bounded_sample(hashes, per_language, "hash", ["lang"]).orderBy("rank", "lang")
+    sample = store(labelled.join(F.broadcast(drawn.limit(limit)), ["lang", "hash"]).distinct())
+    release(hashes)
+    return sample
 
 
 class _Landmarks:

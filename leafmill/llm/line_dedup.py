@@ -179,7 +179,7 @@ def _suspects(texts: DataFrame, min_chars: int, twice: tuple[np.ndarray, int]) -
             rows, numbers, digests = _line_digests(batch["text"], min_chars)
             found = seen_twice.holds(digests[:, 0])
             packed = binary_column(digests[found].ravel(), 4 * np.arange(found.sum() + 1))
-            keys = batch.select(KEY).take(rows[found])
-            yield keys.append_column("line", pa.array(numbers[found])).append_column("digest", packed)
+            keys = {name: batch[name].take(rows[found]) for name in KEY}
+            yield pa.record_batch(keys | {"line": numbers[found], "digest": packed})
 
     return texts.mapInArrow(probe, "_id long, _version long, line int, digest binary")

@@ -52,7 +52,9 @@ def _is_address(match: Column) -> Column:
 
 
 def _is_card(match: Column) -> Column:
-    return let(_digits(match), lambda digits: F.length(digits).between(12, 19) & passes_luhn(digits))
+    return let(
+        _digits(match), lambda digits: F.length(digits).between(12, 19) & passes_luhn(digits)
+    )
 
 
 def _is_phone(match: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.llm import batches as arrays
-from leafmill.llm.corpus import store, whole_text
+from leafmill.llm.corpus import bounded_sample, store, whole_text
 from leafmill.llm.logistic import fit_logistic, sigmoid, with_intercept
 from leafmill.runtime.scratch import release
 
@@ -55,7 +55,9 @@ def _signals(texts: pa.Array) -> np.ndarray:
         again = (keys[1:][keys[1:] == keys[:-1]] >> 48).astype(np.intp)
         return np.bincount(again, minlength=len(texts)) / (counts + 5)
 
-    histogram = np.array([np.bincount(part, minlength=256) for part in np.split(data, bounds[1:-1])])
+    histogram = np.array(
+        [np.bincount(part, minlength=256) for part in np.split(data, bounds[1:-1])]
+    )
     shares = histogram / (np.diff(bounds)[:, None] + 30)
     triples = arrays.mix(words + 3 * np.roll(words, 1) + 5 * np.roll(words, 2))
     columns = [
@@ -114,7 +116,9 @@ class QualityModel:
             return pa.array(sigmoid(yardstick.features(_signals(texts)) @ weights))
 
         has_words = whole_text().rlike(r"[^\x20\x09-\x0D]").cast("int")
-        return documents.withColumn("score", arrays.text_function(rate, "double")(whole_text()) * has_words)
+        return documents.withColumn(
+            "score", arrays.text_function(rate, "double")(whole_text()) * has_words
+        )
 
 
 def fit_quality_model(
@@ -123,18 +127,20 @@ def fit_quality_model(
     """Learn from all ``documents`` as unlabelled text, and from those whose ``doc_id`` is trusted.
 
     The weights are fitted on repeatable samples of at most ``max_examples`` trusted and as many
-    unlabelled rows. The prior is estimated from all rows. Without a trusted document, every text
+    unlabelled documents. The prior is estimated from all. Without a trusted document, every text
     that has a word scores 0.5.
     """
     ids = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     signals = arrays.text_function(_packed_signals, "binary")(whole_text())
     described = store(
         documents.select("doc_id", signals.alias("signals"))
+        .distinct()
         .join(ids, "doc_id", "left")
-        .select("signals", F.col("trusted").isNotNull().alias("trusted"), F.xxhash64("doc_id", "signals").alias("draw"))
+        .fillna(False, ["trusted"])
+        .withColumn("key", F.xxhash64("doc_id", "signals"))
     )
     positive, unlabelled = (
-        _unpack(rows.orderBy("draw").limit(max_examples).toArrow()["signals"].combine_chunks())
+        _unpack(bounded_sample(rows, max_examples, "key").toArrow()["signals"].combine_chunks())
         for rows in (described.where("trusted"), described)
     )
     yardstick = _Yardstick.of(positive if len(positive) else np.zeros((1, _SIGNALS)))
@@ -151,7 +157,9 @@ def fit_quality_model(
 
 def _score_bin(yardstick: _Yardstick, ranker: np.ndarray) -> Column:
     def rank(signals: pa.Array) -> pa.Array:
-        return pa.array(np.floor(_SCORE_BINS * sigmoid(yardstick.features(_unpack(signals)) @ ranker)))
+        return pa.array(
+            np.floor(_SCORE_BINS * sigmoid(yardstick.features(_unpack(signals)) @ ranker))
+        )
 
     return arrays.text_function(rank, "int")("signals")
 
@@ -176,7 +184,9 @@ def _minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -
 
     weights, drift, scale = (np.zeros(positive.shape[1]) for _ in range(3))
     for step in range(1, _STEPS + 1):
-        (of_positive, positive_slope), (of_all, all_slope) = map(called_good, (positive, unlabelled))
+        (of_positive, positive_slope), (of_all, all_slope) = map(
+            called_good, (positive, unlabelled)
+        )
         risk_on_bad, bad_slope = of_all - prior * of_positive, all_slope - prior * positive_slope
         # A negative estimate is a sign of overfitting, and is pushed back up.
         gradient = bad_slope - prior * positive_slope if risk_on_bad >= 0 else -bad_slope

@@ -153,7 +153,9 @@ def _boilerplate(documents: DataFrame, host: str, limits: Limits) -> DataFrame:
         counted_join(lines, frequent, ["host", "line"])
         .groupBy(KEY)
         .agg(F.collect_set(F.struct("number", "words")).alias("found"))
-        .select(*KEY, F.col("found.number").alias("lines"), total(F.col("found.words")).alias("words"))
+        .select(
+            *KEY, F.col("found.number").alias("lines"), total(F.col("found.words")).alias("words")
+        )
     )
     release(stored, shared, hosts, frequent)
     return found

@@ -21,7 +21,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document and benchmark item where it holds 80% of the item's five-word shingles."""
-    return find_benchmark_items(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return find_benchmark_items(
+        _documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    )
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        parts = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        parts = F.transform(
+            spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])
+        )
         return F.array_join(parts, ",")
 
     return find_personal_data(_documents(spark, data_dir)).select(
@@ -100,7 +104,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from good examples only and without a fifth of those."""
     documents, held_out = _documents(spark, data_dir), _fold(5) == 0
     trusted = read_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
-    return fit_quality_model(documents, trusted).score(documents).select(*_prediction(held_out, 0.3))
+    return fit_quality_model(documents, trusted).score(documents).select(
+        *_prediction(held_out, 0.3)
+    )
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,9 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 400) -> Da
 
     cut = arrays.text_function(_cut, "spans array<struct<start: long, end: long>>, kept binary")
     marked = with_findings(
-        documents, findings, lambda found: {"removed_spans": F.coalesce(found["spans"], empty("long"))}
+        documents, findings, lambda found: {
+            "removed_spans": F.coalesce(found["spans"], empty("long"))
+        }
     )
     return with_results(
         marked,
@@ -114,7 +116,9 @@ def _rerank(suffixes: DataFrame, by: list[str]) -> DataFrame:
         .orderBy(by)
         .select(*by, "count", F.monotonically_increasing_id().alias("new_rank"))
     )
-    ranked = store(counted_join(suffixes, ranks, by).drop(*by).withColumnRenamed("new_rank", "rank"))
+    ranked = store(
+        counted_join(suffixes, ranks, by).drop(*by).withColumnRenamed("new_rank", "rank")
+    )
     release(ranks)
     return ranked
 
@@ -200,7 +204,9 @@ def _window_hashes(segments: DataFrame, edges: DataFrame, length: int) -> DataFr
             context, number = arrays.expand(windows)
             start = (bounds[row] + first_window)[context] + number
             middle = (bounds[row] + anchor)[context]
-            left, right = prints.of(start, middle), prints.of(middle + core[context], start + length)
+            left, right = prints.of(start, middle), prints.of(
+                middle + core[context], start + length
+            )
             hashes = arrays.mix(left, right) << 8 | (middle - start).astype(np.uint64)
             part = (arrays.mix(right, left) >> 1).astype(np.int64) % slices[context]
             order = np.argsort(context << 32 | part, kind="stable")

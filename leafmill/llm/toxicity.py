@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.llm import batches as arrays
-from leafmill.llm.corpus import store, whole_text, with_results
+from leafmill.llm.corpus import bounded_sample, store, whole_text, with_results
 from leafmill.llm.logistic import fit_logistic, with_intercept
 from leafmill.runtime.scratch import release
 
@@ -61,7 +61,9 @@ class _Tokens:
         self._data, self._text_bounds = arrays.flat_bytes(plain)
         in_word = _IN_WORD[self._data]
         self._starts, self._ends, self.bounds = arrays.word_ranges(in_word, self._text_bounds)
-        words = arrays.binary_column(self._data[in_word], arrays.offsets_of(self._ends - self._starts))
+        words = arrays.binary_column(
+            self._data[in_word], arrays.offsets_of(self._ends - self._starts)
+        )
         coded = words.view(pa.string()).dictionary_encode()
         lowered = pc.utf8_lower(coded.dictionary).dictionary_encode()
         self.words = lowered.dictionary
@@ -78,7 +80,9 @@ class _Tokens:
     def code_points(self, row: int, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Where runs of a text's tokens start and end in that text, as two rows."""
         offset, stop = self._text_bounds[row : row + 2]
-        places = np.array([self._starts[self.bounds[row] + first], self._ends[self.bounds[row] + end - 1]])
+        places = np.array(
+            [self._starts[self.bounds[row] + first], self._ends[self.bounds[row] + end - 1]]
+        )
         continuing = np.flatnonzero(self._data[offset:stop] & 0xC0 == 0x80)
         return places - offset - np.searchsorted(continuing, places - offset)
 
@@ -172,7 +176,9 @@ class ToxicityModel:
             passages = F.transform(scan["segments"], rated)
             margin = self.slope * F.log1p(self.extremes.evidence(scan)) + self.intercept
             return {
-                "passages": F.filter(passages, lambda one: one["p_value"] <= self.extremes.significance),
+                "passages": F.filter(
+                    passages, lambda one: one["p_value"] <= self.extremes.significance
+                ),
                 "score": 1 / (1 + F.exp(-margin)),
             }
 
@@ -196,10 +202,14 @@ def fit_toxicity_model(
     examples = store(_examples(documents, labels, max_examples))
     features, counts, totals = _count_features(examples, max_features)
     held_out = [
-        Lexicon.estimate(features, counts.sum(axis=1) - counts[:, fold], totals.sum(0) - totals[fold])
+        Lexicon.estimate(
+            features, counts.sum(axis=1) - counts[:, fold], totals.sum(0) - totals[fold]
+        )
         for fold in range(_FOLDS)
     ]
-    scans = store(examples.select("toxic", _scan(held_out, F.col("text"), F.col("fold")).alias("scan")))
+    scans = store(
+        examples.select("toxic", _scan(held_out, F.col("text"), F.col("fold")).alias("scan"))
+    )
     extremes = _fit_extremes(scans.where("toxic = 0").select("scan.*"), significance)
     seen = scans.select(F.log1p(extremes.evidence(F.col("scan"))), "toxic").collect()
     release(examples, scans)
@@ -215,7 +225,7 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     toxic = F.max(F.col("toxic").cast("int")).alias("toxic")
     known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id").agg(toxic)
     present = known.join(documents.select("doc_id").distinct(), "doc_id")
-    drawn = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(limit))
+    drawn = F.broadcast(bounded_sample(present, limit, "doc_id"))
     texts = documents.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
     return texts.groupBy("text").agg(toxic).withColumn("fold", F.pmod(F.hash("text"), _FOLDS))
 
@@ -236,7 +246,9 @@ def _count_features(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarr
             uses = arrays.distinct(row << 32 | tokens.word_numbers)
             for kind in map(pc.dictionary_encode, tokens.features()):
                 feature = kind.indices.fill_null(-1).to_numpy()[uses & 0xFFFFFFFF]
-                pairs, forms = np.unique((uses >> 32 << 32 | feature)[feature >= 0], return_counts=True)
+                pairs, forms = np.unique(
+                    (uses >> 32 << 32 | feature)[feature >= 0], return_counts=True
+                )
                 table = np.zeros((len(cells), len(kind.dictionary)), np.int64)
                 places = cell[pairs >> 32], pairs & 0xFFFFFFFF
                 np.add.at(table, places, forms.clip(max=_FORMS_COUNTED_PER_TEXT))
@@ -290,4 +302,6 @@ def _fit_extremes(clean: DataFrame, significance: float) -> ExtremeValues:
     peaks, excess = tail.agg(F.count("*"), F.sum(F.col("score") - median)).first()
     tokens = clean.agg(F.sum("tokens")).first()[0] or 1
     decay = min(1.0, (peaks + 1) / ((excess or 0) + 1))
-    return ExtremeValues((peaks + 1) / tokens * math.exp(min(decay * median, 500)), decay, significance)
+    return ExtremeValues(
+        (peaks + 1) / tokens * math.exp(min(decay * median, 500)), decay, significance
+    )
