@@ -8,6 +8,11 @@ from itertools import combinations
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def ordered(rows) -> list[tuple]:
+    """The rows sorted, with nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def _ascii_lower(text: str) -> str:
     return text.encode().lower().decode()
 
@@ -47,7 +52,8 @@ def components(rows, width, threshold) -> list[tuple]:
     share = Fraction(str(threshold))
     for one, other in combinations(list(group), 2):
         common = len(one & other)
-        if common and common >= share * (len(one) + len(other) - common) and other not in group[one]:
+        similar = common and common >= share * (len(one) + len(other) - common)
+        if similar and other not in group[one]:
             merged = group[one] | group[other]
             group.update(dict.fromkeys(merged, merged))
     ids = defaultdict(list)
