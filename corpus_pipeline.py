@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage bef
 ``sf_dir`` the dataset folder. All but the last return the columns of ``docs``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafmill.llm import bpe
@@ -37,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Keep a line that three documents share only in the first, and drop what that leaves blank."""
     cleaned = remove_repeated_lines(_wrap(docs), min_documents=3, keep="first")
     kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-    return _unwrap(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    return _unwrap(kept, n_chars=F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,10 +77,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrap(docs: DataFrame) -> DataFrame:
-    """An operator's input, with the whole row set aside so that no result replaces a column."""
-    return spread(docs).select("doc_id", "text", F.struct("*").alias("row"))
+    """An operator's input, with the other columns set aside so that no result replaces one."""
+    row = F.struct("*").withField("text", F.lit(""))
+    return spread(docs).select("doc_id", "text", row.alias("row"))
 
 
-def _unwrap(wrapped: DataFrame, **changed) -> DataFrame:
+def _unwrap(wrapped: DataFrame, **changed: Column) -> DataFrame:
     row, names = F.col("row"), wrapped.schema["row"].dataType.names
+    changed["text"] = F.col("text")
     return wrapped.select([changed.get(name, row[name]).alias(name) for name in names])
