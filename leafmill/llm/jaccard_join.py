@@ -31,7 +31,8 @@ from leafmill.runtime.scratch import release
 from leafmill.sources.datasets import no_rows
 
 _DIGEST_BYTES = 16
-_SEGMENT_OVERHEAD_BYTES = _DIGEST_BYTES + 10
+_SEGMENT_OVERHEAD_BYTES = _DIGEST_BYTES + 4
+_PACKED_TEXT = {"max_bytes": 32 << 20, "max_rows": 10_000}
 _WAVE_BYTES_PER_NGRAM = 6
 _DRAWS_PER_FRAGMENT = 64
 _EVERYWHERE = np.iinfo(np.int32).max
@@ -167,7 +168,9 @@ def _overlaps(
         .join(sets.select(of_set).hint("shuffle_hash"), "digest")
         .groupBy(*of_set, "circle", "holders")
         .agg(F.sum("overlap").alias("overlap"))
-        .withColumn("rest", F.sum("overlap").over(from_here_on.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(
+            "rest", F.sum("overlap").over(from_here_on.rowsBetween(Window.unboundedPreceding, 0))
+        )
         .withColumn("shared", F.sum("overlap").over(Window.partitionBy("digest")))
         .where(reaches(F.col("shared"), share, size))
         .groupBy(of_set)
@@ -188,43 +191,67 @@ def _partial_overlaps(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in arrays.text_batches(batches):
-            sets, digests = _ngram_sets(batch["text"], width)
-            new = {digest: hashes for digest, hashes in zip(digests, sets) if digest not in seen}
-            if not new:
-                continue
-            seen.update(new)
-            hashes = np.concatenate(list(new.values()))
-            holder = np.repeat(np.arange(len(new)), [len(hashes) for hashes in new.values()])
-            places = np.where(np.isin(hashes, widespread), _seeds(list(new))[holder, 1], hashes)
-            fragment = ((places >> 32) * wave.stop >> 32).astype(np.int32)
-            due = np.flatnonzero(fragment % wave.step == wave.start)
-            starts = arrays.run_starts(holder := holder[due], fragment := fragment[due])
-            segments = {
-                "task": fragment[starts] // wave.step,
-                "digest": pa.array(list(new)).take(holder[starts]),
-                "ngrams": arrays.binary_column(hashes[due], np.append(starts, len(due))),
-            }
-            yield pa.record_batch(segments)
+        for batch in arrays.text_batches(batches, **_PACKED_TEXT):
+            segments = []
+            for part in arrays.text_batches([batch]):
+                sets, digests = _ngram_sets(part["text"], width)
+                if new := {name: own for name, own in zip(digests, sets) if name not in seen}:
+                    seen.update(new)
+                    segments.append(_segments(new, widespread, wave))
+            if segments:
+                yield _pack(pa.concat_batches(segments))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if segments := list(filter(len, batches)):
-            yield _count_fragment(pa.concat_batches(segments), widespread)
+        if packs := list(filter(len, batches)):
+            yield _count_fragment(pa.concat_batches(packs), widespread)
 
     return (
         texts.select("text")
-        .mapInArrow(cut, "task int, digest binary, ngrams binary")
+        .mapInArrow(cut, "task int, digests binary, lengths binary, ngrams binary")
         .repartitionById(len(wave), "task")
         .mapInArrow(count, "digest binary, circle binary, holders int, overlap int")
     )
 
 
-def _count_fragment(segments: pa.RecordBatch, widespread: np.ndarray) -> pa.RecordBatch:
+def _segments(sets: dict[bytes, np.ndarray], widespread: np.ndarray, wave: range) -> pa.RecordBatch:
+    """The ``ngrams`` of each set in each fragment of the wave, with the fragment's ``task``."""
+    hashes = np.concatenate(list(sets.values()))
+    holder = np.repeat(np.arange(len(sets)), [len(own) for own in sets.values()])
+    places = np.where(np.isin(hashes, widespread), _seeds(list(sets))[holder, 1], hashes)
+    fragment = ((places >> 32) * wave.stop >> 32).astype(np.int32)
+    due = np.flatnonzero(fragment % wave.step == wave.start)
+    starts = arrays.run_starts(holder := holder[due], fragment := fragment[due])
+    segments = {
+        "task": fragment[starts] // wave.step,
+        "digest": pa.array(list(sets)).take(holder[starts]),
+        "ngrams": arrays.binary_column(hashes[due], np.append(starts, len(due))),
+    }
+    return pa.record_batch(segments)
+
+
+def _pack(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per task. With many fragments, a row per segment would cost more than its n-grams."""
+    segments = segments.sort_by("task")
+    firsts = arrays.run_starts(tasks := segments["task"].to_numpy())
+    rows, (data, bounds) = np.append(firsts, len(tasks)), arrays.flat_bytes(segments["ngrams"])
+    digests, _ = arrays.flat_bytes(segments["digest"])
+    packs = {
+        "task": tasks[firsts],
+        "digests": arrays.binary_column(digests, rows * _DIGEST_BYTES),
+        "lengths": arrays.binary_column((np.diff(bounds) // 8).astype(np.int32), rows),
+        "ngrams": arrays.binary_column(data, bounds[rows]),
+    }
+    return pa.record_batch(packs)
+
+
+def _count_fragment(packs: pa.RecordBatch, widespread: np.ndarray) -> pa.RecordBatch:
     """A circle is named by the sum of its members' digests, the same in every fragment."""
-    data, bounds = arrays.flat_bytes(segments["ngrams"])
-    sets = segments["digest"].dictionary_encode()
+    digests, lengths, data = (arrays.flat_bytes(column)[0] for column in packs.columns[1:])
+    bounds = np.arange(0, len(digests) + 1, _DIGEST_BYTES)
+    sets = arrays.binary_column(digests, bounds).dictionary_encode()
     order = np.argsort(hashes := data.view(np.uint64))
-    hashes, holder = hashes[order], np.repeat(sets.indices.to_numpy(), np.diff(bounds) // 8)[order]
+    hashes = hashes[order]
+    holder = np.repeat(sets.indices.to_numpy(), lengths.view(np.int32))[order]
 
     # Copies of a set may have come from several tasks.
     firsts = arrays.run_starts(hashes)
@@ -344,7 +371,9 @@ def _candidates(members: DataFrame, share: Fraction) -> DataFrame:
 def _verified(pairs: DataFrame, overlaps: DataFrame, share: Fraction) -> DataFrame:
     """The pairs whose partial overlaps add up to the threshold."""
     names = F.transform("circles.circle", lambda circle: F.xxhash64(circle))
-    parts = overlaps.select("node", "size", F.map_from_arrays(names, "circles.overlap").alias("parts"))
+    parts = overlaps.select(
+        "node", "size", F.map_from_arrays(names, "circles.overlap").alias("parts")
+    )
     both = lookup_join(pairs, parts.toDF("other", "other_size", "other_parts"), "other")
     both = lookup_join(both, parts, "node", census=pairs)
     common = F.map_zip_with("parts", "other_parts", lambda _, own, other: F.when(own == other, own))
