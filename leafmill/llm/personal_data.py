@@ -16,7 +16,6 @@ CONTEXT_CHARS = 40
 SUPPORT = 0.35
 DOUBT = 0.3
 
-_SPAN = "struct<start: int, order: int, end: int, kind: string, score: double>"
 _SUMS_PER_BLOCK = 64
 
 
@@ -202,48 +201,70 @@ def find_personal_data(
     is not tried again in part. Spans of different kinds may overlap. They are ordered by start,
     then as ``recognizers`` is. A null text has no spans, and its redacted text is null.
     """
-    clues = list(dict.fromkeys(recognizer.clue for recognizer in recognizers))
 
-    def search(text: Column, present: Column) -> Column:
-        found = [
-            F.when(
-                present[clues.index(recognizer.clue)], _spans(text, recognizer, order, min_score)
-            ).otherwise(empty(_SPAN))
-            for order, recognizer in enumerate(recognizers)
-        ]
-        return F.transform(F.sort_array(F.concat(*found)), lambda span: span.dropFields("order"))
+    def rate(match: Column) -> Column:
+        rated = (F.when(match["order"] == n, _span(match, r)) for n, r in enumerate(recognizers))
+        return F.coalesce(*rated)
 
-    def spans_of(text: Column) -> Column:
-        return let(F.array(*map(text.rlike, clues)), lambda present: search(text, present))
+    def is_reported(span: Column) -> Column:
+        certain = [recognizer.kind for recognizer in recognizers if recognizer.certain]
+        return span["kind"].isin(certain) | (span["score"] >= min_score)
 
+    proposals = let(whole_text(), lambda text: _propose(text, recognizers))
+    matches = F.sort_array(F.flatten(F.transform(proposals, _locate)))
     return with_results(
         documents,
-        let(whole_text(), spans_of),
+        F.filter(F.transform(matches, rate), is_reported),
         lambda spans: {"spans": spans, "redacted_text": _redact(F.col("text"), spans)},
     )
 
 
-def _spans(text: Column, recognizer: Recognizer, order: int, min_score: float) -> Column:
-    """One recognizer's spans. Positions follow from the lengths of the matches and the gaps."""
+def _propose(text: Column, recognizers: Sequence[Recognizer]) -> Column:
+    """For each recognizer, its ``matches`` and the ``gaps`` of text around them."""
+    clues = list(dict.fromkeys(recognizer.clue for recognizer in recognizers))
 
-    def span(matches: Column, gaps: Column, end: Column, number: Column) -> Column:
-        match, reach = matches[number], F.lit(CONTEXT_CHARS)
-        context = F.concat_ws(" ", F.right(gaps[number], reach), F.left(gaps[number + 1], reach))
-        fields = end - F.length(match), F.lit(order), end, F.lit(recognizer.kind)
-        proposed = F.struct(*fields, _score(context, recognizer)).cast(_SPAN)
-        return F.when(recognizer.confirm(match), proposed)
+    def search(recognizer: Recognizer, present: Column) -> Column:
+        def with_gaps(matches: Column) -> Column:
+            gaps = F.when(F.size(matches) > 0, F.split(text, recognizer.pattern))
+            return F.struct(matches.alias("matches"), gaps.alias("gaps"))
 
-    def locate(matches: Column, gaps: Column) -> Column:
-        steps = F.transform(matches, lambda match, number: F.length(gaps[number]) + F.length(match))
-        ends = let(steps, _running_sums)
-        spans = F.transform(ends, lambda end, number: span(matches, gaps, end, number))
-        return F.filter(spans, lambda one: one["score"] >= (0 if recognizer.certain else min_score))
+        found = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
+        has_clue = present[clues.index(recognizer.clue)]
+        return let(F.when(has_clue, found).otherwise(empty("string")), with_gaps)
 
-    def of_matches(matches: Column) -> Column:
-        located = let(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps))
-        return F.when(F.size(matches) > 0, located).otherwise(empty(_SPAN))
+    return let(
+        F.array(*map(text.rlike, clues)),
+        lambda present: F.array(*(search(recognizer, present) for recognizer in recognizers)),
+    )
 
-    return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), of_matches)
+
+def _locate(proposal: Column, order: Column) -> Column:
+    """Each match with its place and context. Places follow from the lengths of matches and gaps."""
+    matches, gaps, reach = proposal["matches"], proposal["gaps"], F.lit(CONTEXT_CHARS)
+
+    def located(end: Column, number: Column) -> Column:
+        context = F.concat_ws(" ", F.right(gaps[number], reach), F.left(gaps[number + 1], reach))
+        return F.struct(
+            (end - F.length(matches[number])).alias("start"),
+            order.alias("order"),
+            end.alias("end"),
+            matches[number].alias("text"),
+            context.alias("context"),
+        )
+
+    steps = F.transform(matches, lambda match, number: F.length(gaps[number]) + F.length(match))
+    return F.transform(let(steps, _running_sums), located)
+
+
+def _span(match: Column, recognizer: Recognizer) -> Column:
+    """The match as a scored span, or null if its check fails."""
+    span = F.struct(
+        F.lit(recognizer.kind).alias("kind"),
+        match["start"].alias("start"),
+        match["end"].alias("end"),
+        _score(match["context"], recognizer).alias("score"),
+    )
+    return F.when(recognizer.confirm(match["text"]), span)
 
 
 def _score(context: Column, recognizer: Recognizer) -> Column:
