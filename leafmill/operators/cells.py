@@ -59,12 +59,14 @@ def train_cells(
     unsettled_share: float = 0.04,
     max_passes: int = 100,
     centres_per_region: int = 4096,
+    trials: int = 512,
 ) -> Cells:
     """Spherical k-means of ``(content_id, vector)`` rows into sqrt(n) cells.
 
     It ends when at most ``unsettled_share`` of the vectors lie nearer to another of the
     ``centres_per_region`` centres they are offered, and nearly all cells are in use or some passes
     have failed to bring that about. Reaching ``max_passes`` before that is logged as a warning.
+    So is a miss of that share among all centres, which about ``trials`` vectors are checked for.
     """
     total = vectors.count()
     if not total:
@@ -85,6 +87,10 @@ def train_cells(
     else:
         log.warning("%.1f%% of the vectors were unsettled in the last pass", 100 * unsettled)
     release(sums, placed.rows)
+    if len(sizes) > centres_per_region:
+        missed = _unsettled_among_all(sample_about(vectors, trials, "content_id"), cells)
+        if missed > unsettled_share:
+            log.warning("%.1f%% of the vectors have a nearer centre; offer more", 100 * missed)
     return cells
 
 
@@ -312,6 +318,15 @@ def _next_centres(centres: DataFrame, sums: DataFrame, sizes: np.ndarray) -> Dat
     return moved.union(borrowed.select("borrower", "regions", F.lit(0), F.lit(None), "centre"))
 
 
+def _unsettled_among_all(trials: DataFrame, cells: Cells) -> float:
+    """The share of a few vectors to which any centre is clearly nearer than their own."""
+    assigned = materialize(assign_cells(trials, cells).withColumnRenamed("content_id", "query_id"))
+    centres = cells.centres.where("size > 0").select("cell", "centre").toDF("content_id", "vector")
+    best = nearest(centres, assigned.select("query_id", "vector"), 1).join(assigned, "query_id")
+    is_unsettled = F.col("score") - F.col("similarity") > 2 * _SETTLED_WITHIN
+    return best.agg(F.avg(is_unsettled.cast("double"))).first()[0] or 0.0
+
+
 def _good_neighbours(
     members: DataFrame, queries: DataFrame, units: np.ndarray, k: int
 ) -> DataFrame:

@@ -92,6 +92,11 @@ def test_cells_settle_when_no_task_sees_all_centres(entries, monkeypatch):
     assert np.mean(cosines.max(axis=1) - cosines[np.arange(900), place] > 0.001) <= 0.05
 
 
+def test_too_few_passes_and_too_few_offers_are_reported(entries, caplog):
+    train_cells(entries(clustered_vectors(400, 40)), max_passes=1, centres_per_region=3)
+    assert "unsettled in the last pass" in caplog.text and "offer more" in caplog.text
+
+
 def test_equal_vectors_are_dealt_out_over_spare_cells(entries):
     vectors = entries(np.ones((100, 1024), np.float32))
     assert train_cells(vectors).centres.where("size > 0").count() >= 8
