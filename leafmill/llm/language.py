@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from leafmill.llm import batches as arrays
 from leafmill.llm.corpus import bounded_sample, store, whole_text, with_results
+from leafmill.runtime.balancing import spread
 from leafmill.runtime.matrices import sum_over_rows
 from leafmill.runtime.scratch import release
 
@@ -132,12 +133,14 @@ def fit_language_model(
             weight = np.array([mean_size / sizes[label] for label in labels])
             yield np.arange(count), kernel.T * weight @ np.hstack([kernel, targets])
 
-    sums = sum_over_rows(sample, normal_equations, (count, count + len(languages)))
+    sums = sum_over_rows(spread(sample), normal_equations, (count, count + len(languages)))
     release(sample)
-    between = sum(block.T @ block for block in chosen.blocks()).astype(np.float64)
+    between = sum(block.T @ block for _, block in chosen.blocks()).astype(np.float64)
     system = sums[:, :count] + ridge * between
     coefficients = np.linalg.lstsq(system, sums[:, count:], rcond=1e-9)[0].astype(np.float32)
-    weights = np.vstack([block @ coefficients for block in chosen.blocks()])
+    weights = np.zeros((1 << _SLOT_BITS, len(languages)), np.float32)
+    for slots, block in chosen.blocks():
+        weights[slots] = block @ coefficients
     return LanguageModel(tuple(languages), weights, spectrum)
 
 
@@ -172,10 +175,12 @@ class _Landmarks:
             self._bits[slots, number // 8] |= 128 >> number % 8
             self.norms[number] = np.sqrt(max(1, len(slots)))
 
-    def rows(self, slots: np.ndarray | slice) -> np.ndarray:
+    def rows(self, slots: np.ndarray) -> np.ndarray:
         """The given rows of the matrix of slots by landmarks."""
         return np.unpackbits(self._bits[slots], axis=1, count=len(self.norms)) / self.norms
 
-    def blocks(self, height: int = 1 << 14) -> Iterator[np.ndarray]:
-        """That whole matrix, some rows at a time."""
-        return (self.rows(slice(top, top + height)) for top in range(0, len(self._bits), height))
+    def blocks(self, height: int = 1 << 14) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All slots that a landmark uses with their rows, some at a time."""
+        used = np.flatnonzero(self._bits.any(axis=1))
+        for slots in np.split(used, range(height, len(used), height)):
+            yield slots, self.rows(slots)
