@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leafmill.functions.ids import uniform_draw
 from leafmill.operators.ranking import top_k
-from leafmill.runtime.balancing import lookup_join, measured
+from leafmill.runtime.balancing import lookup_join
 from leafmill.runtime.scratch import materialize
 
 SCHEMAS = {
@@ -76,7 +76,7 @@ def bounded_sample(rows: DataFrame, size: int, key: str, by: Sequence[str] = ())
     The rows are counted first, so that only about twice as many as are wanted leave their tasks.
     """
     if by:
-        counted = lookup_join(rows, measured(rows.groupBy(*by).count()), by)
+        counted = lookup_join(rows, store(rows.groupBy(*by).count()), by)
     else:
         counted = rows.withColumn("count", F.lit(rows.count()))
     draw = uniform_draw(0, key)
