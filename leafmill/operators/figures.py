@@ -16,7 +16,7 @@ from leafmill.encoders import TextEncoder
 from leafmill.formats.raster import grey_pixels
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.runtime.balancing import spread
-from leafmill.runtime.matrices import sum_over_rows, to_matrix, to_vectors, unit_rows
+from leafmill.runtime.matrices import solve, sum_over_rows, to_matrix, to_vectors, unit_rows
 from leafmill.runtime.tasks import slices
 
 _SIDE = 16
@@ -77,5 +77,5 @@ def train_figure_encoder(
     means = sums[-1] / max(1, sums[-1, _FEATURES])
     centred = sums[:-1] - np.outer(sums[:-1, _FEATURES], means)
     system = centred[:, :_FEATURES] + ridge * np.eye(_FEATURES)
-    weights = np.linalg.solve(system, centred[:, -DIMENSIONS:])
+    weights = solve(system, centred[:, -DIMENSIONS:])
     return FigureEncoder(np.vstack([weights, -means[:_FEATURES] @ weights]))

@@ -59,6 +59,14 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
+def solve(system: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The least-squares solution of a linear system.
+
+    ``numpy.linalg.solve`` can deadlock in OpenBLAS once the process has forked to start the JVM.
+    """
+    return np.linalg.lstsq(system, targets)[0]
+
+
 def sum_over_rows(rows: DataFrame, addends: Addends, shape: tuple[int, int]) -> np.ndarray:
     """One model-sized matrix, summed over all of ``rows``.
 
