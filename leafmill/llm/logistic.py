@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from leafmill.runtime.matrices import solve
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -25,7 +27,7 @@ def fit_logistic(design: np.ndarray, labels: np.ndarray, ridge: float) -> np.nda
         chances = sigmoid(design @ weights)
         gradient = design.T @ (chances - labels) + ridge * weights
         curvature = design.T * (chances * (1 - chances)) @ design + ridge * np.eye(len(weights))
-        step, before = np.linalg.solve(curvature, gradient), loss(weights)
+        step, before = solve(curvature, gradient), loss(weights)
         while (after := loss(weights - step)) > before:
             step /= 2
         weights -= step
