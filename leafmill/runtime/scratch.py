@@ -1,7 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from leafmill.runtime.hadoop import HadoopPath
 from leafmill.runtime.session import runs_on_one_machine
 
+_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_SETTING_LOCK = threading.Lock()
+_EARLIER_SETTINGS: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 _FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -49,3 +56,20 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if folder := _FOLDER_OF.pop(table, None):
             HadoopPath(table.sparkSession, folder).remove_temporary_folder()
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark remove a query's shuffle files as soon as the query ends.
+
+    Blocks in several threads may overlap. The last one to end restores the session's setting.
+    """
+    with _SETTING_LOCK:
+        earlier = _EARLIER_SETTINGS.setdefault(spark, [])
+        earlier.append(spark.conf.get(_REMOVE_SHUFFLE_FILES))
+        spark.conf.set(_REMOVE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _SETTING_LOCK:
+            spark.conf.set(_REMOVE_SHUFFLE_FILES, earlier.pop())

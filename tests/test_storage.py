@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from leafmill.runtime.scratch import materialize, scratch_folder
+from leafmill.runtime.scratch import materialize, prompt_shuffle_cleanup, release
 from leafmill.sources.blob_store import BlobStore
 from leafmill.sources.files import Folder, list_files, read_binary_files, read_contents, read_lines
 from leafmill.sources.warehouse import Warehouse
@@ -113,3 +114,24 @@ def test_lines_are_tagged_by_file_or_by_folder(spark, tmp_path):
     nested = write_tree(tmp_path / "nested", {"corpus=007/x.txt": b"c\n", "corpus=007/y": b"d\n"})
     assert rows_of(read_lines(spark, plain)) == [("old+new 1.0", line) for line in ("", "a", "b")]
     assert rows_of(read_lines(spark, nested)) == [("007", "c"), ("007", "d")]
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    scratch = materialize(given)
+    release(given, scratch, scratch)
+    assert given.count() == 3
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        scratch.collect()
+
+
+def test_overlapping_cleanup_blocks_restore_the_setting(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    blocks, seen = [prompt_shuffle_cleanup(spark) for _ in range(2)], []
+    for block in blocks:
+        block.__enter__()
+    for block in blocks:
+        block.__exit__(None, None, None)
+        seen.append(spark.conf.get(setting))
+    assert seen == ["true", "false"]
