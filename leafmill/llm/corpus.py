@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leafmill.functions.ids import uniform_draw
 from leafmill.operators.ranking import top_k
 from leafmill.runtime.balancing import lookup_join
-from leafmill.runtime.scratch import materialize
+from leafmill.runtime.scratch import materialize, prompt_shuffle_cleanup
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -21,7 +21,6 @@ SCHEMAS = {
 KEY = ["_id", "_version"]
 
 _NO_ID = -(2**63)
-_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,13 +85,8 @@ def bounded_sample(rows: DataFrame, size: int, key: str, by: Sequence[str] = ())
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that it took at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_REMOVE_SHUFFLE_FILES)
-    settings.set(_REMOVE_SHUFFLE_FILES, "true")
-    try:
+    with prompt_shuffle_cleanup(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_REMOVE_SHUFFLE_FILES, before)
 
 
 def _unused_name() -> str:
