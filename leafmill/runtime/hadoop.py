@@ -35,9 +35,9 @@ class HadoopPath:
         if self.exists():
             raise FileExistsError(self.qualified())
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+        self._fs.deleteOnExit(self._fs.makeQualified(self._path))
 
     def remove_temporary_folder(self) -> None:
         """Remove a folder from ``make_temporary_folder`` early. Any other path is left alone."""
-        if self._fs.cancelDeleteOnExit(self._path):
+        if self._fs.cancelDeleteOnExit(self._fs.makeQualified(self._path)):
             self._fs.delete(self._path, True)
