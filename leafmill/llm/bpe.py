@@ -3,6 +3,8 @@
 A task splits its texts into pieces and encodes each distinct piece once. Pieces of similar length
 are the rows of one padded matrix, and in each round every row merges its leftmost pair of the
 lowest rank. Finished rows leave the matrix, and the gaps that merges leave are squeezed out.
+A long row takes all consecutive rounds of one rank at once, so a text without any break needs about
+as many steps as it has distinct merges.
 """
 
 import base64
@@ -34,6 +36,7 @@ _NO_MERGE = np.iinfo(np.int32).max
 _GAP = -1
 _SLICE_BYTES = 2 << 20
 _ROWS_DECODED_AT_ONCE = 512
+_LONG_ROW = 256
 
 
 def read_ranks(file_name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -181,14 +184,14 @@ class _Vocabulary:
         numbers = np.arange(len(matrix))
         while True:
             unfinished = np.zeros(len(matrix), bool)
-            unfinished[self._run_rounds(matrix, max(8, matrix.shape[1] // 2))] = True
+            unfinished[self._run_rounds(matrix, np.clip(matrix.shape[1] // 2, 8, _LONG_ROW))] = True
             yield numbers[~unfinished], matrix[~unfinished]
             if not unfinished.any():
                 return
             numbers, matrix = numbers[unfinished], _squeeze(matrix[unfinished])
 
     def _run_rounds(self, matrix: np.ndarray, rounds: int) -> np.ndarray:
-        """Merge in place, once per row and round. Returns the rows that may have merges left."""
+        """Merge in place for some rounds. Returns the rows that may have merges left."""
         height, width = matrix.shape
         ids, cells = matrix.ravel(), np.arange(matrix.size)
         ranks = self._pairs.rank(ids, np.roll(ids, -1))
@@ -200,14 +203,46 @@ class _Vocabulary:
             rows, left = rows[merging], left[merging]
             if not len(rows):
                 break
+            if width > _LONG_ROW:
+                left = self._next_of_same_rank(left, ids, table, before, after)
             right = after[left]
-            previous, following = before[left], after[right]
+            following = after[right]
             ids[left], ids[right], ranks[right] = ranks[left], _GAP, _NO_MERGE
             after[left], before[following] = following, left
-            changed, partners = np.append(previous, left), np.append(left, following)
+            changed, partners = np.append(before[left], left), np.append(left, following)
             ranks[changed] = self._pairs.rank(ids[changed], ids[partners])
         return rows
 
+    def _next_of_same_rank(
+        self,
+        chosen: np.ndarray,
+        ids: np.ndarray,
+        ranks: np.ndarray,
+        before: np.ndarray,
+        after: np.ndarray,
+    ) -> np.ndarray:
+        """The cells of the ``chosen`` pairs, and of those that the next rounds would choose.
+
+        These are a row's pairs of the same rank from left to right, without those that an earlier
+        one uses up, as far as the first whose merge makes a pair of a lower rank.
+        """
+        height, width = ranks.shape
+        lowest = np.full(height, -1, np.int32)
+        lowest[chosen // width] = ranks.ravel()[chosen]
+        left = np.flatnonzero(ranks == lowest[:, None])
+        chains = np.flatnonzero(np.append(True, after[left[:-1]] != left[1:]))
+        _, place_in_chain = expand(np.diff(chains, append=len(left)))
+        left = left[place_in_chain % 2 == 0]
+
+        row, following = left // width, after[after[left]]
+        merged, adjoins = lowest[row], np.append(False, following[:-1] == left[1:])
+        preceding = np.where(adjoins, merged, ids[before[left]])
+        made = self._pairs.rank(preceding, merged), self._pairs.rank(merged, ids[following])
+        undercuts = np.minimum(*made) < merged
+        last = np.full(height, ranks.size)
+        np.minimum.at(last, row[undercuts], left[undercuts])
+        return left[left <= last[row]]
+
 
 def _squeeze(matrix: np.ndarray) -> np.ndarray:
     """The rows with their gaps moved to the end, in a matrix that is just wide enough."""

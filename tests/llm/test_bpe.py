@@ -1,5 +1,7 @@
 """Byte-pair encoding against the tiktoken library."""
 
+import itertools
+
 import pytest
 import tiktoken
 
@@ -33,6 +35,25 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals(texts):
     assert [row[2] for row in rows_of(encoded)] == [[257, 97], [97, 256], [300], list(b"xyzx")]
 
 
+@pytest.mark.parametrize("share_kept", [0.3, 0.6, 1])
+def test_long_pieces_merge_in_order_even_if_tokens_rank_below_their_parts(texts, prose, share_kept):
+    random = prose.random
+    tokens = [bytes(one) for size in (2, 3, 4) for one in itertools.product(b"abc", repeat=size)]
+    shuffled = random.sample(tokens, int(share_kept * len(tokens)))
+    ranks = BYTES | {token: rank for rank, token in enumerate(shuffled, 256)}
+    units = ["".join(random.choices("abc", k=size)) for size in (1, 2, 3, 5, 8, 700) * 12]
+    rows = list(enumerate((unit * 700)[: random.randint(200, 700)] for unit in units))
+    library = tiktoken.Encoding("own", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    expected = [(*row, library.encode_ordinary(row[1])) for row in rows]
+    assert rows_of(bpe.encode(texts(rows), ranks)) == expected
+
+
+def test_megabytes_without_a_break_are_encoded_whole(texts):
+    ranks = BYTES | {b"a" * 2**power: 255 + power for power in range(1, 11)}
+    encoded = bpe.encode(texts([(1, "a" * (2**22 + 3))]), ranks)
+    assert rows_of(encoded, "token_ids") == [([265] * 2**12 + [256, 97],)]
+
+
 def test_lists_with_unknown_ids_decode_to_null(frame):
     lists = [None, [], [104, 0xC3], [104, None], [104, 270], [999], [-1], [300]]
     encoded = frame("n int, token_ids array<int>", list(enumerate(lists)))
