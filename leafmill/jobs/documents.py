@@ -4,11 +4,14 @@ Every table is replaced as a whole from inputs that a rerun reproduces, so a run
 any layer is simply started again. It decodes nothing that the stopped run had stored.
 """
 
+import hashlib
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,18 +108,26 @@ def process_pdfs(warehouse: Warehouse, pdfs: DataFrame, settings: DocumentSettin
 
 def _decoded_parts(warehouse: Warehouse, pdfs: DataFrame, settings: DocumentSettings) -> DataFrame:
     """The table ``decoded_pdf_parts``, made anew unless the same engines made it of these files."""
-    engines = (settings.decoder, settings.renderer, settings.dpi)
+    decoder, renderer, dpi = settings.decoder, settings.renderer, settings.dpi
     files = pdfs.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "content"))).first()
-    origin = repr([*files, *(getattr(engine, "__qualname__", engine) for engine in engines)])
+    origin = repr([*files, _engine_identity(decoder), _engine_identity(renderer), dpi])
     if warehouse.exists("decoded_pdf_parts"):
         stored = warehouse.read("decoded_pdf_parts")
         if stored.select("origin").first() == (origin,):
             return stored
-    decoder, renderer, dpi = engines
     parts = extraction.decode_pdfs(pdfs, decoder, renderer=renderer, dpi=dpi)
     return warehouse.overwrite("decoded_pdf_parts", parts.withColumn("origin", F.lit(origin)))
 
 
+def _engine_identity(engine: Callable | None) -> str:
+    """The name of an importable function; for any other engine, a digest of its code and state."""
+    if inspect.isfunction(engine):
+        name = f"{engine.__module__}.{engine.__qualname__}"
+        if "<" not in name and engine.__module__ != "__main__":
+            return name
+    return hashlib.sha256(cloudpickle.dumps(engine)).hexdigest()
+
+
 def rebuild_layers(
     warehouse: Warehouse, settings: DocumentSettings, start: str = "silver"
 ) -> DataFrame:

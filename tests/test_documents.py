@@ -160,6 +160,18 @@ def test_restarts_and_rebuilds_call_no_decoder(reopen, tmp_path, stop_before_com
     assert rows_of(process_pdf_folders(reopen(), roots, settings), "content") == [("wxyz",)]
 
 
+def test_a_decoder_of_the_same_name_with_other_options_decodes_again(reopen, tmp_path):
+    def items(text):
+        def decoder(_content):
+            return [Page(0, 72, 72, text, [])]
+
+        settings = DocumentSettings(Folder(str(tmp_path / "images")), HOSTS, decoder, renderer=None)
+        return rows_of(process_pdf_folders(reopen(), roots, settings), "content")
+
+    roots = [Folder(write_tree(tmp_path / "in", {"a.pdf": pdf("abcd")}))]
+    assert [items("plain"), items("recognised")] == [[("plain",)], [("recognised",)]]
+
+
 def test_renders_and_content_use_a_supplied_decoder(spark, data_dir):
     def decoder(_content):
         return [Page(n, 72, 72, "any", [Picture(b"letterhead", "gif", 2, 3)]) for n in range(50)]
