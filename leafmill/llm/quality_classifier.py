@@ -7,16 +7,19 @@ written without labels; it is minimised while being kept from going negative (Ki
 """
 
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.llm import batches as arrays
 from leafmill.llm.corpus import bounded_sample, store, whole_text
-from leafmill.llm.logistic import fit_logistic, sigmoid, with_intercept
+from leafmill.llm.logistic import sigmoid, with_intercept
+from leafmill.runtime.matrices import row_dots, solve, sum_over_rows
 from leafmill.runtime.scratch import release
 
 _CHARACTER_CLASSES = (
@@ -30,16 +33,24 @@ _CHARACTER_CLASSES = (
     "\n",
 )
 _SIGNALS = len(_CHARACTER_CLASSES) + 8
+_SHORT_TEXT_WORDS = 20
+_STRETCH_WORDS = 100
 _RAMPS = ((1.5, 3), (3, 6), (6, 12))
 _SMALLEST_SPREAD = 0.01
 _SCORE_BINS = 1000
-_STEPS = 300
-_LEARNING_RATE = 0.05
+_RANKER_PASSES = 4
+_RANKER_RIDGE = 2.0
+_FIRST_DAMPING = 0.01
 _WEIGHT_DECAY = 1e-4
+_RESTING_WEIGHT = -0.5
 
 
 def _signals(texts: pa.Array) -> np.ndarray:
-    """Per text: the shares of kinds of characters, the shape of its words and its repetitions."""
+    """Per text: the shares of kinds of characters, the shape of its words and its repetitions.
+
+    No signal keeps growing with the length, or long texts would look unlike the trusted ones. Any
+    long text reuses most of its words, so single words count as repeated within a stretch only.
+    """
     data, bounds = arrays.flat_bytes(texts)
     starts, ends, word_bounds = arrays.word_ranges(~arrays.is_blank(data), bounds)
     words = arrays.Fingerprints(data).of(starts, ends)
@@ -63,12 +74,12 @@ def _signals(texts: pa.Array) -> np.ndarray:
     columns = [
         *(shares[:, list(kind.encode())].sum(axis=1) for kind in _CHARACTER_CLASSES),
         -(shares * np.log2(shares.clip(1e-12))).sum(axis=1),
-        np.log1p(counts),
+        counts / (counts + _SHORT_TEXT_WORDS),
         per_word(np.log(ends - starts)),
         per_word(ends - starts == 1),
         per_word(ends - starts <= 3),
         per_word((words == np.roll(words, 1)) & (place >= 1)),
-        repeats(words, place >= 0),
+        repeats(arrays.mix(words, place // _STRETCH_WORDS), place >= 0),
         repeats(triples, place >= 2),
     ]
     return np.column_stack(columns).astype(np.float32)
@@ -122,13 +133,14 @@ class QualityModel:
 
 
 def fit_quality_model(
-    documents: DataFrame, trusted: DataFrame, max_examples: int = 20_000
+    documents: DataFrame, trusted: DataFrame, max_examples: int = 20_000, passes: int = 8
 ) -> QualityModel:
     """Learn from all ``documents`` as unlabelled text, and from those whose ``doc_id`` is trusted.
 
-    The weights are fitted on repeatable samples of at most ``max_examples`` trusted and as many
-    unlabelled documents. The prior is estimated from all. Without a trusted document, every text
-    that has a word scores 0.5.
+    The positives are a repeatable sample of at most ``max_examples`` trusted documents. The prior
+    and the unlabelled part of the risk come from every document: texts are read once, and the risk
+    takes ``passes`` over their stored signals. Without a trusted document, every text that has a
+    word scores 0.5.
     """
     ids = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     signals = arrays.text_function(_packed_signals, "binary")(whole_text())
@@ -139,59 +151,115 @@ def fit_quality_model(
         .fillna(False, ["trusted"])
         .withColumn("key", F.xxhash64("doc_id", "signals"))
     )
-    positive, unlabelled = (
-        _unpack(bounded_sample(rows, max_examples, "key").toArrow()["signals"].combine_chunks())
-        for rows in (described.where("trusted"), described)
-    )
+    sample = bounded_sample(described.where("trusted"), max_examples, "key")
+    positive = _unpack(sample.toArrow()["signals"].combine_chunks())
     yardstick = _Yardstick.of(positive if len(positive) else np.zeros((1, _SIGNALS)))
-    positive, unlabelled = yardstick.features(positive), yardstick.features(unlabelled)
+    positive = yardstick.features(positive)
     prior, weights = 0.5, np.zeros(positive.shape[1])
     if len(positive):
-        labelled = np.arange(len(positive) + len(unlabelled)) < len(positive)
-        ranker = fit_logistic(np.vstack([positive, unlabelled]), labelled, ridge=2.0)
-        prior = _estimate_prior(described, _score_bin(yardstick, ranker))
-        weights = _minimise_risk(positive, unlabelled, prior)
+        corpus = _Corpus(described.select("signals"), described.count(), yardstick)
+        prior = _estimate_prior(positive, corpus)
+        weights = _minimise_risk(positive, corpus, prior, passes)
     release(described)
     return QualityModel(prior, yardstick, weights)
 
 
-def _score_bin(yardstick: _Yardstick, ranker: np.ndarray) -> Column:
-    def rank(signals: pa.Array) -> pa.Array:
-        return pa.array(
-            np.floor(_SCORE_BINS * sigmoid(yardstick.features(_unpack(signals)) @ ranker))
-        )
+class _Moments(NamedTuple):
+    """With ``p`` the score of features ``x``: the means of ``p x`` and of ``p (1 - p) x x'``.
+
+    The last feature is 1, so their last entries are the mean score and its gradient.
+    """
+
+    first: np.ndarray
+    second: np.ndarray
+
+    @classmethod
+    def of(cls, features: np.ndarray, weights: np.ndarray) -> "_Moments":
+        scores = sigmoid(features @ weights)
+        weighted = features.T * (scores / len(features))
+        return cls(weighted.sum(axis=1), weighted * (1 - scores) @ features)
+
+
+@dataclass(frozen=True)
+class _Corpus:
+    """The stored ``signals`` of all documents, and their number."""
+
+    signals: DataFrame
+    size: int
+    yardstick: _Yardstick
 
-    return arrays.text_function(rank, "int")("signals")
+    def moments(self, weights: np.ndarray) -> _Moments:
+        def sums(features: np.ndarray) -> np.ndarray:
+            return np.vstack(_Moments.of(features, weights)) * len(features)
 
+        means = self._sum(sums, (len(weights) + 1, len(weights))) / self.size
+        return _Moments(means[0], means[1:])
 
-def _estimate_prior(described: DataFrame, score_bin: Column) -> float:
+    def score_counts(self, weights: np.ndarray) -> np.ndarray:
+        return self._sum(lambda features: _score_counts(features @ weights), (1, _SCORE_BINS))[0]
+
+    def _sum(self, part: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+        yardstick = self.yardstick
+
+        def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in filter(len, batches):
+                yield np.arange(shape[0]), part(yardstick.features(_unpack(batch["signals"])))
+
+        return sum_over_rows(self.signals, parts, shape)
+
+
+def _fit_ranker(positive: np.ndarray, corpus: _Corpus) -> tuple[np.ndarray, np.ndarray]:
+    """Newton steps of a logistic regression of trusted against all text, weighted equally.
+
+    Only the order of its scores is used, and that settles in the first few steps. Returns the
+    weights, and for each positive the margin that it would have had without its own influence.
+    """
+    weights, ridge = np.zeros(positive.shape[1]), _RANKER_RIDGE / len(positive)
+    for _ in range(_RANKER_PASSES):
+        good, mixed = _Moments.of(positive, weights), corpus.moments(weights)
+        gradient = good.first - positive.mean(axis=0) + mixed.first + ridge * weights
+        curvature = good.second + mixed.second + ridge * np.eye(len(weights))
+        weights = weights - solve(curvature, gradient)
+    scores = sigmoid(margins := positive @ weights)
+    leverage = row_dots(positive, solve(curvature, positive.T).T) / len(positive)
+    return weights, margins - leverage * (1 - scores) / (1 - leverage * scores * (1 - scores))
+
+
+def _score_counts(margins: np.ndarray) -> np.ndarray:
+    """How many scores fall into each bin, from the highest down."""
+    return np.histogram(sigmoid(-margins), _SCORE_BINS, (0, 1))[0]
+
+
+def _estimate_prior(positive: np.ndarray, corpus: _Corpus) -> float:
     """The ratio of corpus to trusted text above the cut where it is lowest, allowing for chance."""
-    bins = described.withColumn("bin", score_bin).groupBy("bin")
-    counts = np.array(sorted(bins.agg(F.count("*"), F.count_if("trusted")).collect(), reverse=True))
-    above = counts[:, 1:].cumsum(axis=0)
-    corpus, trusted = (above / above[-1]).clip(1e-12).T
+    ranker, left_out = _fit_ranker(positive, corpus)
+    above = np.column_stack([corpus.score_counts(ranker), _score_counts(left_out)]).cumsum(axis=0)
+    mixed, good = (above / above[-1]).clip(1e-12).T
     doubt = np.sqrt(2 / above[-1]).sum()
-    best = np.argmin((corpus + doubt) / trusted)
-    return float(np.clip(corpus[best] / trusted[best], 0.01, 0.99))
+    best = np.argmin((mixed + doubt) / good)
+    return float(np.clip(mixed[best] / good[best], 0.01, 0.99))
 
 
-def _minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Adam on the non-negative risk with the sigmoid loss."""
+def _minimise_risk(positive: np.ndarray, corpus: _Corpus, prior: float, passes: int) -> np.ndarray:
+    """Minimise ``risk on good + max(0, risk on bad)`` under the sigmoid loss.
 
-    def called_good(features: np.ndarray) -> tuple[float, np.ndarray]:
-        chances = sigmoid(features @ weights)
-        return chances.mean(), chances * (1 - chances) @ features / len(features)
+    Each pass takes both risks as linear, adds a local bound on their curvature, and moves to the
+    exact minimum of that model. The risk on bad text therefore counts only as far as it takes to
+    bring it to zero: a negative estimate would be a sign of overfitting.
 
-    weights, drift, scale = (np.zeros(positive.shape[1]) for _ in range(3))
-    for step in range(1, _STEPS + 1):
-        (of_positive, positive_slope), (of_all, all_slope) = map(
-            called_good, (positive, unlabelled)
-        )
-        risk_on_bad, bad_slope = of_all - prior * of_positive, all_slope - prior * positive_slope
-        # A negative estimate is a sign of overfitting, and is pushed back up.
-        gradient = bad_slope - prior * positive_slope if risk_on_bad >= 0 else -bad_slope
-        gradient = gradient + _WEIGHT_DECAY * weights
-        drift, scale = 0.9 * drift + 0.1 * gradient, 0.999 * scale + 0.001 * gradient**2
-        move = drift / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.999**step)) + 1e-3)
-        weights = weights - _LEARNING_RATE * move
+    With few positives, many models have no risk. The weights decay towards a value below zero, so
+    that the one is chosen which rejects the texts that are least like the trusted ones.
+    """
+    weights = resting = np.append(np.full(positive.shape[1] - 1, _RESTING_WEIGHT), 0)
+    for number in range(passes):
+        good, mixed = _Moments.of(positive, weights), corpus.moments(weights)
+        risk_on_bad = mixed.first[-1] - prior * good.first[-1]
+        good_slope = _WEIGHT_DECAY * (weights - resting) - prior * good.second[-1]
+        bad_slope = mixed.second[-1] - prior * good.second[-1]
+        # The loss is flat far from zero, so a text that an early step overshoots never returns.
+        damping = _FIRST_DAMPING / 2**number
+        curvature = mixed.second + (_WEIGHT_DECAY + damping) * np.eye(len(weights))
+        good_step, bad_step = solve(curvature, np.column_stack([good_slope, bad_slope])).T
+        needed = (risk_on_bad - bad_slope @ good_step) / max(bad_slope @ bad_step, 1e-30)
+        weights = weights - good_step - np.clip(needed, 0, 1) * bad_step
     return weights

@@ -92,6 +92,31 @@ def test_quality_and_its_prior_are_learned_from_good_examples_alone(frame, texts
     assert blank[2] == 0
 
 
+def test_rare_junk_is_learned_however_few_positives_are_sampled(frame, texts, prose):
+    def sample(number: int) -> str:
+        text = prose.text(prose.random.randint(80, 120))
+        return text.replace(" ", "!!! 123 ") if number % 100 == 0 else text
+
+    documents = texts([(n, sample(n)) for n in range(1000)])
+    trusted = frame("doc_id long", [(n,) for n in range(1000) if n % 100])
+    scored = rows_of(fit_quality_model(documents, trusted, max_examples=20).score(documents))
+    assert all(score < 0.3 for n, _, score in scored if n % 100 == 0)
+    assert np.mean([score >= 0.3 for n, _, score in scored if n % 100]) >= 0.9
+
+
+def test_length_is_no_defect_even_if_junk_tends_to_be_long(frame, texts, prose):
+    vocabulary, random = prose.words(400), prose.random
+
+    def good(count: int) -> str:
+        return " ".join(random.choices(vocabulary, k=count))
+
+    rows = [(n, good(random.randint(60, 200)) if n % 5 else good(5) * 400) for n in range(600)]
+    trusted = frame("doc_id long", [(n,) for n in range(400) if n % 5])
+    model = fit_quality_model(texts(rows), trusted)
+    long, junk = rows_of(model.score(texts([(1, good(50_000)), (2, good(5) * 10_000)])))
+    assert long[2] > 0.9 and junk[2] < 0.1
+
+
 def test_without_trusted_documents_quality_is_undecided(frame, texts):
     documents = texts([(1, "words")])
     model = fit_quality_model(documents, frame("doc_id long", []))
