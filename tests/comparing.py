@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from leafmill.sources.datasets import SCHEMAS
 
 
-def run_sql(sql: str, data_dir) -> pa.Table:
+def run_sql(sql: str, data_dir, datasets=SCHEMAS) -> pa.Table:
     """Run DuckDB SQL with the datasets in the folder as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in datasets:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
