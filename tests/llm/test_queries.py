@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from leafmill.llm import bpe, corpus, queries
+from leafmill.llm import bpe, corpus, queries, queries_sql
 from tests.building import arrow_table
-from tests.comparing import plan_of, rows_of
+from tests.comparing import plan_of, rows_of, run_sql
 from tests.llm import by_hand
 
 REPORTS = (
@@ -72,6 +72,14 @@ def test_exact_reports_equal_brute_force(results, rows, table_rows):
     ]
 
 
+@pytest.mark.parametrize(
+    "name", ["benchmark_leaks", "repeated_lines", "near_duplicate_groups", "rule_verdicts"]
+)
+def test_report_matches_its_sql(results, corpus_dir, name):
+    expected = run_sql(getattr(queries_sql, name.upper()), corpus_dir, corpus.SCHEMAS)
+    assert results[getattr(queries, name)] == sorted(zip(*expected.to_pydict().values()))
+
+
 def test_reports_on_single_texts_equal_plain_python(results, rows):
     def listed(text: str) -> str:
         return ",".join(":".join(map(str, span)) for span in by_hand.base_spans(text))
@@ -107,6 +115,19 @@ def test_every_odd_row_gets_a_result(spark, tmp_path, odd_rows):
     assert counts == [len(odd_rows)] * 9 + [0]
 
 
+def test_long_runs_of_one_pattern_get_a_result(spark, tmp_path):
+    patterns = ["a", "7", "\n", " ", "a ", "1.", "a@", "+1 ", "中", "="]
+    documents = [(number, pattern * 100_000, "xx") for number, pattern in enumerate(patterns)]
+    labels = [(number, number % 2, number % 2) for number in range(len(patterns))]
+    data_dir = write_corpus(tmp_path, documents=documents, labels=labels, benchmark=[(1, "a " * 7)])
+    found = run_all(spark, data_dir)
+    assert [row[0] for row in found.pop(queries.benchmark_leaks)] == [4, 6]
+    assert {len(rows) for rows in found.values()} == {len(documents)}
+    assert all(row[1] == row[2] for row in found[queries.repeated_substrings])
+    decoded = [row[3] for row in found[queries.token_round_trip]]
+    assert decoded == [sha256(text) for _, text, _ in documents]
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     assert not any(run_all(spark, write_corpus(tmp_path), (corpus_pipeline.run, *REPORTS)).values())
 
