@@ -1,6 +1,9 @@
 """Working on many texts at once inside a task: Arrow columns as flat NumPy arrays."""
 
+import ctypes
+import functools
 import hashlib
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -19,6 +22,23 @@ _POWERS_PER_ROW = 4096
 _LONGEST_POLYNOMIAL = 512
 
 
+def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Have a task return its freed memory to the system when it ends.
+
+    An executor keeps its idle Python workers, and their allocators would otherwise hold on to as
+    much as their largest task has needed.
+    """
+
+    @functools.wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+            library.malloc_trim(0)
+
+    return run
+
+
 def text_slices(
     texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 4096
 ) -> Iterator[slice]:
@@ -46,6 +66,7 @@ def text_function(
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
+    @frees_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()

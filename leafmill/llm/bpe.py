@@ -23,6 +23,7 @@ from leafmill.llm.batches import (
     binary_column,
     expand,
     flat_bytes,
+    frees_memory,
     list_column,
     offsets_of,
     text_function,
@@ -89,6 +90,7 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         return pc.if_else(whole, binary_column(data, bounds[rows]), None)
 
     @F.arrow_udf("binary")
+    @frees_memory
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for start in range(0, len(lists), _ROWS_DECODED_AT_ONCE):

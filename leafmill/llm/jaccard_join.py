@@ -189,6 +189,7 @@ def _partial_overlaps(
     A widespread n-gram is a circle by itself, so its holders need not meet in one fragment.
     """
 
+    @arrays.frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in arrays.text_batches(batches, **_PACKED_TEXT):
@@ -201,6 +202,7 @@ def _partial_overlaps(
             if segments:
                 yield _pack(pa.concat_batches(segments))
 
+    @arrays.frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if packs := list(filter(len, batches)):
             yield _count_fragment(pa.concat_batches(packs), widespread)

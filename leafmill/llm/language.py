@@ -124,6 +124,7 @@ def fit_language_model(
     chosen = _Landmarks(sample, landmarks, spectrum)
     count, mean_size = len(chosen.norms), sum(sizes.values()) / len(sizes)
 
+    @arrays.frees_memory
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in arrays.text_batches(batches, **_BATCH):
             matrix, used, norms = spectrum.presence(batch["text"])

@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.llm.batches import binary_column, flat_bytes, mix, run_starts, text_batches
+from leafmill.llm.batches import (
+    binary_column,
+    flat_bytes,
+    frees_memory,
+    mix,
+    run_starts,
+    text_batches,
+)
 from leafmill.llm.corpus import KEY, document_key, store, whole_text, with_findings
 from leafmill.llm.expressions import empty, indexes, let
 from leafmill.runtime.balancing import counted_join, shuffle_partitions
@@ -135,6 +142,7 @@ def _seen_twice(texts: DataFrame, min_chars: int, max_bytes: int) -> tuple[np.nd
     once_words = math.ceil(lines * _ONCE_BITS_PER_LINE / 64 / shards)
     twice_words = max(1, min(lines * _TWICE_BITS_PER_LINE // 8, max_bytes) // 8 // shards)
 
+    @frees_memory
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, **_BATCH):
             hashes = np.sort(_line_digests(batch["text"], min_chars)[2][:, 0])
@@ -145,6 +153,7 @@ def _seen_twice(texts: DataFrame, min_chars: int, max_bytes: int) -> tuple[np.nd
             packed = binary_column(hashes, np.append(starts, len(hashes)))
             yield pa.record_batch({"shard": shard[starts], "hashes": packed})
 
+    @frees_memory
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once = BloomFilter(np.zeros(once_words, np.uint64))
         twice = BloomFilter(np.zeros(twice_words, np.uint64))
@@ -173,6 +182,7 @@ def _seen_twice(texts: DataFrame, min_chars: int, max_bytes: int) -> tuple[np.nd
 def _suspects(texts: DataFrame, min_chars: int, twice: tuple[np.ndarray, int]) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(twice)
 
+    @frees_memory
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen_twice = BloomFilter(*shared.value)
         for batch in text_batches(batches, **_BATCH):
