@@ -3,7 +3,8 @@
 import itertools
 import os
 import uuid
-from contextlib import ExitStack, contextmanager
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import ExitStack, contextmanager, suppress
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,12 @@ from tests.building import arrow_table, plan_as_if_large
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def shuffle_folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("local")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shuffle_folder):
     """A local session that tries each task twice, as a cluster would."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -25,6 +31,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
+        "spark.local.dir": str(shuffle_folder),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Half an hour off UTC, so that anything that depends on the time zone shows.
@@ -77,6 +84,30 @@ def settings(spark):
         yield change
 
 
+@pytest.fixture
+def shuffled_bytes(spark, shuffle_folder):
+    """Run a step and give the number of bytes that it wrote to shuffles."""
+
+    def files() -> dict[Path, int]:
+        sizes = {}
+        for path in shuffle_folder.glob("blockmgr-*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sizes
+
+    def measure(step) -> int:
+        before, seen = files(), {}
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(step)
+            # Spark may remove a shuffle's files before the step ends.
+            while not wait([running], timeout=0.02).done:
+                seen |= files()
+        running.result()
+        return sum(size for path, size in (seen | files()).items() if path not in before)
+
+    return measure
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Make the n-th write of a table fail after its files are written, as a crash would."""

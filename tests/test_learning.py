@@ -144,6 +144,29 @@ def test_passage_matches_against_brute_force(counts, block_size, recall):
     assert np.mean(scores >= np.sort(cosines)[rows, -3] - 1e-6) >= recall
 
 
+def test_matching_shuffles_a_text_once_and_not_once_per_term(counts, shuffled_bytes):
+    rng = random.Random(0)
+    passages, texts = (
+        [[f"w{rng.randrange(2000)}" for _ in range(words)] for _ in range(count)]
+        for count, words in ((8000, 5), (2000, 40))
+    )
+    asked, held = counts(texts, "query_id"), counts(passages, "content_id")
+    assert 0 < shuffled_bytes(lambda: match_passages(asked, held)) < 150 * (8000 * 5 + 2000 * 40)
+
+
+def test_matches_keep_their_recall_when_only_strong_postings_are_read(counts, monkeypatch):
+    monkeypatch.setattr("leafmill.operators.matching._FREE_POSTINGS", 0)
+    monkeypatch.setattr("leafmill.operators.matching._TEXTS_PER_TASK", 100)
+    passages, texts = themed_texts(900), themed_texts(300, words=24, seed=1)
+    cosines = unit_tf_idf(texts, passages) @ unit_tf_idf(passages, passages).T
+    asked, held = counts(texts, "query_id"), counts(passages, "content_id")
+    matches = match_passages(asked, held, trials=150, block_size=500)
+    rows, columns, scores = map(np.array, zip(*rows_of(matches, "query_id", "content_id", "score")))
+    assert len(set(zip(rows, columns))) == len(rows) == 3 * 300
+    assert scores == pytest.approx(cosines[rows, columns], abs=1e-12)
+    assert np.mean(scores >= np.sort(cosines)[rows, -3] - 1e-6) >= 0.9
+
+
 def test_the_learned_encoder_relates_texts_that_share_no_word(warehouse, frame):
     texts = [*(" ".join(["The", *text]) for text in themed_texts(200)), "", "?!"]
     passages = frame("content_id long, content_text string", list(enumerate(texts)))
