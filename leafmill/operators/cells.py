@@ -15,13 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from leafmill.functions.ids import hash_bucket, uniform_draw
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.operators.neighbors import nearest
 from leafmill.operators.ranking import SCORE_TOLERANCE, sample_about, sample_rows, top_k
+from leafmill.runtime.groups import GROUP, Meeting, stream_past
 from leafmill.runtime.matrices import pack_rows, row_dots, to_matrix, to_vectors, unit_rows
 from leafmill.runtime.scratch import materialize, release
 from leafmill.runtime.tasks import slices
@@ -169,29 +168,24 @@ class _Placed:
         region = _in_slices(nearest_region, "int")("vector") if len(regions) else F.lit(0)
         self.rows = materialize(vectors.withColumns({"region": region, "draw": F.xxhash64(key)}))
 
-    def meet(self, centres: DataFrame, compute: Callable, schema: str) -> DataFrame:
+    def meet(self, centres: DataFrame, compute: Meeting, schema: str) -> DataFrame:
         """What ``compute`` makes of the batches of each slice and the centres it is offered."""
-        fields = StructType.fromDDL(schema).toNullable()
-        arrow_schema = to_arrow_schema(fields)
 
-        def run(rows: pa.Table, offered: pa.Table) -> pa.Table:
-            if not (len(rows) and len(offered)):
-                return arrow_schema.empty_table()
-            found = compute(slices(rows.to_batches(), _VECTORS_AT_ONCE), offered.sort_by("cell"))
-            batches = (pa.record_batch(columns, schema=arrow_schema) for columns in found)
-            return pa.Table.from_batches(batches, arrow_schema)
+        def run(batches: Iterator[pa.RecordBatch], offered: pa.Table) -> Iterable[list]:
+            return compute(slices(batches, _VECTORS_AT_ONCE), offered.sort_by("cell"))
 
-        def by_slice(side: DataFrame, number: Column):
+        def by_slice(side: DataFrame, number: Column) -> DataFrame:
             # One row per region, and there are only as many as the fourth root of n.
             sliced = side.join(F.broadcast(layout), "region").withColumn("slice", number)
-            return sliced.toDF(*sliced.columns).groupBy("region", "slice")
+            group = F.shiftleft(F.col("region").cast("long"), 32) + F.col("slice")
+            return sliced.withColumn(GROUP, group).drop("region", "slices", "slice")
 
         count = F.ceil(F.count("*") / _VECTORS_PER_SLICE).cast("int").alias("slices")
         layout, last = self.rows.groupBy("region").agg(count), F.col("slices") - 1
         offers = centres.withColumn("region", F.explode("regions")).drop("regions")
         own = by_slice(self.rows, hash_bucket(F.col("slices"), "draw"))
         each = by_slice(offers, F.explode(F.sequence(F.lit(0), last)))
-        return own.cogroup(each).applyInArrow(run, fields)
+        return stream_past(own, each, run, schema)
 
 
 def _in_slices(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable:

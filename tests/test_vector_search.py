@@ -7,10 +7,11 @@ import pytest
 
 from leafmill.jobs.search_index import SearchIndex
 from leafmill.jobs.vector_index import VectorIndex
-from leafmill.operators.cells import assign_cells, probes_for_recall, train_cells
+from leafmill.operators.cells import _Placed, assign_cells, probes_for_recall, train_cells
 from leafmill.operators.neighbors import nearest
 from leafmill.operators.related import related_entries
 from leafmill.operators.search import entry_vectors
+from leafmill.runtime.matrices import pack_rows, to_matrix
 from tests.building import at, clustered_vectors
 from tests.comparing import plan_of, rows_of
 
@@ -92,6 +93,25 @@ def test_cells_settle_when_no_task_sees_all_centres(entries, monkeypatch):
     assert np.mean(cosines.max(axis=1) - cosines[np.arange(900), place] > 0.001) <= 0.05
 
 
+def test_a_task_holds_one_batch_of_a_slice_at_a_time(entries, frame, settings):
+    def loaded(batches, _):
+        return ([[len(batch)], [len(batch["vector"].values) // 1024]] for batch in batches)
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    placed = _Placed(entries(clustered_vectors(400, 4)), np.ones((1, 1024)), "content_id")
+    centres = frame("cell int, regions array<int>", [(0, [0])])
+    met = placed.meet(centres, loaded, "seen long, loaded long")
+    seen, in_memory = zip(*rows_of(met))
+    assert sum(seen) == 400 and max(in_memory) <= 50 and "CoGroups" not in plan_of(met)
+
+
+def test_packing_does_not_copy_the_vectors():
+    points = clustered_vectors(10, 2).astype(np.float32)
+    packed = pack_rows(points)
+    assert np.array_equal(to_matrix(packed), points)
+    assert packed.buffers()[2].address == points.ctypes.data
+
+
 def test_too_few_passes_and_too_few_offers_are_reported(entries, caplog):
     train_cells(entries(clustered_vectors(400, 40)), max_passes=1, centres_per_region=3)
     assert "unsettled in the last pass" in caplog.text and "offer more" in caplog.text
