@@ -2,24 +2,29 @@
 
 With X as the passage-by-term TF-IDF matrix, terms that occur in the same passages get similar rows
 in X's leading right singular vectors (Deerwester et al., 1990). Those are found by subspace
-iteration (Halko et al., 2011). The model is a table with a row for every term, and each product
-with X is a join and a sum; only matrices of rank by rank values leave the executors.
+iteration (Halko et al., 2011). The model is a table with a row for every term. X is cut into blocks
+of passages, and a term's vector travels once to each block that holds the term, however many of its
+passages do. Only matrices of rank by rank values leave the executors.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.functions.ids import uniform_draw
+from leafmill.functions.ids import hash_bucket, uniform_draw
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.operators.words import count_terms
-from leafmill.runtime.balancing import lookup_join, measured, repeated_joins
+from leafmill.runtime.groups import GROUP, Meeting, stream_past
 from leafmill.runtime.matrices import sum_over_rows, to_matrix, to_vectors
 from leafmill.runtime.scratch import materialize, release
 
+_COUNTS_PER_BLOCK = 1 << 20
+
 
 def train_term_vectors(
     passages: DataFrame, stop_words: DataFrame, rank: int = 32, passes: int = 3, seed: int = 0
@@ -29,26 +34,33 @@ def train_term_vectors(
     Keep ``rank``, the length of the vectors, far below the number of passages; otherwise the model
     only memorises them.
     """
+
+    def gram_products(batches: Iterator[pa.RecordBatch], terms: pa.Table) -> Iterator[list]:
+        vectors = np.asfortranarray(to_matrix(terms["vector"]))
+        total = np.zeros_like(vectors)
+        for batch in batches:
+            text, term, weights = _weights(batch, terms)
+            weights /= np.sqrt(np.bincount(text, weights**2))[text]
+            texts = _weighted_sums(vectors, term, weights, text, len(batch))
+            total += _weighted_sums(texts, text, weights, term, len(terms))
+        yield [terms["word"].combine_chunks(), terms["idf"].combine_chunks(), to_vectors(total)]
+
     counts = materialize(count_terms(passages, "content_id", "content_text", stop_words))
     rarity = F.log1p(passages.count() / F.count("*")).alias("idf")
-    idf = materialize(counts.groupBy("word").agg(rarity))
-    raw = lookup_join(counts, idf, "word").select("content_id", "word", _weight().alias("raw"))
-    length = F.sqrt(F.sum(F.col("raw") ** 2)).alias("length")
-    scaled = lookup_join(raw, measured(raw.groupBy("content_id").agg(length)), "content_id")
-    weight = (F.col("raw") / F.col("length")).alias("weight")
-    weights = materialize(scaled.select("content_id", "word", weight))
-
     random = F.array(*(uniform_draw(seed * rank + n, "word") - 0.5 for n in range(rank)))
-    terms = materialize(idf.select("word", random.alias("vector")))
-    with repeated_joins(weights, "word") as by_word, repeated_joins(weights, "content_id") as by_id:
-        for _ in range(passes):
-            texts = materialize(_weighted_sums(by_word(terms), "content_id", rank))
-            product = materialize(_weighted_sums(by_id(texts), "word", rank))
-            release(terms, texts)
-            terms = materialize(_orthonormal(product, rank))
-            release(product)
-    release(counts, weights)
-    return idf.join(terms, "word")
+    terms = materialize(counts.groupBy("word").agg(rarity).withColumn("vector", random))
+    blocks = _Blocks(counts.dropna(subset="content_id"), "content_id")
+    release(counts)
+
+    total = F.array(*(F.sum(F.col("vector")[position]) for position in range(rank)))
+    for _ in range(passes):
+        shares = blocks.meet(terms, gram_products, "word string, idf double, vector array<double>")
+        product = materialize(shares.groupBy("word", "idf").agg(total.alias("vector")))
+        release(terms)
+        terms = materialize(_orthonormal(product, rank))
+        release(product)
+    release(blocks.texts, blocks.words)
+    return terms
 
 
 def encode_with_term_vectors(rows: DataFrame, key: str, text: str, model: DataFrame) -> DataFrame:
@@ -56,21 +68,57 @@ def encode_with_term_vectors(rows: DataFrame, key: str, text: str, model: DataFr
 
     A vector is the weighted sum of the terms' vectors, of length 1 and padded to the index's size.
     """
+
+    def add_up(batches: Iterator[pa.RecordBatch], terms: pa.Table) -> Iterator[list]:
+        vectors = np.asfortranarray(to_matrix(terms["vector"]))
+        for batch in batches:
+            row, term, weights = _weights(batch, terms)
+            texts = _weighted_sums(vectors, term, weights, row, len(batch))
+            yield [batch["key"], to_vectors(texts)]
+
     rank = (model.select(F.size("vector")).first() or [1])[0]
-    known = lookup_join(count_terms(rows, key, text), model, "word").withColumn("weight", _weight())
+    counts = materialize(count_terms(rows, key, text))
+    blocks = _Blocks(counts, key)
+    release(counts)
+    sums = blocks.meet(model, add_up, f"{rows.select(key).schema.toDDL()}, vector array<double>")
     squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
     unit = F.zip_with("vector", F.array_repeat(F.sqrt(squares), rank), lambda one, of: one / of)
     padded = F.concat(unit, F.array_repeat(F.lit(0.0), DIMENSIONS - rank)).cast("array<float>")
-    return _weighted_sums(known, key, rank).where(squares > 0).select(key, padded.alias("vector"))
+    return sums.where(squares > 0).select(key, padded.alias("vector"))
+
+
+class _Blocks:
+    """A frequency table stored as blocks of whole ``texts``, and the ``words`` of each block."""
+
+    def __init__(self, counts: DataFrame, key: str):
+        self.count = max(1, math.ceil(counts.count() / _COUNTS_PER_BLOCK))
+        block = hash_bucket(self.count, key).alias(GROUP)
+        tallies = F.collect_list(F.struct("word", "frequency")).alias("tallies")
+        texts = counts.groupBy(key).agg(tallies)
+        self.texts = materialize(
+            texts.select(block, F.col(key).alias("key"), "tallies.word", "tallies.frequency")
+        )
+        self.words = materialize(counts.select(block, "word").distinct())
+
+    def meet(self, model: DataFrame, compute: Meeting, schema: str) -> DataFrame:
+        """What ``compute`` makes of each block's texts and the model's rows for their words."""
+        return stream_past(self.texts, self.words.join(model, "word"), compute, schema, self.count)
 
 
-def _weight() -> Column:
-    return F.sqrt("frequency") * F.col("idf")
+def _weights(texts: pa.RecordBatch, terms: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each known word of the texts: the text's row, the term's row and the weight."""
+    term = pc.index_in(texts["word"].flatten(), terms["word"]).fill_null(-1).to_numpy()
+    text = texts["word"].value_parent_indices().to_numpy()[term >= 0]
+    frequency = texts["frequency"].flatten().to_numpy()[term >= 0]
+    term = term[term >= 0].astype(np.int64)
+    return text, term, np.sqrt(frequency) * terms["idf"].to_numpy()[term]
 
 
-def _weighted_sums(rows: DataFrame, by: str, rank: int) -> DataFrame:
-    sums = (F.sum(F.col("weight") * F.col("vector")[position]) for position in range(rank))
-    return rows.groupBy(by).agg(F.array(*sums).alias("vector"))
+def _weighted_sums(
+    vectors: np.ndarray, sources: np.ndarray, weights: np.ndarray, targets: np.ndarray, size: int
+) -> np.ndarray:
+    """``size`` rows, to whose ``targets`` the weighted ``sources`` among the vectors are added."""
+    return np.array([np.bincount(targets, weights * axis[sources], size) for axis in vectors.T]).T
 
 
 def _orthonormal(terms: DataFrame, rank: int) -> DataFrame:

@@ -193,6 +193,30 @@ def test_every_passage_gets_a_vector_however_large_the_vocabulary(warehouse, fra
     assert encode_with_term_vectors(passages, "content_id", "content_text", model).count() == 1400
 
 
+def test_a_term_vector_is_not_shuffled_for_each_passage(frame, as_if_large, shuffled_bytes):
+    rng = random.Random(0)
+    texts = [(n, " ".join(f"w{word}" for word in rng.sample(range(200), 20))) for n in range(3000)]
+    passages = frame("content_id long, content_text string", texts)
+    shuffled = shuffled_bytes(lambda: train_term_vectors(passages, frame("stop_words", [])))
+    vectors_per_passage = shuffled / (32 * 8) / len(texts)
+    assert 0 < vectors_per_passage < 9
+
+
+def test_the_learned_encoder_does_not_depend_on_its_blocks(frame, monkeypatch, settings):
+    def cosines() -> np.ndarray:
+        model = train_term_vectors(passages, frame("stop_words", []), rank=4, passes=1)
+        encoded = encode_with_term_vectors(passages, "content_id", "content_text", model)
+        vectors = np.array([vector for _, vector in rows_of(encoded)])
+        return vectors @ vectors.T
+
+    texts = list(enumerate(map(" ".join, themed_texts(60))))
+    passages = frame("content_id long, content_text string", texts)
+    in_one_block = cosines()
+    monkeypatch.setattr("leafmill.operators.latent._COUNTS_PER_BLOCK", 500)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert cosines() == pytest.approx(in_one_block, abs=1e-6)
+
+
 def test_unseen_figures_are_matched_to_words_by_their_pixels(warehouse, frame):
     rng, names = np.random.default_rng(0), ["north", "east", "south", "west"]
 
