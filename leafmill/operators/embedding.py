@@ -1,5 +1,7 @@
 """Running encoders over a column, in batches and without a shuffle."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,6 +48,20 @@ def vector_weights(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def encode_in_pieces(
+    texts: pa.Array, encoder: TextEncoder, precision: str
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """For a few texts at a time: the vectors of the distinct ones, and each text's row or null.
+
+    A vector is far larger than a short text, so those of a whole batch are never made at once.
+    """
+    for start in range(0, len(texts), _ITEMS_PER_CALL):
+        coded = texts.slice(start, _ITEMS_PER_CALL).dictionary_encode()
+        some = coded.dictionary.to_pylist()
+        vectors = _checked(encoder(some), len(some)) if some else np.empty((0, DIMENSIONS))
+        yield vectors.astype(_PRECISIONS[precision]), coded.indices
+
+
 def _checked(vectors: np.ndarray, count: int) -> np.ndarray:
     vectors = np.asarray(vectors)
     if vectors.shape != (count, DIMENSIONS):
@@ -54,13 +70,10 @@ def _checked(vectors: np.ndarray, count: int) -> np.ndarray:
 
 
 def _encoded(column: Column | str, encoder: TextEncoder, precision: str) -> Column:
-    def encode(texts: pa.Array) -> pa.Array:
-        coded = texts.dictionary_encode()
-        vectors = np.empty((len(coded.dictionary), DIMENSIONS), _PRECISIONS[precision])
-        for start in range(0, len(vectors), _ITEMS_PER_CALL):
-            some = coded.dictionary.slice(start, _ITEMS_PER_CALL).to_pylist()
-            vectors[start : start + len(some)] = _checked(encoder(some), len(some))
-        return to_vectors(vectors).take(coded.indices)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for vectors, rows in encode_in_pieces(texts, encoder, precision):
+                yield to_vectors(vectors).take(rows)
 
     # Otherwise the optimizer would copy the call into later filters and encode twice.
     return F.arrow_udf(encode, f"array<{precision}>").asNondeterministic()(column)

@@ -4,18 +4,22 @@ Results are ``(query_id, rank, content_id, score)``. Vectors that have the wrong
 or infinite value or no direction are left out on both sides.
 """
 
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.encoders import TextEncoder, encode_terms
-from leafmill.functions.vectors import is_searchable
+from leafmill.functions.vectors import DIMENSIONS, is_searchable
 from leafmill.operators import keywords
-from leafmill.operators.embedding import embed_text
+from leafmill.operators.embedding import embed_text, encode_in_pieces
 from leafmill.operators.indexing import parent_document
-from leafmill.operators.neighbors import nearest
+from leafmill.operators.neighbors import Scorer, dense_cosines, nearest
 from leafmill.operators.ranking import SCORE_TOLERANCE, best_first, top_hits, top_k
-from leafmill.runtime.balancing import lookup_join
+from leafmill.runtime.balancing import lookup_join, spread
 from leafmill.runtime.matrices import row_dots, to_matrix, unit_rows
 from leafmill.runtime.scratch import materialize
 
@@ -54,16 +58,36 @@ def vector_search(entries: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
 def search_by_text(
     entries: DataFrame, queries: DataFrame, k: int = 10, encoder: TextEncoder = encode_terms
 ) -> DataFrame:
-    """Encode passages and query texts with one model; keep the best that are similar at all."""
-    passages = encoded_texts(entries, "content_id", "content_text", encoder)
-    return nearest_to_texts(passages, queries, k, encoder)
+    """Encode passages and query texts with one model; keep the best that are similar at all.
+
+    A passage is encoded by the task that scores it, so its vector never leaves that task.
+    """
+    passages = spread(entries.select("content_id", F.col("content_text").alias("vector")))
+    return nearest_to_texts(
+        passages.dropna(subset="vector"), queries, k, encoder, partial(_text_cosines, encoder)
+    )
+
+
+def _text_cosines(encoder: TextEncoder, texts: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+    """Score texts by their vectors. One whose vector cannot be compared is similar to nothing."""
+    units, done = np.empty((len(texts), DIMENSIONS)), 0
+    for vectors, rows in encode_in_pieces(texts, encoder, "double"):
+        vectors[~np.isfinite(vectors).all(axis=1)] = 0
+        units[done : done + len(rows)] = unit_rows(vectors)[rows.to_numpy()]
+        done += len(rows)
+    return lambda query_vectors: unit_rows(to_matrix(query_vectors)) @ units.T
 
 
 def nearest_to_texts(
-    vectors: DataFrame, queries: DataFrame, k: int, encoder: TextEncoder
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    encoder: TextEncoder,
+    scorer: Scorer = dense_cosines,
 ) -> DataFrame:
     """For each ``query_text``, the best ``k`` of the given vectors that are similar at all."""
-    hits = nearest(vectors, encoded_texts(queries, "query_id", "query_text", encoder), k)
+    asked = encoded_texts(queries, "query_id", "query_text", encoder)
+    hits = nearest(vectors, asked, k, scorer=scorer)
     return top_hits(hits.where(F.col("score") > SCORE_TOLERANCE), k)
 
 
