@@ -1,24 +1,26 @@
 """Clusters and topics of documents, from a stored frequency table ``(by, word, frequency)``.
 
-MLlib learns on words hashed to a given number of features. Every word counts, and neither a model
+Models learn on words hashed to a given number of features. Every word counts, and neither a model
 nor a document's vector grows with the vocabulary.
 """
 
 import logging
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
-from pyspark.ml.clustering import LDA, KMeans, LDAModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafmill.functions.ids import hash_bucket
-from leafmill.operators.ranking import best_first, top_k
+from leafmill.operators.lda import Topics, fit_topics
+from leafmill.operators.ranking import SCORE_TOLERANCE, best_first, top_k
 from leafmill.operators.weighting import inverse_document_frequency
 from leafmill.runtime.balancing import lookup_join, measured, repeated_joins, spread
+from leafmill.runtime.matrices import to_matrix
 from leafmill.runtime.scratch import materialize, release
 
 FEATURES = 1 << 15
@@ -30,13 +32,6 @@ Join = Callable[[DataFrame], DataFrame]
 log = logging.getLogger(__name__)
 
 
-class Topics(NamedTuple):
-    """A topic model and ``(by, weights)``, each document's mixture of the topics."""
-
-    model: LDAModel
-    mixtures: DataFrame
-
-
 def hashed_vectors(rows: DataFrame, by: str, value: str, features: int) -> DataFrame:
     """``(by, features)``: one sparse MLlib vector per document, from its words' values."""
     # The fields in which MLlib stores a sparse vector.
@@ -140,23 +135,10 @@ def learn_topics(
     seed: int = 0,
     features: int = FEATURES,
 ) -> Topics:
-    """Latent Dirichlet allocation by variational Bayes (Hoffman et al., 2010).
-
-    Every pass sees all documents, so the model may follow each one in large steps.
-    """
+    """Latent Dirichlet allocation over the documents' word counts; see ``fit_topics``."""
     vectors = materialize(hashed_vectors(counts, by, "frequency", features))
-    lda = LDA(
-        k=k,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=0.01,
-        docConcentration=[1.0],
-        optimizeDocConcentration=False,
-        seed=seed,
-    )
-    model = lda.fit(vectors)
-    weights = vector_to_array("topicDistribution").alias("weights")
-    mixtures = materialize(model.transform(vectors).select(by, weights))
+    model, mixtures = fit_topics(vectors, by, k, passes, seed)
+    mixtures = materialize(mixtures)
     release(vectors)
     return Topics(model, mixtures)
 
@@ -168,11 +150,20 @@ def leading_words(counts: DataFrame, by: str, topics: Topics, n: int = 10) -> Da
     """
     frequency, weights = F.col("frequency"), F.col("weights")
     shared_out = F.array(*(F.sum(frequency * weights[at]) for at in range(topics.model.getK())))
-    explained = (
-        lookup_join(counts, topics.mixtures, by)
-        .groupBy("word")
-        .agg(shared_out.alias("by_topic"))
-        .select("word", F.posexplode("by_topic").alias("topic", "occurrences"))
-    )
+    joined = lookup_join(counts, topics.mixtures, by)
+    totals = _possible_leaders(joined.groupBy("word").agg(shared_out.alias("by_topic")), n)
+    explained = totals.select("word", F.posexplode("by_topic").alias("topic", "occurrences"))
     best = top_k(explained, ["topic"], best_first("occurrences", "word"), n)
     return best.select("topic", "rank", "word", "occurrences")
+
+
+def _possible_leaders(totals: DataFrame, n: int) -> DataFrame:
+    """Spare the ranking the words that ``n`` others of their batch clearly beat in every topic."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            occurrences = to_matrix(batch["by_topic"])
+            to_beat = np.sort(occurrences, axis=0)[-min(n, len(batch))]
+            yield batch.filter((occurrences >= to_beat - 2 * SCORE_TOLERANCE).any(axis=1))
+
+    return totals.mapInArrow(thin_out, totals.schema)
